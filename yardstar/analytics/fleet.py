@@ -77,7 +77,7 @@ def vehicle_repositioning(spark: SparkSession, source: Source) -> DataFrame:
     rentals = extracts_of(spark, source).latest(RENTALS).dropna(subset=["veiculo_id", "retirada_real"])
     ending = F.struct("devolucao_real", "patio_devolucao_id").alias("ending")
     pickups = rentals.select("veiculo_id", "locacao_id", "retirada_real", "patio_retirada_id", ending)
-    idle_hours = seconds_between("before.devolucao_real", "retirada_real").cast("double") / 3600
+    idle_hours = F.sum(seconds_between("before.devolucao_real", "retirada_real")).cast("double") / 3600
     return (
         along(pickups, ["veiculo_id"], ["retirada_real", "locacao_id"], before=previous("ending"))
         .where("before.devolucao_real <= retirada_real AND before.patio_devolucao_id != patio_retirada_id")
@@ -88,7 +88,7 @@ def vehicle_repositioning(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("transferencias"),
             F.count_distinct("veiculo_id").alias("veiculos"),
-            F.avg(idle_hours).alias("horas_medias"),
+            (idle_hours / F.count("*")).alias("horas_medias"),
         )
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yardstar.model.operational import extracted
 from yardstar.model.table import Table
 from yardstar.operators.frames import cached
+from yardstar.session import shuffle_partitions
 from yardstar.sources.extracts import extract_path
 from yardstar.sources.warehouse import Version, Warehouse
 
@@ -66,9 +67,8 @@ def start(
             # Stateful operators save their state only when the whole batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch):
-            batch.count()
-            warehouse.publish(*apply_batch(batch, number), notes={progress: number})
+        with _read_once(batch) if output_mode == "update" else nullcontext(batch) as rows:
+            warehouse.publish(*apply_batch(rows, number), notes={progress: number})
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
@@ -76,6 +76,15 @@ def start(
         return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
+@contextmanager
+def _read_once(updates: DataFrame) -> Iterator[DataFrame]:
+    """Run a batch's stateful operators a single time, however often the sink reads their output."""
+    # Coalescing also drops the sort order of an aggregation, which Spark's cache fails to resolve here.
+    with cached(updates.coalesce(shuffle_partitions(updates.sparkSession))) as rows:
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply the options that the user has not set. A query copies the session's options when it starts."""
