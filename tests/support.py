@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from yardstar.model.operational import EXTRACTED_TABLES, FEED, extracted
@@ -20,7 +19,6 @@ from yardstar.model.table import DAY, FLAG, ID, INTEGER, MOMENT, MONEY, TEXT, Fi
 
 SOURCE_TABLES = {table.name: extracted(table) for table in (*EXTRACTED_TABLES, FEED)}
 HOME = "Empresa Galeao"
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _FILLERS = {ID: 1, INTEGER: 2020, TEXT: "x", FLAG: True, DAY: "2030-01-01", MOMENT: "2024-01-01", MONEY: "100"}
 _PARSERS = {DAY: date.fromisoformat, MOMENT: datetime.fromisoformat, MONEY: Decimal}
@@ -77,15 +75,3 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     assert not missing and not unexpected, f"{len(missing)} missing: {missing[:2]}; unexpected: {unexpected[:2]}"
     for key in [name for name in result.columns if name not in names][:1]:
         assert len({row[key] for row in rows} - {None}) == len(rows)
-
-
-@contextmanager
-def options(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -1,13 +1,14 @@
-"""Charges set against the rentals they belong to."""
+"""What is sold with rentals, what is charged for them and what is still owed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardstar.functions.numbers import MONEY_TOTAL, money_or_zero, money_total
+from yardstar.functions.numbers import MONEY_TOTAL, money_or_zero, money_total, percent_of
 from yardstar.functions.rules import first_that_holds
 from yardstar.model.operational import CHARGES, RENTALS
+from yardstar.operators.frames import spill
 from yardstar.operators.lookup import Lookup, look_up
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Source, extracts_of
@@ -46,7 +47,7 @@ def billing_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each customer owes each company, by days overdue. A charge of no known rental has a null customer."""
-    extracts = extracts_of(spark, source)
+    extracts = extracts_of(spark, source, settings)
     charges = extracts.latest(CHARGES).dropna(subset=["valor", "vencimento"])
     unpaid = charges.where(F.col("status_pago").isin("Pendente", "Atrasado"))
     customer = Lookup(extracts.latest(RENTALS).select("locacao_id", "cliente_id"), RENTALS.key)
@@ -58,3 +59,15 @@ def receivables_aging(spark: SparkSession, source: Source, settings: Settings =
         .groupBy("empresa_id", "cliente_id")
         .agg(F.count("*").alias("cobrancas"), *owed)
     )
+
+
+def extra_cover_uptake(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each company's rentals carry each extra cover, whatever its case, padding or repetition."""
+    listed = "transform(split(coalesce(protecoes_extras, ''), ';'), cover -> lower(trim(cover)))"
+    # Every rental also counts under the empty name, which gives the company's total in the same pass.
+    covers = F.expr(f"explode(array_union({listed}, array(''))) AS protecao")
+    counts = extracts_of(spark, source).latest(RENTALS).select("empresa_id", covers).groupBy("empresa_id", "protecao")
+    counted = spill(counts.agg(F.count("*").alias("locacoes")))
+    totals = Lookup(counted.where("protecao = ''").selectExpr("empresa_id", "locacoes AS total"), ["empresa_id"])
+    named = look_up(counted.where("protecao != ''"), totals, spread_by=["protecao"])
+    return named.select(*counted.columns, percent_of("locacoes", "total").alias("percentual"))

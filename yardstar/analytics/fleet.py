@@ -29,7 +29,7 @@ def hourly_fleet_load(spark: SparkSession, source: Source, settings: Settings =
         index = F.datediff(day_of(timestamp), F.lit(settings.first_day)).cast("long") * 24 + F.hour(timestamp)
         return F.when(index < 0, -1).otherwise(index)
 
-    rentals = extracts_of(spark, source).latest(RENTALS)
+    rentals = extracts_of(spark, source, settings).latest(RENTALS)
     events = (
         rentals.where("retirada_real IS NOT NULL AND (devolucao_real IS NULL OR devolucao_real > retirada_real)")
         .select(hour_of("retirada_real").alias("out"), hour_of("devolucao_real").alias("back"))
@@ -51,7 +51,7 @@ def hourly_fleet_load(spark: SparkSession, source: Source, settings: Settings =
 def fleet_utilization_monthly(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each month, up to `as_of`, that each vehicle was rented out. Overlaps count once."""
     first_moment = moment(datetime.combine(settings.first_day, time()))
-    rentals = extracts_of(spark, source).latest(RENTALS).dropna(subset=["veiculo_id", "retirada_real"])
+    rentals = extracts_of(spark, source, settings).latest(RENTALS).dropna(subset=["veiculo_id", "retirada_real"])
     periods = rentals.select(
         "veiculo_id",
         "locacao_id",
@@ -142,9 +142,7 @@ def damage_attribution(spark: SparkSession, source: Source) -> DataFrame:
 def vehicle_accessory_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each vehicle's number of accessories and their names, from the catalogue's newest records."""
     records = extracts_of(spark, source).all(FEED)
-    catalogue, fitted = (
-        feed.accepted(feed.judge_only(records, table), table) for table in (ACCESSORIES, VEHICLE_ACCESSORIES)
-    )
+    catalogue, fitted = feed.accepted(records, ACCESSORIES), feed.accepted(records, VEHICLE_ACCESSORIES)
     newest = first_per_key(catalogue, ACCESSORIES.key, [F.desc("extraido_em"), F.desc("remessa_id")])
     names = Lookup(newest.select("acessorio_id", "nome_acessorio"), ACCESSORIES.key)
     pairs = fitted.select(*VEHICLE_ACCESSORIES.key).dropna().distinct()

@@ -68,7 +68,7 @@ def projected_stock(
     at its named return yard or else where it was picked up; an overdue one is not counted on. An
     active reservation takes a vehicle at pickup and brings it back to the same yard.
     """
-    extracts = extracts_of(spark, source).before(settings.extracted_before)
+    extracts = extracts_of(spark, source, settings)
     star = LiveStar(spark, extracts, settings)
     now, end = moment(settings.as_of), moment(settings.as_of + timedelta(days=horizon_days))
     changes = union_all([_supply(star, extracts, settings), _demand(extracts, settings)])

@@ -15,7 +15,7 @@ from yardstar.sources.extracts import Source, extracts_of
 
 def reservation_conversion(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each yard's reservations per month by outcome, and how many days ahead they were made."""
-    extracts = extracts_of(spark, source)
+    extracts = extracts_of(spark, source, settings)
     rentals = extracts.latest(RENTALS).groupBy("reserva_id").agg(F.count("*").alias("rentals"))
     outcomes = {
         "convertidas": F.isnotnull("rentals"),

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true, or null."""
-    if not conditions:
-        return F.lit(None).cast("string")
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
@@ -22,4 +20,5 @@ def first_missing(*columns: str, **resolved: str) -> Column:
     `cliente_id="cliente.cliente_id_oltp"`, an unknown customer is reported as `cliente_id`.
     """
     values = {**{name: name for name in columns}, **resolved}
-    return first_that_holds({name: F.isnull(value) for name, value in values.items()})
+    cases = " ".join(f"WHEN {value} IS NULL THEN '{name}'" for name, value in values.items())
+    return F.expr(f"CASE {cases} END")

@@ -17,9 +17,10 @@ from yardstar.sources.extracts import Source, extracts_of
 # What is measured of each rental, on a logarithmic scale: quoted price, bill and length.
 MEASURES = ("preco", "cobranca", "duracao")
 PEERS = ["grupo_veiculo", "business"]
-FEWEST_PEERS = 30
-# The 5th and 95th percentile of a normal distribution lie this many standard deviations apart.
-NORMAL_SPAN = 3.29
+FEWEST_PEERS = 50
+# The share of peers beyond each edge of the ordinary, and that edge in standard deviations of a normal curve.
+TAIL = 0.025
+TAIL_DEVIATIONS = 1.96
 # Where nearly all peers agree exactly, a difference of a few percent is still no surprise.
 SMALLEST_SPREAD = 0.15
 # A route is odd if both its share of its origin and its destination's share of the network are below this.
@@ -74,8 +75,8 @@ def _measured(rentals: DataFrame) -> DataFrame:
         "valor_final",
         F.coalesce(actual, planned).alias("duracao_dias"),
         F.col("veiculo.tarifa_diaria_base_grupo").alias("rate"),
-        F.ceil(planned).alias("days_quoted"),
-        F.ceil(F.greatest(actual, planned)).alias("days_billable"),
+        F.greatest(planned, F.lit(1)).alias("days_quoted"),
+        F.greatest(actual, planned, F.lit(1)).alias("days_billable"),
     )
     quoted = _log_money("valor_previsto") - F.log("days_quoted")
     billed = _log_money("valor_final") - F.log("days_billable")
@@ -91,16 +92,17 @@ def _log_money(amount: str) -> Column:
 
 def _peer_norms(rentals: DataFrame) -> Lookup:
     def norm(measure: str) -> Column:
-        percentiles = F.percentile_approx(measure, [0.05, 0.5, 0.95])
+        percentiles = F.percentile_approx(measure, [TAIL, 0.5, 1 - TAIL])
         return F.when(F.count(measure) >= FEWEST_PEERS, percentiles).alias(f"usual_{measure}")
 
     return Lookup(with_true_size(rentals.groupBy(*PEERS).agg(*map(norm, MEASURES))), PEERS)
 
 
 def _deviations(measure: str) -> Column:
-    usual = F.col(f"usual_{measure}")
-    spread = F.greatest((usual[2] - usual[0]) / NORMAL_SPAN, F.lit(SMALLEST_SPREAD))
-    return F.abs(F.col(measure) - usual[1]) / spread
+    """Each side of the median has its own spread: extras often raise a bill and seldom lower it."""
+    value, (low, median, high) = F.col(measure), (F.col(f"usual_{measure}")[index] for index in range(3))
+    spread = F.when(value < median, median - low).otherwise(high - median) / TAIL_DEVIATIONS
+    return F.abs(value - median) / F.greatest(spread, F.lit(SMALLEST_SPREAD))
 
 
 def _route_rarity(rentals: DataFrame) -> Lookup:

@@ -31,7 +31,7 @@ def forecast_yard_demand(
     out by each yard's recent share.
     """
     start = F.lit(settings.month_start(months_back).date())
-    rentals = extracts_of(spark, source).latest(RENTALS).dropna(subset=["patio_retirada_id", "retirada_real"])
+    rentals = extracts_of(spark, source, settings).latest(RENTALS).dropna(subset=["patio_retirada_id", "retirada_real"])
     per_day = rentals.groupBy("patio_retirada_id", F.datediff(day_of("retirada_real"), start).alias("day"))
     daily = spill(per_day.agg(F.count("*").alias("pickups")))
     past = daily.where("day < 0").withColumn("weight", F.col("pickups") * F.pow(2.0, F.col("day") / SHARE_HALF_LIFE_DAYS))

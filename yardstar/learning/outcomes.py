@@ -41,7 +41,7 @@ def predict_late_return(
     spark: SparkSession, source: Source, root: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store a model of late returns, and give the last months' rentals their predicted and true outcome."""
-    rentals = with_person_type(extracts_of(spark, source), RENTALS)
+    rentals = with_person_type(extracts_of(spark, source, settings), RENTALS)
     labelled = rentals.withColumn("atrasou", F.col("devolucao_real") > F.col("devolucao_prevista"))
     past, held_out = split_in_time(labelled.where(F.isnotnull("atrasou")), "retirada_real", settings)
     return _learn_and_score(Warehouse(spark, root), LATE_RETURN, past, held_out)
@@ -52,7 +52,7 @@ def predict_reservation_cancellation(
 ) -> DataFrame:
     """Store a model of cancellations, and give the last months' reservations their predicted and true outcome."""
     settled = (
-        with_person_type(extracts_of(spark, source), RESERVATIONS)
+        with_person_type(extracts_of(spark, source, settings), RESERVATIONS)
         .dropna(subset=["criado_em", "devolucao_prevista"])
         .where(F.col("situacao_reserva").isin("Cancelada", "Concluída"))
         .withColumn("cancelada", F.col("situacao_reserva") == "Cancelada")

@@ -27,7 +27,7 @@ def recommend_vehicle_groups(
     A group scores the customer's own reservations of it, plus its share of the other choices of the
     customers who have the same favourite. Each of those has one vote, however large the account.
     """
-    extracts = extracts_of(spark, source)
+    extracts = extracts_of(spark, source, settings)
     past, _ = split_in_time(extracts.latest(RESERVATIONS), "criado_em", settings)
     group = in_role("grupo", extracts.latest(GROUPS), grupo_id="grupo_id", empresa_id="empresa_id")
     choices = look_up(past, group, spread_by=RESERVATIONS.key).selectExpr("cliente_id", "grupo.nome_grupo AS name")

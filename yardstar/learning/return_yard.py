@@ -84,7 +84,7 @@ def predict_return_yard(
     spark: SparkSession, source: Source, root: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store a model of return yards, and give the three likeliest for each rental of the last months."""
-    rentals = with_person_type(extracts_of(spark, source), RENTALS)
+    rentals = with_person_type(extracts_of(spark, source, settings), RENTALS)
     returned = rentals.dropna(subset=["patio_retirada_id", "patio_devolucao_id", "devolucao_real"])
     past, held_out = split_in_time(returned, "retirada_real", settings)
     warehouse = Warehouse(spark, root)

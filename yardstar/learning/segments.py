@@ -27,7 +27,7 @@ def segment_customers(
 
     K-means runs on the logarithms of the three, standardised. Segments are numbered by rising spend.
     """
-    rentals = extracts_of(spark, source).latest(RENTALS)
+    rentals = extracts_of(spark, source, settings).latest(RENTALS)
     profiles = (
         rentals.where(F.isnotnull("cliente_id") & (F.col("retirada_real") < moment(settings.as_of)))
         .groupBy("cliente_id")

@@ -28,8 +28,8 @@ def markov_stationary(spark: SparkSession, source: StarSource, settings: Setting
     """The long-run share of the fleet at each yard of the largest class, if only rentals move vehicles.
 
     A yard's share is proportional to its expected visits between two visits to any one yard. That
-    holds for periodic chains too, where repeated multiplication would never settle. The busiest yard
-    is the one returned to soonest, so counting from it converges fastest.
+    holds for periodic chains too, where repeated multiplication would never settle. Counting from the
+    busiest yard keeps the equations well conditioned.
     """
     core = chain.core_transitions(chain.move_counts(star_of(spark, source, settings)))
     busiest = F.lit(core.agg(F.max_by("i", F.struct("departures", "i"))).first()[0])
@@ -43,7 +43,7 @@ def markov_stationary(spark: SparkSession, source: StarSource, settings: Setting
 
 def expected_moves_to_company(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean number of rentals until a vehicle at each core yard first stands in each company's yards."""
-    extracts = extracts_of(spark, source).before(settings.extracted_before)
+    extracts = extracts_of(spark, source, settings)
     core = chain.core_transitions(chain.move_counts(star_of(spark, extracts, settings)))
     owners = extracts.latest(YARDS).selectExpr("patio_id AS i", "empresa_id AS owner")
     owned = spill(core.join(owners, "i").join(owners.toDF("j", "next_owner"), "j"))

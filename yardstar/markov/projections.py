@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstar.markov import chain
-from yardstar.operators.frames import spill, union_all
+from yardstar.operators.frames import is_small, spill, union_all
 from yardstar.operators.matrix import multiply
 from yardstar.plans.star import StarSource, star_of
 from yardstar.session import side_by_side
@@ -50,13 +50,13 @@ def fleet_distribution_forecast(
 
     one_step, fleet = side_by_side(spark, lambda: chain.transitions(chain.move_counts(star)), starting_fleet)
     start = chain.states(one_step).join(fleet, "i", "left").selectExpr("i AS j", "double(zeroifnull(count)) AS start")
-    arrivals = spill(one_step.join(start, "j", "right"))
-
-    # A step turns each yard's [v0 .. vk] into [v0, v0 P .. vk P], so all steps come from one linear plan.
-    expected = arrivals.selectExpr("j AS i", "array(start) AS expected").distinct()
-    for step in range(steps):
-        inflows = ", ".join(f"zeroifnull(sum(expected[{earlier}] * value))" for earlier in range(step + 1))
-        moved = arrivals.join(expected, "i", "left").groupBy("j").agg(F.expr(f"array(first(start), {inflows})"))
-        expected = moved.toDF("i", "expected")
+    arrivals = spill(one_step.join(start, "j", "right")).repartition("j")
+
+    # A step turns each yard's [v0, v1, ...] into [v0, v0 P, v1 P, ...], so one linear plan yields all steps.
+    inflows = ", ".join(f"zeroifnull(sum(get(expected, {earlier}) * value))" for earlier in range(steps))
+    expected = start.selectExpr("j AS i", "array(start) AS expected")
+    for _ in range(steps):
+        moved = arrivals.join(F.broadcast(expected) if is_small(arrivals) else expected, "i", "left").groupBy("j")
+        expected = moved.agg(F.expr(f"array(first(start), {inflows})")).toDF("i", "expected")
     by_step = expected.select(F.col("i").alias("patio_id"), F.posexplode("expected").alias("passo", "veiculos_esperados"))
     return by_step.select("passo", "patio_id", "veiculos_esperados")

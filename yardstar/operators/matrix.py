@@ -2,60 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.operators.frames import is_small, spill_and_measure, union_all
+from yardstar.operators.frames import is_small, spill, union_all
 from yardstar.session import shuffle_partitions
 
-# A series is summed until every entry of its next term is below this.
-NEGLIGIBLE = 1e-15
-# 2 ** 64 terms: only a series that diverges needs more.
-MAX_DOUBLINGS = 64
+# About this many unknowns are eliminated together. Their dense block takes 2 MB in a task.
+BLOCK_SIZE = 500
 
 
-def _paths(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The terms of a matrix product, not yet summed."""
-    first = left.selectExpr(*by, "i", "j AS via", "value AS first")
-    second = right.selectExpr(*by, "i AS via", "j", "value AS second")
-    if is_small(second):
-        # The join multiplies rows, so spread them before it rather than after.
-        first, second = first.repartition(shuffle_partitions(left.sparkSession), *by, "i"), F.broadcast(second)
-    return first.join(second, [*by, "via"]).selectExpr(*by, "i", "j", "first * second AS value")
+def _terms(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The terms of a matrix product, not yet summed, with the columns of `right`."""
+    first = left.selectExpr(*by, "i", "j AS via", "value AS factor")
+    second = right.withColumnRenamed("i", "via")
+    return first.join(second, [*by, "via"]).withColumn("value", F.expr("factor * value")).select(*right.columns)
 
 
-def multiply(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product, with an entry wherever a path exists. `right` should be stored, so its size is known."""
-    return _paths(left, right, by).groupBy(*by, "i", "j").agg(F.sum("value").alias("value"))
+    if is_small(right):
+        # The join multiplies rows, so spread them before it rather than after.
+        left, right = left.repartition(shuffle_partitions(left.sparkSession), "i"), F.broadcast(right)
+    return _terms(left, right, ()).groupBy("i", "j").agg(F.sum("value").alias("value"))
+
+
+def solve_fixed_point(
+    matrix: DataFrame, constant: DataFrame, by: Sequence[str] = (), block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The vector x (`i`, `value`) with x = constant + matrix x, for a non-negative matrix whose powers vanish."""
+
+    def sum_of_powers(block: np.ndarray) -> np.ndarray:
+        return np.linalg.inv(np.eye(len(block)) - block)
+
+    one_column = constant.withColumn("j", F.lit(0))
+    return _eliminate(matrix, one_column, by, block_size, sum_of_powers, F.sum("value")).drop("j")
 
 
-def reachable(edges: DataFrame) -> DataFrame:
-    """All (`i`, `j`) such that j is i or lies at the end of a path from i. Each pass doubles the paths' length."""
-    one = F.lit(1.0)
-    steps = edges.selectExpr("stack(3, i, j, i, i, j, j) AS (i, j)").distinct()
-    reach, size = spill_and_measure(steps.withColumn("value", one), F.count("*"))
-    before = None
-    while size != before:
-        before = size
-        reach, size = spill_and_measure(multiply(reach, reach).withColumn("value", one), F.count("*"))
-    return reach.select("i", "j")
+def reachable(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """All (`i`, `j`) such that j is i or lies at the end of a path from i."""
 
+    def any_power(block: np.ndarray) -> np.ndarray:
+        reach = block + np.eye(len(block))
+        for _ in range(len(block).bit_length()):
+            reach = np.sign(reach @ reach)
+        return reach
 
-def solve_fixed_point(matrix: DataFrame, constant: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The vector x (`i`, `value`) with x = constant + matrix x, for a non-negative matrix whose powers vanish.
+    steps = edges.selectExpr("i", "j", "1D AS value")
+    itself = edges.selectExpr("stack(2, i, i, j, j) AS (i, j)", "1D AS value").distinct()
+    return _eliminate(steps, itself, (), block_size, any_power, F.max("value")).drop("value")
 
-    x is the series b + Qb + Q²b + ... Each pass turns (Q, b) into (Q², b + Qb) and so doubles the
-    terms summed: a chain that mixes in a million steps needs twenty passes. Nothing is subtracted,
-    so tiny values keep their precision. b travels as the column of Q whose `j` is null.
+
+def _eliminate(
+    matrix: DataFrame,
+    constant: DataFrame,
+    by: Sequence[str],
+    block_size: int,
+    close: Callable[[np.ndarray], np.ndarray],
+    total: Column,
+) -> DataFrame:
+    """Solve X = constant + matrix X by block Gauss-Jordan elimination.
+
+    The unknowns are hashed into blocks. Each pass solves one block's equations for its own unknowns,
+    with `close` summing the powers of that one block, and substitutes them into all other equations
+    by a join. `total` adds up the terms of an entry.
     """
-    largest = F.max(F.when(F.isnotnull("j"), F.col("value")))
-    system, remainder = spill_and_measure(union_all([matrix, constant]), largest)
-    for _ in range(MAX_DOUBLINGS):
-        summed = system.where(F.isnull("j"))
-        if remainder is None or remainder < NEGLIGIBLE:
-            return summed.drop("j")
-        terms = union_all([multiply(system, system, by), summed])
-        system, remainder = spill_and_measure(terms.groupBy(*by, "i", "j").agg(F.sum("value").alias("value")), largest)
-    raise ArithmeticError("The powers of the matrix do not vanish")
+    system = union_all([matrix.withColumn("unknown", F.lit(True)), constant.withColumn("unknown", F.lit(False))])
+    states = system.select(F.explode(F.array("i", "j")).alias("state"))
+    blocks = max(1, math.ceil(states.agg(F.approx_count_distinct("state")).first()[0] / block_size))
+    entry = [*by, "i", "j", "unknown"]
+    for block in range(blocks):
+        own_row = F.pmod(F.xxhash64("i"), blocks) == block
+        own_unknown = F.col("unknown") & (F.pmod(F.xxhash64("j"), blocks) == block)
+        equations, others = system.where(own_row), system.where(~own_row)
+        closed = _close_block(equations, own_unknown, by, close)
+        system = spill(_terms(closed, equations.where(~own_unknown), by).groupBy(*entry).agg(total.alias("value")))
+        if blocks > 1:
+            terms = union_all([system, others.where(~own_unknown), _terms(others.where(own_unknown), system, by)])
+            system = spill(terms.groupBy(*entry).agg(total.alias("value")))
+    return system.drop("unknown")
+
+
+def _close_block(
+    equations: DataFrame, own_unknown: Column, by: Sequence[str], close: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    def close_one(entries: pd.DataFrame) -> pd.DataFrame:
+        states = np.union1d(entries["i"], entries["j"])
+        dense = np.zeros((len(states), len(states)))
+        np.add.at(dense, (states.searchsorted(entries["i"]), states.searchsorted(entries["j"])), entries["value"].values)
+        closed = close(dense)
+        rows, columns = np.nonzero(closed)
+        labels = {name: entries[name].iloc[0] for name in by}
+        return pd.DataFrame({**labels, "i": states[rows], "j": states[columns], "value": closed[rows, columns]})
+
+    # A zero on the diagonal keeps the equations that mention no unknown of their own block.
+    diagonal = equations.selectExpr(*by, "i", "i AS j", "0D AS value").distinct()
+    square = equations.where(own_unknown).select(*diagonal.columns).union(diagonal)
+    return square.groupBy(*by).applyInPandas(close_one, square.schema)

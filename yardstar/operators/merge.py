@@ -18,32 +18,41 @@ def keys_after(last_key: int) -> Column:
     return F.monotonically_increasing_id() + (last_key + 1)
 
 
+def _foreign_columns(batch: DataFrame, table: Table) -> list[str]:
+    return [name for name in batch.columns if name not in table.columns]
+
+
 def as_inserted(batch: DataFrame, table: Table, key: Column, load: int) -> DataFrame:
     """Rows that the table does not hold yet, with their surrogate key and lineage."""
-    return batch.select(
-        key.alias(table.id),
-        *content(table),
-        F.lit(load).alias(INSERTED_BY),
-        F.lit(None).cast("int").alias(CHANGED_BY),
-    )
+    lineage = (F.lit(load).alias(INSERTED_BY), F.lit(None).cast("int").alias(CHANGED_BY))
+    return batch.select(key.alias(table.id), *content(table), *lineage, *_foreign_columns(batch, table))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, key: Column, load: int) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, table: Table, key: Column, load: int, may_match: str = "true"
+) -> DataFrame:
     """Merge a batch that has one row per natural key into the stored rows.
 
     New keys are inserted. A match keeps its surrogate key and the table's write-once columns and
     takes every other value from the batch, nulls included. Nothing is deleted. The values travel
     as structs, so that a null value is not mistaken for a missing row.
+
+    A batch row that fails the condition `may_match` leaves the stored row alone and comes out beside
+    it. Columns of the batch that the table lacks pass through.
     """
-    kept = F.struct(*table.key, *table.write_once)
-    updated = F.struct(*(name for name in content(table) if name not in (*table.key, *table.write_once)))
-    old = stored.select(*table.key, table.id, *LINEAGE, kept.alias("_old_kept"), updated.alias("_old"))
-    new = batch.select(*table.key, kept.alias("_new_kept"), updated.alias("_new"))
-    merged = old.join(new, list(table.key), "full").select(
+    foreign = _foreign_columns(batch, table)
+    kept = ", ".join((*table.key, *table.write_once))
+    updated = ", ".join(name for name in content(table) if name not in (*table.key, *table.write_once))
+    old_key = [f"{name} AS _old_{name}" for name in table.key]
+    old = stored.selectExpr(*old_key, table.id, *LINEAGE, f"struct({kept}) AS _old_kept", f"struct({updated}) AS _old")
+    new = batch.selectExpr(*table.key, *foreign, f"struct({kept}) AS _new_kept", f"struct({updated}) AS _new")
+    same_entity = " AND ".join(f"_old_{name} = {name}" for name in table.key)
+    merged = old.join(new, F.expr(f"{same_entity} AND ({may_match})"), "full").select(
         F.coalesce(table.id, key).alias(table.id),
         F.coalesce("_old_kept", "_new_kept").alias("_kept"),
         F.coalesce("_new", "_old").alias("_updated"),
         F.coalesce(INSERTED_BY, F.lit(load)).alias(INSERTED_BY),
-        F.when(F.col("_new") != F.col("_old"), load).otherwise(F.col(CHANGED_BY)).alias(CHANGED_BY),
+        F.expr(f"IF(_new != _old, {load}, {CHANGED_BY}) AS {CHANGED_BY}"),
+        *foreign,
     )
-    return merged.select(table.id, "_kept.*", "_updated.*", *LINEAGE).select(*table.columns)
+    return merged.selectExpr("*", "_kept.*", "_updated.*").selectExpr(*table.columns, *foreign)

@@ -34,20 +34,14 @@ def _resolve(
 
 
 def rentals(rows: DataFrame, context: Context) -> DataFrame:
-    """The return date and return yard may stay unresolved; the other six keys must resolve."""
+    """Resolve the six roles that a rental cannot do without."""
     star, as_of = context.star, moment(context.settings.as_of)
-    yards = star.table(DIM_YARD)
-    dates = {
-        "tempo_retirada": "retirada_real",
-        "tempo_devolucao_prevista": "devolucao_prevista",
-        "tempo_devolucao_real": "devolucao_real",
-    }
+    dates = {"tempo_retirada": "retirada_real", "tempo_devolucao_prevista": "devolucao_prevista"}
     lookups = [
         customer_in_role("cliente", star, cliente_id="cliente_id_oltp"),
         in_role("motorista", star.table(DIM_DRIVER), motorista_id="motorista_id_oltp"),
         in_role("veiculo", star.table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp"),
-        in_role("patio_retirada", yards, patio_retirada_id="patio_id_oltp"),
-        in_role("patio_devolucao", yards, patio_devolucao_id="patio_id_oltp"),
+        in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
     ]
     return _resolve(rows, RENTALS.key, star, dates, lookups).withColumns(
         {
@@ -72,6 +66,12 @@ def rentals(rows: DataFrame, context: Context) -> DataFrame:
     )
 
 
+def rental_returns(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the return's day and yard. They may stay unresolved, so a reader without use for them can skip this."""
+    yard = in_role("patio_devolucao", star.table(DIM_YARD), patio_devolucao_id="patio_id_oltp")
+    return _resolve(rows, RENTALS.key, star, {"tempo_devolucao_real": "devolucao_real"}, [yard])
+
+
 def _vehicle_standing_for_group(context: Context) -> Lookup:
     """A reservation names a group, which the star knows only as an attribute of its vehicles.
 

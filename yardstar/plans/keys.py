@@ -39,7 +39,7 @@ def extend_key_map(warehouse: Warehouse, key_map: Table, rows: DataFrame, load:
 
 def assign_surrogate_keys(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The key of each company's rentals after two loads, beside the key stored after the first."""
-    warehouse, extracts = Warehouse(spark), extracts_of(spark, source)
+    warehouse, extracts = Warehouse(spark), extracts_of(spark, source, settings)
     first, final = (
         extend_key_map(warehouse, RENTAL_KEYS, extracts.before(load.extracted_before).all(RENTALS), number)
         for number, load in enumerate(two_loads(settings), start=1)

@@ -5,20 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.functions.time import day_key
 from yardstar.model.operational import extracted
 from yardstar.model.star import DIM_TIME, FACTS, STAR_TABLES
 from yardstar.model.table import TEXT, Table, required
-from yardstar.operators.frames import cached
 from yardstar.operators.merge import as_inserted, keys_after, upsert
 from yardstar.plans.context import REASON, Context
 from yardstar.plans.dimensions import calendar
 from yardstar.plans.star import RECIPES, StoredStar, stored_columns
 from yardstar.quality.audit import audit
-from yardstar.session import concurrently, side_by_side
+from yardstar.session import concurrently
 from yardstar.settings import Settings
 from yardstar.sources.extracts import Extracts
 from yardstar.sources.warehouse import Version, Warehouse
@@ -81,42 +79,33 @@ class Load:
         self.warehouse.publish(*versions, notes={f"done {step}": self.number})
 
     def _load(self, table: Table) -> None:
-        if table is DIM_TIME:
-            self.complete(table.full_name, self._extend_calendar())
-            return
-        recipe, quarantine = RECIPES[table], quarantine_of(table)
-        context = Context(self.extracts.before(self.settings.extracted_before), StoredStar(self.warehouse), self.settings)
-        insert_only = table in FACTS and not self.merge_facts
-        rows = recipe.current_rows(context.extracts)
-        if insert_only:
-            known = self.warehouse.read(table).select(*table.key).toDF(*recipe.key)
-            rows = rows.join(known, list(recipe.key), "left_anti")
-        reject = f"IF({REASON} IS NOT NULL, struct({', '.join(quarantine.columns)}), NULL) AS reject"
-        with cached(recipe.derive(rows, context).selectExpr(*stored_columns(table), reject)) as judged:
-            store = self._append if insert_only else self._upsert
-            versions = side_by_side(
-                self.warehouse.spark,
-                lambda: store(table, judged.where("reject IS NULL")),
-                lambda: self.warehouse.write(quarantine, judged.where("reject IS NOT NULL").select("reject.*")),
-            )
-        self.complete(table.full_name, *versions)
-
-    def _extend_calendar(self) -> Version:
-        days = calendar(self.warehouse.spark, self.settings.first_day, self.settings.last_day)
-        missing = days.join(self.warehouse.read(DIM_TIME), "data_completa", "left_anti")
-        added = self._write(DIM_TIME, as_inserted(missing, DIM_TIME, day_key(F.col("data_completa")), self.number))
-        return self.warehouse.version(DIM_TIME).plus(added)
-
-    def _append(self, table: Table, batch: DataFrame) -> Version:
-        stored = self.warehouse.version(table)
-        return stored.plus(self._write(table, as_inserted(batch, table, keys_after(stored.last_key), self.number)))
-
-    def _upsert(self, table: Table, batch: DataFrame) -> Version:
-        key = keys_after(self.warehouse.version(table).last_key)
-        return self._write(table, upsert(self.warehouse.read(table), batch, table, key, self.number))
-
-    def _write(self, table: Table, rows: DataFrame) -> Version:
-        written = self.warehouse.write(table, rows, surrogate=table.id)
+        insert_only = table is DIM_TIME or (table in FACTS and not self.merge_facts)
+        written, *rejected = self._write_missing_days() if table is DIM_TIME else self._write(table, insert_only)
         if self.audited and written.rows:
             audit(self.warehouse, table, self.warehouse.scan(written))
-        return written
+        current = self.warehouse.version(table).plus(written) if insert_only else written
+        self.complete(table.full_name, current, *rejected)
+
+    def _write_missing_days(self) -> list[Version]:
+        days = calendar(self.warehouse.spark, self.settings.first_day, self.settings.last_day)
+        missing = days.join(self.warehouse.read(DIM_TIME), "data_completa", "left_anti")
+        keyed = as_inserted(missing, DIM_TIME, day_key(F.col("data_completa")), self.number)
+        return [self.warehouse.write(DIM_TIME, keyed)]
+
+    def _write(self, table: Table, insert_only: bool) -> list[Version]:
+        """Write the table's new rows, or all its merged rows, and in the same pass its rejects."""
+        warehouse, recipe, quarantine = self.warehouse, RECIPES[table], quarantine_of(table)
+        context = Context(self.extracts.before(self.settings.extracted_before), StoredStar(warehouse), self.settings)
+        stored, rows = warehouse.version(table), recipe.current_rows(context.extracts)
+        if insert_only and stored.rows:
+            known = warehouse.scan(stored).select(*table.key).toDF(*recipe.key)
+            rows = rows.join(known, list(recipe.key), "left_anti")
+        derived = recipe.add_optional_roles(recipe.derive(rows, context), context.star)
+        batch = derived.selectExpr(*dict.fromkeys(stored_columns(table) + quarantine.columns))
+
+        key, good = keys_after(stored.last_key), f"{REASON} IS NULL"
+        if insert_only or not stored.rows:
+            result = as_inserted(batch, table, key, self.number)
+        else:
+            result = upsert(warehouse.scan(stored), batch, table, key, self.number, may_match=good)
+        return warehouse.write_routed(result, {table: good, quarantine: "true"}, surrogate=table.id)

@@ -5,7 +5,8 @@ Staging filters, cleans and deduplicates nothing. Only feed records that cannot
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from yardstar.functions.time import moment
 from yardstar.model import operational
 from yardstar.model.operational import EXTRACTED_TABLES, FEED, FEED_TARGETS, OPERATIONAL_TABLES, staged
 from yardstar.model.table import Table
-from yardstar.operators.frames import cached, union_all
-from yardstar.session import concurrently
+from yardstar.operators.frames import union_all
+from yardstar.session import concurrently, side_by_side
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources import feed
 from yardstar.sources.database import Database
@@ -27,10 +28,6 @@ def _typed_rows(extracts: Extracts, table: Table) -> DataFrame:
     return extracts.all(table).withColumn("remessa_id", F.lit(None).cast("bigint"))
 
 
-def _write_all(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> list[Version]:
-    return concurrently(warehouse.spark, lambda table: warehouse.write(table, tables[table]), tables)
-
-
 def write_typed(warehouse: Warehouse, extracts: Extracts, tables: Sequence[Table]) -> list[Version]:
     """New versions of staging tables that hold the typed extracts alone."""
     return concurrently(
@@ -38,34 +35,30 @@ def write_typed(warehouse: Warehouse, extracts: Extracts, tables: Sequence[Table
     )
 
 
-def write_feed(warehouse: Warehouse, records: DataFrame) -> list[Version]:
-    """Parse feed records once, and write them to their five staging tables and the quarantine."""
-    with cached(feed.judge(records)) as judged:
-        tables = {staged(table): feed.accepted(judged, table) for table in FEED_TARGETS}
-        return _write_all(warehouse, {**tables, feed.FEED_QUARANTINE: feed.refused(judged)})
+def write_feed(warehouse: Warehouse, records: DataFrame, targets: Sequence[Table] = FEED_TARGETS) -> list[Version]:
+    """In one pass, write feed records to their staging tables, typed, and last to the quarantine."""
+    routes = {staged(table): feed.is_accepted_for(table) for table in targets}
+    return warehouse.write_routed(feed.judge(records, targets), {**routes, feed.FEED_QUARANTINE: "true"})
 
 
 def write_consolidated(warehouse: Warehouse, extracts: Extracts, tables: Sequence[Table]) -> list[Version]:
     """New versions of staging tables that hold both the typed extracts and the accepted feed records.
 
-    The quarantine is renewed too, but for the records of feed targets that are not being staged.
+    The quarantine is renewed too, except for the records of feed targets that are not being staged.
     """
     targets = [table for table in FEED_TARGETS if table in tables]
-    if not targets:
-        return write_typed(warehouse, extracts, tables)
-    warehouse.create([feed.FEED_QUARANTINE])
     elsewhere = F.col("tabela").isin([table.name for table in FEED_TARGETS if table not in tables]).eqNullSafe(True)
-    with cached(feed.judge(extracts.all(FEED).where(~elsewhere), targets)) as judged:
-
-        def write(table: Table) -> Version:
-            if table is FEED:
-                earlier = warehouse.read(feed.FEED_QUARANTINE).where(elsewhere)
-                return warehouse.write(feed.FEED_QUARANTINE, earlier.union(feed.refused(judged)))
-            typed = [_typed_rows(extracts, table)] if table in EXTRACTED_TABLES else []
-            sent = [feed.accepted(judged, table)] if table in targets else []
-            return warehouse.write(staged(table), union_all(typed + sent))
+    jobs = [lambda: write_typed(warehouse, extracts, [table for table in tables if table in EXTRACTED_TABLES])]
+    if targets:
+        jobs.append(lambda: write_feed(warehouse, extracts.all(FEED).where(~elsewhere), targets))
+    if targets and feed.FEED_QUARANTINE.full_name in warehouse.versions:
+        untouched = warehouse.read(feed.FEED_QUARANTINE).where(elsewhere)
+        jobs.append(lambda: [warehouse.write(feed.FEED_QUARANTINE, untouched)])
 
-        return concurrently(warehouse.spark, write, [*tables, FEED])
+    whole: dict[str, Version] = {}
+    for part in chain.from_iterable(side_by_side(warehouse.spark, *jobs)):
+        whole[part.name] = whole[part.name].plus(part) if part.name in whole else part
+    return list(whole.values())
 
 
 def stage_from_database(
@@ -122,6 +115,56 @@ def stage_reservations(spark: SparkSession, source: Source, root: str | None = N
     return stage_table(spark, source, operational.RESERVATIONS, root)
 
 
+def stage_drivers(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' licensed drivers as one staging table."""
+    return stage_table(spark, source, operational.DRIVERS, root)
+
+
+def stage_yards(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' yards as one staging table."""
+    return stage_table(spark, source, operational.YARDS, root)
+
+
+def stage_parking_spaces(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' parking spaces as one staging table."""
+    return stage_table(spark, source, operational.SPACES, root)
+
+
+def stage_vehicle_groups(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' rate classes as one staging table."""
+    return stage_table(spark, source, operational.GROUPS, root)
+
+
+def stage_vehicles(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' vehicles as one staging table."""
+    return stage_table(spark, source, operational.VEHICLES, root)
+
+
+def stage_charges(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' charges as one staging table."""
+    return stage_table(spark, source, operational.CHARGES, root)
+
+
+def stage_service_records(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' service and damage records as one staging table."""
+    return stage_table(spark, source, operational.SERVICE_RECORDS, root)
+
+
+def stage_photos(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' vehicle photos as one staging table."""
+    return stage_table(spark, source, operational.PHOTOS, root)
+
+
+def stage_accessories(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' accessories, which come only as feed records, as one staging table."""
+    return stage_table(spark, source, operational.ACCESSORIES, root)
+
+
+def stage_vehicle_accessories(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """All companies' fitted accessories, which come only as feed records, as one staging table."""
+    return stage_table(spark, source, operational.VEHICLE_ACCESSORIES, root)
+
+
 def validate_partner_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Try the feed on a scratch warehouse, and return the verdict on every record as it landed."""
     warehouse = Warehouse(spark)
@@ -139,5 +182,4 @@ def landed_records(warehouse: Warehouse) -> DataFrame:
 
 def apply_source_defaults(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Reservations from the feed, with the operational defaults in the fields that they omit."""
-    judged = feed.judge_only(extracts_of(spark, source).all(FEED), operational.RESERVATIONS)
-    return feed.accepted_with_defaults(judged, operational.RESERVATIONS, settings.as_of)
+    return feed.accepted_with_defaults(extracts_of(spark, source, settings).all(FEED), operational.RESERVATIONS, settings.as_of)

@@ -21,11 +21,18 @@ from yardstar.sources.warehouse import Warehouse
 
 
 class Recipe(NamedTuple):
-    """Where a table of the star comes from. `key` names the source columns behind its natural key."""
+    """Where a table of the star comes from.
+
+    Attributes:
+        key: the source columns behind the table's natural key.
+        derive: adds the table's columns, its required roles and the reason for rejection.
+        add_optional_roles: adds the roles that decide nothing about a row's fate.
+    """
 
     source: Table
     key: tuple[str, ...]
     derive: Callable[[DataFrame, Context], DataFrame]
+    add_optional_roles: Callable[[DataFrame, Star], DataFrame] = lambda rows, _: rows
 
     def current_rows(self, extracts: Extracts) -> DataFrame:
         return latest(extracts.all(self.source), *self.key)
@@ -36,7 +43,7 @@ RECIPES = {
     star.DIM_DRIVER: Recipe(operational.DRIVERS, ("motorista_id",), dimensions.drivers),
     star.DIM_YARD: Recipe(operational.YARDS, ("patio_id",), dimensions.yards),
     star.DIM_VEHICLE: Recipe(operational.VEHICLES, ("veiculo_id",), dimensions.vehicles),
-    star.FACT_RENTAL: Recipe(operational.RENTALS, ("locacao_id",), facts.rentals),
+    star.FACT_RENTAL: Recipe(operational.RENTALS, ("locacao_id",), facts.rentals, facts.rental_returns),
     star.FACT_RESERVATION: Recipe(operational.RESERVATIONS, ("reserva_id",), facts.reservations),
     star.FACT_MOVEMENT: Recipe(operational.RENTALS, ("locacao_id",), facts.movements),
 }
@@ -71,7 +78,7 @@ class LiveStar:
 
     def __init__(self, spark: SparkSession, extracts: Extracts, settings: Settings) -> None:
         self._spark = spark
-        self._context = Context(extracts.before(settings.extracted_before), self, settings)
+        self._context = Context(extracts, self, settings)
         self._derived: dict[Table, DataFrame] = {}
 
     def derived(self, table: Table) -> DataFrame:
@@ -94,8 +101,10 @@ class LiveStar:
     def table(self, table: Table, *roles: str) -> DataFrame:
         if table is star.DIM_TIME:
             return self.derived(table)
-        keys = [key.name for key in table.foreign_keys]
-        return self.accepted(table).selectExpr(*(name for name in content(table) if name not in keys), *roles)
+        rows, keys = self.accepted(table), [key.name for key in table.foreign_keys]
+        if any(role_of(key) in roles for key in table.foreign_keys if not key.required):
+            rows = RECIPES[table].add_optional_roles(rows, self)
+        return rows.selectExpr(*(name for name in content(table) if name not in keys), *roles)
 
 
 StarSource = Source | Warehouse
@@ -105,4 +114,4 @@ def star_of(spark: SparkSession, source: StarSource, settings: Settings = DEFAUL
     """A warehouse gives its stored star; extracts give the star that a first load would store."""
     if isinstance(source, Warehouse):
         return StoredStar(source)
-    return LiveStar(spark, extracts_of(spark, source), settings)
+    return LiveStar(spark, extracts_of(spark, source, settings), settings)

@@ -41,7 +41,7 @@ def _loaded(spark: SparkSession, source: Source, root: str | None, settings: Set
 def dim_time(spark: SparkSession, source: Source, root: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar, extended to the end of the last year in which a return is planned."""
     warehouse = load_tables(spark, source, root, settings, star.DIM_TIME)
-    extracts = extracts_of(spark, source)
+    extracts = extracts_of(spark, source, settings)
     due = union_all(extracts.all(table).select("devolucao_prevista") for table in (RESERVATIONS, RENTALS))
     last_year = due.agg(F.year(F.max("devolucao_prevista"))).first()[0]
     if last_year is not None:
@@ -103,7 +103,7 @@ def fact_load_rejects(spark: SparkSession, source: Source, settings: Settings =
     The whole rejected rows are written to the quarantine of a scratch warehouse.
     """
     warehouse = Warehouse(spark)
-    live = LiveStar(spark, extracts_of(spark, source), settings)
+    live = LiveStar(spark, extracts_of(spark, source, settings), settings)
     judged = {table: live.derived(table) for table in (star.FACT_RENTAL, star.FACT_RESERVATION)}
 
     def quarantine(table: Table) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.model.table import Table
+from yardstar.functions.rules import first_missing
+from yardstar.model.table import DAY, Table
 from yardstar.operators.frames import union_all
 from yardstar.sources.warehouse import Warehouse
 
@@ -17,19 +18,17 @@ class IntegrityError(RuntimeError):
 
 
 def key_faults(table: Table, rows: DataFrame) -> DataFrame:
-    """Count the rows with a null in a required column, or with a repeated surrogate or natural key.
-
-    Each row makes one claim per key and one per missing value, so a single pass finds them all.
-    """
-    natural = ", ".join(table.key)
-    claims = [
-        f"('repeated {table.id}', CAST({table.id} AS STRING))",
-        f"('repeated {natural}', concat_ws('/', {natural}))",
-        *(f"(IF({name} IS NULL, 'null {name}', NULL), CAST(NULL AS STRING))" for name in table.required),
-    ]
-    claimed = rows.selectExpr(f"inline(array({', '.join(claims)})) AS (fault, claim)").where("fault IS NOT NULL")
-    counted = claimed.groupBy("fault", "claim").count().where("count > 1 OR startswith(fault, 'null')")
-    return counted.selectExpr(f"'{table.name}' AS tabela", "fault", "count AS linhas")
+    """Count the rows with a repeated surrogate or natural key, or with a null in a required column."""
+    first, *rest = table.key
+    number = f"bigint(unix_date({first}))" if table.schema[first].dataType == DAY else first
+    surrogate, natural = ["true", f"bigint({table.id})", *["NULL"] * len(rest)], ["false", number, *rest]
+    keys = rows.selectExpr(f"stack(2, {', '.join(surrogate + natural)})").toDF("is_surrogate", *table.key)
+    which = f"IF(is_surrogate, 'repeated {table.id}', 'repeated {', '.join(table.key)}')"
+    repeated = keys.groupBy(*keys.columns).count().where("count > 1").selectExpr(f"{which} AS fault", "count AS linhas")
+    # Parquet's null counts let this filter skip every file of a sound table.
+    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in table.required))
+    missing = incomplete.select(F.concat(F.lit("null "), first_missing(*table.required)), F.lit(1))
+    return repeated.union(missing).withColumn("tabela", F.lit(table.name))
 
 
 def foreign_key_values(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> DataFrame:

@@ -169,8 +169,7 @@ def check_feed_keys(spark: SparkSession, source: Source, root: str | None = None
     """Primary keys of accepted feed records that have a null part ('nula') or recur ('repetida')."""
 
     def key_of(table: Table) -> Column:
-        parts = [feed.typed(field).cast("string") for field in table.fields if field.name in table.key]
-        spelled = F.concat_ws("/", *(F.coalesce(part, F.lit("null")) for part in parts))
+        spelled = F.concat_ws("/", *(F.coalesce(F.col(part).cast("string"), F.lit("null")) for part in table.key))
         return F.when(F.col("tabela") == table.name, spelled)
 
     records = feed.judge(extracts_of(spark, source).all(FEED)).where(F.col("resultado") == feed.ACCEPTED)

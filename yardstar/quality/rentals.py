@@ -16,7 +16,7 @@ from yardstar.sources.extracts import Source, extracts_of
 
 def overlapping_rentals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs of rentals that claim one vehicle at the same time. An open rental lasts until `as_of`."""
-    rentals = extracts_of(spark, source).latest(RENTALS)
+    rentals = extracts_of(spark, source, settings).latest(RENTALS)
     periods = rentals.select(
         "veiculo_id",
         "locacao_id",

@@ -13,6 +13,7 @@ from yardstar.functions.time import moment
 from yardstar.model.operational import GROUPS, extracted, staged
 from yardstar.model.table import Table
 from yardstar.operators.versions import latest
+from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.warehouse import Warehouse
 
 
@@ -62,15 +63,17 @@ class Extracts:
 Source = str | Extracts
 
 
-def extracts_of(spark: SparkSession, source: Source) -> Extracts:
-    """The extracts in a folder, read with their declared schemas. No file is opened before a job runs."""
-    if isinstance(source, Extracts):
-        return source
-    return Extracts(lambda table: spark.read.schema(extracted(table).schema).parquet(extract_path(source, table)))
+def extracts_of(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Extracts:
+    """The extracts that `settings` lets a job see. A folder is read with the declared schemas, lazily."""
+
+    def read(table: Table) -> DataFrame:
+        return spark.read.schema(extracted(table).schema).parquet(extract_path(source, table))
+
+    return (source if isinstance(source, Extracts) else Extracts(read)).before(settings.extracted_before)
 
 
 def verified_extracts(spark: SparkSession, source: Source) -> Extracts:
-    """Like `extracts_of`, but check the files' own schema, so a missing column is never stored as nulls."""
+    """All extracts, after a look at the files' own schema, so a missing column is never stored as nulls."""
     if isinstance(source, Extracts):
         return source
     return Extracts(lambda table: conform(spark.read.parquet(extract_path(source, table)), extracted(table)))

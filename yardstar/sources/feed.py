@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yardstar.functions.rules import first_that_holds
 from yardstar.functions.time import moment
-from yardstar.model.operational import FEED, FEED_TARGETS, extracted
+from yardstar.model.operational import FEED, FEED_TARGETS, extracted, staged
 from yardstar.model.table import ID, MOMENT, MONEY, NOW, TEXT, Field, Table, optional, required
 
 ACCEPTED = "ok"
@@ -27,110 +27,95 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def judge(feed: DataFrame, targets: Sequence[Table] = FEED_TARGETS) -> DataFrame:
-    """Add each record's verdict, `resultado`, the field at fault, `campo`, and its parsed `campos`.
+    """Add each record's fields as typed columns, its verdict `resultado` and the field at fault, `campo`.
 
     The verdict is the first that applies of 'tabela' (not one of `targets`), 'json' (not one
     complete object), 'tipo' (a value does not fit its type) and 'largura' (a text is too long),
-    else 'ok'. Omitted, null and unknown fields pass; of a repeated field the last counts.
+    else 'ok'. Omitted, null and unknown fields pass; of a repeated field the last counts. Money is
+    rounded to cents.
     """
     fields = {field.name: field for table in targets for field in table.fields}
-    mistyped = {name: _is_mistyped(field) for name, field in fields.items() if field.type != TEXT}
-    too_long = {name: F.length(F.rtrim(_text(field))) > field.width for name, field in fields.items() if field.width}
-    faults = _parse(feed, list(fields)).withColumns(
+    mistyped = {name: f"campos.{name} IS NOT NULL AND {name} IS NULL" for name in fields if fields[name].type != TEXT}
+    too_long = {name: f"length(rtrim({name})) > {field.width}" for name, field in fields.items() if field.width}
+    checked = _parse(feed, list(fields.values())).withColumns(
         {"_mistyped": _first_at_fault(targets, mistyped), "_too_long": _first_at_fault(targets, too_long)}
     )
-    known = F.col("tabela").isin([table.name for table in targets])
-    refusal = first_that_holds(
+    verdict = first_that_holds(
         {
-            "tabela": ~known.eqNullSafe(True),
+            "tabela": ~F.col("tabela").isin([table.name for table in targets]).eqNullSafe(True),
             "json": F.isnull("campos"),
             "tipo": F.isnotnull("_mistyped"),
             "largura": F.isnotnull("_too_long"),
+            ACCEPTED: F.lit(True),
         }
     )
-    return faults.select(
-        *feed.columns,
-        F.coalesce(refusal, F.lit(ACCEPTED)).alias("resultado"),
-        F.coalesce("_mistyped", "_too_long").alias("campo"),
-        "campos",
-    )
+    at_fault = F.coalesce("_mistyped", "_too_long")
+    return checked.select(*feed.columns, *fields, verdict.alias("resultado"), at_fault.alias("campo"))
 
 
-def _parse(feed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `campos`, the named fields as text, or null unless the record is exactly one JSON object.
+def _parse(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add the fields, typed, and their text as `campos`. All are null unless the record is one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the record is parsed as
     the first of two array elements, and is whole only if the parser arrives at the second: a seal
     made from the record's own hash, which the record cannot contain.
     """
-    seal = F.xxhash64("registro").cast("string")
-    envelope = F.concat(F.lit('{"items":['), "registro", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    item = ", ".join(f"{name}: string" for name in (*names, "_seal"))
-    parsed = F.from_json(envelope, f"items array<struct<{item}>>, broken string", _STRICT_JSON)
-    items = F.col("items")
-    whole = F.isnull("broken") & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-    # Filters do not move below a generator, so the text is parsed once and not once per field.
-    once = feed.select("*", F.inline_outer(F.array(parsed)))
-    return once.select(*feed.columns, F.explode_outer(F.array(F.when(whole, F.get(items, 0)))).alias("campos"))
-
-
-def _text(field: Field) -> Column:
-    return F.col(f"campos.{field.name}")
-
-
-def _is_mistyped(field: Field) -> Column:
-    text = _text(field)
-    fits = text.rlike(rf"\A{SPELLINGS[field.type]}\z") & text.try_cast(field.type).isNotNull()
-    return text.isNotNull() & ~fits
-
-
-def _first_at_fault(targets: Sequence[Table], faults: dict[str, Column]) -> Column:
+    seal = "string(xxhash64(registro))"
+    envelope = F.concat(F.lit('{"items":['), "registro", F.lit(',{"_seal":"'), F.expr(seal), F.lit('"}]}'))
+    item = "".join(f"{field.name}: string, " for field in fields)
+    parsed = F.from_json(envelope, f"items array<struct<{item}_seal: string>>, broken string", _STRICT_JSON)
+    record = f"IF(broken IS NULL AND size(items) = 2 AND get(items, 1)._seal = {seal}, items[0], NULL)"
+    typed = f"transform(array({record}), campos -> struct(campos AS campos, {', '.join(map(_typed, fields))}))"
+    # Filters do not move below a generator, so a record is parsed and typed once, not once per use.
+    return feed.select("*", F.inline_outer(F.array(parsed))).selectExpr(*feed.columns, f"inline_outer({typed})")
+
+
+def _typed(field: Field) -> str:
+    """SQL for a parsed field in its column's type; null if it is misspelt or out of range."""
+    text = f"campos.{field.name}"
+    if field.type == TEXT:
+        return f"{text} AS {field.name}"
+    well_spelt = rf"{text} RLIKE r'\A{SPELLINGS[field.type]}\z'"
+    return f"IF({well_spelt}, try_cast({text} AS {field.type.simpleString()}), NULL) AS {field.name}"
+
+
+def _first_at_fault(targets: Sequence[Table], faults: dict[str, str]) -> Column:
     """The first faulty field in the column order of the record's own target."""
     by_target = []
     for table in targets:
-        first = first_that_holds({name: faults[name] for name in table.columns if name in faults})
-        by_target.append(F.when(F.col("tabela") == table.name, first))
-    return F.coalesce(*by_target)
-
-
-def judge_only(feed: DataFrame, *targets: Table) -> DataFrame:
-    """Judge the records aimed at some tables, without parsing the others."""
-    return judge(feed.where(F.col("tabela").isin([table.name for table in targets])), targets)
+        cases = "".join(f"WHEN {faults[name]} THEN '{name}' " for name in table.columns if name in faults)
+        by_target.append(f"WHEN '{table.name}' THEN {f'CASE {cases}END' if cases else 'string(NULL)'}")
+    return F.expr(f"CASE tabela {' '.join(by_target)} END")
 
 
-def _accepted_for(judged: DataFrame, table: Table) -> DataFrame:
-    return judged.where((F.col("tabela") == table.name) & (F.col("resultado") == ACCEPTED))
+def judge_only(feed: DataFrame, table: Table) -> DataFrame:
+    """Judge the records aimed at one table, without parsing the others."""
+    return judge(feed.where(F.col("tabela") == table.name), [table])
 
 
-def typed(field: Field) -> Column:
-    """A field of a judged record in its column's type. Money is rounded to cents."""
-    return _text(field).try_cast(field.type)
+def is_accepted_for(table: Table) -> str:
+    return f"tabela = '{table.name}' AND resultado = '{ACCEPTED}'"
 
 
-def accepted(judged: DataFrame, table: Table) -> DataFrame:
-    """The table's accepted records as staging rows. Omitted fields are null."""
-    values = [typed(field).alias(field.name) for field in table.fields]
-    return _accepted_for(judged, table).select(*values, "empresa_id", "extraido_em", "remessa_id")
+def accepted(feed: DataFrame, table: Table) -> DataFrame:
+    """A table's accepted records as staging rows. Omitted fields are null."""
+    return judge_only(feed, table).where(is_accepted_for(table)).select(*staged(table).columns)
 
 
-def accepted_with_defaults(judged: DataFrame, table: Table, as_of: datetime) -> DataFrame:
-    """The table's accepted records as the operational database would have stored them.
+def accepted_with_defaults(feed: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+    """A table's accepted records as the operational database would have stored them.
 
     An omitted field takes its column's default, while an explicit null stays null. `padroes` counts
     the defaults applied.
     """
     values, applied = [], F.lit(0)
     for field in table.fields:
-        value = typed(field)
+        value = F.col(field.name)
         if field.default is not None:
             omitted = ~F.array_contains("_present", field.name)
             value = F.when(omitted, moment(as_of) if field.default is NOW else field.default).otherwise(value)
             applied += omitted.cast("int")
         values.append(value.alias(field.name))
-    records = _accepted_for(judged, table).withColumn("_present", F.json_object_keys("registro"))
-    return records.select("remessa_id", *values, applied.alias("padroes"))
-
-
-def refused(judged: DataFrame) -> DataFrame:
-    """The records for the quarantine, with their raw text and the reason."""
-    return judged.where(F.col("resultado") != ACCEPTED).select(*FEED_QUARANTINE.columns)
+    records = judge_only(feed, table).where(is_accepted_for(table))
+    with_names = records.withColumn("_present", F.json_object_keys("registro"))
+    return with_names.select("remessa_id", *values, applied.alias("padroes"))

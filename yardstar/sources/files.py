@@ -23,6 +23,11 @@ class Files:
         found = self._system.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        depth, found = pattern.count("/") + 1, self._system.globStatus(self._at(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

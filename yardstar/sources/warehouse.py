@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,14 +88,41 @@ class Warehouse:
     def locations(self, version: Version) -> list[str]:
         return [f"{self.root}/{path}" for path in version.paths]
 
+    def _new_path(self, name: str) -> str:
+        return f"{name.replace('.', '/')}/{self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, table: Table | str, rows: DataFrame, surrogate: str | None = None) -> Version:
         """Store `rows` where no reader looks yet. `publish` makes the returned version current."""
-        name = _name(table)
-        path = f"{name.replace('.', '/')}/{self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        seen = Observation()
-        counted = rows.observe(seen, F.expr("count(*) AS rows"), F.expr(f"max({surrogate or 0}) AS last_key"))
-        counted.write.parquet(f"{self.root}/{path}")
-        return Version(name, rows.schema.jsonValue(), (path,), seen.get["rows"], seen.get["last_key"] or 0)
+        name, seen = _name(table), Observation()
+        path = self._new_path(name)
+        rows.observe(seen, F.expr("count(*) AS rows"), _greatest(surrogate)).write.parquet(f"{self.root}/{path}")
+        return Version(name, rows.schema.jsonValue(), (path,), **seen.get)
+
+    def write_routed(
+        self, rows: DataFrame, routes: Mapping[Table, str], surrogate: str | None = None
+    ) -> list[Version]:
+        """Like `write`, but in one pass send each row to the first table whose SQL condition it meets.
+
+        `rows` has the columns of all the tables. So do the files, with nulls in the columns that their
+        own table lacks and that its readers never see.
+        """
+        cases = " ".join(f"WHEN {condition} THEN {index}" for index, condition in enumerate(routes.values()))
+        routed = rows.selectExpr("*", f"CASE {cases} ELSE raise_error('A row has no table to go to') END AS route")
+        counts = ", ".join(f"count_if(route = {index})" for index in range(len(routes)))
+
+        pending, seen = self._new_path("pending"), Observation()
+        trimmed = routed.selectExpr("route", *_own_values(list(routes)))
+        observed = trimmed.observe(seen, F.expr(f"array({counts}) AS rows"), _greatest(surrogate))
+        observed.write.partitionBy("route").parquet(f"{self.root}/{pending}")
+
+        versions, measured = [], seen.get
+        for index, (table, count) in enumerate(zip(routes, measured["rows"])):
+            paths = [self._new_path(table.full_name)] if count else []
+            if paths:
+                self._files.move(f"{pending}/route={index}", paths[0])
+            last_key = measured["last_key"] if surrogate in table.columns else 0
+            versions.append(Version(table.full_name, table.schema.jsonValue(), paths, count, last_key))
+        return versions
 
     def rewrite_matching(
         self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], surrogate: str | None = None
@@ -136,11 +163,32 @@ class Warehouse:
         compacted = self.write(table, self.scan(current).hint("rebalance"))
         self.publish(replace(compacted, last_key=current.last_key))
 
+    def superseded_folders(self) -> list[str]:
+        """The version folders that no current table uses, for a retention policy to deal with.
+
+        A reader that opened the warehouse earlier, or a load under way, may still need some of them.
+        """
+        used = {"/".join(path.split("/")[:3]) for version in self.versions.values() for path in version.paths}
+        return [f"{self.root}/{path}" for path in self._files.matching("*/*/[0-9]*-*") if path not in used]
+
 
 def _name(table: Table | str) -> str:
     return table.full_name if isinstance(table, Table) else table
 
 
+def _own_values(tables: Sequence[Table]) -> list[str]:
+    """SQL for each column of the tables, null in the rows that are routed to a table without it."""
+    values = []
+    for name in dict.fromkeys(name for table in tables for name in table.columns):
+        owners = [f"route = {index}" for index, table in enumerate(tables) if name in table.columns]
+        values.append(name if len(owners) == len(tables) else f"IF({' OR '.join(owners)}, {name}, NULL) AS {name}")
+    return values
+
+
+def _greatest(surrogate: str | None) -> Column:
+    return F.expr(f"coalesce(max({surrogate or 0}), 0) AS last_key")
+
+
 def _relative(file: str) -> str:
     """A data file's path within the warehouse: layer, table, version and file name."""
     return "/".join(file.split("/")[-4:])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yardstar.model.operational import extracted
 from yardstar.model.table import Table
 from yardstar.operators.frames import cached
-from yardstar.session import shuffle_partitions
+from yardstar.session import not_configured, session_options, shuffle_partitions
 from yardstar.sources.extracts import extract_path
 from yardstar.sources.warehouse import Version, Warehouse
 
@@ -26,6 +27,8 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -34,11 +37,13 @@ class Inbox:
     Attributes:
         poll_every: an interval such as "1 minute". Without it a job takes in what has arrived and stops.
         files_per_batch: the most files in one micro-batch.
+        state_partitions: fixed for good at a job's first start; by default the session's shuffle partitions.
     """
 
     folder: str
     poll_every: str | None = None
     files_per_batch: int = 10_000
+    state_partitions: int | None = None
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = spark.readStream.schema(extracted(table).schema)
@@ -72,7 +77,11 @@ def start(
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
-    with _unless_configured(warehouse.spark, STATE_OPTIONS):
+    options = not_configured(warehouse.spark, STATE_OPTIONS)
+    if inbox.state_partitions:
+        options["spark.sql.shuffle.partitions"] = str(inbox.state_partitions)
+    # A query copies the session's options when it starts, so they can be put back at once.
+    with _STARTING, session_options(warehouse.spark, options):
         return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
@@ -85,19 +94,6 @@ def _read_once(updates: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply the options that the user has not set. A query copies the session's options when it starts."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def replace_rows(warehouse: Warehouse, table: Table, changed: DataFrame, keep: str = "true") -> Version:
     """Take out the stored rows with the keys of `changed`, and put in those of its rows that meet `keep`."""
     keys, rows = changed.select(*table.key), changed.where(keep).select(*table.columns)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ def ingest_feed(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return start("feed", inbox.stream(warehouse.spark, FEED), append, warehouse, inbox)
 
 
-def _next_keys(warehouse: Warehouse, table: Table):
+def _next_keys(warehouse: Warehouse, table: Table) -> Column:
     return keys_after(warehouse.version(table).last_key)
 
 
