@@ -39,8 +39,10 @@ EDGE_TIMES = [
 LENGTHS = [timedelta(seconds=seconds) for seconds in (-86832, 0, 0.000001, 432, 21600, 86400, 86831.999999, 86832)]
 LENGTHS += [timedelta(days=days) for days in (1, 2, 3, 7, 11, 90, 400)]
 AMOUNTS = [Decimal(text) for text in ("0", "0.01", "-35.50", "100", "100", "200", "260.45", "99999999.99")]
-NAMES = ["Ana Béla Souza", "ANA BELA SOUZA", "Ana Bela Sousa", "Ana Bella Souza", "Ana Beal Souza", "Zé Lima", "", "n" * 256]
-CITIES = ["Vila Um", "VILA UM", "Vila Um ", "São Dois", "São Dois", "", None]
+NAMES = ["Ana Béla Souza", "ANA BELA SOUZA", "Ana Bela Sousa", "Ana Bella Souza", "Ana Beal Souza", "Zé Lima"]
+NAMES += ["", "n" * 256]
+GROUP_NAMES = ["Luxo", "luxo", "Compacto", "Utilitário"]
+CITIES = ["Vila Um", "VILA UM", "Vila Um ", "São Dois", "Sa\N{COMBINING TILDE}o Dois", "", None]
 ADDRESSES = ["Rua A, Vila Um - XA", "Rua A, 12, Vila Um - XA", "Av. Rio-Sul, Dois - XB", "Rua A, 900", "Rua, - X", ""]
 BROKEN_RECORDS = [None, "", "[]", "sem dados", '{"cliente_id": "1', "{}"]
 BROKEN_VALUES = ["", " 7", "-1", "1" * 19, "007", "12.345", "99999999.995", "1e3", "2025-02-30 10:00:00", "y" * 300]
@@ -147,7 +149,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         return {"veiculo_id": one_of(20), "data_evento": moment().date(), "tipo_evento": kind, "custo_evento": money()}
 
     def photo() -> dict:
-        return {"veiculo_id": one_of(20), "finalidade": value_of("fotos_veiculos", "finalidade"), "enviado_em": moment()}
+        vehicle_id, purpose = one_of(20), value_of("fotos_veiculos", "finalidade")
+        return {"veiculo_id": vehicle_id, "finalidade": purpose, "enviado_em": moment()}
 
     def record(number: int) -> dict:
         table, fields = pick(
@@ -173,7 +176,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     groups = [
         {
             "grupo_id": group,
-            "nome_grupo": pick(["Luxo", "luxo", "Compacto", "Utilitário", f"Raro {group}", "Luxo" if group == 1 else None]),
+            "nome_grupo": pick([*GROUP_NAMES, f"Raro {group}", "Luxo" if group == 1 else None]),
             "tarifa_diaria_base": money(),
             "empresa_id": company,
             "extraido_em": night,

@@ -30,7 +30,8 @@ def return_yard_hits(source: str, result: DataFrame) -> tuple[float, float]:
     return _ask(
         source,
         result,
-        """SELECT avg(list_contains(guesses, patio_devolucao_id)::INT), avg((patio_retirada_id = patio_devolucao_id)::INT)
+        """SELECT avg(list_contains(guesses, patio_devolucao_id)::INT),
+                  avg((patio_retirada_id = patio_devolucao_id)::INT)
            FROM (SELECT locacao_id, list(patio_id) AS guesses FROM result GROUP BY ALL)
            JOIN current_rentals USING (locacao_id)""",
     )
@@ -47,7 +48,8 @@ def forecast_errors(source: str, result: DataFrame) -> tuple[float, float]:
            )
            SELECT sum((previsto - realizado) ^ 2) / sum((coalesce(pickups, 0) - realizado) ^ 2),
                   sum(previsto) / sum(realizado)
-           FROM (SELECT *, dayofweek(dia) AS weekday FROM result) LEFT JOIN last_week USING (patio_retirada_id, weekday)""",
+           FROM (SELECT *, dayofweek(dia) AS weekday FROM result)
+           LEFT JOIN last_week USING (patio_retirada_id, weekday)""",
     )
 
 

@@ -27,7 +27,8 @@ def test_the_steps_one_by_one(extracts, root, result_of, capsys):
     assert ("transition_matrix", 4, 5) in result_of("publish", *at)
     assert {row[-1] for row in result_of("audit", *at)} == {0}
     main(["compact", "dw.fato_locacao", *at])
-    question = "SELECT origem_frota, count(*) AS n FROM dw.Fato_Locacao JOIN dw.Dim_Veiculo USING (sk_veiculo) GROUP BY 1"
+    question = """SELECT origem_frota, count(*) AS rentals
+                  FROM dw.Fato_Locacao JOIN dw.Dim_Veiculo USING (sk_veiculo) GROUP BY origem_frota"""
     assert result_of("sql", question, *at) == [("Externa", 3), ("Propria", 2)]
     main(["status", *at])
     assert "dw.fato_locacao\t5\t" in capsys.readouterr().out
@@ -37,19 +38,21 @@ def test_a_run_with_the_feed_loads_the_last_correction(extracts, root, result_of
     # Made-up counter records: a customer, a correction sent the same night, and a record without an id.
     sent = [{"cliente_id": "9", "nome_completo": "Antes"}, {"cliente_id": "9", "nome_completo": "Depois"}, {}]
     records = [
-        {"remessa_id": n, "tabela": "clientes", "registro": json.dumps({"tipo_pessoa": "F", "nome_completo": "x", **fields})}
+        {"remessa_id": n, "tabela": "clientes", "registro": json.dumps({"tipo_pessoa": "F", **fields})}
         for n, fields in enumerate(sent)
     ]
     counts = result_of("run", "--source", extracts(**ROWS, remessas=records), "--warehouse", root, "--with-feed")
     assert len(counts) == 13 and ("dim_cliente", 5) in counts
     assert result_of("resume", "--warehouse", root) == counts
-    question = "SELECT nome_completo, (SELECT count(*) FROM staging.clientes) n FROM dw.dim_cliente WHERE cliente_id_oltp = 9"
+    question = """SELECT nome_completo, (SELECT count(*) FROM staging.clientes) AS staged
+                  FROM dw.dim_cliente WHERE cliente_id_oltp = 9"""
     assert result_of("sql", question, "--warehouse", root) == [("Depois", 7)]
 
 
 def test_a_job_honours_the_settings(extracts, result_of):
     source = extracts(**ROWS)
-    assert result_of("job", "moves_by_origin", "--source", source, "--last-day", "2026-12-31") == [("Centro", 4), ("Porto", 2)]
+    moves = result_of("job", "moves_by_origin", "--source", source, "--last-day", "2026-12-31")
+    assert moves == [("Centro", 4), ("Porto", 2)]
     assert len(result_of("job", "customer_history", "--source", source, "--extracted-before", "2024-01-02")) == 3
 
 

@@ -27,7 +27,8 @@ def rental(**fields):
 
 
 def test_only_one_complete_object_is_json(spark, extracts):
-    broken = [None, "", "null", '"x"', "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{},{"_seal":"1"}]}', "{},", "{'a':'1'}"]
+    broken = [None, "", "null", '"x"', "[]", "[{}]", "{'a':'1'}"]
+    broken += ["{} x", "{}{}", "{},", "{},{}", "{}]", '{},{"_seal":"1"}]}']
     broken += ['{"a":"1",}', '{"a":NaN}', '{"email":"x\ny"}', '{"email":"x\n}', '{"email":"\\x"}', '{a:"1"}']
     whole = ["{}", ' \n{"unknown": [1, {"b": null}]}\t', '{"_seal":"1","broken":"x","CLIENTE_ID":"x"}']
     found = verdicts(spark, extracts, [("clientes", text) for text in broken + whole])
@@ -93,7 +94,8 @@ def test_money_is_rounded_away_from_zero_and_text_is_kept(spark, extracts):
 
 
 def test_defaults_fill_omitted_fields_but_not_nulls(spark, extracts):
-    source = extracts(remessas=records(("reservas", "{}"), ("reservas", '{"criado_em": null, "situacao_reserva": null}')))
+    nulls = '{"criado_em": null, "situacao_reserva": null}'
+    source = extracts(remessas=records(("reservas", "{}"), ("reservas", nulls)))
     filled = tuples(staging.apply_source_defaults(spark, source), "padroes", "criado_em", "situacao_reserva")
     assert filled == [(0, None, None), (2, datetime(2025, 10, 1), "Ativa")]
 

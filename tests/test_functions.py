@@ -18,7 +18,14 @@ def evaluate(spark, *columns):
 
 @pytest.mark.parametrize(
     "seconds, days",
-    [(86832, "1.01"), (-86832, "-1.01"), (86831.999999, "1.00"), (-86831.999999, "-1.00"), (3726000, "43.13"), (0, "0")],
+    [
+        (86832, "1.01"),
+        (-86832, "-1.01"),
+        (86831.999999, "1.00"),
+        (-86831.999999, "-1.00"),
+        (3726000, "43.13"),
+        (0, "0"),
+    ],
 )
 def test_durations_round_halves_away_from_zero_across_a_clock_change(spark, seconds, days):
     start = datetime(2024, 3, 10, 1, 30)

@@ -76,7 +76,8 @@ def test_one_huge_group_is_shared_among_tasks(at_scale):
 
 
 def test_as_of_join_takes_the_last_entry_not_after_the_row(any_size):
-    history = [(1, 10, "a", "old"), (1, 10, "b", "tie"), (1, 20, "a", None), (1, None, "a", "undated"), (None, 0, "a", "x")]
+    history = [(1, 10, "a", "old"), (1, 10, "b", "tie"), (1, 20, "a", None)]
+    history += [(1, None, "a", "undated"), (None, 0, "a", "keyless")]
     rows = [(0, 1, 9), (1, 1, 10), (2, 1, 19), (3, 1, 25), (4, 1, None), (5, None, 15), (6, 2, 15)]
     joined = as_of_join(
         stored(any_size, rows, "id long, key long, time long"),
@@ -94,7 +95,8 @@ def test_as_of_join_takes_the_last_entry_not_after_the_row(any_size):
 def test_overlapping_pairs_across_blocks_of_ranks(any_size):
     chance = random.Random(2)
     starts = [chance.randrange(2000) for _ in range(900)]
-    periods = [(int(i % 9 == 0), i, start, start + chance.choice([1, 2, 3] * 20 + [1500])) for i, start in enumerate(starts)]
+    lengths = [1, 2, 3] * 20 + [1500]
+    periods = [(int(i % 9 == 0), i, start, start + chance.choice(lengths)) for i, start in enumerate(starts)]
     pairs = overlapping_pairs(stored(any_size, periods, "key long, id long, inicio long, fim long"), ["key"], "id")
     expected = [(a[1], b[1]) for a, b in combinations(periods, 2) if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]]
     assert tuples(pairs.selectExpr("least(earlier.id, later.id)", "greatest(earlier.id, later.id)")) == expected

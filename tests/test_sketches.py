@@ -14,7 +14,7 @@ from yardstar.sources.extracts import Extracts
 @pytest.fixture(scope="module")
 def many(spark):
     """Two companies with 200,000 customers each, half of them shared, who rent in January and February."""
-    rentals = spark.range(400_000).selectExpr(
+    return spark.range(400_000).selectExpr(
         "id AS locacao_id",
         "IF(id < 200000, 'A', 'B') AS empresa_id",
         "IF(id < 200000, id, id - 100000) AS cliente_id",
@@ -22,7 +22,6 @@ def many(spark):
         "IF(id < 200000, TIMESTAMP_NTZ '2024-01-31 23:59:59', TIMESTAMP_NTZ '2024-02-01') AS retirada_real",
         "TIMESTAMP_NTZ '2024-03-01' AS extraido_em",
     )
-    return rentals
 
 
 def test_distinct_customers_count_once_in_the_total(spark, many):
@@ -39,13 +38,14 @@ def test_shared_customers(spark, many):
 def test_heavy_accounts_stand_out_among_many_small_ones(spark, many):
     account = "CASE WHEN locacao_id % 3 = 0 THEN -1 WHEN locacao_id % 999 = 1 THEN -2 ELSE cliente_id END"
     rentals = many.withColumn("cliente_id", F.expr(account))
-    assert tuples(sketches.approx_heavy_accounts(spark, Extracts(lambda _: rentals))) == [(-2, 1, 401), (-1, 1, 133_334)]
+    heavy = tuples(sketches.approx_heavy_accounts(spark, Extracts(lambda _: rentals)))
+    assert heavy == [(-2, 1, 401), (-1, 1, 133_334)]
 
 
 def test_few_customers_are_counted_exactly(spark, awkward):
     exact = f"""
         SELECT patio_retirada_id, periodo, count(DISTINCT cliente_id)
-        FROM (SELECT *, unnest([strftime(retirada_real, '%Y-%m'), 'total']) AS periodo FROM ({sql_for("current_rentals")}))
+        FROM ({sql_for("current_rentals")}), unnest([strftime(retirada_real, '%Y-%m'), 'total']) periods(periodo)
         WHERE patio_retirada_id IS NOT NULL AND retirada_real IS NOT NULL AND cliente_id IS NOT NULL
         GROUP BY ALL ORDER BY ALL"""
     assert tuples(sketches.approx_distinct_customers(spark, awkward)) == duck(awkward).execute(exact).fetchall()

@@ -17,7 +17,7 @@ from yardstar.sources.extracts import Source, extracts_of
 def billing_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every rental whose final value and charges disagree, and every charged rental that does not exist."""
     extracts = extracts_of(spark, source)
-    rentals = extracts.latest(RENTALS).select("locacao_id", "devolucao_real", "valor_final", F.lit(True).alias("exists"))
+    rentals = extracts.latest(RENTALS).withColumn("exists", F.lit(True))
     charged = (
         extracts.latest(CHARGES)
         .where(F.isnotnull("locacao_id"))

@@ -43,7 +43,9 @@ def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame
     clusters = members.groupBy("leader").agg(F.min("cliente_id").alias("smallest"), F.count("*").alias("ids"))
     linked = look_up(members, Lookup(clusters, ["leader"]), spread_by=CUSTOMERS.key)
     everyone = customers.select("cliente_id").distinct().join(linked, "cliente_id", "left")
-    return everyone.selectExpr("cliente_id", "coalesce(smallest, cliente_id) AS identidade", "coalesce(ids, 1) AS tamanho")
+    return everyone.selectExpr(
+        "cliente_id", "coalesce(smallest, cliente_id) AS identidade", "coalesce(ids, 1) AS tamanho"
+    )
 
 
 def similar_customer_names(spark: SparkSession, source: Source) -> DataFrame:

@@ -105,7 +105,8 @@ def _supply(star: LiveStar, extracts: Extracts, settings: Settings) -> DataFrame
 
 
 def _demand(extracts: Extracts, settings: Settings) -> DataFrame:
-    active = extracts.latest(RESERVATIONS).where("situacao_reserva = 'Ativa' AND devolucao_prevista > retirada_prevista")
+    reservations = extracts.latest(RESERVATIONS)
+    active = reservations.where("situacao_reserva = 'Ativa' AND devolucao_prevista > retirada_prevista")
     coming = active.where(F.col("retirada_prevista") >= moment(settings.as_of))
     group = in_role("grupo", extracts.latest(GROUPS), grupo_id="grupo_id", empresa_id="empresa_id")
     return look_up(coming, group, spread_by=RESERVATIONS.key).selectExpr(
@@ -128,6 +129,7 @@ def _pair_up(lots: DataFrame, market: Sequence[str]) -> DataFrame:
     ends = lots.withColumn("cut", F.sum("veiculos").over(queue))
     cuts = ends.groupBy(*market, "cut").agg(F.max("giver").alias("giver"), F.max("taker").alias("taker"))
     line = Window.partitionBy(*market)
-    owners = (F.last(side, ignorenulls=True).over(line.orderBy(F.desc("cut"))).alias(side) for side in ("giver", "taker"))
+    from_the_end = line.orderBy(F.desc("cut"))
+    owners = (F.last(side, ignorenulls=True).over(from_the_end).alias(side) for side in ("giver", "taker"))
     length = F.col("cut") - F.lag("cut", default=0).over(line.orderBy("cut"))
     return cuts.select(*market, *owners, length.alias("veiculos"))

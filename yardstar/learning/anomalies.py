@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardstar.functions.time import days_between
-from yardstar.learning.examples import with_person_type
+from yardstar.learning.examples import person_type
 from yardstar.model.operational import RENTALS
 from yardstar.model.star import DIM_VEHICLE
 from yardstar.operators.frames import spill, with_true_size
@@ -37,7 +37,7 @@ def detect_unusual_rentals(spark: SparkSession, source: Source, deviations: floa
     """
     extracts = extracts_of(spark, source)
     vehicle = in_role("veiculo", star_of(spark, extracts).table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp")
-    known = look_up(with_person_type(extracts, RENTALS), vehicle, spread_by=RENTALS.key)
+    known = look_up(extracts.latest(RENTALS), person_type(extracts), vehicle, spread_by=RENTALS.key)
     rentals = spill(_measured(known))
 
     described = look_up(rentals, _peer_norms(rentals), _route_rarity(rentals), spread_by=RENTALS.key)

@@ -34,7 +34,8 @@ def forecast_yard_demand(
     rentals = extracts_of(spark, source, settings).latest(RENTALS).dropna(subset=["patio_retirada_id", "retirada_real"])
     per_day = rentals.groupBy("patio_retirada_id", F.datediff(day_of("retirada_real"), start).alias("day"))
     daily = spill(per_day.agg(F.count("*").alias("pickups")))
-    past = daily.where("day < 0").withColumn("weight", F.col("pickups") * F.pow(2.0, F.col("day") / SHARE_HALF_LIFE_DAYS))
+    fading = F.pow(2.0, F.col("day") / SHARE_HALF_LIFE_DAYS)
+    past = daily.where("day < 0").withColumn("weight", F.col("pickups") * fading)
 
     share = F.try_divide(F.col("weight"), past.agg(F.sum("weight")).scalar())
     yards = past.groupBy("patio_retirada_id").agg(F.sum("weight").alias("weight")).withColumn("share", share)

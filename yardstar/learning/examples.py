@@ -15,10 +15,13 @@ from yardstar.sources.extracts import Extracts
 HELD_OUT_MONTHS = 3
 
 
+def person_type(extracts: Extracts) -> Lookup:
+    return Lookup(extracts.latest(CUSTOMERS).select("cliente_id", "tipo_pessoa"), CUSTOMERS.key)
+
+
 def with_person_type(extracts: Extracts, table: Table) -> DataFrame:
     """The table's current rows with their customer's `tipo_pessoa`, null for an unknown customer."""
-    customers = Lookup(extracts.latest(CUSTOMERS).select("cliente_id", "tipo_pessoa"), CUSTOMERS.key)
-    return look_up(extracts.latest(table), customers, spread_by=table.key)
+    return look_up(extracts.latest(table), person_type(extracts), spread_by=table.key)
 
 
 def split_in_time(rows: DataFrame, time: str, settings: Settings) -> tuple[DataFrame, DataFrame]:

@@ -49,7 +49,8 @@ def score(warehouse: Warehouse, rentals: DataFrame) -> DataFrame:
 
     elsewhere = F.coalesce("destinations", F.filter(popular, lambda yard: yard["patio_id"] != origin))
     guesses = F.array_append(
-        F.transform(elsewhere, lambda yard: guess(one_way * yard["share"], yard["patio_id"])), guess(1 - one_way, origin)
+        F.transform(elsewhere, lambda yard: guess(one_way * yard["share"], yard["patio_id"])),
+        guess(1 - one_way, origin),
     )
     best = F.posexplode(F.slice(F.sort_array(guesses, asc=False), 1, GUESSES)).alias("index", "guess")
     return scored.select("locacao_id", best).selectExpr(

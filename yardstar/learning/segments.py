@@ -38,7 +38,8 @@ def segment_customers(
         )
     )
     logs = [F.log1p(trait) for trait in TRAITS]
-    customers, moments = spill_and_measure(profiles, F.struct(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)))
+    means_and_spreads = F.struct(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs))
+    customers, moments = spill_and_measure(profiles, means_and_spreads)
     if not any(spread for _, spread in moments):
         return customers.withColumn("segmento", F.lit(0))
 

@@ -28,32 +28,31 @@ def moves(star: Star) -> DataFrame:
 
 def move_counts(star: Star) -> DataFrame:
     """The number of `moves` from each yard id `i` to each yard id `j`."""
-    yards = star.table(FACT_MOVEMENT, "patio_origem", "patio_destino")
-    pairs = yards.selectExpr("patio_origem.patio_id_oltp AS i", "patio_destino.patio_id_oltp AS j")
-    return spill(pairs.groupBy("i", "j").agg(F.count("*").alias("moves")))
+    return spill(moves(star).groupBy("i", "j").agg(F.count("*").alias("moves")))
 
 
 def states(counts: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array("i", "j")).alias("i")).distinct()
 
 
-def with_probabilities(counts: DataFrame) -> DataFrame:
-    """Add each origin's `departures` and, as `value`, each pair's share of them."""
-    departures = F.sum("moves").over(Window.partitionBy("i"))
-    return counts.withColumn("departures", departures).withColumn("value", F.col("moves") / F.col("departures"))
+def _stochastic(counts: DataFrame, yards: DataFrame) -> DataFrame:
+    """Each pair's share, `value`, of its origin's `departures`. A yard that nothing has left keeps its vehicles."""
+    with_loops = counts.select("i", "j", "moves").union(yards.selectExpr("i", "i", "0L"))
+    totals = with_loops.withColumn("departures", F.sum("moves").over(Window.partitionBy("i")))
+    shares = totals.selectExpr("i", "j", "IF(departures = 0, 1D, moves / departures) AS value", "departures")
+    return shares.where("value > 0")
 
 
 def transitions(counts: DataFrame) -> DataFrame:
-    """The stochastic matrix. A yard that no vehicle has left keeps its vehicles."""
-    dead_ends = states(counts).join(counts, "i", "left_anti").selectExpr("i", "i AS j", "1L AS moves")
-    return spill(with_probabilities(counts.union(dead_ends)).select("i", "j", "value"))
+    """The one-step matrix of the whole chain."""
+    return _stochastic(counts, states(counts)).drop("departures")
 
 
 def classes(counts: DataFrame) -> DataFrame:
     """For each state `i`, its `classe`: the smallest yard that it reaches and is reached from."""
     reach = reachable(counts)
     mutual = reach.join(reach.toDF("j", "i"), ["i", "j"], "left_semi")
-    return mutual.groupBy("i").agg(F.min("j").alias("classe"))
+    return spill(mutual.groupBy("i").agg(F.min("j").alias("classe")))
 
 
 def core_transitions(counts: DataFrame) -> DataFrame:
@@ -65,4 +64,4 @@ def core_transitions(counts: DataFrame) -> DataFrame:
     largest = members.groupBy("classe").count().orderBy(F.desc("count"), "classe").limit(1)
     core = members.join(largest, "classe", "left_semi").select("i")
     inside = counts.join(core, "i", "left_semi").join(core.toDF("j"), "j", "left_semi")
-    return spill(with_probabilities(inside).select("i", "j", "value", "departures"))
+    return spill(_stochastic(inside, core))

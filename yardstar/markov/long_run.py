@@ -17,7 +17,7 @@ from yardstar.sources.extracts import Source, extracts_of
 def yard_communicating_classes(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
     """Each yard's class of yards that all reach each other. No move leaves a class that is `fechada`."""
     counts = chain.move_counts(star_of(spark, source, settings))
-    members = spill(chain.classes(counts))
+    members = chain.classes(counts)
     between_classes = counts.join(members, "i").join(members.toDF("j", "entered"), "j").where("classe != entered")
     leaking = between_classes.groupBy("classe").agg(F.count("*").alias("exits"))
     sizes = members.groupBy("classe").agg(F.count("*").alias("tamanho")).join(leaking, "classe", "left")

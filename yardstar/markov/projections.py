@@ -12,7 +12,6 @@ from yardstar.markov import chain
 from yardstar.operators.frames import is_small, spill, union_all
 from yardstar.operators.matrix import multiply
 from yardstar.plans.star import StarSource, star_of
-from yardstar.session import side_by_side
 from yardstar.settings import DEFAULTS, Settings
 
 
@@ -22,13 +21,13 @@ def markov_n_step(
     """The probability that a vehicle from each yard stands at each yard after some numbers of rentals."""
     if min(steps) < 1:
         raise ValueError("A projection needs at least one step")
-    one_step = chain.transitions(chain.move_counts(star_of(spark, source, settings)))
+    one_step = spill(chain.transitions(chain.move_counts(star_of(spark, source, settings))))
 
     @cache
     def power(exponent: int) -> DataFrame:
         if exponent == 1:
             return one_step
-        half_or_more = 1 << (exponent - 1).bit_length() - 1
+        half_or_more = 2 ** ((exponent - 1).bit_length() - 1)
         return spill(multiply(power(half_or_more), power(exponent - half_or_more)))
 
     columns = ("i AS patio_origem_id", "j AS patio_destino_id", "value AS probabilidade")
@@ -42,21 +41,21 @@ def fleet_distribution_forecast(
 
     Every vehicle starts where its last move ended, and the total is the same at every step.
     """
-    star = star_of(spark, source, settings)
-
-    def starting_fleet() -> DataFrame:
-        last_yard = F.max_by("j", F.struct("data_devolucao", "locacao_id_oltp")).alias("i")
-        return spill(chain.moves(star).groupBy("veiculo_id").agg(last_yard).groupBy("i").count())
-
-    one_step, fleet = side_by_side(spark, lambda: chain.transitions(chain.move_counts(star)), starting_fleet)
-    start = chain.states(one_step).join(fleet, "i", "left").selectExpr("i AS j", "double(zeroifnull(count)) AS start")
-    arrivals = spill(one_step.join(start, "j", "right")).repartition("j")
+    moves = chain.moves(star_of(spark, source, settings))
+    recency = F.struct("data_devolucao", "locacao_id_oltp")
+    last_yards = moves.groupBy("veiculo_id").agg(F.max_by("j", recency).alias("j"))
+    # Counted in one plan, moves and vehicles share the shuffle of the rentals. Vehicles have no origin.
+    counted = spill(union_all([moves.select("i", "j"), last_yards]).groupBy("i", "j").agg(F.count("*").alias("moves")))
+    counts, fleet = counted.where("i IS NOT NULL"), counted.where("i IS NULL").selectExpr("j", "double(moves) AS start")
+    start = chain.states(counts).toDF("j").join(fleet, "j", "left").fillna(0)
+    arrivals = spill(chain.transitions(counts).join(start, "j", "right")).repartition("j")
+    small = is_small(arrivals)
 
     # A step turns each yard's [v0, v1, ...] into [v0, v0 P, v1 P, ...], so one linear plan yields all steps.
     inflows = ", ".join(f"zeroifnull(sum(get(expected, {earlier}) * value))" for earlier in range(steps))
     expected = start.selectExpr("j AS i", "array(start) AS expected")
     for _ in range(steps):
-        moved = arrivals.join(F.broadcast(expected) if is_small(arrivals) else expected, "i", "left").groupBy("j")
+        moved = arrivals.join(F.broadcast(expected) if small else expected, "i", "left").groupBy("j")
         expected = moved.agg(F.expr(f"array(first(start), {inflows})")).toDF("i", "expected")
-    by_step = expected.select(F.col("i").alias("patio_id"), F.posexplode("expected").alias("passo", "veiculos_esperados"))
-    return by_step.select("passo", "patio_id", "veiculos_esperados")
+    by_step = expected.select("i", F.posexplode("expected"))
+    return by_step.selectExpr("pos AS passo", "i AS patio_id", "col AS veiculos_esperados")

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from yardstar.session import scratch_folder
 
+SMALLEST_PARTITION_BYTES = 1 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -43,6 +45,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
+def worthwhile_partitions(rows: DataFrame, most: int) -> int:
+    """`most`, or fewer if that would leave a partition with less than a megabyte of the input."""
+    return min(most, 1 + input_bytes(rows) // SMALLEST_PARTITION_BYTES)
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared scratch space and read them back, until the application ends.
 

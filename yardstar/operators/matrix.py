@@ -94,7 +94,8 @@ def _close_block(
     def close_one(entries: pd.DataFrame) -> pd.DataFrame:
         states = np.union1d(entries["i"], entries["j"])
         dense = np.zeros((len(states), len(states)))
-        np.add.at(dense, (states.searchsorted(entries["i"]), states.searchsorted(entries["j"])), entries["value"].values)
+        cells = states.searchsorted(entries["i"]), states.searchsorted(entries["j"])
+        np.add.at(dense, cells, entries["value"].to_numpy())
         closed = close(dense)
         rows, columns = np.nonzero(closed)
         labels = {name: entries[name].iloc[0] for name in by}

@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardstar.operators.frames import is_small, spill, union_all
+from yardstar.operators.frames import is_small, spill, union_all, worthwhile_partitions
 from yardstar.session import shuffle_partitions
 
 # More slices than partitions, so that hashing them leaves the partitions evenly filled.
-SLICES_PER_PARTITION = 2
+SLICES_PER_PARTITION = 4
+FEWEST_SLICES = 8
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -83,7 +84,8 @@ def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures:
     if key and is_small(rows):
         return rows.withColumns(_windows(key, order, measures))
 
-    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    most = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slices = max(FEWEST_SLICES, worthwhile_partitions(rows, most))
     # Range boundaries come from a random sample; writing the slices down fixes them.
     sliced = spill(rows.repartitionByRange(slices, *key, *order).withColumn(_SLICE, F.spark_partition_id()))
     sliced = sliced.withColumn(_GROUP, F.struct(*key) if key else F.lit(0))

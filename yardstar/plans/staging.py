@@ -182,4 +182,5 @@ def landed_records(warehouse: Warehouse) -> DataFrame:
 
 def apply_source_defaults(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Reservations from the feed, with the operational defaults in the fields that they omit."""
-    return feed.accepted_with_defaults(extracts_of(spark, source, settings).all(FEED), operational.RESERVATIONS, settings.as_of)
+    records = extracts_of(spark, source, settings).all(FEED)
+    return feed.accepted_with_defaults(records, operational.RESERVATIONS, settings.as_of)

@@ -20,7 +20,9 @@ def extract_delays(spark: SparkSession, source: Source) -> DataFrame:
     extracts = extracts_of(spark, source)
     bookings = extracts.all(RESERVATIONS).selectExpr("reserva_id", *VERSION, "'reserva'", "criado_em")
     handovers = extracts.all(RENTALS).selectExpr(
-        "locacao_id AS id", *VERSION, "stack(2, 'retirada', retirada_real, 'devolucao', devolucao_real) AS (evento, time)"
+        "locacao_id AS id",
+        *VERSION,
+        "stack(2, 'retirada', retirada_real, 'devolucao', devolucao_real) AS (evento, time)",
     )
     delay = F.datediff(day_of("extraido_em"), day_of("time"))
     return (

@@ -110,7 +110,7 @@ class Warehouse:
         routed = rows.selectExpr("*", f"CASE {cases} ELSE raise_error('A row has no table to go to') END AS route")
         counts = ", ".join(f"count_if(route = {index})" for index in range(len(routes)))
 
-        pending, seen = self._new_path("pending"), Observation()
+        pending, seen = self._new_path("_pending"), Observation()
         trimmed = routed.selectExpr("route", *_own_values(list(routes)))
         observed = trimmed.observe(seen, F.expr(f"array({counts}) AS rows"), _greatest(surrogate))
         observed.write.partitionBy("route").parquet(f"{self.root}/{pending}")
@@ -164,12 +164,13 @@ class Warehouse:
         self.publish(replace(compacted, last_key=current.last_key))
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that no current table uses, for a retention policy to deal with.
+        """The folders that no current table uses, for a retention policy to deal with.
 
         A reader that opened the warehouse earlier, or a load under way, may still need some of them.
         """
         used = {"/".join(path.split("/")[:3]) for version in self.versions.values() for path in version.paths}
-        return [f"{self.root}/{path}" for path in self._files.matching("*/*/[0-9]*-*") if path not in used]
+        folders = self._files.matching("*/*/[0-9]*-*") + self._files.matching("_pending/*")
+        return [f"{self.root}/{path}" for path in folders if path not in used]
 
 
 def _name(table: Table | str) -> str:

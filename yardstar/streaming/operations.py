@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from yardstar.functions.time import day_of, hours, seconds_between
+from yardstar.functions.time import hours, seconds_between
 from yardstar.model.operational import RENTALS, RESERVATIONS
 from yardstar.model.table import ID, MOMENT, TEXT, Table, optional, required
 from yardstar.operators.versions import VERSION
@@ -69,7 +69,9 @@ RESERVATION_PICKUPS = Table(
 )
 
 
-def _maintain(warehouse: Warehouse, inbox: Inbox, table: Table, updates: DataFrame, keep: str = "true") -> StreamingQuery:
+def _maintain(
+    warehouse: Warehouse, inbox: Inbox, table: Table, updates: DataFrame, keep: str = "true"
+) -> StreamingQuery:
     warehouse.create([table])
 
     def store(changed: DataFrame, number: int) -> list[Version]:
@@ -119,17 +121,18 @@ def maintain_pickup_windows(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
 def match_reservation_pickups(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Record once each pickup within 24 hours of its reservation's planned time, whichever arrives first.
 
-    The day is part of the join key, so a reservation id that many rentals carry is spread over the
-    calendar and meets only the pickups that can match.
+    A period of two days is part of the join key, so a reservation id that many rentals carry is
+    spread over the calendar and meets only the pickups that are near enough to match.
     """
     spark, table = warehouse.spark, RESERVATION_PICKUPS
     warehouse.create([table])
     planned = inbox.stream(spark, RESERVATIONS).select("reserva_id", "retirada_prevista").dropna().dropDuplicates()
     actual = inbox.stream(spark, RENTALS).select("locacao_id", "reserva_id", "retirada_real").dropna().dropDuplicates()
-    days_around = F.array(*(F.date_add(day_of("retirada_prevista"), shift) for shift in (-1, 0, 1)))
+    period = "floor(unix_date(date(retirada_real)) / 2)"
+    periods_in_reach = "transform(array(-1, 1), shift -> floor((unix_date(date(retirada_prevista)) + shift) / 2))"
     matches = (
-        planned.withColumn("day", F.explode(days_around))
-        .join(actual.withColumn("day", day_of("retirada_real")), ["reserva_id", "day"])
+        planned.selectExpr("*", f"explode({periods_in_reach}) AS period")
+        .join(actual.selectExpr("*", f"{period} AS period"), ["reserva_id", "period"])
         .where(F.abs(F.col("retirada_real") - F.col("retirada_prevista")) <= hours(24))
         .withColumn("atraso_minutos", F.floor(seconds_between("retirada_prevista", "retirada_real") / 60).cast("long"))
     )

@@ -16,7 +16,7 @@ from yardstar.functions.time import day_of, duration_days, moment
 from yardstar.model.operational import CUSTOMERS, FEED, RENTALS, RESERVATIONS
 from yardstar.model.star import DIM_CUSTOMER, DIM_TIME, DIM_VEHICLE, DIM_YARD
 from yardstar.model.table import Table
-from yardstar.operators.frames import input_bytes
+from yardstar.operators.frames import worthwhile_partitions
 from yardstar.operators.versions import VERSION
 from yardstar.plans.readable import readable
 from yardstar.plans.staging import landed_records
@@ -31,9 +31,6 @@ from yardstar.streaming.inbox import Inbox
 
 Job = Callable[[Warehouse, Inbox], StreamingQuery]
 
-# Spark does not merge small partitions of state, so a replay asks for none below this many bytes of input.
-SMALLEST_STATE_PARTITION = 1 << 20
-
 
 def replay(
     spark: SparkSession, source: Source, job: Job, tables: Sequence[Table], root: str | None = None, deliveries: int = 3
@@ -41,8 +38,9 @@ def replay(
     """Feed all rows of `tables` to `job`, and return the warehouse that it filled."""
     extracts, folder = extracts_of(spark, source), scratch_folder(spark, "replay")
     files, root = Files(spark, folder), Warehouse(spark, root).root
-    worthwhile = 1 + sum(input_bytes(extracts.all(table)) for table in tables) // SMALLEST_STATE_PARTITION
-    inbox = Inbox(f"{folder}/inbox", state_partitions=min(worthwhile, shuffle_partitions(spark)))
+    # Spark does not merge small partitions of state by itself.
+    partitions = max(worthwhile_partitions(extracts.all(table), shuffle_partitions(spark)) for table in tables)
+    inbox = Inbox(f"{folder}/inbox", state_partitions=partitions)
 
     def divide(table: Table) -> None:
         rows = extracts.all(table).withColumn("delivery", F.pmod(F.xxhash64(table.id, *VERSION), deliveries))
