@@ -17,7 +17,6 @@ def spark() -> SparkSession:
     """A session whose time zone has daylight saving, on which no result may depend. Tasks may retry once."""
     options = {
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",

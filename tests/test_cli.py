@@ -26,6 +26,9 @@ def test_the_steps_one_by_one(extracts, root, result_of, capsys):
     assert ("fato_locacao", 5, 0, 1, 5) in result_of("load", "facts", *at, "--as-of", "2024-05-11", "--merge-facts")
     assert ("transition_matrix", 4, 5) in result_of("publish", *at)
     assert {row[-1] for row in result_of("audit", *at)} == {0}
+    assert ("check_primary_keys", "grupos_veiculos", 1) in result_of("check", *at)
+    assert result_of("job", "moves_by_origin", *at) == [("Centro", 3), ("Porto", 2)]
+    assert len(result_of("job", "customer_rental_history", *at)) == 7
     main(["compact", "dw.fato_locacao", *at])
     question = """SELECT origem_frota, count(*) AS rentals
                   FROM dw.Fato_Locacao JOIN dw.Dim_Veiculo USING (sk_veiculo) GROUP BY origem_frota"""

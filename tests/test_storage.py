@@ -8,7 +8,7 @@ from tests.support import tuples
 from yardstar.model.table import ID, TEXT, Table, optional, required
 from yardstar.operators.merge import keys_after
 from yardstar.session import scratch_folder
-from yardstar.sources.warehouse import Warehouse
+from yardstar.sources.warehouse import ConcurrentChange, Warehouse
 
 NUMBERS = Table("test", "numbers", ("id",), (required("id", ID),))
 NOTES = Table("test", "notes", ("id",), (required("id", ID), optional("note", TEXT)))
@@ -32,12 +32,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
     assert tuples(Warehouse(spark, root).read(NUMBERS)) == [(number,) for number in range(100)]
 
 
-def test_an_overtaken_writer_fails(spark, root):
+def test_two_writers_may_change_different_tables_but_not_the_same(spark, root):
     first, second = Warehouse(spark, root), Warehouse(spark, root)
     first.save(NUMBERS, spark.range(1))
-    with pytest.raises(FileExistsError):
+    second.save("test.others", spark.range(3))
+    with pytest.raises(ConcurrentChange):
         second.save(NUMBERS, spark.range(2))
-    assert Warehouse(spark, root).read(NUMBERS).count() == 1
+    assert {name: version.rows for name, version in first.reopened().versions.items()} == {
+        "test.numbers": 1,
+        "test.others": 3,
+    }
 
 
 def test_retried_tasks_neither_repeat_keys_nor_miscount(spark, root):

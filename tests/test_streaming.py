@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.example import ROWS, SETTINGS
 from tests.support import SOURCE_TABLES, tuples, write_table
 from yardstar.model.operational import CUSTOMERS, staged
-from yardstar.model.star import DIM_CUSTOMER, DIM_TIME, DIM_VEHICLE, DIM_YARD
+from yardstar.model.star import DIM_TIME, DIM_VEHICLE, DIM_YARD
 from yardstar.plans.readable import readable
 from yardstar.plans.tables import load_tables
 from yardstar.sources.feed import FEED_QUARANTINE
@@ -70,7 +70,7 @@ def test_a_customer_keeps_its_key_and_takes_the_earliest_tax_id(deliver):
     def customer_after(night):
         row = {"cliente_id": 1, "cpf_cnpj": str(night), "email": str(night), "extraido_em": datetime(2024, 1, night)}
         warehouse = deliver(loading.maintain_customers, clientes=[row])
-        return tuples(warehouse.read(DIM_CUSTOMER), "sk_cliente", "cpf_cnpj", "email")
+        return tuples(warehouse.read(loading.LIVE_CUSTOMERS), "sk_cliente", "cpf_cnpj", "email")
 
     [(key, _, _)] = customer_after(5)
     assert customer_after(7) == [(key, "5", "7")]

@@ -55,7 +55,7 @@ def receivables_aging(spark: SparkSession, source: Source, settings: Settings =
     bands = {"a_vencer": age <= 0, "ate_30": age.between(1, 30), "ate_90": age.between(31, 90), "acima_90": age > 90}
     owed = (money_total(F.when(in_band, F.col("valor"))).alias(name) for name, in_band in bands.items())
     return (
-        look_up(unpaid, customer, spread_by=CHARGES.key)
+        look_up(unpaid, customer, spread_by=CHARGES.key, probe=extracts.all(CHARGES))
         .groupBy("empresa_id", "cliente_id")
         .agg(F.count("*").alias("cobrancas"), *owed)
     )

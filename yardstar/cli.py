@@ -17,6 +17,7 @@ from yardstar.model.operational import OPERATIONAL_TABLES
 from yardstar.model.star import DIMENSIONS, FACTS, STAR_TABLES
 from yardstar.plans import backfill, publish, run, staging
 from yardstar.plans.load import Load, begin_load
+from yardstar.quality.constraints import check_staging
 from yardstar.session import build_session
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.catalog import register_views
@@ -72,6 +73,11 @@ def publish_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return publish.publish_reports(spark, Warehouse(spark, arguments.warehouse))
 
 
+def check_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Check all staging tables against the operational constraints, and store the violations."""
+    return check_staging(Warehouse(spark, arguments.warehouse))
+
+
 def audit_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Check the keys of the stored star schema and count its orphans."""
     return publish.check_warehouse_references(spark, Warehouse(spark, arguments.warehouse))
@@ -84,15 +90,15 @@ def stream_command(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def job_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Run one report, check, analysis or model on a folder of extracts."""
+    """Run one report, check, analysis or model on a folder of extracts or on a warehouse."""
+    if not (arguments.source or arguments.warehouse):
+        raise SystemExit("Give the job a --source, a --warehouse or both")
     job, settings = JOBS[arguments.name], _settings(arguments)
-    parameters = inspect.signature(job).parameters
-    if arguments.warehouse and "root" not in parameters:
-        raise SystemExit(f"{arguments.name} keeps nothing in a warehouse; use --output for its result")
-    stored_in = {"root": arguments.warehouse} if arguments.warehouse else {}
-    if "settings" in parameters:
-        return job(spark, arguments.source, settings=settings, **stored_in)
-    return job(spark, verified_extracts(spark, arguments.source).before(settings.extracted_before), **stored_in)
+    source, parameters = arguments.source or Warehouse(spark, arguments.warehouse), inspect.signature(job).parameters
+    if "settings" not in parameters:
+        source = verified_extracts(spark, source).before(settings.extracted_before)
+    offered = {"root": arguments.warehouse, "settings": settings}
+    return job(spark, source, **{name: value for name, value in offered.items() if name in parameters})
 
 
 def sql_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -159,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("tables", choices=LAYERS)
     load.add_argument("--merge-facts", action="store_true", help="let stored facts follow later changes")
     add("publish", publish_command, warehouse, result)
+    add("check", check_command, warehouse, result)
     add("audit", audit_command, warehouse, result)
 
     stream = add("stream", stream_command, warehouse)
@@ -167,10 +174,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--poll-every", help='such as "1 minute"; without it, take in what has arrived and stop')
 
     listing = "jobs:\n" + "\n".join(f"  {name}: {_summary(job)}" for name, job in JOBS.items())
-    job = add("job", job_command, source, settings, result, epilog=listing)
+    job = add("job", job_command, settings, result, epilog=listing)
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--warehouse", help="where a job that stores tables keeps them")
+    job.add_argument("--source", help="the folder of extracts to read; without it the job reads the warehouse")
+    job.add_argument("--warehouse", help="also where a load, check or model keeps the tables that it stores")
 
     add("sql", sql_command, warehouse, result).add_argument("query")
     add("status", status_command, warehouse).add_argument("--superseded", action="store_true")

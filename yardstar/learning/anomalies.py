@@ -37,7 +37,9 @@ def detect_unusual_rentals(spark: SparkSession, source: Source, deviations: floa
     """
     extracts = extracts_of(spark, source)
     vehicle = in_role("veiculo", star_of(spark, extracts).table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp")
-    known = look_up(extracts.latest(RENTALS), person_type(extracts), vehicle, spread_by=RENTALS.key)
+    known = look_up(
+        extracts.latest(RENTALS), person_type(extracts), vehicle, spread_by=RENTALS.key, probe=extracts.all(RENTALS)
+    )
     rentals = spill(_measured(known))
 
     described = look_up(rentals, _peer_norms(rentals), _route_rarity(rentals), spread_by=RENTALS.key)

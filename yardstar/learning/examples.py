@@ -21,7 +21,7 @@ def person_type(extracts: Extracts) -> Lookup:
 
 def with_person_type(extracts: Extracts, table: Table) -> DataFrame:
     """The table's current rows with their customer's `tipo_pessoa`, null for an unknown customer."""
-    return look_up(extracts.latest(table), person_type(extracts), spread_by=table.key)
+    return look_up(extracts.latest(table), person_type(extracts), spread_by=table.key, probe=extracts.all(table))
 
 
 def split_in_time(rows: DataFrame, time: str, settings: Settings) -> tuple[DataFrame, DataFrame]:

@@ -9,12 +9,12 @@ from yardstar.markov import chain
 from yardstar.model.operational import YARDS
 from yardstar.operators.frames import spill
 from yardstar.operators.matrix import solve_fixed_point
-from yardstar.plans.star import StarSource, star_of
+from yardstar.plans.star import star_of
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Source, extracts_of
 
 
-def yard_communicating_classes(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def yard_communicating_classes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each yard's class of yards that all reach each other. No move leaves a class that is `fechada`."""
     counts = chain.move_counts(star_of(spark, source, settings))
     members = chain.classes(counts)
@@ -24,7 +24,7 @@ def yard_communicating_classes(spark: SparkSession, source: StarSource, settings
     return members.join(sizes, "classe").selectExpr("i AS patio_id", "classe", "tamanho", "exits IS NULL AS fechada")
 
 
-def markov_stationary(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def markov_stationary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The long-run share of the fleet at each yard of the largest class, if only rentals move vehicles.
 
     A yard's share is proportional to its expected visits between two visits to any one yard. That

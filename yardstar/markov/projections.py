@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from yardstar.markov import chain
 from yardstar.operators.frames import is_small, spill, union_all
 from yardstar.operators.matrix import multiply
-from yardstar.plans.star import StarSource, star_of
+from yardstar.plans.star import star_of
 from yardstar.settings import DEFAULTS, Settings
+from yardstar.sources.extracts import Source
 
 
 def markov_n_step(
-    spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS, steps: Sequence[int] = (2, 4, 12)
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, steps: Sequence[int] = (2, 4, 12)
 ) -> DataFrame:
     """The probability that a vehicle from each yard stands at each yard after some numbers of rentals."""
     if min(steps) < 1:
@@ -35,7 +36,7 @@ def markov_n_step(
 
 
 def fleet_distribution_forecast(
-    spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS, steps: int = 12
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, steps: int = 12
 ) -> DataFrame:
     """The vehicles expected at each yard after each of the next rentals.
 

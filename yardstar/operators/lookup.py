@@ -33,20 +33,23 @@ def in_role(role: str, table: DataFrame, **on: str) -> Lookup:
     return Lookup(table.selectExpr(*keys, f"struct(*) AS {role}"), list(on))
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Add each lookup's columns to `rows`; they are null where nothing matches.
 
     A small table is broadcast. For the large ones, a single pass finds the keys that hold a large
     share of `rows`, the null key included. Rows with such a key are spread over all partitions by
     the hash of `spread_by`, which should tell them apart, and only the matching row of the table
     is copied to meet them. Salts are a function of the data, so a retried task gives the same.
+
+    `probe` is searched for hot keys instead of `rows`: a frame with about the same keys that is cheaper
+    to read, such as the extract before its old versions are dropped. It never affects the result.
     """
     small = [lookup for lookup in lookups if is_small(lookup.table)]
     large = [lookup for lookup in lookups if lookup not in small]
     if large:
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         fingerprints = [F.xxhash64(*lookup.on) for lookup in large]
-        frequent = frequent_values(rows, fingerprints, max(1 / salts, SMALLEST_HOT_SHARE))
+        frequent = frequent_values(rows if probe is None else probe, fingerprints, max(1 / salts, SMALLEST_HOT_SHARE))
         for lookup, fingerprint, hot in zip(large, fingerprints, frequent):
             rows = _salted_join(rows, lookup, F.when(fingerprint.isin(hot), salts).otherwise(1), spread_by)
     for lookup in small:

@@ -23,27 +23,29 @@ from yardstar.plans.context import REASON, Context, Star
 from yardstar.plans.dimensions import customer_in_role
 
 
-def _resolve(
-    rows: DataFrame, key: Sequence[str], star: Star, dates: dict[str, str], lookups: Sequence[Lookup]
-) -> DataFrame:
-    """Look up the calendar day of each timestamp in `dates` and the other dimensions."""
+def _with_days(rows: DataFrame, key: Sequence[str], star: Star, **timestamps: str) -> DataFrame:
+    """Look up the calendar day of each timestamp, in the role that its keyword names."""
     days = star.table(DIM_TIME)
-    dated = rows.withColumns({f"_{role}": day_of(timestamp) for role, timestamp in dates.items()})
-    calendar_roles = [in_role(role, days, **{f"_{role}": "data_completa"}) for role in dates]
-    return look_up(dated, *lookups, *calendar_roles, spread_by=key)
+    dated = rows.withColumns({f"_{role}": day_of(timestamp) for role, timestamp in timestamps.items()})
+    return look_up(dated, *(in_role(role, days, **{f"_{role}": "data_completa"}) for role in timestamps), spread_by=key)
 
 
 def rentals(rows: DataFrame, context: Context) -> DataFrame:
     """Resolve the six roles that a rental cannot do without."""
     star, as_of = context.star, moment(context.settings.as_of)
-    dates = {"tempo_retirada": "retirada_real", "tempo_devolucao_prevista": "devolucao_prevista"}
-    lookups = [
+    resolved = look_up(
+        rows,
         customer_in_role("cliente", star, cliente_id="cliente_id_oltp"),
         in_role("motorista", star.table(DIM_DRIVER), motorista_id="motorista_id_oltp"),
         in_role("veiculo", star.table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp"),
         in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
-    ]
-    return _resolve(rows, RENTALS.key, star, dates, lookups).withColumns(
+        spread_by=RENTALS.key,
+        probe=context.extracts.all(RENTALS),
+    )
+    dated = _with_days(
+        resolved, RENTALS.key, star, tempo_retirada="retirada_real", tempo_devolucao_prevista="devolucao_prevista"
+    )
+    return dated.withColumns(
         {
             "locacao_id_oltp": F.col("locacao_id"),
             "reserva_id_oltp": F.col("reserva_id"),
@@ -69,7 +71,8 @@ def rentals(rows: DataFrame, context: Context) -> DataFrame:
 def rental_returns(rows: DataFrame, star: Star) -> DataFrame:
     """Add the return's day and yard. They may stay unresolved, so a reader without use for them can skip this."""
     yard = in_role("patio_devolucao", star.table(DIM_YARD), patio_devolucao_id="patio_id_oltp")
-    return _resolve(rows, RENTALS.key, star, {"tempo_devolucao_real": "devolucao_real"}, [yard])
+    resolved = look_up(rows, yard, spread_by=RENTALS.key)
+    return _with_days(resolved, RENTALS.key, star, tempo_devolucao_real="devolucao_real")
 
 
 def _vehicle_standing_for_group(context: Context) -> Lookup:
@@ -87,17 +90,23 @@ def _vehicle_standing_for_group(context: Context) -> Lookup:
 def reservations(rows: DataFrame, context: Context) -> DataFrame:
     """Reservations of every status are loaded."""
     star, as_of = context.star, moment(context.settings.as_of)
-    dates = {
-        "tempo_criacao_reserva": "criado_em",
-        "tempo_retirada_prevista": "retirada_prevista",
-        "tempo_devolucao_prevista": "devolucao_prevista",
-    }
-    lookups = [
+    resolved = look_up(
+        rows,
         customer_in_role("cliente", star, cliente_id="cliente_id_oltp"),
         _vehicle_standing_for_group(context),
         in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
-    ]
-    return _resolve(rows, RESERVATIONS.key, star, dates, lookups).withColumns(
+        spread_by=RESERVATIONS.key,
+        probe=context.extracts.all(RESERVATIONS),
+    )
+    dated = _with_days(
+        resolved,
+        RESERVATIONS.key,
+        star,
+        tempo_criacao_reserva="criado_em",
+        tempo_retirada_prevista="retirada_prevista",
+        tempo_devolucao_prevista="devolucao_prevista",
+    )
+    return dated.withColumns(
         {
             "reserva_id_oltp": F.col("reserva_id"),
             "situacao_reserva_oltp": F.col("situacao_reserva"),
@@ -123,18 +132,21 @@ def movements(rows: DataFrame, context: Context) -> DataFrame:
 
     A move needs no customer or driver, so it can exist for a rental that the rental fact rejects.
     """
-    return as_movements(rows.where(F.isnotnull("devolucao_real")), context.star)
+    return as_movements(rows.where(F.isnotnull("devolucao_real")), context.star, context.extracts.all(RENTALS))
 
 
-def as_movements(rows: DataFrame, star: Star) -> DataFrame:
+def as_movements(rows: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:
     """Judge any rental rows as moves. An open rental gets `devolucao_real` as its reason."""
     yards = star.table(DIM_YARD)
-    lookups = [
+    resolved = look_up(
+        rows,
         in_role("veiculo", star.table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp"),
         in_role("patio_origem", yards, patio_retirada_id="patio_id_oltp"),
         in_role("patio_destino", yards, patio_devolucao_id="patio_id_oltp"),
-    ]
-    return _resolve(rows, RENTALS.key, star, {"tempo_devolucao": "devolucao_real"}, lookups).withColumns(
+        spread_by=RENTALS.key,
+        probe=probe,
+    )
+    return _with_days(resolved, RENTALS.key, star, tempo_devolucao="devolucao_real").withColumns(
         {
             "locacao_id_oltp": F.col("locacao_id"),
             "quantidade_movimentos": F.lit(1),

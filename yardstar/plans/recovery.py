@@ -44,7 +44,7 @@ def resume_warehouse_run(spark: SparkSession, source: str, settings: Settings =
     start_run(warehouse, source, first, with_reports=False)
     with suppress(RunStopped):
         start_run(StoppingWarehouse(spark, warehouse.root, FACT_RESERVATION), source, second, with_reports=False)
-    during_stop, restarted = Warehouse(spark, warehouse.root), Warehouse(spark, warehouse.root)
+    during_stop, restarted = warehouse.reopened(), warehouse.reopened()
     continue_run(restarted)
     return union_all(_compare(table, during_stop.read(table), restarted.read(table)) for table in STAR_TABLES)
 

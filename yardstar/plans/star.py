@@ -107,10 +107,7 @@ class LiveStar:
         return rows.selectExpr(*(name for name in content(table) if name not in keys), *roles)
 
 
-StarSource = Source | Warehouse
-
-
-def star_of(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> Star:
+def star_of(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Star:
     """A warehouse gives its stored star; extracts give the star that a first load would store."""
     if isinstance(source, Warehouse):
         return StoredStar(source)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardstar.model.operational import EXTRACTED_TABLES, FEED, FEED_TARGETS, extracted
+from yardstar.model.operational import FEED, FEED_TARGETS, extracted
 from yardstar.model.table import Field, Table
 from yardstar.operators.frames import union_all
 from yardstar.operators.versions import latest
@@ -46,7 +46,7 @@ def _probe(table: Table, rows: DataFrame, probes: list[Probe]) -> DataFrame:
 
 
 def _probe_fields(extracts: Extracts, probe_for: Callable[[Field], Probe | None]) -> DataFrame:
-    probes = {table: list(filter(None, map(probe_for, extracted(table).fields))) for table in EXTRACTED_TABLES}
+    probes = {table: list(filter(None, map(probe_for, extracted(table).fields))) for table in extracts.tables}
     return union_all(_probe(table, extracts.all(table), found) for table, found in probes.items() if found)
 
 
@@ -114,7 +114,8 @@ def _ids(extracts: Extracts, tables: Iterable[Table]) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Ids that one extract repeats or that several companies use. Successive versions are in order."""
-    ids = _ids(extracts_of(spark, source), EXTRACTED_TABLES)
+    extracts = extracts_of(spark, source)
+    ids = _ids(extracts, [table for table in extracts.tables if len(table.key) == 1])
     per_id = (
         ids.groupBy(*ids.columns)
         .count()
@@ -147,7 +148,7 @@ def check_unique_keys(spark: SparkSession, source: Source, root: str | None = No
         return _probe(table, latest(extracts.all(table), table.id, "empresa_id"), probes)
 
     holders = (
-        union_all(held_keys(table) for table in EXTRACTED_TABLES if table.unique)
+        union_all(held_keys(table) for table in extracts.tables if table.unique)
         .groupBy("tabela", "coluna", "valor")
         .agg(F.count("*").alias("entidades"), F.count_distinct("empresa_id").alias("empresas"))
     )
@@ -157,7 +158,7 @@ def check_unique_keys(spark: SparkSession, source: Source, root: str | None = No
 def check_foreign_keys(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """References to ids that no company has ever sent. Values are counted before they meet their parents."""
     extracts = extracts_of(spark, source)
-    parents = {key.name: key.refers_to for table in EXTRACTED_TABLES for key in table.foreign_keys}
+    parents = {key.name: key.refers_to for table in extracts.tables for key in table.foreign_keys}
     parent_of = F.create_map(*(F.lit(name) for column, parent in parents.items() for name in (column, parent.name)))
     used = _probe_fields(extracts, _filled_reference).groupBy("tabela", "coluna", "valor").agg(_rows())
     known = _ids(extracts, dict.fromkeys(parents.values())).selectExpr("tabela AS parent", "id AS valor").distinct()
@@ -179,3 +180,24 @@ def check_feed_keys(spark: SparkSession, source: Source, root: str | None = None
     rule = F.when(F.col("chave").contains("null"), "nula").when(F.col("registros") > 1, "repetida").alias("regra")
     broken = keys.select("tabela", "chave", rule, "registros", "primeira_remessa_id").where(F.isnotnull("regra"))
     return Warehouse(spark, root).save("quality.feed_keys", broken)
+
+
+TABLE_CHECKS = (
+    check_not_null,
+    check_primary_keys,
+    check_unique_keys,
+    check_foreign_keys,
+    check_domains,
+    check_rates_and_time_order,
+    check_widths,
+)
+
+
+def check_staging(warehouse: Warehouse) -> DataFrame:
+    """Run every table check on the staging layer, and count the violations of each check and table."""
+    found = (
+        check(warehouse.spark, warehouse, warehouse.root).select(F.lit(check.__name__).alias("verificacao"), "tabela")
+        for check in TABLE_CHECKS
+    )
+    counts = union_all(found).groupBy("verificacao", "tabela").agg(F.count("*").alias("violacoes"))
+    return counts.orderBy("verificacao", "tabela")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from yardstar.functions.numbers import MONEY_TOTAL, percent_of
 from yardstar.model.star import FACT_MOVEMENT, FACT_RENTAL
 from yardstar.operators.versions import top_per_key
-from yardstar.plans.star import StarSource, star_of
+from yardstar.plans.star import star_of
 from yardstar.reports.management import active_reservations, rentals_by_group_and_city
 from yardstar.settings import DEFAULTS, Settings
+from yardstar.sources.extracts import Source
 
 
 def top_groups_per_city(
-    spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS, count: int = 3
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, count: int = 3
 ) -> DataFrame:
     """The most rented vehicle groups among each city's customers, with their share of its rentals."""
     counts = rentals_by_group_and_city(star_of(spark, source, settings))
@@ -25,7 +26,7 @@ def top_groups_per_city(
     return top.select("cidade_cliente", "posicao", "grupo_veiculo", "quantidade_alugueis", share)
 
 
-def revenue_rollup(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Rentals and revenue by pickup year, month, fleet origin and group, with subtotals.
 
     `nivel` is the number of attributes that a row is broken down by; 0 is the grand total. The
@@ -56,7 +57,7 @@ def _whole_weeks(days: str) -> Column:
     return F.floor(F.col(days) / 7).cast("int")
 
 
-def reservation_horizon_cube(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def reservation_horizon_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Coming reservations by every combination of group, yard, city, weeks to pickup and weeks of length.
 
     `nivel` has one bit for each attribute left out, which tells a left-out city from an unknown one.
@@ -74,7 +75,7 @@ def reservation_horizon_cube(spark: SparkSession, source: StarSource, settings:
     return cube.select("nivel", *attributes, "reservas")
 
 
-def transition_matrix_by_segment(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def transition_matrix_by_segment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A yard-to-yard matrix for each vehicle group and quarter, beside the overall percentage."""
     roles = ("veiculo", "tempo_devolucao", "patio_origem", "patio_destino")
     moves = star_of(spark, source, settings).table(FACT_MOVEMENT, *roles)
@@ -103,7 +104,7 @@ def transition_matrix_by_segment(spark: SparkSession, source: StarSource, settin
     )
 
 
-def yard_daily_balance(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def yard_daily_balance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each yard's daily departures and arrivals, with its running and seven-day gain of vehicles."""
     moves = star_of(spark, source, settings).table(FACT_MOVEMENT, "tempo_devolucao", "patio_origem", "patio_destino")
     ends = moves.selectExpr(

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from yardstar.functions.numbers import exact_mean, percent_of
 from yardstar.model.star import FACT_MOVEMENT, FACT_RENTAL, FACT_RESERVATION
 from yardstar.plans.context import Star
-from yardstar.plans.star import StarSource, star_of
+from yardstar.plans.star import star_of
 from yardstar.settings import DEFAULTS, Settings
+from yardstar.sources.extracts import Source
 
 
-def report_yard_control(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def report_yard_control(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Returns of vehicles that are now available, by yard, group, make, model, gearbox and fleet origin.
 
     This counts returns, so a vehicle returned twice counts twice. `yard_inventory` counts vehicles.
@@ -41,7 +42,7 @@ def report_yard_control(spark: SparkSession, source: StarSource, settings: Setti
     )
 
 
-def report_active_rentals(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def report_active_rentals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbilled rentals per vehicle group, returned or not, with mean planned, actual and remaining days."""
     rentals = star_of(spark, source, settings).table(FACT_RENTAL, "veiculo")
     return (
@@ -69,7 +70,7 @@ def active_reservations(star: Star) -> DataFrame:
     )
 
 
-def report_reservations(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def report_reservations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Active reservations by group, pickup yard, customer city, days to pickup and planned days."""
     places = ["grupo_veiculo", "patio_retirada", "cidade_cliente"]
     return (
@@ -88,20 +89,20 @@ def rentals_by_group_and_city(star: Star) -> DataFrame:
     )
 
 
-def report_top_groups(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def report_top_groups(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """All rentals by vehicle group and customer city, the most rented first."""
     counts = rentals_by_group_and_city(star_of(spark, source, settings))
     return counts.orderBy(F.desc("quantidade_alugueis"), "grupo_veiculo", "cidade_cliente")
 
 
-def moves_by_pair(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def moves_by_pair(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Completed moves from each yard to each yard, returns to the same yard included."""
     moves = star_of(spark, source, settings).table(FACT_MOVEMENT, "patio_origem", "patio_destino")
     names = moves.selectExpr("patio_origem.nome_patio AS patio_origem", "patio_destino.nome_patio AS patio_destino")
     return names.groupBy("patio_origem", "patio_destino").agg(F.count("*").alias("quantidade_movimentos"))
 
 
-def moves_by_origin(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def moves_by_origin(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Completed moves from each yard."""
     pairs = moves_by_pair(spark, source, settings)
     return pairs.groupBy("patio_origem").agg(F.sum("quantidade_movimentos").alias("total_movimentos_origem"))
@@ -115,7 +116,7 @@ def with_shares(pairs: DataFrame) -> DataFrame:
     )
 
 
-def transition_matrix(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+def transition_matrix(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The one-step Markov matrix: the percentage of each yard's vehicles that is returned at each yard."""
     matrix = with_shares(moves_by_pair(spark, source, settings))
     return matrix.orderBy("patio_origem", F.desc("percentual_movimento"), "patio_destino")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstar.functions.time import moment
-from yardstar.model.operational import GROUPS, extracted, staged
+from yardstar.model.operational import EXTRACTED_TABLES, GROUPS, OPERATIONAL_TABLES, extracted, staged
 from yardstar.model.table import Table
 from yardstar.operators.versions import latest
 from yardstar.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ class SchemaMismatch(ValueError):
 
 
 def extract_path(source: str, table: Table) -> str:
-    return f"{source.rstrip('/')}/{table.name}.parquet"
+    return f"{str(source).rstrip('/')}/{table.name}.parquet"
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -37,18 +37,19 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 class Extracts:
     """The operational tables of all companies. Each is listed once, so all steps of a job see the same files."""
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, read: Callable[[Table], DataFrame], tables: Sequence[Table] = EXTRACTED_TABLES) -> None:
         self._read = cache(read)
+        self.tables = tables
 
     @classmethod
     def in_staging(cls, warehouse: Warehouse) -> Extracts:
-        return cls(lambda table: warehouse.read(staged(table)))
+        return cls(lambda table: warehouse.read(staged(table)), OPERATIONAL_TABLES)
 
     def before(self, cutoff: datetime | None) -> Extracts:
         """Only the rows that had been extracted before `cutoff`."""
         if cutoff is None:
             return self
-        return Extracts(lambda table: self.all(table).where(F.col("extraido_em") < moment(cutoff)))
+        return Extracts(lambda table: self.all(table).where(F.col("extraido_em") < moment(cutoff)), self.tables)
 
     def all(self, table: Table) -> DataFrame:
         """Every row, old versions and exact repeats included."""
@@ -60,20 +61,28 @@ class Extracts:
         return latest(self.all(table), *key)
 
 
-Source = str | Extracts
+# What a job can read: a folder of extracts, extracts from anywhere, or a warehouse.
+Source = str | Extracts | Warehouse
 
 
 def extracts_of(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Extracts:
-    """The extracts that `settings` lets a job see. A folder is read with the declared schemas, lazily."""
+    """The rows that `settings` lets a job see. A warehouse gives its staging layer.
+
+    A folder is read with the declared schemas, so no file is opened before a job runs.
+    """
 
     def read(table: Table) -> DataFrame:
         return spark.read.schema(extracted(table).schema).parquet(extract_path(source, table))
 
-    return (source if isinstance(source, Extracts) else Extracts(read)).before(settings.extracted_before)
+    return _open(source, read).before(settings.extracted_before)
 
 
 def verified_extracts(spark: SparkSession, source: Source) -> Extracts:
-    """All extracts, after a look at the files' own schema, so a missing column is never stored as nulls."""
-    if isinstance(source, Extracts):
-        return source
-    return Extracts(lambda table: conform(spark.read.parquet(extract_path(source, table)), extracted(table)))
+    """All rows, after a look at the files' own schema, so that a missing column is never stored as nulls."""
+    return _open(source, lambda table: conform(spark.read.parquet(extract_path(source, table)), extracted(table)))
+
+
+def _open(source: Source, read_from_folder: Callable[[Table], DataFrame]) -> Extracts:
+    if isinstance(source, Warehouse):
+        return Extracts.in_staging(source)
+    return source if isinstance(source, Extracts) else Extracts(read_from_folder)

@@ -55,7 +55,6 @@ class Files:
         """Rename a file or folder. Whatever already has the new name is never replaced."""
         target = self._at(new_name)
         self._system.mkdirs(target.getParent())
-        if self._system.exists(target):
-            raise FileExistsError(target.toString())
-        if not self._system.rename(self._at(name), target):
-            raise OSError(f"Could not move {name} to {target.toString()}")
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
+            problem = FileExistsError if self._system.exists(target) else OSError
+            raise problem(f"Could not move {name} to {target.toString()}")

@@ -11,7 +11,8 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class Version:
 
     name: str
     schema: dict
-    paths: Sequence[str] = ()
+    paths: list[str] = field(default_factory=list)
     rows: int = 0
     last_key: int = 0
 
@@ -38,18 +39,30 @@ class Version:
             return self
         return replace(
             self,
-            paths=(*self.paths, *added.paths),
+            paths=self.paths + added.paths,
             rows=self.rows + added.rows,
             last_key=max(self.last_key, added.last_key),
         )
 
 
+class Manifest(NamedTuple):
+    """One state of the warehouse: its tables, and notes in which jobs record their progress."""
+
+    number: int
+    versions: dict[str, Version]
+    notes: dict[str, Any]
+
+
+class ConcurrentChange(RuntimeError):
+    """Another writer changed a table after this one had opened the warehouse."""
+
+
 class Warehouse:
     """The tables of a warehouse folder as they were when it was opened, plus its own changes.
 
-    One process writes to a warehouse at a time, from as many threads as it likes. A writer that
-    another has overtaken fails with `FileExistsError` instead of undoing the other's work.
-    Without a `root`, the warehouse is a new one in the session's shared scratch space.
+    Several threads and processes may write different tables at once. Of two that write the same
+    table, the second fails instead of undoing the work of the first. Without a `root`, the warehouse
+    is a new one in the session's shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -57,11 +70,19 @@ class Warehouse:
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self._files = Files(spark, self.root)
         self._lock = threading.Lock()
-        newest = self._files.last_name("_manifests/*.json")
-        manifest = json.loads(self._files.read_text(f"_manifests/{newest}")) if newest else {}
-        self._number: int = manifest.get("number", 0)
-        self.versions = {table["name"]: Version(**table) for table in manifest.get("tables", ())}
-        self.notes: dict = manifest.get("notes", {})
+        self._number, self.versions, self.notes = self._newest_manifest()
+
+    def reopened(self) -> Warehouse:
+        """The warehouse as it is now, with what other writers have published since."""
+        return Warehouse(self.spark, self.root)
+
+    def _newest_manifest(self) -> Manifest:
+        name = self._files.last_name("_manifests/*.json")
+        if name is None:
+            return Manifest(0, {}, {})
+        stored = json.loads(self._files.read_text(f"_manifests/{name}"))
+        versions = {table["name"]: Version(**table) for table in stored["tables"]}
+        return Manifest(stored["number"], versions, stored["notes"])
 
     def create(self, tables: Iterable[Table]) -> None:
         """Make each table that does not exist yet, typed and empty."""
@@ -96,7 +117,7 @@ class Warehouse:
         name, seen = _name(table), Observation()
         path = self._new_path(name)
         rows.observe(seen, F.expr("count(*) AS rows"), _greatest(surrogate)).write.parquet(f"{self.root}/{path}")
-        return Version(name, rows.schema.jsonValue(), (path,), **seen.get)
+        return Version(name, rows.schema.jsonValue(), [path], **seen.get)
 
     def write_routed(
         self, rows: DataFrame, routes: Mapping[Table, str], surrogate: str | None = None
@@ -145,12 +166,27 @@ class Warehouse:
 
     def publish(self, *versions: Version, notes: Mapping[str, object] | None = None) -> None:
         """Make the versions current and record the notes, all in one step."""
+        changed, notes = {version.name: version for version in versions}, dict(notes or {})
         with self._lock:
-            tables = {**self.versions, **{version.name: version for version in versions}}
-            number, notes = self._number + 1, {**self.notes, **(notes or {})}
-            manifest = {"number": number, "notes": notes, "tables": [asdict(table) for table in tables.values()]}
-            self._files.create_text(f"_manifests/{number:08d}.json", json.dumps(manifest))
-            self._number, self.versions, self.notes = number, tables, notes
+            while not self._try_to_publish(changed, notes):
+                continue
+            self.versions, self.notes = self.versions | changed, self.notes | notes
+
+    def _try_to_publish(self, changed: dict[str, Version], notes: dict[str, object]) -> bool:
+        """Lay the changes over the newest manifest. False if another writer took the next number first."""
+        newest = self._newest_manifest()
+        clashes = [name for name in changed if newest.versions.get(name) != self.versions.get(name)]
+        clashes += [name for name in notes if newest.notes.get(name) != self.notes.get(name)]
+        if clashes:
+            raise ConcurrentChange(f"Another writer has changed {', '.join(clashes)} in {self.root}")
+        tables = [asdict(version) for version in (newest.versions | changed).values()]
+        manifest = {"number": newest.number + 1, "notes": newest.notes | notes, "tables": tables}
+        try:
+            self._files.create_text(f"_manifests/{newest.number + 1:08d}.json", json.dumps(manifest))
+        except FileExistsError:
+            return False
+        self._number = newest.number + 1
+        return True
 
     def save(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return them as stored."""

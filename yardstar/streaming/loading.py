@@ -25,7 +25,7 @@ from yardstar.sources.warehouse import Version, Warehouse
 from yardstar.streaming.inbox import Inbox, start
 
 # The first tax id is the first extracted, not the first to arrive, so the stored one may have to change.
-LIVE_CUSTOMERS = replace(DIM_CUSTOMER, write_once=())
+LIVE_CUSTOMERS = replace(DIM_CUSTOMER, layer="live", write_once=())
 # A move remembers the extract that reported it, so that an earlier report that arrives late can replace it.
 LIVE_MOVES = FACT_MOVEMENT.extended("live", required("extraido_em", MOMENT), required("empresa_id", TEXT))
 
@@ -74,7 +74,7 @@ def maintain_moves(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def merge(rentals: DataFrame, number: int) -> list[Version]:
         returned = rentals.where(F.isnotnull("devolucao_real"))
-        judged = facts.as_movements(returned, StoredStar(warehouse))
+        judged = facts.as_movements(returned, StoredStar(warehouse.reopened()))
         reports = judged.where(F.isnull(REASON)).selectExpr(*stored_columns(table))
 
         def change(stored: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def maintain_matrix(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def _newer_contributions(warehouse: Warehouse, rentals: DataFrame) -> DataFrame:
     """The batch's rows that supersede what is stored, with the stored row as the struct `old`."""
-    moves = as_movements(latest(rentals, RENTALS.id), StoredStar(warehouse))
+    moves = as_movements(latest(rentals, RENTALS.id), StoredStar(warehouse.reopened()), probe=rentals)
     yards = (F.when(F.isnull(REASON), F.col(f"{role}.nome_patio")).alias(role) for role in LIVE_MATRIX.key)
     stored = warehouse.read(CONTRIBUTIONS).select(RENTALS.id, F.struct("*").alias("old"))
     compared = stored.join(moves.select(RENTALS.id, *VERSION, *yards), RENTALS.id, "right")

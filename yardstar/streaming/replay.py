@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardstar.functions.time import day_of, duration_days, moment
 from yardstar.model.operational import CUSTOMERS, FEED, RENTALS, RESERVATIONS
-from yardstar.model.star import DIM_CUSTOMER, DIM_TIME, DIM_VEHICLE, DIM_YARD
+from yardstar.model.star import DIM_TIME, DIM_VEHICLE, DIM_YARD
 from yardstar.model.table import Table
 from yardstar.operators.frames import worthwhile_partitions
 from yardstar.operators.versions import VERSION
@@ -71,7 +71,7 @@ def stream_partner_feed(spark: SparkSession, source: Source) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The customer dimension as a stream of out-of-order extracts leaves it."""
-    return readable(replay(spark, source, loading.maintain_customers, [CUSTOMERS]), DIM_CUSTOMER)
+    return readable(replay(spark, source, loading.maintain_customers, [CUSTOMERS]), loading.LIVE_CUSTOMERS)
 
 
 def stream_yard_movements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
