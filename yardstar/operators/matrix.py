@@ -28,7 +28,9 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product, with an entry wherever a path exists. `right` should be stored, so its size is known."""
     if is_small(right):
         # The join multiplies rows, so spread them before it rather than after.
-        left, right = left.repartition(shuffle_partitions(left.sparkSession), "i"), F.broadcast(right)
+        spark = left.sparkSession
+        tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        left, right = left.repartition(tasks, "i"), F.broadcast(right)
     return _terms(left, right, ()).groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 

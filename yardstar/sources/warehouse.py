@@ -156,7 +156,8 @@ class Warehouse:
         stored = self.scan(current)
         kept: set[str] = set()
         if current.paths and not is_small(stored):
-            matches = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+            located = stored.select(*keys.columns, "_metadata.file_path")
+            matches = located.join(keys.distinct(), keys.columns, "left_semi")
             files = {_relative(row.file_path) for row in matches.select("file_path").distinct().collect()}
             kept = set(map(_relative, stored.inputFiles())) - files
             touched = replace(current, paths=sorted(files))

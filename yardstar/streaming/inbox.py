@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,6 +52,20 @@ class Inbox:
         return reader.options(**options).parquet(extract_path(self.folder, table))
 
 
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it is seen.
+
+    A stream's `dropDuplicates` shuffles every copy of a row to one task. Thinning each Arrow batch
+    beforehand does the partial aggregation that Spark would add by itself outside a stream.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def start(
     name: str,
     stream: DataFrame,

@@ -16,7 +16,7 @@ from yardstar.model.operational import RENTALS, RESERVATIONS
 from yardstar.model.table import ID, MOMENT, TEXT, Table, optional, required
 from yardstar.operators.versions import VERSION
 from yardstar.sources.warehouse import Version, Warehouse
-from yardstar.streaming.inbox import Inbox, replace_rows, start
+from yardstar.streaming.inbox import Inbox, replace_rows, start, without_repeats
 
 OPEN_RENTALS = Table(
     layer="live",
@@ -113,7 +113,7 @@ def maintain_pickup_windows(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
     """Count each yard's pickups in 24-hour windows that start every six hours. Resends count once."""
     pickups = inbox.stream(warehouse.spark, RENTALS).select("locacao_id", "patio_retirada_id", "retirada_real")
     windows = F.window("retirada_real", "24 hours", "6 hours")
-    counts = pickups.dropna().dropDuplicates().groupBy("patio_retirada_id", windows).count()
+    counts = without_repeats(pickups.dropna()).groupBy("patio_retirada_id", windows).count()
     named = counts.select("patio_retirada_id", "window.*", "count").toDF(*PICKUP_WINDOWS.columns)
     return _maintain(warehouse, inbox, PICKUP_WINDOWS, named)
 
@@ -126,8 +126,8 @@ def match_reservation_pickups(warehouse: Warehouse, inbox: Inbox) -> StreamingQu
     """
     spark, table = warehouse.spark, RESERVATION_PICKUPS
     warehouse.create([table])
-    planned = inbox.stream(spark, RESERVATIONS).select("reserva_id", "retirada_prevista").dropna().dropDuplicates()
-    actual = inbox.stream(spark, RENTALS).select("locacao_id", "reserva_id", "retirada_real").dropna().dropDuplicates()
+    planned = without_repeats(inbox.stream(spark, RESERVATIONS).select("reserva_id", "retirada_prevista").dropna())
+    actual = without_repeats(inbox.stream(spark, RENTALS).select("locacao_id", "reserva_id", "retirada_real").dropna())
     period = "floor(unix_date(date(retirada_real)) / 2)"
     periods_in_reach = "transform(array(-1, 1), shift -> floor((unix_date(date(retirada_prevista)) + shift) / 2))"
     matches = (
