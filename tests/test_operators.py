@@ -1,6 +1,7 @@
 """The generic operators against brute force, on rows in which one key dominates."""
 
 import random
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +15,7 @@ from yardstar.operators.intervals import overlapping_pairs
 from yardstar.operators.lookup import Lookup, look_up
 from yardstar.operators.matrix import multiply, reachable, solve_fixed_point
 from yardstar.operators.ordered import along, as_of_join, following, greatest_before, previous, total_before
+from yardstar.operators.proximity import flag_near_event
 from yardstar.session import session_options
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -92,6 +94,35 @@ def test_as_of_join_takes_the_last_entry_not_after_the_row(any_size):
     assert tuples(joined, "id", "entry.since", "entry.value") == [(i, *matched.get(i, (None, None))) for i in range(7)]
 
 
+def test_events_near_a_row_count_with_both_ends_included(any_size):
+    chance, origin = random.Random(3), datetime(1969, 12, 25)
+
+    def moment():
+        return origin + timedelta(hours=chance.randrange(400), microseconds=chance.choice([-1, 0, 0, 1]))
+
+    events = [(chance.choice([1, 1, 2, None]), moment()) for _ in range(60)] + [(1, None)]
+    rows = [(number, chance.choice([1, 2, 3, None]), moment() if number else None) for number in range(1500)]
+
+    def frame(values, schema):
+        as_text = [(*row[:-1], row[-1] and str(row[-1])) for row in values]
+        return stored(any_size, as_text, f"{schema}, time string").withColumn("time", F.to_timestamp_ntz("time"))
+
+    def near(key, time):
+        times = [at for other, at in events if key and time and at and key == other]
+        return any(abs(at - time) <= timedelta(hours=3) for at in times)
+
+    flagged = flag_near_event(
+        frame(rows, "id long, key long"),
+        frame(events, "key long"),
+        on=["key"],
+        at="time",
+        within_hours=3,
+        row_id="id",
+        name="near",
+    )
+    assert tuples(flagged, "id", "near") == [(number, near(key, time)) for number, key, time in rows]
+
+
 def test_overlapping_pairs_across_blocks_of_ranks(any_size):
     chance = random.Random(2)
     starts = [chance.randrange(2000) for _ in range(900)]

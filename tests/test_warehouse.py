@@ -11,7 +11,7 @@ from tests.example import ROWS, SETTINGS, with_later_rows
 from tests.support import tuples
 from yardstar.model import star
 from yardstar.model.star import STAR_TABLES
-from yardstar.plans import load, staging, tables
+from yardstar.plans import backfill, load, staging, tables
 from yardstar.plans.publish import REPORTS, check_warehouse_references
 from yardstar.plans.readable import readable
 from yardstar.plans.recovery import RunStopped, StoppingWarehouse
@@ -109,6 +109,17 @@ def test_a_rerun_changes_no_row_and_no_key(states):
         assert tuples(states[2].read(name)) == tuples(states[1].read(name)), name
 
 
+def test_merging_closes_rentals_and_overlooks_a_customers_new_type(spark, extracts):
+    late = {"extraido_em": "2025-08-01"}
+    business = [{"cliente_id": 1, "tipo_pessoa": "J"}, {"cliente_id": 1, "tipo_pessoa": "F", **late}]
+    rental = {"motorista_id": 10, "veiculo_id": 100}
+    rentals = [{"locacao_id": 1}, {"locacao_id": 2}]
+    rentals += [{"locacao_id": 2, "valor_final": "5", **late}, {"locacao_id": 3, **late}]
+    source = extracts(**ROWS | {"clientes": business, "locacoes": [rental | row for row in rentals]})
+    merged = tuples(backfill.merge_fact_rental(spark, source), "locacao_id_oltp", "valor_final", "acao")
+    assert merged == [(1, None, "mantida"), (2, 5, "alterada"), (3, None, "inserida")]
+
+
 def test_a_stopped_run_resumes_from_stored_state_alone(spark, extracts, root, states):
     source = extracts(**ROWS)
     with pytest.raises(RunStopped):

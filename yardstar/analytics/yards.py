@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstar.functions.numbers import percent_of
-from yardstar.functions.time import hours
 from yardstar.model.operational import PHOTOS, RENTALS, SPACES, VEHICLES, YARDS
 from yardstar.model.star import DIM_VEHICLE, DIM_YARD
 from yardstar.operators.lookup import Lookup, in_role, look_up
-from yardstar.operators.ordered import as_of_join
+from yardstar.operators.proximity import flag_near_event
 from yardstar.plans.dimensions import fleet_origin
 from yardstar.plans.star import LiveStar
 from yardstar.settings import DEFAULTS
@@ -67,38 +66,26 @@ def parking_space_occupancy(spark: SparkSession, source: Source) -> DataFrame:
 def handover_photo_coverage(spark: SparkSession, source: Source, within_hours: int = 6) -> DataFrame:
     """How many of each pickup yard's rentals have a photo taken close to the handover and to the return.
 
-    Photos name no rental. One is close enough exactly if the vehicle's last photo of that purpose
-    before the end of the tolerance is not older than its start.
+    Photos name no rental, so they are matched by vehicle, purpose and time.
     """
     extracts = extracts_of(spark, source)
-    rentals = extracts.latest(RENTALS).where(F.isnotnull("patio_retirada_id"))
-    handovers = rentals.selectExpr(
-        "locacao_id",
-        "patio_retirada_id",
-        "veiculo_id",
-        "stack(2, 'Entrega', retirada_real, 'Devolução', devolucao_real) AS (finalidade, deadline)",
-    ).withColumn("deadline", F.col("deadline") + hours(within_hours))
-    photos = extracts.latest(PHOTOS).where(F.col("finalidade").isin("Entrega", "Devolução"))
-    matched = as_of_join(
-        handovers,
-        photos.select("veiculo_id", "finalidade", "enviado_em", "foto_id"),
-        on=["veiculo_id", "finalidade"],
-        at="deadline",
-        since=["enviado_em", "foto_id"],
-        row_id="locacao_id",
-        name="photo",
-    )
-    shown = F.col("photo.enviado_em") >= F.col("deadline") - hours(2 * within_hours)
-    is_return = F.col("finalidade") == "Devolução"
-    per_rental = matched.groupBy("patio_retirada_id", "locacao_id").agg(
-        F.bool_or(is_return & F.isnotnull("deadline")).alias("returned"),
-        F.bool_or(~is_return & shown).alias("at_handover"),
-        F.bool_or(is_return & shown).alias("at_return"),
-    )
-    return per_rental.groupBy("patio_retirada_id").agg(
+    photos, rentals = extracts.latest(PHOTOS), extracts.latest(RENTALS).where(F.isnotnull("patio_retirada_id"))
+    for name, purpose, time in (("out", "Entrega", "retirada_real"), ("back", "Devolução", "devolucao_real")):
+        taken = photos.where(F.col("finalidade") == purpose).select("veiculo_id", F.col("enviado_em").alias(time))
+        rentals = flag_near_event(
+            rentals,
+            taken,
+            on=["veiculo_id"],
+            at=time,
+            within_hours=within_hours,
+            row_id="locacao_id",
+            name=name,
+            probe=extracts.all(RENTALS),
+        )
+    return rentals.groupBy("patio_retirada_id").agg(
         F.count("*").alias("locacoes"),
-        F.count_if("returned").alias("devolvidas"),
-        F.count_if("at_handover").alias("com_entrega"),
-        F.count_if("at_return").alias("com_devolucao"),
-        F.count_if(F.col("at_handover") & F.col("at_return")).alias("com_ambas"),
+        F.count("devolucao_real").alias("devolvidas"),
+        F.count_if("out").alias("com_entrega"),
+        F.count_if("back").alias("com_devolucao"),
+        F.count_if(F.col("out") & F.col("back")).alias("com_ambas"),
     )

@@ -15,15 +15,10 @@ from yardstar.operators.matrix import reachable
 from yardstar.plans.context import Star
 
 
-def moves(star: Star) -> DataFrame:
-    """One row per move, from yard id `i` to yard id `j`."""
-    return star.table(FACT_MOVEMENT, "patio_origem", "patio_destino", "veiculo", "tempo_devolucao").selectExpr(
-        "patio_origem.patio_id_oltp AS i",
-        "patio_destino.patio_id_oltp AS j",
-        "veiculo.veiculo_id_oltp AS veiculo_id",
-        "tempo_devolucao.data_completa AS data_devolucao",
-        "locacao_id_oltp",
-    )
+def moves(star: Star, *roles: str) -> DataFrame:
+    """The movement fact with the roles asked for, each move leading from yard id `i` to yard id `j`."""
+    rows = star.table(FACT_MOVEMENT, "patio_origem", "patio_destino", *roles)
+    return rows.selectExpr("*", "patio_origem.patio_id_oltp AS i", "patio_destino.patio_id_oltp AS j")
 
 
 def move_counts(star: Star) -> DataFrame:

@@ -42,9 +42,9 @@ def fleet_distribution_forecast(
 
     Every vehicle starts where its last move ended, and the total is the same at every step.
     """
-    moves = chain.moves(star_of(spark, source, settings))
-    recency = F.struct("data_devolucao", "locacao_id_oltp")
-    last_yards = moves.groupBy("veiculo_id").agg(F.max_by("j", recency).alias("j"))
+    moves = chain.moves(star_of(spark, source, settings), "veiculo", "tempo_devolucao")
+    recency = F.struct("tempo_devolucao.data_completa", "locacao_id_oltp")
+    last_yards = moves.groupBy("veiculo.veiculo_id_oltp").agg(F.max_by("j", recency).alias("j"))
     # Counted in one plan, moves and vehicles share the shuffle of the rentals. Vehicles have no origin.
     counted = spill(union_all([moves.select("i", "j"), last_yards]).groupBy("i", "j").agg(F.count("*").alias("moves")))
     counts, fleet = counted.where("i IS NOT NULL"), counted.where("i IS NULL").selectExpr("j", "double(moves) AS start")

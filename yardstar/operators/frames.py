@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from yardstar.session import scratch_folder
+from yardstar.session import temporary_folder
 
 SMALLEST_PARTITION_BYTES = 1 << 20
 
@@ -57,10 +57,8 @@ def spill(rows: DataFrame) -> DataFrame:
     not repeatable, and gives later steps the true size of the rows.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "spill")
+    folder = f"{temporary_folder(spark, 'spill')}/rows"
     rows.write.parquet(folder)
-    written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -12,9 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardstar.functions.rules import first_that_holds
 from yardstar.functions.time import moment
 from yardstar.model import star
-from yardstar.model.star import CHANGED_BY, INSERTED_BY, LINEAGE
+from yardstar.model.star import CHANGED_BY, INSERTED_BY
 from yardstar.model.table import Table
 from yardstar.operators.frames import union_all
 from yardstar.plans.load import Load, begin_load, with_dimensions
@@ -40,16 +41,19 @@ def backfill(
     *,
     audited: bool = True,
     merge_facts: bool = False,
-) -> Warehouse:
-    """Load the tables and their dimensions once with each of the settings in `loads`."""
+) -> list[Warehouse]:
+    """Load the tables and their dimensions once per entry of `loads`, and return the warehouse as each left it."""
     warehouse, extracts, tables = Warehouse(spark, root), verified_extracts(spark, source), with_dimensions(tables)
+    states = []
     for settings in loads:
         Load(warehouse, extracts, settings, begin_load(warehouse, settings), audited, merge_facts).run(tables)
-    return warehouse
+        states.append(warehouse.reopened())
+    return states
 
 
 def _after_two_loads(spark: SparkSession, source: Source, settings: Settings, table: Table) -> DataFrame:
-    return readable(backfill(spark, source, [table], two_loads(settings), audited=False), table, INSERTED_BY)
+    _, warehouse = backfill(spark, source, [table], two_loads(settings), audited=False)
+    return readable(warehouse, table, INSERTED_BY)
 
 
 def upsert_dim_customer(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,15 +90,24 @@ def append_fact_yard_movement(spark: SparkSession, source: Source, settings: Set
 
 
 def merge_fact_rental(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rentals after two merging loads, with what the second did to each row in `acao`."""
-    warehouse = backfill(spark, source, [star.FACT_RENTAL], two_loads(settings), audited=False, merge_facts=True)
-    action = F.when(F.col(INSERTED_BY) == 2, "inserida").when(F.col(CHANGED_BY) == 2, "alterada").otherwise("mantida")
-    return readable(warehouse, star.FACT_RENTAL, *LINEAGE).withColumn("acao", action).drop(*LINEAGE)
+    """Rentals after two merging loads, with what the second did to each row in `acao`.
+
+    Rows are compared as people read them: a link that moved to another row of the same customer is no change.
+    """
+    table = star.FACT_RENTAL
+    states = backfill(spark, source, [table], two_loads(settings), audited=False, merge_facts=True)
+    before, after = (readable(warehouse, table) for warehouse in states)
+    compared = after.join(before.select(table.id, F.struct("*").alias("old")), table.id, "left")
+    action = first_that_holds(
+        {"inserida": F.isnull("old"), "alterada": F.struct(*after.columns) != F.col("old"), "mantida": F.lit(True)}
+    )
+    return compared.select(*after.columns, action.alias("acao"))
 
 
 def load_dimensions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Load all five dimensions twice, and count the rows that the second load added and changed."""
-    return changes_of_load(backfill(spark, source, star.DIMENSIONS, two_loads(settings)), star.DIMENSIONS, 2)
+    _, warehouse = backfill(spark, source, star.DIMENSIONS, two_loads(settings))
+    return changes_of_load(warehouse, star.DIMENSIONS, 2)
 
 
 def changes_of_load(warehouse: Warehouse, tables: Iterable[Table], number: int) -> DataFrame:
@@ -114,7 +127,7 @@ def load_facts(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     An id was in the fact already (`ignoradas`), was added (`inseridas`), or stayed out (`fora`).
     """
     extracts, loads = verified_extracts(spark, source), two_loads(settings)
-    warehouse = backfill(spark, extracts, star.FACTS, loads)
+    _, warehouse = backfill(spark, extracts, star.FACTS, loads)
     visible = extracts.before(settings.extracted_before)
     first_seen = F.when(F.col("extraido_em") < moment(loads[0].extracted_before), 1).otherwise(2).alias("seen")
     tallies = [

@@ -73,6 +73,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/yardstar/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared scratch space, which is removed when the application ends."""
+    folder = scratch_folder(spark, label)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for all items at once, so that small tables do not leave the cluster idle.
 

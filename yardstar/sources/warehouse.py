@@ -7,6 +7,7 @@ it. The newest manifest is the state of the warehouse. Nothing is ever removed.
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 import uuid
@@ -70,19 +71,26 @@ class Warehouse:
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self._files = Files(spark, self.root)
         self._lock = threading.Lock()
+        newest = self._files.last_name("_manifests/*.json")
+        self._number = int(newest.removesuffix(".json")) if newest else 0
         self._number, self.versions, self.notes = self._newest_manifest()
 
     def reopened(self) -> Warehouse:
         """The warehouse as it is now, with what other writers have published since."""
-        return Warehouse(self.spark, self.root)
+        other = copy.copy(self)
+        other._number, other.versions, other.notes = self._newest_manifest()
+        return other
 
     def _newest_manifest(self) -> Manifest:
-        name = self._files.last_name("_manifests/*.json")
-        if name is None:
+        """Counts on from the last known number, since a long-running stream leaves too many manifests to list."""
+        number = self._number
+        while self._files.exists(_manifest_name(number + 1)):
+            number += 1
+        if number == 0:
             return Manifest(0, {}, {})
-        stored = json.loads(self._files.read_text(f"_manifests/{name}"))
+        stored = json.loads(self._files.read_text(_manifest_name(number)))
         versions = {table["name"]: Version(**table) for table in stored["tables"]}
-        return Manifest(stored["number"], versions, stored["notes"])
+        return Manifest(number, versions, stored["notes"])
 
     def create(self, tables: Iterable[Table]) -> None:
         """Make each table that does not exist yet, typed and empty."""
@@ -119,9 +127,7 @@ class Warehouse:
         rows.observe(seen, F.expr("count(*) AS rows"), _greatest(surrogate)).write.parquet(f"{self.root}/{path}")
         return Version(name, rows.schema.jsonValue(), [path], **seen.get)
 
-    def write_routed(
-        self, rows: DataFrame, routes: Mapping[Table, str], surrogate: str | None = None
-    ) -> list[Version]:
+    def write_routed(self, rows: DataFrame, routes: Mapping[Table, str], surrogate: str | None = None) -> list[Version]:
         """Like `write`, but in one pass send each row to the first table whose SQL condition it meets.
 
         `rows` has the columns of all the tables. So do the files, with nulls in the columns that their
@@ -181,9 +187,9 @@ class Warehouse:
         if clashes:
             raise ConcurrentChange(f"Another writer has changed {', '.join(clashes)} in {self.root}")
         tables = [asdict(version) for version in (newest.versions | changed).values()]
-        manifest = {"number": newest.number + 1, "notes": newest.notes | notes, "tables": tables}
+        manifest = {"notes": newest.notes | notes, "tables": tables}
         try:
-            self._files.create_text(f"_manifests/{newest.number + 1:08d}.json", json.dumps(manifest))
+            self._files.create_text(_manifest_name(newest.number + 1), json.dumps(manifest))
         except FileExistsError:
             return False
         self._number = newest.number + 1
@@ -210,6 +216,10 @@ class Warehouse:
         return [f"{self.root}/{path}" for path in folders if path not in used]
 
 
+def _manifest_name(number: int) -> str:
+    return f"_manifests/{number:08d}.json"
+
+
 def _name(table: Table | str) -> str:
     return table.full_name if isinstance(table, Table) else table
 

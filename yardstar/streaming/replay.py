@@ -21,7 +21,7 @@ from yardstar.operators.versions import VERSION
 from yardstar.plans.readable import readable
 from yardstar.plans.staging import landed_records
 from yardstar.plans.tables import load_tables
-from yardstar.session import concurrently, scratch_folder, shuffle_partitions
+from yardstar.session import concurrently, shuffle_partitions, temporary_folder
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Source, extract_path, extracts_of
 from yardstar.sources.files import Files
@@ -36,7 +36,7 @@ def replay(
     spark: SparkSession, source: Source, job: Job, tables: Sequence[Table], root: str | None = None, deliveries: int = 3
 ) -> Warehouse:
     """Feed all rows of `tables` to `job`, and return the warehouse that it filled."""
-    extracts, folder = extracts_of(spark, source), scratch_folder(spark, "replay")
+    extracts, folder = extracts_of(spark, source), temporary_folder(spark, "replay")
     files, root = Files(spark, folder), Warehouse(spark, root).root
     # Spark does not merge small partitions of state by itself.
     partitions = max(worthwhile_partitions(extracts.all(table), shuffle_partitions(spark)) for table in tables)
