@@ -1,11 +1,14 @@
 """The warehouse end to end, against results worked out by hand."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from glob import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from tests.example import ROWS, SETTINGS, with_later_rows
 from tests.support import tuples
@@ -17,6 +20,7 @@ from yardstar.plans.readable import readable
 from yardstar.plans.recovery import RunStopped, StoppingWarehouse
 from yardstar.plans.run import continue_run, start_run
 from yardstar.quality.audit import IntegrityError, audit
+from yardstar.settings import DEFAULTS
 from yardstar.sources.extracts import SchemaMismatch
 from yardstar.sources.warehouse import Warehouse
 
@@ -41,6 +45,13 @@ def states(spark, extracts):
     return seen
 
 
+@pytest.fixture(scope="module")
+def published(spark, sample, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("published")))
+    start_run(warehouse, sample, DEFAULTS)
+    return warehouse
+
+
 def test_rental_measures(states):
     days = ("duracao_em_dias_prevista", "duracao_em_dias_real", "dias_restantes_para_devolucao")
     assert tuples(states[0].read(star.FACT_RENTAL), "locacao_id_oltp", "sk_tempo_devolucao_real", *days) == [
@@ -109,15 +120,15 @@ def test_a_rerun_changes_no_row_and_no_key(states):
         assert tuples(states[2].read(name)) == tuples(states[1].read(name)), name
 
 
-def test_merging_closes_rentals_and_overlooks_a_customers_new_type(spark, extracts):
+def test_merging_takes_bills_and_remaining_days_and_overlooks_a_customers_new_type(spark, extracts):
     late = {"extraido_em": "2025-08-01"}
     business = [{"cliente_id": 1, "tipo_pessoa": "J"}, {"cliente_id": 1, "tipo_pessoa": "F", **late}]
-    rental = {"motorista_id": 10, "veiculo_id": 100}
-    rentals = [{"locacao_id": 1}, {"locacao_id": 2}]
+    rental = {"motorista_id": 10, "veiculo_id": 100, "devolucao_real": "2024-01-02"}
+    rentals = [{"locacao_id": 1}, {"locacao_id": 2}, {"locacao_id": 4, "devolucao_real": None}]
     rentals += [{"locacao_id": 2, "valor_final": "5", **late}, {"locacao_id": 3, **late}]
     source = extracts(**ROWS | {"clientes": business, "locacoes": [rental | row for row in rentals]})
     merged = tuples(backfill.merge_fact_rental(spark, source), "locacao_id_oltp", "valor_final", "acao")
-    assert merged == [(1, None, "mantida"), (2, 5, "alterada"), (3, None, "inserida")]
+    assert merged == [(1, None, "mantida"), (2, 5, "alterada"), (3, None, "inserida"), (4, None, "alterada")]
 
 
 def test_a_stopped_run_resumes_from_stored_state_alone(spark, extracts, root, states):
@@ -192,6 +203,9 @@ def test_extracting_twice_adds_no_rows(spark, awkward, root):
         ("transition_matrix", lambda row: (row.patio_origem, -row.percentual_movimento)),
     ],
 )
-def test_reports_are_ordered(spark, sample, name, order):
-    rows = REPORTS[name].build(spark, sample).collect()
-    assert rows and rows == sorted(rows, key=order)
+def test_reports_are_ordered_on_the_fly_and_in_their_files(spark, sample, published, name, order):
+    [folder] = published.locations(published.version(f"reports.{name}"))
+    in_files = [Row(**row) for file in sorted(glob(f"{folder}/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    on_the_fly = REPORTS[name].build(spark, sample).collect()
+    assert in_files and Counter(in_files) == Counter(on_the_fly)
+    assert all(rows == sorted(rows, key=order) for rows in (in_files, on_the_fly))

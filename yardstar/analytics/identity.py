@@ -93,10 +93,14 @@ def _candidate_names(names: DataFrame) -> DataFrame:
     Two such names become equal when at most one letter is deleted from each. A string of n letters
     can be reached from no more than 26 * (n + 1) + 1 names, which bounds each group of candidates.
     """
-    without_one_letter = "transform(sequence(1, length(name) + 1), at -> xxhash64(overlay(name, '', at, 1)))"
-    variants = names.selectExpr("xxhash64(name) AS hash", f"explode(array_distinct({without_one_letter})) AS variant")
-    groups = variants.groupBy("variant").agg(F.collect_list("hash").alias("hashes"))
-    # A group of one matters only once per name: where the variant is the name itself.
-    groups = groups.where("size(hashes) > 1 OR hashes[0] = variant")
-    pairs = groups.selectExpr("explode(hashes) AS hash_a", "hashes").selectExpr("hash_a", "explode(hashes) AS hash_b")
-    return pairs.where("hash_a <= hash_b").distinct()
+    variants = (
+        names.selectExpr("name", "xxhash64(name) AS hash", "explode(sequence(1, length(name) + 1)) AS at")
+        # Past the end nothing is deleted. Of a run of equal letters, deleting the last is enough.
+        .where("at > length(name) OR substr(name, at, 1) != substr(name, at + 1, 1)")
+        .selectExpr("hash", "xxhash64(overlay(name, '', at, 1)) AS variant")
+        # Spark's size estimate overlooks the explosion, and could lead it to a broadcast.
+        .hint("merge")
+    )
+    pairs = variants.toDF("hash_a", "variant").join(variants.toDF("hash_b", "variant"), "variant")
+    different = pairs.where("hash_a < hash_b").select("hash_a", "hash_b")
+    return different.union(names.selectExpr("xxhash64(name)", "xxhash64(name)")).distinct()

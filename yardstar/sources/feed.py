@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.functions.rules import first_that_holds
@@ -34,72 +34,81 @@ def judge(feed: DataFrame, targets: Sequence[Table] = FEED_TARGETS) -> DataFrame
     else 'ok'. Omitted, null and unknown fields pass; of a repeated field the last counts. Money is
     rounded to cents.
     """
-    fields = {field.name: field for table in targets for field in table.fields}
-    mistyped = {name: f"campos.{name} IS NOT NULL AND {name} IS NULL" for name in fields if fields[name].type != TEXT}
-    too_long = {name: f"length(rtrim({name})) > {field.width}" for name, field in fields.items() if field.width}
-    checked = _parse(feed, list(fields.values())).withColumns(
-        {"_mistyped": _first_at_fault(targets, mistyped), "_too_long": _first_at_fault(targets, too_long)}
-    )
+    fields = list({field.name: field for table in targets for field in table.fields}.values())
+    typed = f"struct({', '.join(map(_typed, fields))})"
+    faults = f"{_first_at_fault(targets, _mistyped)} AS mistyped, {_first_at_fault(targets, _too_long)} AS too_long"
+    # The lambdas name the record's text and its typed values, so that each is worked out once. Spark
+    # also leaves them out of the stage's generated method, which would grow too long for the JIT compiler.
+    judged = f"transform(array({typed}), typed -> struct(typed AS typed, text IS NULL AS broken, {faults}))[0]"
+    parsed = _parse(feed, fields)
+    checked = parsed.selectExpr(*feed.columns, f"inline_outer(transform(array(record), text -> {judged}))")
     verdict = first_that_holds(
         {
             "tabela": ~F.col("tabela").isin([table.name for table in targets]).eqNullSafe(True),
-            "json": F.isnull("campos"),
-            "tipo": F.isnotnull("_mistyped"),
-            "largura": F.isnotnull("_too_long"),
+            "json": F.col("broken"),
+            "tipo": F.isnotnull("mistyped"),
+            "largura": F.isnotnull("too_long"),
             ACCEPTED: F.lit(True),
         }
     )
-    at_fault = F.coalesce("_mistyped", "_too_long")
-    return checked.select(*feed.columns, *fields, verdict.alias("resultado"), at_fault.alias("campo"))
+    at_fault = F.coalesce("mistyped", "too_long")
+    return checked.select(*feed.columns, "typed.*", verdict.alias("resultado"), at_fault.alias("campo"))
 
 
 def _parse(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the fields, typed, and their text as `campos`. All are null unless the record is one JSON object.
+    """Add `record`, the fields as text, or null unless the record is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the record is parsed as
     the first of two array elements, and is whole only if the parser arrives at the second: a seal
     made from the record's own hash, which the record cannot contain.
     """
-    seal = "string(xxhash64(registro))"
-    envelope = F.concat(F.lit('{"items":['), "registro", F.lit(',{"_seal":"'), F.expr(seal), F.lit('"}]}'))
+    seal, items = F.xxhash64("registro").cast("string"), F.col("items")
+    envelope = F.concat(F.lit('{"items":['), "registro", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     item = "".join(f"{field.name}: string, " for field in fields)
     parsed = F.from_json(envelope, f"items array<struct<{item}_seal: string>>, broken string", _STRICT_JSON)
-    record = f"IF(broken IS NULL AND size(items) = 2 AND get(items, 1)._seal = {seal}, items[0], NULL)"
-    typed = f"transform(array({record}), campos -> struct(campos AS campos, {', '.join(map(_typed, fields))}))"
-    # Filters do not move below a generator, so a record is parsed and typed once, not once per use.
-    return feed.select("*", F.inline_outer(F.array(parsed))).selectExpr(*feed.columns, f"inline_outer({typed})")
+    whole = F.isnull("broken") & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+    # Filters do not move below a generator, so a record is parsed once and not once per use.
+    return feed.select("*", F.inline_outer(F.array(parsed))).withColumn("record", F.when(whole, items[0]))
 
 
 def _typed(field: Field) -> str:
-    """SQL for a parsed field in its column's type; null if it is misspelt or out of range."""
-    text = f"campos.{field.name}"
+    """SQL for a field's text in its column's type; null if it is misspelt or out of range."""
+    text = f"text.{field.name}"
     if field.type == TEXT:
         return f"{text} AS {field.name}"
     well_spelt = rf"{text} RLIKE r'\A{SPELLINGS[field.type]}\z'"
     return f"IF({well_spelt}, try_cast({text} AS {field.type.simpleString()}), NULL) AS {field.name}"
 
 
-def _first_at_fault(targets: Sequence[Table], faults: dict[str, str]) -> Column:
-    """The first faulty field in the column order of the record's own target."""
-    by_target = []
-    for table in targets:
-        cases = "".join(f"WHEN {faults[name]} THEN '{name}' " for name in table.columns if name in faults)
-        by_target.append(f"WHEN '{table.name}' THEN {f'CASE {cases}END' if cases else 'string(NULL)'}")
-    return F.expr(f"CASE tabela {' '.join(by_target)} END")
+def _mistyped(field: Field) -> str:
+    return f"text.{field.name} IS NOT NULL AND typed.{field.name} IS NULL"
 
 
-def judge_only(feed: DataFrame, table: Table) -> DataFrame:
-    """Judge the records aimed at one table, without parsing the others."""
-    return judge(feed.where(F.col("tabela") == table.name), [table])
+def _too_long(field: Field) -> str:
+    return f"length(rtrim(text.{field.name})) > {field.width}" if field.width else "false"
+
+
+def _first_at_fault(targets: Sequence[Table], fault: Callable[[Field], str]) -> str:
+    """SQL for the first field with the fault, in the column order of the record's own target."""
+    by_target = []
+    for table in targets:
+        cases = " ".join(f"WHEN {fault(field)} THEN '{field.name}'" for field in table.fields)
+        by_target.append(f"WHEN '{table.name}' THEN CASE {cases} END")
+    return f"CASE tabela {' '.join(by_target)} END"
 
 
 def is_accepted_for(table: Table) -> str:
     return f"tabela = '{table.name}' AND resultado = '{ACCEPTED}'"
 
 
+def _accepted_records(feed: DataFrame, table: Table) -> DataFrame:
+    """The records aimed at other tables are not even parsed."""
+    return judge(feed.where(F.col("tabela") == table.name), [table]).where(is_accepted_for(table))
+
+
 def accepted(feed: DataFrame, table: Table) -> DataFrame:
     """A table's accepted records as staging rows. Omitted fields are null."""
-    return judge_only(feed, table).where(is_accepted_for(table)).select(*staged(table).columns)
+    return _accepted_records(feed, table).select(*staged(table).columns)
 
 
 def accepted_with_defaults(feed: DataFrame, table: Table, as_of: datetime) -> DataFrame:
@@ -116,6 +125,6 @@ def accepted_with_defaults(feed: DataFrame, table: Table, as_of: datetime) -> Da
             value = F.when(omitted, moment(as_of) if field.default is NOW else field.default).otherwise(value)
             applied += omitted.cast("int")
         values.append(value.alias(field.name))
-    records = judge_only(feed, table).where(is_accepted_for(table))
+    records = _accepted_records(feed, table)
     with_names = records.withColumn("_present", F.json_object_keys("registro"))
     return with_names.select("remessa_id", *values, applied.alias("padroes"))
