@@ -143,7 +143,7 @@ def vehicle_accessory_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each vehicle's number of accessories and their names, from the catalogue's newest records."""
     records = extracts_of(spark, source).all(FEED)
     catalogue, fitted = feed.accepted(records, ACCESSORIES), feed.accepted(records, VEHICLE_ACCESSORIES)
-    newest = first_per_key(catalogue, ACCESSORIES.key, [F.desc("extraido_em"), F.desc("remessa_id")])
+    newest = first_per_key(catalogue, ACCESSORIES.key, ["extraido_em DESC", "remessa_id DESC"])
     names = Lookup(newest.select("acessorio_id", "nome_acessorio"), ACCESSORIES.key)
     pairs = fitted.select(*VEHICLE_ACCESSORIES.key).dropna().distinct()
     return (

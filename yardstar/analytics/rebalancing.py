@@ -87,7 +87,7 @@ def projected_stock(
 def _supply(star: LiveStar, extracts: Extracts, settings: Settings) -> DataFrame:
     """Where and when each vehicle is free: once per vehicle, whatever its rentals claim."""
     begun = extracts.latest(RENTALS).where(F.col("retirada_real") <= moment(settings.as_of))
-    last_rentals = first_per_key(begun, ["veiculo_id"], [F.desc("retirada_real"), F.desc("locacao_id")])
+    last_rentals = first_per_key(begun, ["veiculo_id"], ["retirada_real DESC", "locacao_id DESC"])
     due_back = last_rentals.where(F.isnull("devolucao_real")).select(
         "veiculo_id", F.coalesce("patio_devolucao_id", "patio_retirada_id").alias("due_at"), "devolucao_prevista"
     )

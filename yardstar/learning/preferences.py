@@ -39,7 +39,7 @@ def recommend_vehicle_groups(
     suggested = look_up(customers, _suggestions(own, count), spread_by=CUSTOMERS.key)
     evidence = union_all([own, suggested.select("cliente_id", F.inline("suggestions"))])
     scores = evidence.groupBy("cliente_id", "name").agg(F.sum("score").alias("score"))
-    best = top_per_key(scores, CUSTOMERS.key, [F.desc("score"), "name"], count, "posicao")
+    best = top_per_key(scores, CUSTOMERS.key, ["score DESC", "name"], count, "posicao")
     return best.selectExpr("cliente_id", "posicao", "name AS grupo_veiculo")
 
 

@@ -76,7 +76,7 @@ def _destinations(routes: DataFrame, popular: Column) -> Lookup:
     # One more trip stands for all the routes that nobody has taken yet.
     share = F.col("trips") / (F.sum("trips").over(Window.partitionBy("patio_retirada_id")) + 1)
     shares = blended.withColumn("share", share)
-    best = top_per_key(shares, ["patio_retirada_id"], [F.desc("share"), "patio_id"], GUESSES, "position")
+    best = top_per_key(shares, ["patio_retirada_id"], ["share DESC", "patio_id"], GUESSES, "position")
     listed = best.groupBy("patio_retirada_id").agg(F.collect_list(F.struct("share", "patio_id")).alias("destinations"))
     return Lookup(listed, ["patio_retirada_id"])
 

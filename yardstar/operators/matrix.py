@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,17 +93,17 @@ def _eliminate(
 def _close_block(
     equations: DataFrame, own_unknown: Column, by: Sequence[str], close: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    def close_one(entries: pd.DataFrame) -> pd.DataFrame:
-        states = np.union1d(entries["i"], entries["j"])
+    def close_one(entries: pa.Table) -> pa.Table:
+        i, j, value = (entries[name].to_numpy() for name in ("i", "j", "value"))
+        states = np.union1d(i, j)
         dense = np.zeros((len(states), len(states)))
-        cells = states.searchsorted(entries["i"]), states.searchsorted(entries["j"])
-        np.add.at(dense, cells, entries["value"].to_numpy())
+        np.add.at(dense, (states.searchsorted(i), states.searchsorted(j)), value)
         closed = close(dense)
         rows, columns = np.nonzero(closed)
-        labels = {name: entries[name].iloc[0] for name in by}
-        return pd.DataFrame({**labels, "i": states[rows], "j": states[columns], "value": closed[rows, columns]})
+        labels = {name: pa.repeat(entries[name][0], len(rows)) for name in by}
+        return pa.table({**labels, "i": states[rows], "j": states[columns], "value": closed[rows, columns]})
 
     # A zero on the diagonal keeps the equations that mention no unknown of their own block.
     diagonal = equations.selectExpr(*by, "i", "i AS j", "0D AS value").distinct()
     square = equations.where(own_unknown).select(*diagonal.columns).union(diagonal)
-    return square.groupBy(*by).applyInPandas(close_one, square.schema)
+    return square.groupBy(*by).applyInArrow(close_one, square.schema)

@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 VERSION = ("extraido_em", "empresa_id")
 
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, position: str
-) -> DataFrame:
-    """The first `count` rows of each key in the given order, numbered from 1 in `position`.
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, position: str) -> DataFrame:
+    """The first `count` rows of each key in a SQL order such as "total DESC", numbered from 1 in `position`.
 
     Spark applies the limit in every map task before it shuffles, so a key with a great many rows
     sends at most `count` of them from each task.
     """
-    ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return ranked.where(F.col(position) <= count)
+    number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{number} AS {position}").where(f"{position} <= {count}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 
@@ -33,7 +30,7 @@ def _version(rows: DataFrame) -> tuple[str, ...]:
 
 def latest(rows: DataFrame, *key: str) -> DataFrame:
     """Each key's row with the greatest extraction time, then the greatest company."""
-    return first_per_key(rows, key, [F.desc(name) for name in _version(rows)])
+    return first_per_key(rows, key, [f"{name} DESC" for name in _version(rows)])
 
 
 def earliest(rows: DataFrame, *key: str) -> DataFrame:

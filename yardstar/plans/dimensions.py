@@ -25,22 +25,25 @@ def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """One row per day, both ends included. The grain is the day, so every time of day is midnight."""
     offsets = spark.range(0, (last_day - first_day).days + 1, numPartitions=1)
     days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("data_completa"))
-    day, zero = F.col("data_completa"), F.lit(0).cast("short")
-    return days.withColumns(
+    day = F.col("data_completa")
+    numbered = days.selectExpr(
+        "data_completa",
+        "smallint(year(data_completa)) AS ano",
+        "smallint(quarter(data_completa)) AS trimestre",
+        "smallint(month(data_completa)) AS mes",
+        "smallint(dayofmonth(data_completa)) AS dia_do_mes",
+        "smallint(weekofyear(data_completa)) AS semana_do_ano",
+        "false AS feriado_br",
+        "'00:00:00' AS hora_completa",
+        "smallint(0) AS hora",
+        "smallint(0) AS minuto",
+    )
+    return numbered.withColumns(
         {
-            "ano": F.year(day).cast("short"),
-            "trimestre": F.quarter(day).cast("short"),
-            "mes": F.month(day).cast("short"),
             "nome_mes": month_name(day),
-            "dia_do_mes": F.dayofmonth(day).cast("short"),
             "dia_da_semana": day_of_week(day).cast("short"),
             "nome_dia_da_semana": day_name(day),
-            "semana_do_ano": F.weekofyear(day).cast("short"),
-            "feriado_br": F.lit(False),
             "eh_fim_de_semana": is_weekend(day),
-            "hora_completa": F.lit("00:00:00"),
-            "hora": zero,
-            "minuto": zero,
         }
     )
 

@@ -20,7 +20,7 @@ def top_groups_per_city(
     """The most rented vehicle groups among each city's customers, with their share of its rentals."""
     counts = rentals_by_group_and_city(star_of(spark, source, settings))
     with_total = counts.withColumn("total", F.sum("quantidade_alugueis").over(Window.partitionBy("cidade_cliente")))
-    most_rented = [F.desc("quantidade_alugueis"), "grupo_veiculo"]
+    most_rented = ["quantidade_alugueis DESC", "grupo_veiculo"]
     top = top_per_key(with_total, ["cidade_cliente"], most_rented, count, "posicao")
     share = percent_of("quantidade_alugueis", "total").alias("percentual")
     return top.select("cidade_cliente", "posicao", "grupo_veiculo", "quantidade_alugueis", share)
