@@ -80,6 +80,13 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
     assert all(len(days) == 28 and min(day[1] for day in days) >= 0 for days in by_first_column(forecast).values())
 
 
+def test_the_opening_of_the_business_is_not_taken_for_a_season(spark, extracts):
+    days = [datetime(2019, 12, 31), *(datetime(2024, 8, 20) + timedelta(days=day) for day in range(405))]
+    rentals = [{"locacao_id": number, "retirada_real": day} for number, day in enumerate(days * 5)]
+    forecast = tuples(demand.forecast_yard_demand(spark, extracts(locacoes=rentals)), "previsto")
+    assert [pickups for (pickups,) in forecast] == pytest.approx([5] * 28, rel=0.05)
+
+
 def test_suggestions_beat_the_most_popular_groups(spark, sample):
     suggestions = preferences.recommend_vehicle_groups(spark, sample)
     suggested, popular = scores.recommendation_recall(sample, suggestions)

@@ -55,9 +55,10 @@ def _network_forecast(past: DataFrame, days: int) -> list[float]:
     def pickups(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("pickups"))))
 
-    first_day, recent, year_ago_recent, year_ago_coming, by_weekday = past.agg(
+    first_day, recent, before_year_ago, year_ago_recent, year_ago_coming, by_weekday = past.agg(
         F.coalesce(F.min(day), F.lit(-1)),
         pickups(day >= -LEVEL_DAYS),
+        pickups((day + YEAR_DAYS).between(-2 * LEVEL_DAYS, -LEVEL_DAYS - 1)),
         pickups((day + YEAR_DAYS).between(-LEVEL_DAYS, -1)),
         pickups((day + YEAR_DAYS).between(0, days - 1)),
         F.array(*(pickups(F.pmod(day, 7) == weekday) for weekday in range(7))),
@@ -65,7 +66,8 @@ def _network_forecast(past: DataFrame, days: int) -> list[float]:
 
     level = recent / min(LEVEL_DAYS, -first_day)
     season = 1.0
-    if year_ago_recent >= PRIOR_PICKUPS and first_day <= -(YEAR_DAYS + LEVEL_DAYS):
+    # A network that was only just opening a year ago says nothing about the season.
+    if min(before_year_ago, year_ago_recent) >= PRIOR_PICKUPS:
         season = _blended_ratio(year_ago_coming, year_ago_recent * min(days, YEAR_DAYS) / LEVEL_DAYS)
     weekdays = [_blended_ratio(count, sum(by_weekday) / 7) for count in by_weekday]
     return [level * season * weekdays[offset % 7] for offset in range(days)]

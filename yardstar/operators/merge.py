@@ -12,8 +12,8 @@ from yardstar.model.table import Table
 def keys_after(last_key: int) -> Column:
     """Unique surrogate keys above `last_key`, with gaps, at no cost in shuffles.
 
-    Each task numbers its rows within a range of its own. Use this in the stage that writes the
-    rows and read the keys back from storage: a recomputed frame may deal them out differently.
+    Each task numbers its rows within its own range of 2 ** 33 keys. Use this in the stage that writes
+    the rows, and read the keys back from storage: a recomputed frame may deal them out differently.
     """
     return F.monotonically_increasing_id() + (last_key + 1)
 

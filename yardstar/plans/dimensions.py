@@ -49,6 +49,7 @@ def calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
 
 
 def customers(rows: DataFrame, context: Context | None = None) -> DataFrame:
+    """A customer needs only a name and a type. Text is kept as sent, even if it breaks the source's rules."""
     return rows.withColumns(
         {
             "cliente_id_oltp": F.col("cliente_id"),
@@ -79,6 +80,7 @@ def drivers(rows: DataFrame, context: Context) -> DataFrame:
 
 
 def yards(rows: DataFrame, context: Context | None = None) -> DataFrame:
+    """A yard needs a name and an address. City and state are null unless the address shows them."""
     address = F.col("endereco")
     return rows.withColumns(
         {

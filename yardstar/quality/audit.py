@@ -59,6 +59,7 @@ def orphan_faults(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
 
 
 def raise_on(*faults: DataFrame) -> None:
+    """Raise `IntegrityError` with a summary of the faults, if there are any."""
     found = union_all(faults).groupBy("tabela", "fault").sum("linhas").collect()
     if found:
         raise IntegrityError("; ".join(f"{table}: {rows} rows with {fault}" for table, fault, rows in sorted(found)))

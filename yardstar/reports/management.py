@@ -59,6 +59,7 @@ def report_active_rentals(spark: SparkSession, source: Source, settings: Setting
 
 
 def active_reservations(star: Star) -> DataFrame:
+    """The reservations whose status is 'Ativa', even if their pickup is past, with what reports group them by."""
     reservations = star.table(FACT_RESERVATION, "veiculo_grupo", "patio_retirada", "cliente")
     return reservations.where(F.col("situacao_reserva_oltp") == "Ativa").select(
         F.col("veiculo_grupo.nome_grupo_veiculo").alias("grupo_veiculo"),
