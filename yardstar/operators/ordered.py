@@ -18,7 +18,7 @@ from yardstar.session import shuffle_partitions
 
 # More slices than partitions, so that hashing them leaves the partitions evenly filled.
 SLICES_PER_PARTITION = 4
-FEWEST_SLICES = 8
+FEWEST_SLICES = 32
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -85,7 +85,7 @@ def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures:
         return rows.withColumns(_windows(key, order, measures))
 
     most = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    slices = max(FEWEST_SLICES, worthwhile_partitions(rows, most))
+    slices = max(min(FEWEST_SLICES, most), worthwhile_partitions(rows, most))
     # Range boundaries come from a random sample; writing the slices down fixes them.
     sliced = spill(rows.repartitionByRange(slices, *key, *order).withColumn(_SLICE, F.spark_partition_id()))
     sliced = sliced.withColumn(_GROUP, F.struct(*key) if key else F.lit(0))
