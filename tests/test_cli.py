@@ -35,6 +35,9 @@ def test_the_steps_one_by_one(extracts, root, result_of, capsys):
     assert result_of("sql", question, *at) == [("Externa", 3), ("Propria", 2)]
     main(["status", *at])
     assert "dw.fato_locacao\t5\t" in capsys.readouterr().out
+    main(["status", "--superseded", *at])
+    superseded = capsys.readouterr().out
+    assert superseded.count("/dw/fato_locacao/") == 2 and "/dw/dim_" not in superseded
 
 
 def test_a_run_with_the_feed_loads_the_last_correction(extracts, root, result_of):

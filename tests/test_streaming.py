@@ -118,6 +118,27 @@ def test_state_survives_a_crash(deliver, writer):
     assert tuples(warehouse.read(operations.PICKUP_WINDOWS), "retiradas") == [(2,)] * 4
 
 
+def test_a_polling_job_sees_dimensions_that_are_loaded_while_it_runs(spark, extracts, root, tmp_path):
+    def arrive(number):
+        write_table(tmp_path / f"{number}.parquet", SOURCE_TABLES["locacoes"], [rental(1, 2, number)])
+        (tmp_path / f"{number}.parquet").rename(folder / f"{number}.parquet")
+        # The first wait can end with a poll that listed the folder just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return tuples(Warehouse(spark, root).read(matrix.LIVE_MATRIX))
+
+    folder = tmp_path / "inbox" / "locacoes.parquet"
+    folder.mkdir(parents=True)
+    load_tables(spark, extracts(), root, SETTINGS, DIM_TIME, DIM_VEHICLE, DIM_YARD)
+    query = matrix.maintain_matrix(Warehouse(spark, root), Inbox(str(folder.parent), poll_every="100 milliseconds"))
+    try:
+        assert arrive(1) == []
+        load_tables(spark, extracts(**ROWS), root, SETTINGS, DIM_VEHICLE, DIM_YARD)
+        assert arrive(2) == [("Centro", "Porto", 1, 1, 100)]
+    finally:
+        query.stop()
+
+
 def test_a_pickup_may_arrive_before_its_reservation(spark, deliver):
     def matches_after(**tables):
         warehouse = deliver(operations.match_reservation_pickups, **tables)

@@ -53,7 +53,8 @@ def maintain_matrix(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Publish the matrix after every batch of rentals. The warehouse must hold the dimensions.
 
     A newer row takes its rental out of one cell and puts it in another, so the matrix is adjusted by
-    the batch and never counted again from all rentals.
+    the batch and never counted again from all rentals. A row is judged once, against the dimensions as
+    they are when it arrives.
     """
     warehouse.create([CONTRIBUTIONS, LIVE_MATRIX])
 
