@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.operators.frames import is_small
 from yardstar.session import shuffle_partitions
 
-# Keys with a smaller share of the rows than this are left to adaptive execution's skew handling.
-SMALLEST_HOT_SHARE = 0.001
+# Keys with less than one in so many rows are left to adaptive execution's skew handling.
+MOST_HOT_KEYS = 1000
 # More salts than partitions, so that hashing them leaves the partitions evenly filled.
 SALTS_PER_PARTITION = 4
 
@@ -36,34 +37,50 @@ def in_role(role: str, table: DataFrame, **on: str) -> Lookup:
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Add each lookup's columns to `rows`; they are null where nothing matches.
 
-    A small table is broadcast. For the large ones, a single pass finds the keys that hold a large
-    share of `rows`, the null key included. Rows with such a key are spread over all partitions by
-    the hash of `spread_by`, which should tell them apart, and only the matching row of the table
-    is copied to meet them. Salts are a function of the data, so a retried task gives the same.
+    Small tables are broadcast and joined first, so that a filter on them acts before any shuffle.
+    The large ones follow in the order given: name the most selective first. Rows with a hot key,
+    the null key included, are spread by the hash of `spread_by`, which should tell them apart, and
+    only the matching row of the table is copied to meet them. Salts are a function of the data, so
+    a retried task gives the same.
 
     `probe` is searched for hot keys instead of `rows`: a frame with about the same keys that is cheaper
     to read, such as the extract before its old versions are dropped. It never affects the result.
     """
     small = [lookup for lookup in lookups if is_small(lookup.table)]
     large = [lookup for lookup in lookups if lookup not in small]
-    if large:
-        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        fingerprints = [F.xxhash64(*lookup.on) for lookup in large]
-        frequent = frequent_values(rows if probe is None else probe, fingerprints, max(1 / salts, SMALLEST_HOT_SHARE))
-        for lookup, fingerprint, hot in zip(large, fingerprints, frequent):
-            rows = _salted_join(rows, lookup, F.when(fingerprint.isin(hot), salts).otherwise(1), spread_by)
+    salts = hot_key_salts(rows if probe is None else probe, [lookup.on for lookup in large]) if large else []
     for lookup in small:
         rows = rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
+    for lookup, hot in zip(large, salts):
+        rows = _salted_join(rows, lookup, hot, spread_by) if hot else rows.join(lookup.table, list(lookup.on), "left")
     return rows
 
 
-def frequent_values(rows: DataFrame, values: Sequence[Column], share: float) -> list[list]:
-    """For each expression, at most 1 / `share` values that include all with over that share of rows."""
-    probe = rows.select(*(value.alias(f"value_{index}") for index, value in enumerate(values)))
-    return list(probe.freqItems(probe.columns, share).first())
+def hot_key_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each key, the hashes of the values that would fill half a partition, and the salts each needs.
 
-
-def _salted_join(rows: DataFrame, lookup: Lookup, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    One pass counts them in a frequent-items sketch, which reports no value that is not frequent.
+    Salts follow a value's share of the rows, so a key has about `SALTS_PER_PARTITION` for each
+    partition in all, however many of its values are hot.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    most = min(2 * partitions, MOST_HOT_KEYS)
+    sketches = (F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(3 * most)) for key in keys)
+    total, *frequent = rows.agg(F.count("*"), *sketches).first()
+    return [
+        {
+            value: min(count, math.ceil(SALTS_PER_PARTITION * partitions * count / total))
+            for value, count in counted
+            if count > max(1, total / most)
+        }
+        for counted in frequent
+    ]
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: Mapping[int, int], spread_by: Sequence[str]) -> DataFrame:
+    by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
+    salts = F.coalesce(by_hash[F.xxhash64(*lookup.on)], F.lit(1))
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copies = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*lookup.on, "_salt"], "left").drop("_salt")
+    # Spark's estimate of the table's size ignores the copies, so it must not choose to broadcast them.
+    return spread.join(copies.hint("merge"), [*lookup.on, "_salt"], "left").drop("_salt")
