@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from yardstar.operators.frames import spill, spill_and_measure, with_true_size
 from yardstar.operators.lookup import Lookup, look_up
 
+# Stars and cliques, the usual shapes, collapse at once when nodes choose their least neighbour.
+PLAIN_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (`a`, `b`), a `leader` for each linked `node` that its whole component shares.
 
-    In each pass every node merges into its neighbour with the least hash. That removes a steady
-    share of the nodes whatever the graph's shape, so long chains need only logarithmically many
-    passes, each smaller than the last.
+    In each pass every node merges into its least neighbour: at first by value, later by hash. Hashes
+    remove a steady share of the nodes whatever the graph's shape, so long chains need only
+    logarithmically many passes, each smaller than the last.
     """
     passes = []
     edges, remaining = _simplified(edges)
@@ -39,5 +42,5 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    lot = F.struct(F.xxhash64("choice", F.lit(seed)), "choice")
+    lot = F.col("choice") if seed < PLAIN_PASSES else F.struct(F.xxhash64("choice", F.lit(seed)), "choice")
     return choices.groupBy("node").agg(F.min_by("choice", lot).alias("leader"))
