@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -62,14 +62,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, the folder that every executor can reach."""
+    """An unused path under `spark.checkpoint.dir`, the folder that every executor can reach.
+
+    Only a local session may leave that unset. It then uses $YARDSTAR_SCRATCH, or else Spark's warehouse folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="yardstar-"))
-        shared = context.getCheckpointDir()
+        shared = os.environ.get("YARDSTAR_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/yardstar/{label}-{uuid.uuid4().hex}"
 
 

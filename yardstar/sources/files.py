@@ -36,11 +36,14 @@ class Files:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         pending = f"_pending/{uuid.uuid4().hex}"
         stream = self._system.create(self._at(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(pending, name)
