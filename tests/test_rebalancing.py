@@ -3,8 +3,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import tuples
+from tests.support import duck, tuples
 from yardstar.analytics.rebalancing import fleet_rebalancing_plan, projected_stock
+from yardstar.crosscheck import sql_for
 
 
 def test_nearby_yards_give_first_and_the_rest_is_reported(any_size, extracts):
@@ -12,7 +13,7 @@ def test_nearby_yards_give_first_and_the_rest_is_reported(any_size, extracts):
         times = {"retirada_prevista": datetime(2025, 10, first_day), "devolucao_prevista": datetime(2025, 10, last_day)}
         return {"reserva_id": number, "patio_retirada_id": yard, "situacao_reserva": "Ativa", **times}
 
-    states = {1: "XA", 2: "XA", 3: "XB", 4: "XC", 5: "XD"}
+    states = {1: "XA", 2: "XA", 3: "XB", 4: "XC", 5: "XD", 6: "XD"}
     source = extracts(
         patios=[{"patio_id": yard, "endereco": f"Rua, Vila - {state}"} for yard, state in states.items()],
         vagas=[{"vaga_id": yard, "patio_id": yard} for yard in states],
@@ -22,6 +23,8 @@ def test_nearby_yards_give_first_and_the_rest_is_reported(any_size, extracts):
             {"veiculo_id": 2, "vaga_atual_id": 3},
             {"veiculo_id": 3, "vaga_atual_id": 3, "situacao": "Manutenção"},
             {"veiculo_id": 4, "situacao": "Alugado"},
+            {"veiculo_id": 5, "vaga_atual_id": 2},
+            {"veiculo_id": 6, "vaga_atual_id": 6},
         ],
         locacoes=[{"veiculo_id": 4, "patio_devolucao_id": 5, "devolucao_prevista": "2025-10-02"}],
         reservas=[
@@ -31,15 +34,37 @@ def test_nearby_yards_give_first_and_the_rest_is_reported(any_size, extracts):
             # The vehicle that is due back at yard 5 serves both, one after the other.
             reservation(4, 5, 3, 4),
             reservation(5, 5, 4, 6),
-            # Beyond the horizon.
-            reservation(6, 2, 20, 22),
+            # Yard 2 needs one of its two vans itself, months from now.
+            reservation(6, 2, 20, 22) | {"retirada_prevista": "2026-03-01", "devolucao_prevista": "2026-03-02"},
+            # A pickup at this very moment takes nothing from the stock that yard 6 starts with.
+            reservation(7, 6, 1, 2),
+            reservation(8, 99, 7, 8),
+            reservation(9, 1, 8, 9) | {"grupo_id": 99},
         ],
     )
     assert tuples(fleet_rebalancing_plan(any_size, source)) == [
+        (None, None, 1, 1, datetime(2025, 10, 8), "sem_oferta"),
         ("Van", None, 4, 1, datetime(2025, 10, 5), "sem_oferta"),
+        ("Van", None, 99, 1, datetime(2025, 10, 7), "sem_oferta"),
         ("Van", 2, 1, 1, datetime(2025, 10, 2), "estado"),
         ("Van", 3, 1, 1, datetime(2025, 10, 2), "rede"),
     ]
+    stocked = projected_stock(any_size, source).where("saldo_inicial != 0")
+    assert tuples(stocked, "patio_id", "saldo_inicial", "saldo_minimo") == [(2, 2, 1), (3, 1, 1), (6, 1, 0)]
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_replaying_every_coming_reservation_finds_a_vehicle_for_each(spark, request, data):
+    source = request.getfixturevalue(data)
+    stock = Counter()
+    for group, origin, destination, vehicles, *_ in tuples(fleet_rebalancing_plan(spark, source)):
+        stock[group, destination] += vehicles
+        stock[group, "nowhere" if origin is None else origin] -= vehicles
+    events = duck(source).execute(sql_for("stock_events")).fetchall()
+    for group, yard, _, change in events:
+        stock[group, yard] += change
+        assert change > 0 or stock[group, yard] >= 0
+    assert events and all(level >= 0 for (_, yard), level in stock.items() if yard != "nowhere")
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])

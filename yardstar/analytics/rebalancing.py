@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,23 +22,20 @@ from yardstar.sources.extracts import Extracts, Source, extracts_of
 _STOCK = ["grupo_veiculo", "patio_id"]
 
 
-def fleet_rebalancing_plan(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizon_days: int = 14
-) -> DataFrame:
+def fleet_rebalancing_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Transfers that keep each yard's projected stock of each group from falling below zero.
 
-    A yard gives only vehicles that it has now and will not need within the horizon, and receives
+    A yard gives only vehicles that it has now and needs for no coming reservation, and receives
     only its worst shortfall, so no plan that covers as much moves fewer vehicles. Yards of the same
     state serve each other first (`alcance` 'estado'), then any yard does ('rede'). What the fleet
-    cannot cover is listed as 'sem_oferta', without an origin. `necessario_em` is the moment at
-    which the destination first runs out.
+    cannot cover is listed as 'sem_oferta', without an origin, and so is what is booked at an unknown
+    yard or of an unknown group. `necessario_em` is the moment at which the destination first runs out.
     """
-    positions = spill(projected_stock(spark, source, settings, horizon_days).where("saldo_minimo != 0"))
+    positions = spill(_positions(spark, source, settings).where("saldo_minimo != 0"))
     giver = F.when(F.col("saldo_minimo") > 0, F.col("patio_id"))
     taker = F.when(F.col("saldo_minimo") < 0, F.struct("patio_id", "necessario_em"))
-    lots = positions.select(
-        "grupo_veiculo", "estado", giver.alias("giver"), taker.alias("taker"), F.abs("saldo_minimo").alias("veiculos")
-    )
+    lots = positions.withColumns({"giver": giver, "taker": taker, "veiculos": F.abs("saldo_minimo")})
+    lots, unreachable = lots.where("is_known"), lots.where("NOT is_known AND taker IS NOT NULL")
     paired = F.isnotnull("giver") & F.isnotnull("taker")
     nearby = _pair_up(lots.where(F.isnotnull("estado")), ["grupo_veiculo", "estado"])
     left_over = union_all([nearby.where(~paired), lots.where(F.isnull("estado"))])
@@ -48,6 +44,7 @@ def fleet_rebalancing_plan(
         [
             nearby.where(paired).withColumn("alcance", F.lit("estado")),
             anywhere.withColumn("alcance", F.when(paired, "rede").otherwise("sem_oferta")),
+            unreachable.withColumn("alcance", F.lit("sem_oferta")),
         ]
     ).selectExpr(
         "grupo_veiculo",
@@ -59,33 +56,43 @@ def fleet_rebalancing_plan(
     )
 
 
-def projected_stock(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizon_days: int = 14
-) -> DataFrame:
-    """Each yard's stock of each group now, and its lowest point in the coming days if nothing is moved.
+def projected_stock(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each yard's stock of each group now, and its lowest point over all coming reservations if nothing is moved.
 
     Stock is the available vehicles in the yard's spaces. An open rental adds its vehicle when due,
     at its named return yard or else where it was picked up; an overdue one is not counted on. An
-    active reservation takes a vehicle at pickup and brings it back to the same yard.
+    active reservation takes a vehicle at pickup and brings it back to the same yard, unless its return
+    is missing or not after the pickup. A reservation of an unknown group has a null `grupo_veiculo`.
     """
+    return _positions(spark, source, settings).drop("is_known")
+
+
+def _positions(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
     extracts = extracts_of(spark, source, settings)
     star = LiveStar(spark, extracts, settings)
-    now, end = moment(settings.as_of), moment(settings.as_of + timedelta(days=horizon_days))
     changes = union_all([_supply(star, extracts, settings), _demand(extracts, settings)])
-    changes = changes.where((F.col("instant") >= now) & (F.col("instant") < end)).dropna(subset=_STOCK)
-    levels = running_level(changes, _STOCK).groupBy(*_STOCK)
-    lows = levels.agg(
-        F.zeroifnull(F.max(F.when(F.col("instant") == now, F.col("level")))).alias("saldo_inicial"),
+    lows = running_level(changes, _STOCK).groupBy(*_STOCK)
+    lows = lows.agg(
+        F.zeroifnull(F.max(F.when(F.isnull("instant"), F.col("level")))).alias("saldo_inicial"),
         F.min("level").alias("lowest"),
         F.min(F.when(F.col("level") < 0, F.col("instant"))).alias("necessario_em"),
     )
-    yards = star.table(DIM_YARD).selectExpr("patio_id_oltp AS patio_id", "trim(estado_patio) AS estado")
-    lowest = F.least("saldo_inicial", "lowest").alias("saldo_minimo")
-    return lows.join(yards, "patio_id").select(*_STOCK, "estado", "saldo_inicial", lowest, "necessario_em")
+    yards = star.table(DIM_YARD).selectExpr("patio_id_oltp AS patio_id", "trim(estado_patio) AS estado", "nome_patio")
+    return lows.join(yards, "patio_id", "left").selectExpr(
+        *_STOCK,
+        "estado",
+        "saldo_inicial",
+        "least(saldo_inicial, lowest) AS saldo_minimo",
+        "necessario_em",
+        "nome_patio IS NOT NULL AS is_known",
+    )
 
 
 def _supply(star: LiveStar, extracts: Extracts, settings: Settings) -> DataFrame:
-    """Where and when each vehicle is free: once per vehicle, whatever its rentals claim."""
+    """Where and when each vehicle is free: once per vehicle, whatever its rentals claim.
+
+    One that stands ready has a null `instant`, which comes before even a pickup at this very moment.
+    """
     begun = extracts.latest(RENTALS).where(F.col("retirada_real") <= moment(settings.as_of))
     last_rentals = first_per_key(begun, ["veiculo_id"], ["retirada_real DESC", "locacao_id DESC"])
     due_back = last_rentals.where(F.isnull("devolucao_real")).select(
@@ -95,25 +102,27 @@ def _supply(star: LiveStar, extracts: Extracts, settings: Settings) -> DataFrame
     return (
         vehicles_with_yard(star, extracts)
         .join(due_back, "veiculo_id", "left")
+        .where(standing | (F.isnotnull("due_at") & (F.col("devolucao_prevista") >= moment(settings.as_of))))
         .select(
             F.col("nome_grupo_veiculo").alias("grupo_veiculo"),
             F.when(standing, F.col("patio.patio_id")).otherwise(F.col("due_at")).alias("patio_id"),
-            F.when(standing, moment(settings.as_of)).otherwise(F.col("devolucao_prevista")).alias("instant"),
+            F.when(~standing, F.col("devolucao_prevista")).alias("instant"),
             F.lit(1).alias("change"),
         )
     )
 
 
 def _demand(extracts: Extracts, settings: Settings) -> DataFrame:
-    reservations = extracts.latest(RESERVATIONS)
-    active = reservations.where("situacao_reserva = 'Ativa' AND devolucao_prevista > retirada_prevista")
+    active = extracts.latest(RESERVATIONS).where("situacao_reserva = 'Ativa'")
     coming = active.where(F.col("retirada_prevista") >= moment(settings.as_of))
     group = in_role("grupo", extracts.latest(GROUPS), grupo_id="grupo_id", empresa_id="empresa_id")
-    return look_up(coming, group, spread_by=RESERVATIONS.key).selectExpr(
+    changes = look_up(coming, group, spread_by=RESERVATIONS.key).selectExpr(
         "grupo.nome_grupo AS grupo_veiculo",
         "patio_retirada_id AS patio_id",
+        "devolucao_prevista > retirada_prevista AS comes_back",
         "stack(2, retirada_prevista, -1, devolucao_prevista, 1) AS (instant, change)",
     )
+    return changes.where("change < 0 OR comes_back")
 
 
 def _pair_up(lots: DataFrame, market: Sequence[str]) -> DataFrame:
