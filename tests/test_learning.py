@@ -7,7 +7,8 @@ import pytest
 
 from tests import scores
 from tests.awkward import awkward_rows
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
+from yardstar.crosscheck import sql_for
 from yardstar.learning import anomalies, demand, outcomes, preferences, return_yard, segments
 from yardstar.learning.examples import with_person_type
 from yardstar.model.operational import RENTALS
@@ -87,6 +88,50 @@ def test_the_opening_of_the_business_is_not_taken_for_a_season(spark, extracts):
     assert [pickups for (pickups,) in forecast] == pytest.approx([5] * 28, rel=0.05)
 
 
+def test_the_season_gains_weight_gradually(spark, extracts):
+    def total_with(early_pickups):
+        days = ["2024-06-01"] * early_pickups + ["2024-08-01"] * 100 + ["2024-09-10"] * 200 + ["2025-08-01"] * 100
+        source = extracts(locacoes=[{"locacao_id": n, "retirada_real": day} for n, day in enumerate(days)])
+        return sum(pickups for (pickups,) in tuples(demand.forecast_yard_demand(spark, source), "previsto"))
+
+    few, nineteen, twenty = map(total_with, (5, 19, 20))
+    assert 1.2 * few < nineteen < twenty < 1.03 * nineteen
+
+
+@pytest.mark.parametrize(
+    "job, statement, learnt",
+    [
+        (outcomes.predict_late_return, "held_out_returns", "probabilidade"),
+        (outcomes.predict_reservation_cancellation, "held_out_reservations", "probabilidade"),
+        (demand.forecast_yard_demand, "held_out_demand", "previsto"),
+        (segments.segment_customers, "customer_activity", "segmento"),
+    ],
+)
+def test_the_scored_rows_and_their_truth_are_those_of_the_source(spark, awkward, job, statement, learnt):
+    assert_matches_sql(job(spark, awkward).drop(learnt), awkward, sql_for(statement))
+
+
+@pytest.mark.parametrize("job", [outcomes.predict_late_return, outcomes.predict_reservation_cancellation])
+def test_risks_are_blind_to_the_held_out_outcomes(spark, awkward, extracts, job):
+    rows, start = awkward_rows(seed=1), datetime(2025, 7, 1)
+    for row in rows["locacoes"]:
+        if row["devolucao_real"] and (row["retirada_real"] or datetime.min) >= start:
+            row.update(devolucao_real=datetime(2040, 1, 1), patio_devolucao_id=99, valor_final=None)
+    for row in rows["reservas"]:
+        if row["situacao_reserva"] == "Concluída" and (row["retirada_prevista"] or datetime.min) >= start:
+            row.update(situacao_reserva="Cancelada")
+    seen, blind = (tuples(job(spark, source)) for source in (awkward, extracts(**rows)))
+    assert [row[1] for row in seen] != [row[1] for row in blind]
+    assert {row[0]: row[2] for row in blind} == pytest.approx({row[0]: row[2] for row in seen})
+
+
+def test_the_forecast_is_blind_to_the_days_it_forecasts(spark, awkward, extracts):
+    rows = awkward_rows(seed=1)
+    rows["locacoes"] += [{"locacao_id": -n, "retirada_real": "2025-09-01"} for n in range(1, 200)]
+    seen, blind = (demand.forecast_yard_demand(spark, source) for source in (awkward, extracts(**rows)))
+    assert {row[:2]: row[2] for row in tuples(blind)} == pytest.approx({row[:2]: row[2] for row in tuples(seen)})
+
+
 def test_suggestions_beat_the_most_popular_groups(spark, sample):
     suggestions = preferences.recommend_vehicle_groups(spark, sample)
     suggested, popular = scores.recommendation_recall(sample, suggestions)
@@ -107,13 +152,35 @@ def test_equal_customers_share_a_segment(spark, extracts, spends):
     assert len(found) == len({spend for spend, _ in found}) == len({segment for _, segment in found})
 
 
-def test_planted_oddities_are_found_for_the_right_reason(spark, extracts):
-    def rental(number, days=None, price=1, bill=1, yard=1):
-        days = days or 2 + number % 4
-        quoted, end = days * (95 + number % 10) * price, datetime(2024, 1, 1) + timedelta(days=days)
-        values = {"valor_previsto": str(quoted), "valor_final": str(quoted * bill), "patio_devolucao_id": yard}
-        return {"locacao_id": number, "devolucao_prevista": end, "devolucao_real": end, **values}
+def rental(number, days=None, price=1, bill=1, yard=1):
+    days = days or 2 + number % 4
+    quoted, end = days * (95 + number % 10) * price, datetime(2024, 1, 1) + timedelta(days=days)
+    values = {"valor_previsto": str(quoted), "valor_final": str(quoted * bill), "patio_devolucao_id": yard}
+    return {"locacao_id": number, "devolucao_prevista": end, "devolucao_real": end, **values}
+
+
+@pytest.mark.parametrize("peers", [10, 49, 50])
+def test_a_wrong_price_is_found_among_few_peers(spark, extracts, peers):
+    rentals = [rental(0, price=10), *map(rental, range(1, peers))]
+    source = extracts(clientes=[{}], veiculos=[{}], grupos_veiculos=[{}], locacoes=rentals)
+    assert tuples(anomalies.detect_unusual_rentals(spark, source), "locacao_id", "motivos") == [(0, "preco")]
 
+
+def test_a_lone_route_between_busy_yards_and_rentals_of_unknown_parties_are_judged(spark, extracts):
+    round_trips = [rental(n, yard=1 + n % 2) | {"patio_retirada_id": 1 + n % 2} for n in range(10, 20_010)]
+    odd = [
+        rental(1, yard=2),
+        rental(2, price=10) | {"cliente_id": 99},
+        rental(3, price=10) | {"veiculo_id": 2},
+        rental(4, days=200) | {"veiculo_id": 99},
+    ]
+    vehicles = [{}, {"veiculo_id": 2, "cor": None}]
+    source = extracts(clientes=[{}], veiculos=vehicles, grupos_veiculos=[{}], locacoes=[*odd, *round_trips])
+    found = tuples(anomalies.detect_unusual_rentals(spark, source), "locacao_id", "motivos")
+    assert found == [(1, "rota"), (2, "preco"), (3, "preco"), (4, "duracao")]
+
+
+def test_planted_oddities_are_found_for_the_right_reason(spark, extracts):
     odd = [rental(1, price=10), rental(2, bill=-1), rental(3, days=200), rental(4, yard=2)]
     breaks_a_constraint = rental(5, days=-3, price=10)
     source = extracts(

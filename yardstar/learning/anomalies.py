@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from yardstar.functions.time import days_between
 from yardstar.learning.examples import person_type
-from yardstar.model.operational import RENTALS
-from yardstar.model.star import DIM_VEHICLE
+from yardstar.model.operational import GROUPS, RENTALS, VEHICLES
 from yardstar.operators.frames import spill, with_true_size
 from yardstar.operators.lookup import Lookup, in_role, look_up
-from yardstar.plans.star import star_of
 from yardstar.sources.extracts import Source, extracts_of
 
 # What is measured of each rental, on a logarithmic scale: quoted price, bill and length.
 MEASURES = ("preco", "cobranca", "duracao")
-PEERS = ["grupo_veiculo", "business"]
-FEWEST_PEERS = 50
+# Norms are drawn towards wider ones as if these had added so many rentals. Edges need far more than medians.
+PRIOR_FOR_MEDIAN = 5
+PRIOR_FOR_EDGES = 200
 # The share of peers beyond each edge of the ordinary, and that edge in standard deviations of a normal curve.
 TAIL = 0.025
 TAIL_DEVIATIONS = 1.96
+QUARTILE_DEVIATIONS = 0.6745
 # Where nearly all peers agree exactly, a difference of a few percent is still no surprise.
 SMALLEST_SPREAD = 0.15
-# A route is odd if both its share of its origin and its destination's share of the network are below this.
+# A route is odd below this share of its origin's trips. The share is smoothed as if the origin had
+# made a few more trips, to where the whole network's go.
 RARE_SHARE = 0.001
+PRIOR_TRIPS = 10
 
 
 def detect_unusual_rentals(spark: SparkSession, source: Source, deviations: float = 4.0) -> DataFrame:
@@ -32,11 +34,15 @@ def detect_unusual_rentals(spark: SparkSession, source: Source, deviations: floa
 
     The quoted daily price against the group's rate, the bill against the quote, and the length are
     each compared with the median of the rental's peers: the same group and kind of customer. Medians
-    and percentiles keep the outliers from hiding themselves. `pontuacao` is 1 at the threshold of the
-    strongest reason, and `motivos` lists every reason that reaches its threshold.
+    and percentiles keep the outliers from hiding themselves. The fewer the peers, the more their norms
+    lean on the whole fleet's. An unknown customer or vehicle is a kind of its own, and without a rate
+    only the price goes unjudged. `pontuacao` is 1 at the threshold of the strongest reason, and
+    `motivos` lists every reason that reaches its threshold.
     """
     extracts = extracts_of(spark, source)
-    vehicle = in_role("veiculo", star_of(spark, extracts).table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp")
+    group = in_role("grupo", extracts.latest(GROUPS), grupo_id="grupo_id", empresa_id="empresa_id")
+    vehicles = look_up(extracts.latest(VEHICLES), group, spread_by=VEHICLES.key)
+    vehicle = Lookup(vehicles.select(*VEHICLES.key, "grupo"), VEHICLES.key)
     known = look_up(
         extracts.latest(RENTALS), person_type(extracts), vehicle, spread_by=RENTALS.key, probe=extracts.all(RENTALS)
     )
@@ -62,21 +68,20 @@ def detect_unusual_rentals(spark: SparkSession, source: Source, deviations: floa
 
 def _measured(rentals: DataFrame) -> DataFrame:
     """The rentals that the constraint checks would pass, with their measures."""
-    sound = rentals.dropna(subset=[*RENTALS.required, "tipo_pessoa"]).where(
+    sound = rentals.dropna(subset=RENTALS.required).where(
         "devolucao_prevista > retirada_real AND (devolucao_real IS NULL OR devolucao_real > retirada_real)"
-        " AND veiculo.tarifa_diaria_base_grupo > 0"
     )
     planned, actual = (days_between("retirada_real", end) for end in ("devolucao_prevista", "devolucao_real"))
     described = sound.select(
         "locacao_id",
-        F.col("veiculo.nome_grupo_veiculo").alias("grupo_veiculo"),
-        (F.col("tipo_pessoa") == "J").alias("business"),
+        F.col("grupo.nome_grupo").alias("grupo_veiculo"),
+        F.struct("grupo.nome_grupo", (F.col("tipo_pessoa") == "J").alias("business")).alias("peers"),
         "patio_retirada_id",
         "patio_devolucao_id",
         "valor_previsto",
         "valor_final",
         F.coalesce(actual, planned).alias("duracao_dias"),
-        F.col("veiculo.tarifa_diaria_base_grupo").alias("rate"),
+        F.col("grupo.tarifa_diaria_base").alias("rate"),
         F.greatest(planned, F.lit(1)).alias("days_quoted"),
         F.greatest(actual, planned, F.lit(1)).alias("days_billable"),
     )
@@ -93,25 +98,43 @@ def _log_money(amount: str) -> Column:
 
 
 def _peer_norms(rentals: DataFrame) -> Lookup:
-    def norm(measure: str) -> Column:
-        percentiles = F.percentile_approx(measure, [TAIL, 0.5, 1 - TAIL])
-        return F.when(F.count(measure) >= FEWEST_PEERS, percentiles).alias(f"usual_{measure}")
+    """For each measure, the peers' `usual_` median and their spreads below and above it.
 
-    return Lookup(with_true_size(rentals.groupBy(*PEERS).agg(*map(norm, MEASURES))), PEERS)
+    The fleet's own spreads lean on its quartiles, because among few rentals an edge is the outlier itself.
+    """
+    points = [TAIL, 0.25, 0.5, 0.75, 1 - TAIL]
+    summaries = [
+        F.struct(F.count(measure).alias("size"), F.percentile_approx(measure, points).alias("points")).alias(measure)
+        for measure in MEASURES
+    ]
+    fleet, norms = rentals.agg(*summaries).first(), []
+    for measure in MEASURES:
+        size, at = fleet[measure].size, fleet[measure].points or [0.0] * len(points)
+        robust = F.lit([at[2], (at[2] - at[1]) / QUARTILE_DEVIATIONS, (at[3] - at[2]) / QUARTILE_DEVIATIONS])
+        wider = _blended(F.lit(size), F.lit(at), robust)
+        norms.append(_blended(F.col(f"{measure}.size"), F.col(f"{measure}.points"), wider).alias(f"usual_{measure}"))
+    return Lookup(with_true_size(rentals.groupBy("peers").agg(*summaries).select("peers", *norms)), ["peers"])
+
+
+def _blended(size: Column, points: Column, wider: Column) -> Column:
+    low, median, high = points[0], points[2], points[4]
+    own = F.array(median, (median - low) / TAIL_DEVIATIONS, (high - median) / TAIL_DEVIATIONS)
+    priors = F.lit([PRIOR_FOR_MEDIAN, PRIOR_FOR_EDGES, PRIOR_FOR_EDGES])
+    return F.transform(wider, lambda value, index: value + (own[index] - value) * size / (size + priors[index]))
 
 
 def _deviations(measure: str) -> Column:
     """Each side of the median has its own spread: extras often raise a bill and seldom lower it."""
-    value, (low, median, high) = F.col(measure), (F.col(f"usual_{measure}")[index] for index in range(3))
-    spread = F.when(value < median, median - low).otherwise(high - median) / TAIL_DEVIATIONS
-    return F.abs(value - median) / F.greatest(spread, F.lit(SMALLEST_SPREAD))
+    value, (median, below, above) = F.col(measure), (F.col(f"usual_{measure}")[index] for index in range(3))
+    return F.abs(value - median) / F.greatest(F.when(value < median, below).otherwise(above), F.lit(SMALLEST_SPREAD))
 
 
 def _route_rarity(rentals: DataFrame) -> Lookup:
-    """For each route, the greater of its share of its origin and its destination's share of the network."""
+    """Each route's smoothed share of its origin's trips."""
     route = ["patio_retirada_id", "patio_devolucao_id"]
     ended = rentals.select(*route).dropna()
     from_origin, to_destination = (F.sum("count").over(Window.partitionBy(yard)) for yard in route)
     totals = ended.groupBy(*route).count().withColumns({"departures": from_origin, "arrivals": to_destination})
-    share = F.greatest(F.col("count") / F.col("departures"), F.col("arrivals") / ended.agg(F.count("*")).scalar())
+    popularity = F.col("arrivals") / ended.agg(F.count("*")).scalar()
+    share = (F.col("count") + PRIOR_TRIPS * popularity) / (F.col("departures") + PRIOR_TRIPS)
     return Lookup(with_true_size(totals.select(*route, share.alias("route_share"))), route)

@@ -65,10 +65,10 @@ def _network_forecast(past: DataFrame, days: int) -> list[float]:
     ).first()
 
     level = recent / min(LEVEL_DAYS, -first_day)
-    season = 1.0
-    # A network that was only just opening a year ago says nothing about the season.
-    if min(before_year_ago, year_ago_recent) >= PRIOR_PICKUPS:
-        season = _blended_ratio(year_ago_coming, year_ago_recent * min(days, YEAR_DAYS) / LEVEL_DAYS)
+    # A network that was only just opening a year ago says little about the season.
+    established = min(before_year_ago, year_ago_recent)
+    last_year = _blended_ratio(year_ago_coming, year_ago_recent * min(days, YEAR_DAYS) / LEVEL_DAYS)
+    season = last_year ** (established / (established + PRIOR_PICKUPS))
     weekdays = [_blended_ratio(count, sum(by_weekday) / 7) for count in by_weekday]
     return [level * season * weekdays[offset % 7] for offset in range(days)]
 
