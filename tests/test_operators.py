@@ -12,7 +12,7 @@ from tests.support import tuples
 from yardstar.operators.components import connected_components
 from yardstar.operators.frames import is_small, spill
 from yardstar.operators.intervals import overlapping_pairs
-from yardstar.operators.lookup import Lookup, look_up
+from yardstar.operators.lookup import Lookup, hot_key_salts, look_up
 from yardstar.operators.matrix import multiply, reachable, solve_fixed_point
 from yardstar.operators.ordered import along, as_of_join, following, greatest_before, previous, total_before
 from yardstar.operators.proximity import flag_near_event
@@ -53,6 +53,24 @@ def test_lookup_spreads_a_hot_key(at_scale, hot_key):
         assert largest_share_of_a_task(look_up(rows, Lookup(table, ["key"]), spread_by=["id"])) < 0.2
 
 
+def test_salts_go_only_to_hot_keys_and_follow_their_share(at_scale):
+    rows = at_scale.range(300_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END k")
+    with session_options(at_scale, {"spark.sql.shuffle.partitions": "250"}):
+        unique, skewed = hot_key_salts(rows, [["id"], ["k"]])
+    assert unique == {} and sorted(skewed.values()) == pytest.approx([112, 334], abs=2)
+
+
+def test_the_copies_of_a_hot_key_are_never_broadcast(spark, capsys):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    table = spark.range(10**6).where("id < 50").selectExpr("id AS key", "id AS value")
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = look_up(rows, Lookup(table, ["key"]), spread_by=["id"])
+        assert len(joined.collect()) == 30_000
+        joined.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "explode" in plan and "Broadcast" not in plan
+
+
 def test_measures_along_a_group(any_size):
     chance = random.Random(1)
     rows = [(chance.choice([None, 1, 2, 2, 2, 2, 3]), place, chance.randint(-9, 9)) for place in range(400)]

@@ -38,3 +38,8 @@ def test_the_matrix_reads_few_columns_and_drops_old_versions_before_its_only_lar
     assert "protecoes_extras" not in columns and "cliente_id" not in columns
     assert re.search(r"WindowGroupLimit \[locacao_id.*Partial", plan)
     assert "SortMergeJoin" not in plan
+
+
+def test_the_yard_report_filters_by_vehicle_before_it_joins_customers_and_drivers(at_scale, plan_of):
+    outermost_first = re.findall(r"Join \[(cliente|motorista|veiculo)_id#", plan_of(at_scale, "report_yard_control"))
+    assert outermost_first[:3] == ["motorista", "cliente", "veiculo"]

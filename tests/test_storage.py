@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from yardstar.model.table import ID, TEXT, Table, optional, required
-from yardstar.operators.merge import keys_after
+from yardstar.operators.merge import with_new_keys
 from yardstar.session import scratch_folder
+from yardstar.sources.catalog import register_views
 from yardstar.sources.warehouse import ConcurrentChange, Warehouse
+from yardstar.streaming import sink
 
 NUMBERS = Table("test", "numbers", ("id",), (required("id", ID),))
+KEYED = Table("test", "keyed", ("id",), (required("sk", ID), required("id", ID)))
 NOTES = Table("test", "notes", ("id",), (required("id", ID), optional("note", TEXT)))
 
 
@@ -51,13 +54,22 @@ def test_retried_tasks_neither_repeat_keys_nor_miscount(spark, root):
             raise OSError("planted failure")
         return number
 
-    rows = spark.range(0, 1000, numPartitions=4).select(fails_at_first("id").alias("id"), keys_after(10).alias("sk"))
+    keyed, _ = with_new_keys(spark.range(0, 1000, numPartitions=4).selectExpr("bigint(NULL) AS sk", "id"), KEYED, 10)
+    rows = keyed.select(fails_at_first("id").alias("id"), "sk")
     warehouse = Warehouse(spark, root)
     written = warehouse.write("test.keyed", rows, surrogate="sk")
     keys = {key for _, key in tuples(warehouse.scan(written))}
     assert (written.rows, len(keys), min(keys), max(keys)) == (1000, 1000, 11, written.last_key)
 
 
+def test_keys_grow_with_the_rows_and_not_with_the_partitions(spark):
+    keys = []
+    for load in range(5):
+        rows = spark.range(100 * load, 100 * load + 100, numPartitions=20).selectExpr("bigint(NULL) AS sk", "id")
+        keys += [key for key, _ in tuples(with_new_keys(rows, KEYED, max(keys, default=0))[0])]
+    assert keys == list(range(1, 501))
+
+
 def test_routed_rows_reach_only_their_own_table(spark, root):
     warehouse = Warehouse(spark, root)
     unused = NOTES.extended("other")
@@ -67,13 +79,32 @@ def test_routed_rows_reach_only_their_own_table(spark, root):
     assert [warehouse.version(table).rows for table in routes] == [2, 0, 1]
 
 
-def test_only_files_with_changed_keys_are_rewritten(at_scale, root):
+def test_a_batch_writes_only_its_own_rows(at_scale, root):
     warehouse = Warehouse(at_scale, root)
-    before = set(warehouse.save(NUMBERS, at_scale.range(0, 40, numPartitions=4)).inputFiles())
-    warehouse.publish(warehouse.rewrite_matching(NUMBERS, at_scale.range(5, 6), lambda rows: rows.where("id != 5")))
-    after = Warehouse(at_scale, root).read(NUMBERS)
-    assert tuples(after) == [(number,) for number in range(40) if number != 5]
-    assert (len(before & set(after.inputFiles())), warehouse.version(NUMBERS).rows) == (3, 39)
+    before = set(warehouse.save(NOTES, at_scale.range(100_000).selectExpr("id", "'old' AS note")).inputFiles())
+    changed = at_scale.range(0, 100_000, 1_000).selectExpr("id", "'new' AS note")
+    warehouse.publish(sink.write_changes(warehouse, NOTES, changed, batch=1, keep="id > 0"))
+    after = Warehouse(at_scale, root).read(NOTES)
+    assert tuples(after.groupBy("note").count()) == [("new", 99), ("old", 99_900)]
+    assert before < set(after.inputFiles()) and at_scale.read.parquet(*set(after.inputFiles()) - before).count() == 100
+
+
+def test_changes_are_merged_and_folded_without_altering_the_table(spark, root, monkeypatch):
+    monkeypatch.setattr(sink, "FEWEST_ROWS_TO_FOLD", 8)
+    monkeypatch.setattr(sink, "MOST_CHANGE_FOLDERS", 2)
+    warehouse, expected, folders = Warehouse(spark, root), {}, []
+    warehouse.create([NOTES])
+    for batch in range(1, 7):
+        changes = {batch - 1: None, batch: f"in {batch}"} | ({} if batch in (2, 3) else {20: f"in {batch}"})
+        rows = spark.createDataFrame(list(changes.items()), NOTES.schema).coalesce(1)
+        warehouse.publish(sink.write_changes(warehouse, NOTES, rows, batch, "note > ''"))
+        expected |= changes
+        register_views(warehouse)
+        standing = sorted((key, note) for key, note in expected.items() if note)
+        assert tuples(warehouse.read(NOTES)) == tuples(spark.table("test.notes")) == standing
+        folders.append(len(warehouse.version(NOTES).changes))
+    # The fourth batch merges two folders, and the fifth brings the changes to nine rows, which are folded.
+    assert folders == [0, 1, 2, 2, 0, 1]
 
 
 def test_compaction_keeps_rows_and_the_last_key(spark, root):

@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from tests.example import ROWS, SETTINGS
 from tests.support import SOURCE_TABLES, tuples, write_table
 from yardstar.model.operational import CUSTOMERS, staged
-from yardstar.model.star import DIM_TIME, DIM_VEHICLE, DIM_YARD
+from yardstar.model.star import DIM_CUSTOMER, DIM_TIME, DIM_VEHICLE, DIM_YARD
 from yardstar.plans.readable import readable
+from yardstar.plans.run import start_run
+from yardstar.plans.staging import landed_records, stage_customers
 from yardstar.plans.tables import load_tables
 from yardstar.sources.feed import FEED_QUARANTINE
 from yardstar.sources.warehouse import Warehouse
@@ -110,6 +112,24 @@ def test_feed_records_land_once_despite_a_crash(deliver, writer):
     assert tuples(warehouse.read(FEED_QUARANTINE), "remessa_id") == [(1,)]
 
 
+def test_streamed_records_survive_runs_and_land_once_whoever_sees_them_first(spark, deliver, extracts, root):
+    def record(number):
+        text = f'{{"cliente_id": "{number}", "nome_completo": "Exemplo", "tipo_pessoa": "F"}}'
+        return {"remessa_id": number, "tabela": "clientes", "registro": text}
+
+    deliver(loading.ingest_feed, remessas=[record(91)])
+    source = extracts(**ROWS, remessas=[record(91), record(92)])
+    start_run(Warehouse(spark, root), source, SETTINGS, with_reports=False)
+    assert tuples(landed_records(Warehouse(spark, root)), "remessa_id") == [(91,)]
+
+    stage_customers(spark, source, root)
+    warehouse = deliver(loading.ingest_feed, remessas=[record(92), record(93)])
+    assert tuples(landed_records(warehouse), "remessa_id") == [(91,), (92,), (93,)]
+    start_run(warehouse, None, SETTINGS, with_reports=False)
+    loaded = warehouse.read(DIM_CUSTOMER).where("cliente_id_oltp > 90")
+    assert tuples(loaded, "cliente_id_oltp", "carga") == [(91, 1), (92, 2), (93, 2)]
+
+
 @pytest.mark.parametrize("writer", [CrashesAfterPublishing, CrashesBeforePublishing])
 def test_state_survives_a_crash(deliver, writer):
     with pytest.raises(StreamingQueryException, match="planted crash"):

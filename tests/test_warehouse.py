@@ -11,17 +11,23 @@ import pytest
 from pyspark.sql import Row
 
 from tests.example import ROWS, SETTINGS, with_later_rows
-from tests.support import tuples
+from tests.support import duck, tuples
+from yardstar.crosscheck import sql_for
+from yardstar.learning.anomalies import detect_unusual_rentals
 from yardstar.model import star
+from yardstar.model.operational import RENTALS
 from yardstar.model.star import STAR_TABLES
-from yardstar.plans import backfill, load, staging, tables
-from yardstar.plans.publish import REPORTS, check_warehouse_references
+from yardstar.plans import backfill, inventory, keys, load, staging, tables
+from yardstar.plans.publish import REPORTS, check_warehouse_references, create_catalog
 from yardstar.plans.readable import readable
 from yardstar.plans.recovery import RunStopped, StoppingWarehouse
-from yardstar.plans.run import continue_run, start_run
+from yardstar.plans.run import continue_run, publish_sql_catalog, start_run
 from yardstar.quality.audit import IntegrityError, audit
+from yardstar.quality.constraints import check_domains
+from yardstar.reports.management import report_yard_control
 from yardstar.settings import DEFAULTS
-from yardstar.sources.extracts import SchemaMismatch
+from yardstar.sources.extracts import SchemaMismatch, extracts_of
+from yardstar.sources.files import Files
 from yardstar.sources.warehouse import Warehouse
 
 LATER = with_later_rows(
@@ -120,6 +126,88 @@ def test_a_rerun_changes_no_row_and_no_key(states):
         assert tuples(states[2].read(name)) == tuples(states[1].read(name)), name
 
 
+def test_a_rerun_writes_no_new_version_of_the_star(states):
+    for table in STAR_TABLES:
+        assert states[2].version(table) == states[1].version(table)
+        published = {folder for state in states for folder in state.locations(state.version(table))}
+        assert set(glob(f"{states[2].root}/dw/{table.name}/*")) == published
+
+
+def test_a_second_load_keeps_old_keys_and_continues_them_without_gaps(spark, awkward):
+    first, second = backfill.backfill(spark, awkward, STAR_TABLES, backfill.two_loads(DEFAULTS), audited=False)
+    for table in STAR_TABLES[1:]:
+        before, after = (tuples(state.read(table), table.id, *table.key) for state in (first, second))
+        assert before and after[: len(before)] == before, table
+        assert [row[0] for row in after] == list(range(1, len(after) + 1)), table
+        assert len(after) > len(before) or table is star.DIM_YARD, table
+
+
+def test_the_key_map_continues_from_its_first_load_and_a_repeat_assigns_nothing(spark, awkward, root):
+    assigned = tuples(keys.assign_surrogate_keys(spark, awkward), "sk", "carga", "sk_carga_1")
+    loads = sorted(number for *_, number in duck(awkward).execute(sql_for("assign_surrogate_keys")).fetchall())
+    assert assigned == [(key, number, key if number == 1 else None) for key, number in enumerate(loads, start=1)]
+
+    warehouse, rentals = Warehouse(spark, root), extracts_of(spark, awkward).all(RENTALS)
+    first, again = (tuples(keys.extend_key_map(warehouse, keys.RENTAL_KEYS, rentals, number)) for number in (1, 2))
+    assert first == again and len(first) == len(loads)
+
+
+def test_repeating_a_merge_changes_nothing(spark, awkward):
+    loads = [*backfill.two_loads(DEFAULTS), DEFAULTS]
+    merged = backfill.backfill(spark, awkward, [star.FACT_RENTAL], loads, audited=False, merge_facts=True)
+    first, second, again = (state.version(star.FACT_RENTAL) for state in merged)
+    assert first != second == again
+
+
+def test_an_extended_calendar_admits_no_more_facts(spark, extracts, root):
+    next_year = ROWS["reservas"][0] | {"reserva_id": 9, "devolucao_prevista": "2026-01-05"}
+    source = extracts(**ROWS | {"reservas": [*ROWS["reservas"], next_year]})
+    assert tables.dim_time(spark, source, root).count() == 2192 + 365
+    assert tuples(tables.fact_reservation(spark, source, root), "reserva_id_oltp") == [(1,), (2,), (3,)]
+
+
+def test_long_text_travels_only_with_rejects_and_no_data_is_moved(at_scale, extracts, root, monkeypatch, capsys):
+    moved, move, number = [], Files.move, load.with_new_keys
+    monkeypatch.setattr(Files, "move", lambda files, old, new: moved.append(new) or move(files, old, new))
+    monkeypatch.setattr(load, "with_new_keys", lambda rows, *more: rows.explain("formatted") or number(rows, *more))
+    source = extracts(**ROWS | {"locacoes": [row | {"protecoes_extras": "x" * 5_000} for row in ROWS["locacoes"]]})
+    warehouse = tables.load_tables(at_scale, source, root, SETTINGS, star.FACT_MOVEMENT)
+    plans = capsys.readouterr().out
+    assert "devolucao_real" in plans and "protecoes_extras" not in plans
+    rejected = warehouse.read(load.quarantine_of(star.FACT_MOVEMENT))
+    assert tuples(rejected, "locacao_id", "protecoes_extras") == [(7, "x" * 5_000)]
+    assert all(name.startswith("_manifests/") for name in moved)
+
+
+def test_the_catalog_shows_finished_runs_only(spark, extracts, root):
+    def seen():
+        counts = "(SELECT count(*) FROM dw.dim_cliente), (SELECT sum(quantidade_movimentos) FROM dw.transition_matrix)"
+        return tuple(spark.newSession().sql(f"SELECT {counts}").first())
+
+    create_catalog(Warehouse(spark, root))
+    with pytest.raises(RunStopped):
+        start_run(StoppingWarehouse(spark, root, star.FACT_RESERVATION), extracts(**ROWS), SETTINGS)
+    create_catalog(Warehouse(spark, root))
+    assert seen() == (0, None)
+    continue_run(Warehouse(spark, root))
+    assert seen() == (4, 5)
+
+
+def test_a_sql_user_sees_each_run_with_its_overwritten_values(spark, extracts):
+    rented_out = {"veiculo_id": 100, "situacao": "Alugado", "extraido_em": "2025-08-01"}
+    seen = tuples(publish_sql_catalog(spark, extracts(**ROWS | {"veiculos": [*ROWS["veiculos"], rented_out]})))
+    assert len(seen) == 39
+    assert [row[2:] for row in seen if row[1] == "report_yard_control"] == [(0, 0), (2, 3), (1, 1)]
+    assert [row[2:] for row in seen if row[1] == "fato_locacao"] == [(0, None), (5, None), (5, None)]
+
+
+def test_the_inventory_grows_by_the_missing_days_only(spark, awkward, root):
+    early = inventory.fact_yard_inventory(spark, awkward, root, replace(DEFAULTS, as_of=datetime(2025, 8, 1)))
+    final, again = (inventory.fact_yard_inventory(spark, awkward, root) for _ in range(2))
+    assert set() < set(early.inputFiles()) < set(final.inputFiles()) == set(again.inputFiles())
+    assert tuples(final) == sorted(duck(awkward).execute(sql_for("fact_yard_inventory")).fetchall())
+
+
 def test_merging_takes_bills_and_remaining_days_and_overlooks_a_customers_new_type(spark, extracts):
     late = {"extraido_em": "2025-08-01"}
     business = [{"cliente_id": 1, "tipo_pessoa": "J"}, {"cliente_id": 1, "tipo_pessoa": "F", **late}]
@@ -162,7 +250,7 @@ def test_the_audit_finds_planted_faults(states, column, value, message):
 
 
 def test_a_table_that_fails_its_audit_is_not_published(spark, extracts, root, monkeypatch):
-    monkeypatch.setattr(load, "keys_after", lambda last_key, keys=load.keys_after: keys(last_key) * 0)
+    monkeypatch.setattr(load, "with_new_keys", lambda rows, table, _: (rows.fillna(0, [table.id]), rows.count()))
     with pytest.raises(IntegrityError):
         tables.dim_yard(spark, extracts(**ROWS), root)
     assert Warehouse(spark, root).read(star.DIM_YARD).isEmpty()
@@ -188,6 +276,15 @@ def test_a_missing_source_column_stops_the_extract(spark, extracts, root):
     assert Warehouse(spark, root).versions == {}
 
 
+@pytest.mark.parametrize("job", [check_domains, report_yard_control, detect_unusual_rentals])
+def test_a_renamed_column_stops_checks_reports_and_models(spark, extracts, job):
+    source = extracts(**ROWS)
+    vehicles = f"{source}/veiculos.parquet"
+    pq.write_table(pq.read_table(vehicles).rename_columns({"situacao": "estado"}), vehicles)
+    with pytest.raises(SchemaMismatch, match="situacao"):
+        job(spark, source)
+
+
 def test_extracting_twice_adds_no_rows(spark, awkward, root):
     first, second = (tuples(staging.extract_to_staging(spark, awkward, root)) for _ in range(2))
     assert first == second

@@ -20,9 +20,9 @@ from yardstar.plans.load import Load, begin_load
 from yardstar.quality.constraints import check_staging
 from yardstar.session import build_session
 from yardstar.settings import DEFAULTS, Settings
-from yardstar.sources.catalog import register_views
+from yardstar.sources.catalog import refresh_catalog, register_views
 from yardstar.sources.database import Database
-from yardstar.sources.extracts import Extracts, verified_extracts
+from yardstar.sources.extracts import Extracts, extracts_of
 from yardstar.sources.warehouse import Warehouse
 from yardstar.streaming.inbox import Inbox
 
@@ -36,15 +36,22 @@ def _settings(arguments: Arguments) -> Settings:
     return Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
 
 
+def _database(arguments: Arguments) -> Database | None:
+    return arguments.connection and Database(**json.loads(arguments.connection.read_text()))
+
+
 def run_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Build or update the whole warehouse: staging, dimensions, facts and reports."""
-    return run.run_warehouse(spark, arguments.source, arguments.warehouse, _settings(arguments), arguments.with_feed)
+    source, root, settings = arguments.source, arguments.warehouse, _settings(arguments)
+    if arguments.connection:
+        return run.run_consolidated(spark, source, _database(arguments), root, settings)
+    return run.run_warehouse(spark, source, root, settings, arguments.with_feed)
 
 
 def resume_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Finish a run that stopped, with the settings it recorded."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    run.continue_run(warehouse)
+    run.continue_run(warehouse, _database(arguments))
     return run.row_counts(warehouse)
 
 
@@ -55,7 +62,7 @@ def extract_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def extract_database_command(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the home company's staged rows with those in its database."""
-    database = Database(**json.loads(arguments.connection.read_text()))
+    database = _database(arguments)
     tables = [table for table in OPERATIONAL_TABLES if table.name in arguments.tables]
     staging.stage_from_database(Warehouse(spark, arguments.warehouse), database, tables, _settings(arguments))
 
@@ -65,6 +72,7 @@ def load_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     warehouse, settings, tables = Warehouse(spark, arguments.warehouse), _settings(arguments), LAYERS[arguments.tables]
     number = begin_load(warehouse, settings)
     Load(warehouse, Extracts.in_staging(warehouse), settings, number, merge_facts=arguments.merge_facts).run(tables)
+    refresh_catalog(warehouse)
     return backfill.changes_of_load(warehouse, tables, number)
 
 
@@ -96,7 +104,7 @@ def job_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     job, settings = JOBS[arguments.name], _settings(arguments)
     source, parameters = arguments.source or Warehouse(spark, arguments.warehouse), inspect.signature(job).parameters
     if "settings" not in parameters:
-        source = verified_extracts(spark, source).before(settings.extracted_before)
+        source = extracts_of(spark, source).before(settings.extracted_before)
     offered = {"root": arguments.warehouse, "settings": settings}
     return job(spark, source, **{name: value for name, value in offered.items() if name in parameters})
 
@@ -107,6 +115,11 @@ def sql_command(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.sql(arguments.query)
 
 
+def catalog_command(spark: SparkSession, arguments: Arguments) -> None:
+    """Name the star and the reports in the catalog's schema dw, which every finished load then keeps current."""
+    publish.create_catalog(Warehouse(spark, arguments.warehouse))
+
+
 def status_command(spark: SparkSession, arguments: Arguments) -> None:
     """List each table's rows and folders, or the folders that no table uses any more."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -119,7 +132,9 @@ def status_command(spark: SparkSession, arguments: Arguments) -> None:
 
 def compact_command(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite a table that many small loads have built into files of even size."""
-    Warehouse(spark, arguments.warehouse).compact(arguments.table)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.compact(arguments.table)
+    refresh_catalog(warehouse, [warehouse.version(arguments.table)])
 
 
 def _summary(function: Callable) -> str:
@@ -151,9 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    whole_run = add("run", run_command, source, warehouse, settings, result)
+    whole_run = add("run", run_command, warehouse, settings, result)
+    whole_run.add_argument("--source", help="the folder of extracts; without it the run starts from what is staged")
     whole_run.add_argument("--with-feed", action="store_true", help="stage all tables and load feed records too")
-    add("resume", resume_command, warehouse, result)
+    for command in (whole_run, add("resume", resume_command, warehouse, result)):
+        command.add_argument("--connection", type=Path, help="a JSON file that names the home company's database")
     add("extract", extract_command, source, warehouse, result)
 
     names = [table.name for table in OPERATIONAL_TABLES]
@@ -181,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--warehouse", help="also where a load, check or model keeps the tables that it stores")
 
     add("sql", sql_command, warehouse, result).add_argument("query")
+    add("catalog", catalog_command, warehouse)
     add("status", status_command, warehouse).add_argument("--superseded", action="store_true")
     add("compact", compact_command, warehouse).add_argument("table", help="such as dw.fato_locacao")
     return parser

@@ -5,8 +5,8 @@ from __future__ import annotations
 from yardstar.analytics import billing, customers, fleet, identity, rebalancing, reservations, sketches, yards
 from yardstar.learning import anomalies, demand, outcomes, preferences, return_yard, segments
 from yardstar.markov import long_run, projections
-from yardstar.plans import backfill, history, keys, publish, recovery, run, staging, tables
-from yardstar.quality import constraints, freshness, rentals
+from yardstar.plans import backfill, history, inventory, keys, publish, recovery, run, staging, tables
+from yardstar.quality import constraints, freshness, reconciliation, rentals
 from yardstar.reports import breakdowns, management
 from yardstar.streaming import loading, matrix, operations, replay
 
@@ -15,6 +15,7 @@ JOBS = {
     job.__name__: job
     for job in (
         run.run_warehouse,
+        run.publish_sql_catalog,
         recovery.resume_warehouse_run,
         staging.extract_to_staging,
         staging.stage_customers,
@@ -40,6 +41,7 @@ JOBS = {
         tables.fact_rental,
         tables.fact_reservation,
         tables.fact_yard_movement,
+        inventory.fact_yard_inventory,
         tables.fact_load_rejects,
         backfill.upsert_dim_customer,
         backfill.upsert_dim_driver,
@@ -78,6 +80,7 @@ JOBS = {
         rentals.overlapping_rentals,
         rentals.expired_licence_rentals,
         freshness.extract_delays,
+        reconciliation.reconcile_facts,
         fleet.hourly_fleet_load,
         fleet.fleet_utilization_monthly,
         fleet.vehicle_repositioning,

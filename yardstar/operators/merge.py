@@ -2,57 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstar.model.star import CHANGED_BY, INSERTED_BY, LINEAGE, content
 from yardstar.model.table import Table
+from yardstar.session import shuffle_partitions
 
-
-def keys_after(last_key: int) -> Column:
-    """Unique surrogate keys above `last_key`, with gaps, at no cost in shuffles.
-
-    Each task numbers its rows within its own range of 2 ** 33 keys. Use this in the stage that writes
-    the rows, and read the keys back from storage: a recomputed frame may deal them out differently.
-    """
-    return F.monotonically_increasing_id() + (last_key + 1)
+# More buckets than partitions, so that hashing them leaves the partitions evenly filled.
+BUCKETS_PER_PARTITION = 4
 
 
-def _foreign_columns(batch: DataFrame, table: Table) -> list[str]:
-    return [name for name in batch.columns if name not in table.columns]
+def with_new_keys(rows: DataFrame, table: Table, last_key: int) -> tuple[DataFrame, int]:
+    """Give the next keys after `last_key` to the rows whose surrogate key is null, and count all rows.
 
+    The rows are dealt into buckets by their natural key. Each bucket's size gives it a range of keys,
+    within which its rows are numbered in order. So there are no gaps, no task sees all rows, and a
+    retried task deals the same keys again. `rows` is read more than once, and should be cached.
+    """
+    buckets, is_new = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), F.isnull(table.id)
+    bucket = F.pmod(F.xxhash64(*table.key), F.lit(buckets)).cast("int")
+    sizes = dict(rows.groupBy(F.when(is_new, bucket)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(buckets)), initial=last_key)
+    start = F.expr(f"array({', '.join(f'{key}L' for key in starts)})")[bucket]
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*table.key))
+    keyed = rows.where(is_new).withColumn(table.id, start + place)
+    return keyed.union(rows.where(~is_new)) if None in sizes else keyed, sum(sizes.values())
 
-def as_inserted(batch: DataFrame, table: Table, key: Column, load: int) -> DataFrame:
-    """Rows that the table does not hold yet, with their surrogate key and lineage."""
-    lineage = (F.lit(load).alias(INSERTED_BY), F.lit(None).cast("int").alias(CHANGED_BY))
-    return batch.select(key.alias(table.id), *content(table), *lineage, *_foreign_columns(batch, table))
 
+def as_inserted(batch: DataFrame, table: Table, load: int) -> DataFrame:
+    """Rows that the table does not hold yet, with their lineage and a null surrogate key."""
+    lineage = (f"{load} AS {INSERTED_BY}", f"int(NULL) AS {CHANGED_BY}")
+    return batch.selectExpr(f"bigint(NULL) AS {table.id}", *content(table), *lineage)
 
-def upsert(
-    stored: DataFrame, batch: DataFrame, table: Table, key: Column, load: int, may_match: str = "true"
-) -> DataFrame:
-    """Merge a batch that has one row per natural key into the stored rows.
 
-    New keys are inserted. A match keeps its surrogate key and the table's write-once columns and
-    takes every other value from the batch, nulls included. Nothing is deleted. The values travel
-    as structs, so that a null value is not mistaken for a missing row.
+def upserts(stored: DataFrame, batch: DataFrame, table: Table, load: int) -> DataFrame:
+    """The rows that a batch with one row per natural key inserts or changes, as they are to be stored.
 
-    A batch row that fails the condition `may_match` leaves the stored row alone and comes out beside
-    it. Columns of the batch that the table lacks pass through.
+    A new row has a null surrogate key. A match keeps its key and the table's write-once columns and
+    takes every other value from the batch, nulls included. A match that changes nothing is left out.
     """
-    foreign = _foreign_columns(batch, table)
     kept = ", ".join((*table.key, *table.write_once))
     updated = ", ".join(name for name in content(table) if name not in (*table.key, *table.write_once))
-    old_key = [f"{name} AS _old_{name}" for name in table.key]
-    old = stored.selectExpr(*old_key, table.id, *LINEAGE, f"struct({kept}) AS _old_kept", f"struct({updated}) AS _old")
-    new = batch.selectExpr(*table.key, *foreign, f"struct({kept}) AS _new_kept", f"struct({updated}) AS _new")
-    same_entity = " AND ".join(f"_old_{name} = {name}" for name in table.key)
-    merged = old.join(new, F.expr(f"{same_entity} AND ({may_match})"), "full").select(
-        F.coalesce(table.id, key).alias(table.id),
-        F.coalesce("_old_kept", "_new_kept").alias("_kept"),
-        F.coalesce("_new", "_old").alias("_updated"),
-        F.coalesce(INSERTED_BY, F.lit(load)).alias(INSERTED_BY),
-        F.expr(f"IF(_new != _old, {load}, {CHANGED_BY}) AS {CHANGED_BY}"),
-        *foreign,
+    old = stored.selectExpr(*table.key, table.id, *LINEAGE, f"struct({kept}) _old_kept", f"struct({updated}) _old")
+    new = batch.selectExpr(*table.key, f"struct({kept}) AS _new_kept", f"struct({updated}) AS _new")
+    different = new.join(old, list(table.key), "left").where("NOT _new <=> _old")
+    merged = different.selectExpr(
+        table.id,
+        "coalesce(_old_kept, _new_kept) AS _kept",
+        "_new",
+        f"coalesce({INSERTED_BY}, {load}) AS {INSERTED_BY}",
+        f"IF(_old IS NULL, NULL, {load}) AS {CHANGED_BY}",
     )
-    return merged.selectExpr("*", "_kept.*", "_updated.*").selectExpr(*table.columns, *foreign)
+    return merged.selectExpr("*", "_kept.*", "_new.*").selectExpr(*table.columns)
+
+
+def overlaid(stored: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
+    """The stored rows, with `changed` added or put in their place. Nothing is deleted."""
+    return changed.unionByName(stored.join(changed.select(*table.key), list(table.key), "left_anti"))

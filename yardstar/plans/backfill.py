@@ -22,7 +22,8 @@ from yardstar.plans.load import Load, begin_load, with_dimensions
 from yardstar.plans.readable import readable
 from yardstar.plans.star import RECIPES
 from yardstar.settings import DEFAULTS, Settings
-from yardstar.sources.extracts import Source, verified_extracts
+from yardstar.sources.catalog import refresh_catalog
+from yardstar.sources.extracts import Source, extracts_of
 from yardstar.sources.warehouse import Warehouse
 
 MONTHS_BETWEEN_LOADS = 3
@@ -43,10 +44,11 @@ def backfill(
     merge_facts: bool = False,
 ) -> list[Warehouse]:
     """Load the tables and their dimensions once per entry of `loads`, and return the warehouse as each left it."""
-    warehouse, extracts, tables = Warehouse(spark, root), verified_extracts(spark, source), with_dimensions(tables)
+    warehouse, extracts, tables = Warehouse(spark, root), extracts_of(spark, source), with_dimensions(tables)
     states = []
     for settings in loads:
         Load(warehouse, extracts, settings, begin_load(warehouse, settings), audited, merge_facts).run(tables)
+        refresh_catalog(warehouse)
         states.append(warehouse.reopened())
     return states
 
@@ -126,7 +128,7 @@ def load_facts(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 
     An id was in the fact already (`ignoradas`), was added (`inseridas`), or stayed out (`fora`).
     """
-    extracts, loads = verified_extracts(spark, source), two_loads(settings)
+    extracts, loads = extracts_of(spark, source), two_loads(settings)
     _, warehouse = backfill(spark, extracts, star.FACTS, loads)
     visible = extracts.before(settings.extracted_before)
     first_seen = F.when(F.col("extraido_em") < moment(loads[0].extracted_before), 1).otherwise(2).alias("seen")

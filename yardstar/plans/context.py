@@ -25,6 +25,13 @@ class Star(Protocol):
 
 
 class Context(NamedTuple):
+    """`rows_are_cached` says that the rows to derive cost less to read again than their whole extract."""
+
     extracts: Extracts
     star: Star
     settings: Settings
+    rows_are_cached: bool = False
+
+    def probe(self, source: Table) -> DataFrame | None:
+        """Where a lookup should search for hot keys, if not in the rows themselves."""
+        return None if self.rows_are_cached else self.extracts.all(source)

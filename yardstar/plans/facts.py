@@ -31,16 +31,16 @@ def _with_days(rows: DataFrame, key: Sequence[str], star: Star, **timestamps: st
 
 
 def rentals(rows: DataFrame, context: Context) -> DataFrame:
-    """Resolve the six roles that a rental cannot do without."""
+    """Resolve the six roles that a rental cannot do without. Reports filter on the vehicle, so it comes first."""
     star, as_of = context.star, moment(context.settings.as_of)
     resolved = look_up(
         rows,
+        in_role("veiculo", star.table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp"),
         customer_in_role("cliente", star, cliente_id="cliente_id_oltp"),
         in_role("motorista", star.table(DIM_DRIVER), motorista_id="motorista_id_oltp"),
-        in_role("veiculo", star.table(DIM_VEHICLE), veiculo_id="veiculo_id_oltp"),
         in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
         spread_by=RENTALS.key,
-        probe=context.extracts.all(RENTALS),
+        probe=context.probe(RENTALS),
     )
     dated = _with_days(
         resolved, RENTALS.key, star, tempo_retirada="retirada_real", tempo_devolucao_prevista="devolucao_prevista"
@@ -96,7 +96,7 @@ def reservations(rows: DataFrame, context: Context) -> DataFrame:
         _vehicle_standing_for_group(context),
         in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
         spread_by=RESERVATIONS.key,
-        probe=context.extracts.all(RESERVATIONS),
+        probe=context.probe(RESERVATIONS),
     )
     dated = _with_days(
         resolved,
@@ -132,7 +132,7 @@ def movements(rows: DataFrame, context: Context) -> DataFrame:
 
     A move needs no customer or driver, so it can exist for a rental that the rental fact rejects.
     """
-    return as_movements(rows.where(F.isnotnull("devolucao_real")), context.star, context.extracts.all(RENTALS))
+    return as_movements(rows.where(F.isnotnull("devolucao_real")), context.star, context.probe(RENTALS))
 
 
 def as_movements(rows: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yardstar.model.operational import CUSTOMERS
 from yardstar.operators.ordered import along, following, previous, total_before
-from yardstar.sources.extracts import Source, verified_extracts
+from yardstar.sources.extracts import Source, extracts_of
 from yardstar.sources.warehouse import Warehouse
 
 TRACKED = ("nome_completo", "cpf_cnpj", "tipo_pessoa", "email", "telefone", "endereco_cidade", "endereco_estado")
@@ -33,5 +33,5 @@ def versions(rows: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> Dat
 
 def customer_history(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Store and return one version per change of each company's customers, with its validity period."""
-    history = versions(verified_extracts(spark, source).all(CUSTOMERS), ["empresa_id", "cliente_id"], TRACKED)
+    history = versions(extracts_of(spark, source).all(CUSTOMERS), ["empresa_id", "cliente_id"], TRACKED)
     return Warehouse(spark, root).save("dw.historico_cliente", history)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yardstar.model.operational import RENTALS
 from yardstar.model.star import INSERTED_BY
 from yardstar.model.table import ID, INTEGER, TEXT, Table, required
-from yardstar.operators.merge import keys_after
+from yardstar.operators.frames import cached
+from yardstar.operators.merge import with_new_keys
 from yardstar.plans.backfill import two_loads
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Source, extracts_of
@@ -32,8 +33,10 @@ def extend_key_map(warehouse: Warehouse, key_map: Table, rows: DataFrame, load:
     warehouse.create([key_map])
     stored = warehouse.version(key_map)
     unseen = rows.select(*key_map.key).dropna().distinct().join(warehouse.read(key_map), list(key_map.key), "left_anti")
-    keyed = unseen.select(keys_after(stored.last_key).alias(key_map.id), *key_map.key, F.lit(load).alias(INSERTED_BY))
-    warehouse.publish(stored.plus(warehouse.write(key_map, keyed, surrogate=key_map.id)))
+    with cached(unseen.selectExpr(f"bigint(NULL) AS {key_map.id}", *key_map.key, f"{load} AS {INSERTED_BY}")) as new:
+        keyed, count = with_new_keys(new, key_map, stored.last_key)
+        if count:
+            warehouse.publish(stored.plus(warehouse.write(key_map, keyed, surrogate=key_map.id)))
     return warehouse.read(key_map)
 
 

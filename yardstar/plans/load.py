@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.functions.time import day_key
 from yardstar.model.operational import extracted
 from yardstar.model.star import DIM_TIME, FACTS, STAR_TABLES
 from yardstar.model.table import TEXT, Table, required
-from yardstar.operators.merge import as_inserted, keys_after, upsert
+from yardstar.operators.frames import cached, is_small, with_true_size
+from yardstar.operators.lookup import Lookup, look_up
+from yardstar.operators.merge import as_inserted, overlaid, upserts, with_new_keys
+from yardstar.operators.versions import latest
 from yardstar.plans.context import REASON, Context
 from yardstar.plans.dimensions import calendar
 from yardstar.plans.star import RECIPES, StoredStar, stored_columns
 from yardstar.quality.audit import audit
-from yardstar.session import concurrently
+from yardstar.session import concurrently, side_by_side
 from yardstar.settings import Settings
 from yardstar.sources.extracts import Extracts
 from yardstar.sources.warehouse import Version, Warehouse
 
+# Free text that no table of the star takes, and that can be thousands of characters long.
+UNUSED_TEXT = ("protecoes_extras",)
+
 
 def quarantine_of(table: Table) -> Table:
     """Where the source rows that a table's last load rejected are kept, with the reason."""
@@ -79,33 +87,68 @@ class Load:
         self.warehouse.publish(*versions, notes={f"done {step}": self.number})
 
     def _load(self, table: Table) -> None:
-        insert_only = table is DIM_TIME or (table in FACTS and not self.merge_facts)
-        written, *rejected = self._write_missing_days() if table is DIM_TIME else self._write(table, insert_only)
-        if self.audited and written.rows:
-            audit(self.warehouse, table, self.warehouse.scan(written))
-        current = self.warehouse.version(table).plus(written) if insert_only else written
-        self.complete(table.full_name, current, *rejected)
-
-    def _write_missing_days(self) -> list[Version]:
+        if table is DIM_TIME:
+            self.complete(table.full_name, self._with_missing_days())
+            return
+        with ExitStack() as caches:
+            judged = caches.enter_context(cached(self._judged(table, caches)))
+            stored, accepted = self.warehouse.version(table), judged.where(F.isnull(REASON))
+            if self._appends(table):
+                changed = as_inserted(accepted, table, self.number)
+            else:
+                changed = upserts(self.warehouse.scan(stored), accepted, table, self.number)
+                changed = caches.enter_context(cached(changed))
+            keyed, count = with_new_keys(changed, table, stored.last_key)
+            versions = side_by_side(
+                self.warehouse.spark,
+                lambda: self._write(table, keyed) if count else stored,
+                lambda: self._write_rejects(table, judged),
+            )
+        self.complete(table.full_name, *versions)
+
+    def _appends(self, table: Table) -> bool:
+        return (table in FACTS and not self.merge_facts) or not self.warehouse.version(table).rows
+
+    def _with_missing_days(self) -> Version:
         days = calendar(self.warehouse.spark, self.settings.first_day, self.settings.last_day)
         missing = days.join(self.warehouse.read(DIM_TIME), "data_completa", "left_anti")
-        keyed = as_inserted(missing, DIM_TIME, day_key(F.col("data_completa")), self.number)
-        return [self.warehouse.write(DIM_TIME, keyed)]
-
-    def _write(self, table: Table, insert_only: bool) -> list[Version]:
-        """Write the table's new rows, or all its merged rows, and in the same pass its rejects."""
-        warehouse, recipe, quarantine = self.warehouse, RECIPES[table], quarantine_of(table)
-        context = Context(self.extracts.before(self.settings.extracted_before), StoredStar(warehouse), self.settings)
-        stored, rows = warehouse.version(table), recipe.current_rows(context.extracts)
-        if insert_only and stored.rows:
-            known = warehouse.scan(stored).select(*table.key).toDF(*recipe.key)
+        stored = self.warehouse.version(DIM_TIME)
+        if stored.rows and missing.isEmpty():
+            return stored
+        keyed = as_inserted(missing, DIM_TIME, self.number).withColumn(DIM_TIME.id, day_key(F.col("data_completa")))
+        return stored.plus(self._audited(DIM_TIME, self.warehouse.write(DIM_TIME, keyed)))
+
+    def _judged(self, table: Table, caches: ExitStack) -> DataFrame:
+        """The source rows still to be loaded, reduced to the table's content, the source's key and the reason."""
+        recipe, stored = RECIPES[table], self.warehouse.version(table)
+        extracts = self.extracts.before(self.settings.extracted_before)
+        context = Context(extracts, StoredStar(self.warehouse, self.settings), self.settings)
+        rows = recipe.current_rows(extracts).drop(*UNUSED_TEXT)
+        if stored.rows and self._appends(table):
+            known = self.warehouse.scan(stored).select(*table.key).toDF(*recipe.key)
             rows = rows.join(known, list(recipe.key), "left_anti")
+            if not is_small(rows):
+                rows, context = caches.enter_context(cached(rows)), context._replace(rows_are_cached=True)
         derived = recipe.add_optional_roles(recipe.derive(rows, context), context.star)
-        batch = derived.selectExpr(*dict.fromkeys(stored_columns(table) + quarantine.columns))
-
-        key, good = keys_after(stored.last_key), f"{REASON} IS NULL"
-        if insert_only or not stored.rows:
-            result = as_inserted(batch, table, key, self.number)
-        else:
-            result = upsert(warehouse.scan(stored), batch, table, key, self.number, may_match=good)
-        return warehouse.write_routed(result, {table: good, quarantine: "true"}, surrogate=table.id)
+        return derived.selectExpr(*dict.fromkeys([*stored_columns(table), *recipe.key, REASON]))
+
+    def _write(self, table: Table, changed: DataFrame) -> Version:
+        stored = self.warehouse.version(table)
+        if self._appends(table):
+            return stored.plus(self._audited(table, self.warehouse.write(table, changed, surrogate=table.id)))
+        merged = overlaid(self.warehouse.scan(stored), changed, table)
+        return self._audited(table, self.warehouse.write(table, merged, surrogate=table.id))
+
+    def _audited(self, table: Table, written: Version) -> Version:
+        if self.audited:
+            audit(self.warehouse, table, self.warehouse.scan(written))
+        return written
+
+    def _write_rejects(self, table: Table, judged: DataFrame) -> Version:
+        """Fetch the whole source rows of the rejected keys. Keys travel as structs, so null ones match too."""
+        recipe, quarantine = RECIPES[table], quarantine_of(table)
+        key = F.struct(*recipe.key).alias("_key")
+        reasons = Lookup(with_true_size(judged.where(F.isnotnull(REASON)).select(key, REASON)), ["_key"])
+        sent = self.extracts.before(self.settings.extracted_before).all(recipe.source).select("*", key)
+        rejected = look_up(sent, reasons, spread_by=quarantine.columns[:-1]).where(F.isnotnull(REASON))
+        return self.warehouse.write(quarantine, latest(rejected, *recipe.key).select(*quarantine.columns))

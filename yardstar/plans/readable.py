@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from yardstar.model import star
 from yardstar.model.star import content
 from yardstar.model.table import Table
+from yardstar.plans.context import Star
 from yardstar.plans.star import StoredStar
 from yardstar.sources.warehouse import Warehouse
 
@@ -64,6 +67,11 @@ _COLUMNS = {
 
 def readable(warehouse: Warehouse, table: Table, *lineage: str) -> DataFrame:
     """A stored table with its own surrogate key, its content and the lineage columns asked for."""
+    return in_source_terms(StoredStar(warehouse), table, [table.id], lineage)
+
+
+def in_source_terms(schema: Star, table: Table, first: Sequence[str] = (), last: Sequence[str] = ()) -> DataFrame:
+    """A table's content with dates and source ids for keys, between the stored columns `first` and `last`."""
     columns = _COLUMNS.get(table.name) or content(table)
     roles = dict.fromkeys(column.partition(".")[0] for column in columns if "." in column)
-    return StoredStar(warehouse).table(table, *roles).selectExpr(table.id, *columns, *lineage)
+    return schema.table(table, *roles).selectExpr(*first, *columns, *last)

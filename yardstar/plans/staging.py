@@ -5,7 +5,7 @@ Staging filters, cleans and deduplicates nothing. Only feed records that cannot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,12 @@ from yardstar.session import concurrently, side_by_side
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources import feed
 from yardstar.sources.database import Database
-from yardstar.sources.extracts import Extracts, Source, extracts_of, verified_extracts
+from yardstar.sources.extracts import Extracts, Source, extracts_of
 from yardstar.sources.warehouse import Version, Warehouse
 
+# Where a feed record can land.
+FEED_TABLES = (*map(staged, FEED_TARGETS), feed.FEED_QUARANTINE)
+
 
 def _typed_rows(extracts: Extracts, table: Table) -> DataFrame:
     return extracts.all(table).withColumn("remessa_id", F.lit(None).cast("bigint"))
@@ -45,39 +48,62 @@ def write_consolidated(warehouse: Warehouse, extracts: Extracts, tables: Sequenc
     """New versions of staging tables that hold both the typed extracts and the accepted feed records.
 
     The quarantine is renewed too, except for the records of feed targets that are not being staged.
+    What the feed stream has landed stays as it is, and is not staged a second time.
     """
     targets = [table for table in FEED_TARGETS if table in tables]
     elsewhere = F.col("tabela").isin([table.name for table in FEED_TARGETS if table not in tables]).eqNullSafe(True)
     jobs = [lambda: write_typed(warehouse, extracts, [table for table in tables if table in EXTRACTED_TABLES])]
     if targets:
-        jobs.append(lambda: write_feed(warehouse, extracts.all(FEED).where(~elsewhere), targets))
+        streamed = [warehouse.streamed(table) for table in FEED_TABLES if table.full_name in warehouse.versions]
+        records = not_landed(warehouse, extracts.all(FEED).where(~elsewhere), streamed)
+        jobs.append(lambda: write_feed(warehouse, records, targets))
     if targets and feed.FEED_QUARANTINE.full_name in warehouse.versions:
-        untouched = warehouse.read(feed.FEED_QUARANTINE).where(elsewhere)
+        untouched = warehouse.scan(warehouse.version(feed.FEED_QUARANTINE)).where(elsewhere)
         jobs.append(lambda: [warehouse.write(feed.FEED_QUARANTINE, untouched)])
+    return joined(chain.from_iterable(side_by_side(warehouse.spark, *jobs)))
+
 
+def joined(parts: Iterable[Version]) -> list[Version]:
+    """One version of each table, from all the parts written for it."""
     whole: dict[str, Version] = {}
-    for part in chain.from_iterable(side_by_side(warehouse.spark, *jobs)):
+    for part in parts:
         whole[part.name] = whole[part.name].plus(part) if part.name in whole else part
     return list(whole.values())
 
 
+def not_landed(warehouse: Warehouse, records: DataFrame, places: Sequence[Version]) -> DataFrame:
+    """The feed records that none of these parts of staging and the quarantine holds."""
+    landed = [warehouse.scan(place).select(FEED.id).dropna() for place in places if place.rows]
+    return records.join(union_all(landed), FEED.id, "left_anti") if landed else records
+
+
+def write_home(warehouse: Warehouse, database: Database, tables: Sequence[Table], settings: Settings) -> list[Version]:
+    """Parts of staging tables with the home company's database rows, read a table at a time to spare the database."""
+    tag = {
+        "empresa_id": F.lit(settings.home_company),
+        "extraido_em": moment(settings.as_of),
+        "remessa_id": F.lit(None).cast("bigint"),
+    }
+    return [warehouse.write(staged(table), database.read(warehouse.spark, table).withColumns(tag)) for table in tables]
+
+
 def stage_from_database(
     warehouse: Warehouse, database: Database, tables: Sequence[Table], settings: Settings = DEFAULTS
 ) -> None:
     """Replace the home company's staged rows with what its database holds now. Partners' rows stay."""
+
+    def keep_partners(table: Table) -> Version:
+        rows = warehouse.scan(warehouse.version(table))
+        return warehouse.write(table, rows.where(F.col("empresa_id") != settings.home_company))
+
     warehouse.create(map(staged, tables))
-    tag = {"empresa_id": F.lit(settings.home_company), "extraido_em": moment(settings.as_of)}
-    versions = []
-    for table in tables:
-        partners = warehouse.read(staged(table)).where(F.col("empresa_id") != settings.home_company)
-        home = database.read(warehouse.spark, table).withColumns(tag)
-        versions.append(warehouse.write(staged(table), union_all([partners, home])))
-    warehouse.publish(*versions)
+    partners = concurrently(warehouse.spark, keep_partners, map(staged, tables))
+    warehouse.publish(*joined([*partners, *write_home(warehouse, database, tables, settings)]))
 
 
 def _stage(spark: SparkSession, source: Source, root: str | None, tables: Sequence[Table]) -> Warehouse:
     warehouse = Warehouse(spark, root)
-    warehouse.publish(*write_consolidated(warehouse, verified_extracts(spark, source), tables))
+    warehouse.publish(*write_consolidated(warehouse, extracts_of(spark, source), tables))
     return warehouse
 
 
@@ -168,7 +194,7 @@ def stage_vehicle_accessories(spark: SparkSession, source: Source, root: str | N
 def validate_partner_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Try the feed on a scratch warehouse, and return the verdict on every record as it landed."""
     warehouse = Warehouse(spark)
-    warehouse.publish(*write_feed(warehouse, verified_extracts(spark, source).all(FEED)))
+    warehouse.publish(*write_feed(warehouse, extracts_of(spark, source).all(FEED)))
     return landed_records(warehouse).select("remessa_id", "resultado", "campo")
 
 

@@ -56,12 +56,26 @@ def stored_columns(table: Table) -> list[str]:
 
 
 class StoredStar:
-    """The star schema of a warehouse. Roles are found by following the stored surrogate keys."""
+    """The star schema of a warehouse. Roles are found by following the stored surrogate keys.
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    With `settings`, the calendar holds only their days, however far the stored one was extended.
+    """
+
+    def __init__(self, warehouse: Warehouse, settings: Settings | None = None) -> None:
         self._warehouse = warehouse
+        self._settings = settings
+
+    @classmethod
+    def as_last_loaded(cls, warehouse: Warehouse) -> StoredStar:
+        """The star as it is now, with the calendar that its last load used."""
+        current = warehouse.reopened()
+        load = current.notes.get("load")
+        return cls(current, load and Settings.from_record(load["settings"]))
 
     def table(self, table: Table, *roles: str) -> DataFrame:
+        if table is star.DIM_TIME and self._settings:
+            days = F.col("data_completa").between(self._settings.first_day, self._settings.last_day)
+            return self._warehouse.read(table).where(days)
         keys = {role_of(key): key for key in table.foreign_keys}
         lookups = []
         for role in roles:
@@ -88,7 +102,7 @@ class LiveStar:
         return self._derived[table]
 
     def _derive(self, table: Table) -> DataFrame:
-        extracts, _, settings = self._context
+        extracts, settings = self._context.extracts, self._context.settings
         if table is star.DIM_TIME:
             return dimensions.calendar(self._spark, settings.first_day, settings.last_day)
         recipe = RECIPES[table]

@@ -22,15 +22,17 @@ from yardstar.plans.readable import readable
 from yardstar.plans.star import RECIPES, LiveStar
 from yardstar.session import concurrently
 from yardstar.settings import DEFAULTS, Settings
-from yardstar.sources.extracts import Source, extracts_of, verified_extracts
+from yardstar.sources.catalog import refresh_catalog
+from yardstar.sources.extracts import Source, extracts_of
 from yardstar.sources.warehouse import Warehouse
 
 
 def load_tables(spark: SparkSession, source: Source, root: str | None, settings: Settings, *tables: Table) -> Warehouse:
     warehouse = Warehouse(spark, root)
     number = begin_load(warehouse, settings)
-    load = Load(warehouse, verified_extracts(spark, source), settings, number, audited=root is not None)
+    load = Load(warehouse, extracts_of(spark, source), settings, number, audited=root is not None)
     load.run(with_dimensions(tables))
+    refresh_catalog(warehouse)
     return warehouse
 
 
@@ -46,7 +48,8 @@ def dim_time(spark: SparkSession, source: Source, root: str | None = None, setti
     last_year = due.agg(F.year(F.max("devolucao_prevista"))).first()[0]
     if last_year is not None:
         extended = replace(settings, last_day=max(settings.last_day, date(last_year, 12, 31)))
-        Load(warehouse, extracts, extended, begin_load(warehouse, extended), root is not None).run([star.DIM_TIME])
+        Load(warehouse, extracts, extended, begin_load(warehouse, settings), root is not None).run([star.DIM_TIME])
+        refresh_catalog(warehouse)
     return readable(warehouse, star.DIM_TIME)
 
 

@@ -1,29 +1,66 @@
-"""SQL access to a warehouse."""
+"""SQL access to a warehouse: each layer is a schema of the catalog, and each table a view in it."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import StructType
 
+from yardstar.sources.changes import with_changes_sql
 from yardstar.sources.warehouse import Version, Warehouse
 
+_SHARED_LAYERS = "catalog"
+# SQL users find the reports beside the star that they summarise.
+_SHARED_SCHEMAS = {"reports": "dw"}
+
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make each layer a schema of the session's catalog and each table a view, such as `dw.fato_locacao`.
+    """Show every table as it is now, even amid a load, under its own name such as `dw.fato_locacao`."""
+    _create_views(warehouse, {name: name for name in warehouse.table_names()}, "OR REPLACE VIEW")
+
 
-    The views show the warehouse as it is now. Register them again after a load.
+def share_in_catalog(warehouse: Warehouse, layers: Iterable[str]) -> None:
+    """Give the tables of these layers catalog names, which every finished load keeps current from now on.
+
+    Repeating this leaves the names as they are, so it cannot reveal a load that is under way.
     """
+    before, layers = set(warehouse.notes.get(_SHARED_LAYERS, ())), set(layers)
+    _create_views(warehouse, _shared_names(warehouse, layers - before), "OR REPLACE VIEW")
+    _create_views(warehouse, _shared_names(warehouse, layers & before), "VIEW IF NOT EXISTS")
+    warehouse.publish(notes={_SHARED_LAYERS: sorted(before | layers)})
+
+
+def refresh_catalog(warehouse: Warehouse, only: Iterable[Version] | None = None) -> None:
+    """Point the shared names, or those of some tables, at what a job has just finished publishing."""
+    current = warehouse.reopened()
+    names = _shared_names(current, set(current.notes.get(_SHARED_LAYERS, ())))
+    wanted = names if only is None else {version.table for version in only}
+    _create_views(current, {name: view for name, view in names.items() if name in wanted}, "OR REPLACE VIEW")
+
+
+def _shared_names(warehouse: Warehouse, layers: set[str]) -> dict[str, str]:
+    split = (name.split(".") for name in warehouse.table_names())
+    return {f"{layer}.{name}": f"{_SHARED_SCHEMAS.get(layer, layer)}.{name}" for layer, name in split if layer in layers}
+
+
+def _create_views(warehouse: Warehouse, views: dict[str, str], kind: str) -> None:
     spark = warehouse.spark
-    for layer in {name.partition(".")[0] for name in warehouse.versions}:
+    for schema in {view.partition(".")[0] for view in views.values()}:
         # The schema gets a folder of its own, so that dropping it cannot take the data along.
-        folder = f"{warehouse.root}/_schemas/{layer}".replace("'", r"\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{folder}'")
-    for name, version in warehouse.versions.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(warehouse.root, version)}")
+        folder = f"{warehouse.root}/_schemas/{schema}".replace("'", r"\'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{folder}'")
+    for name, view in views.items():
+        spark.sql(f"CREATE {kind} {view} AS {_select(warehouse.root, warehouse.whole(name))}")
 
 
 def _select(root: str, version: Version) -> str:
+    def files(paths: Iterable[str]) -> str:
+        return f"parquet.`{root}/{{{','.join(paths)}}}`"
+
     schema = StructType.fromJson(version.schema)
-    if not version.paths:
+    if version.paths:
+        base = f"SELECT {', '.join(schema.names)} FROM {files(version.paths)}"
+    else:
         nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        return f"SELECT {nulls} LIMIT 0"
-    return f"SELECT {', '.join(schema.names)} FROM parquet.`{root}/{{{','.join(version.paths)}}}`"
+        base = f"SELECT {nulls} LIMIT 0"
+    return with_changes_sql(base, files(version.changes), schema.names, version.key) if version.changes else base

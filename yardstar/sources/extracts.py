@@ -47,9 +47,10 @@ class Extracts:
 
     def before(self, cutoff: datetime | None) -> Extracts:
         """Only the rows that had been extracted before `cutoff`."""
-        if cutoff is None:
-            return self
-        return Extracts(lambda table: self.all(table).where(F.col("extraido_em") < moment(cutoff)), self.tables)
+        return self if cutoff is None else self.where(F.col("extraido_em") < moment(cutoff))
+
+    def where(self, condition: Column) -> Extracts:
+        return Extracts(lambda table: self.all(table).where(condition), self.tables)
 
     def all(self, table: Table) -> DataFrame:
         """Every row, old versions and exact repeats included."""
@@ -68,21 +69,12 @@ Source = str | Extracts | Warehouse
 def extracts_of(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Extracts:
     """The rows that `settings` lets a job see. A warehouse gives its staging layer.
 
-    A folder is read with the declared schemas, so no file is opened before a job runs.
+    A folder's files are checked against the declared schemas, so a missing column never reads as nulls.
     """
 
     def read(table: Table) -> DataFrame:
-        return spark.read.schema(extracted(table).schema).parquet(extract_path(source, table))
-
-    return _open(source, read).before(settings.extracted_before)
-
-
-def verified_extracts(spark: SparkSession, source: Source) -> Extracts:
-    """All rows, after a look at the files' own schema, so that a missing column is never stored as nulls."""
-    return _open(source, lambda table: conform(spark.read.parquet(extract_path(source, table)), extracted(table)))
-
+        return conform(spark.read.parquet(extract_path(source, table)), extracted(table))
 
-def _open(source: Source, read_from_folder: Callable[[Table], DataFrame]) -> Extracts:
     if isinstance(source, Warehouse):
-        return Extracts.in_staging(source)
-    return source if isinstance(source, Extracts) else Extracts(read_from_folder)
+        return Extracts.in_staging(source).before(settings.extracted_before)
+    return (source if isinstance(source, Extracts) else Extracts(read)).before(settings.extracted_before)

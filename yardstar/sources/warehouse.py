@@ -11,7 +11,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
@@ -20,20 +20,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardstar.model.table import Table
-from yardstar.operators.frames import empty_frame, is_small
+from yardstar.operators.frames import empty_frame
 from yardstar.session import scratch_folder
+from yardstar.sources.changes import change_schema, with_changes
 from yardstar.sources.files import Files
 
+# Ends the name of a table's part that only a stream appends to. Readers see it with the rest of the
+# table, and a job that replaces the rest leaves it alone.
+STREAMED = "+streamed"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: where its rows lie, how many they are and its greatest surrogate key."""
+    """One state of a table: where its rows lie, how many they are and its greatest surrogate key.
+
+    A live table also has `changes`, folders with their row counts, whose rows override the others by `key`.
+    """
 
     name: str
     schema: dict
     paths: list[str] = field(default_factory=list)
     rows: int = 0
     last_key: int = 0
+    key: list[str] = field(default_factory=list)
+    changes: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def table(self) -> str:
+        return self.name.removesuffix(STREAMED)
 
     def plus(self, added: Version) -> Version:
         if not added.rows:
@@ -104,18 +118,34 @@ class Warehouse:
             raise LookupError(f"The warehouse at {self.root} has no table {name}")
         return self.versions[name]
 
+    def table_names(self) -> list[str]:
+        return sorted({version.table for version in self.versions.values()})
+
+    def streamed(self, table: Table | str) -> Version:
+        """The part of a table that a stream has appended, which is empty if none has."""
+        name = _name(table) + STREAMED
+        return self.versions.get(name) or Version(name, self.version(table).schema)
+
+    def whole(self, table: Table | str) -> Version:
+        return self.version(table).plus(self.streamed(table))
+
     def read(self, table: Table | str) -> DataFrame:
-        return self.scan(self.version(table))
+        return self.scan(self.whole(table))
 
     def scan(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
         schema = StructType.fromJson(version.schema)
-        if not version.paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self.locations(version))
+        rows = self.scan_folders(version.paths, schema)
+        if version.changes:
+            return with_changes(rows, self.scan_folders(version.changes, change_schema(schema)), version.key)
+        return rows
+
+    def scan_folders(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        folders = [f"{self.root}/{path}" for path in paths]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
 
     def locations(self, version: Version) -> list[str]:
-        return [f"{self.root}/{path}" for path in version.paths]
+        return [f"{self.root}/{path}" for path in (*version.paths, *version.changes)]
 
     def _new_path(self, name: str) -> str:
         return f"{name.replace('.', '/')}/{self._number + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -127,49 +157,25 @@ class Warehouse:
         rows.observe(seen, F.expr("count(*) AS rows"), _greatest(surrogate)).write.parquet(f"{self.root}/{path}")
         return Version(name, rows.schema.jsonValue(), [path], **seen.get)
 
-    def write_routed(self, rows: DataFrame, routes: Mapping[Table, str], surrogate: str | None = None) -> list[Version]:
+    def write_routed(self, rows: DataFrame, routes: Mapping[Table, str]) -> list[Version]:
         """Like `write`, but in one pass send each row to the first table whose SQL condition it meets.
 
         `rows` has the columns of all the tables. So do the files, with nulls in the columns that their
-        own table lacks and that its readers never see.
+        own table lacks and that its readers never see. They stay where they are written: the folder
+        `route=N` belongs to the N-th table.
         """
         cases = " ".join(f"WHEN {condition} THEN {index}" for index, condition in enumerate(routes.values()))
         routed = rows.selectExpr("*", f"CASE {cases} ELSE raise_error('A row has no table to go to') END AS route")
         counts = ", ".join(f"count_if(route = {index})" for index in range(len(routes)))
 
-        pending, seen = self._new_path("_pending"), Observation()
+        path, seen = self._new_path("routed.rows"), Observation()
         trimmed = routed.selectExpr("route", *_own_values(list(routes)))
-        observed = trimmed.observe(seen, F.expr(f"array({counts}) AS rows"), _greatest(surrogate))
-        observed.write.partitionBy("route").parquet(f"{self.root}/{pending}")
-
-        versions, measured = [], seen.get
-        for index, (table, count) in enumerate(zip(routes, measured["rows"])):
-            paths = [self._new_path(table.full_name)] if count else []
-            if paths:
-                self._files.move(f"{pending}/route={index}", paths[0])
-            last_key = measured["last_key"] if surrogate in table.columns else 0
-            versions.append(Version(table.full_name, table.schema.jsonValue(), paths, count, last_key))
-        return versions
-
-    def rewrite_matching(
-        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], surrogate: str | None = None
-    ) -> Version:
-        """Pass the files that hold any of `keys` through `change`, and keep the other files as they are.
-
-        A small table is rewritten whole, which saves the search and keeps it in few files.
-        """
-        current = touched = self.version(table)
-        stored = self.scan(current)
-        kept: set[str] = set()
-        if current.paths and not is_small(stored):
-            located = stored.select(*keys.columns, "_metadata.file_path")
-            matches = located.join(keys.distinct(), keys.columns, "left_semi")
-            files = {_relative(row.file_path) for row in matches.select("file_path").distinct().collect()}
-            kept = set(map(_relative, stored.inputFiles())) - files
-            touched = replace(current, paths=sorted(files))
-            touched = replace(touched, rows=self.scan(touched).count())
-        rest = replace(current, paths=sorted(kept), rows=current.rows - touched.rows)
-        return rest.plus(self.write(table, change(self.scan(touched)), surrogate))
+        observed = trimmed.observe(seen, F.expr(f"array({counts}) AS rows"))
+        observed.write.partitionBy("route").parquet(f"{self.root}/{path}")
+        return [
+            Version(table.full_name, table.schema.jsonValue(), [f"{path}/route={index}"] if count else [], count)
+            for index, (table, count) in enumerate(zip(routes, seen.get["rows"]))
+        ]
 
     def publish(self, *versions: Version, notes: Mapping[str, object] | None = None) -> None:
         """Make the versions current and record the notes, all in one step."""
@@ -211,9 +217,9 @@ class Warehouse:
 
         A reader that opened the warehouse earlier, or a load under way, may still need some of them.
         """
-        used = {"/".join(path.split("/")[:3]) for version in self.versions.values() for path in version.paths}
-        folders = self._files.matching("*/*/[0-9]*-*") + self._files.matching("_pending/*")
-        return [f"{self.root}/{path}" for path in folders if path not in used]
+        paths = (path for version in self.versions.values() for path in (*version.paths, *version.changes))
+        used = {"/".join(path.split("/")[:3]) for path in paths}
+        return [f"{self.root}/{path}" for path in self._files.matching("*/*/[0-9]*-*") if path not in used]
 
 
 def _manifest_name(number: int) -> str:
@@ -235,8 +241,3 @@ def _own_values(tables: Sequence[Table]) -> list[str]:
 
 def _greatest(surrogate: str | None) -> Column:
     return F.expr(f"coalesce(max({surrogate or 0}), 0) AS last_key")
-
-
-def _relative(file: str) -> str:
-    """A data file's path within the warehouse: layer, table, version and file name."""
-    return "/".join(file.split("/")[-4:])

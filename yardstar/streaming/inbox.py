@@ -15,6 +15,7 @@ from yardstar.model.operational import extracted
 from yardstar.model.table import Table
 from yardstar.operators.frames import cached
 from yardstar.session import not_configured, session_options, shuffle_partitions
+from yardstar.sources.catalog import refresh_catalog
 from yardstar.sources.extracts import extract_path
 from yardstar.sources.warehouse import Version, Warehouse
 
@@ -88,7 +89,9 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with _read_once(batch) if output_mode == "update" else nullcontext(batch) as rows:
-            warehouse.publish(*apply_batch(rows, number), notes={progress: number})
+            versions = apply_batch(rows, number)
+        warehouse.publish(*versions, notes={progress: number})
+        refresh_catalog(warehouse, versions)
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
@@ -107,11 +110,3 @@ def _read_once(updates: DataFrame) -> Iterator[DataFrame]:
     with cached(updates.coalesce(shuffle_partitions(updates.sparkSession))) as rows:
         rows.count()
         yield rows
-
-
-def replace_rows(warehouse: Warehouse, table: Table, changed: DataFrame, keep: str = "true") -> Version:
-    """Take out the stored rows with the keys of `changed`, and put in those of its rows that meet `keep`."""
-    keys, rows = changed.select(*table.key), changed.where(keep).select(*table.columns)
-    return warehouse.rewrite_matching(
-        table, keys, lambda stored: stored.join(keys, list(table.key), "left_anti").select(*table.columns).union(rows)
-    )

@@ -7,22 +7,23 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardstar.model.operational import CUSTOMERS, FEED, FEED_TARGETS, RENTALS, staged
+from yardstar.model.operational import CUSTOMERS, FEED, RENTALS
 from yardstar.model.star import DIM_CUSTOMER, FACT_MOVEMENT, content
 from yardstar.model.table import MOMENT, TEXT, Table, required
-from yardstar.operators.merge import keys_after, upsert
+from yardstar.operators.frames import cached
+from yardstar.operators.merge import upserts, with_new_keys
 from yardstar.operators.versions import VERSION, earliest
 from yardstar.plans import dimensions, facts
 from yardstar.plans.context import REASON
-from yardstar.plans.staging import write_feed
+from yardstar.plans.staging import FEED_TABLES, not_landed, write_feed
 from yardstar.plans.star import StoredStar, stored_columns
-from yardstar.sources.feed import FEED_QUARANTINE
 from yardstar.sources.warehouse import Version, Warehouse
 from yardstar.streaming.inbox import Inbox, start
+from yardstar.streaming.sink import stored_rows, write_changes
 
 # The first tax id is the first extracted, not the first to arrive, so the stored one may have to change.
 LIVE_CUSTOMERS = replace(DIM_CUSTOMER, layer="live", write_once=())
@@ -31,17 +32,23 @@ LIVE_MOVES = FACT_MOVEMENT.extended("live", required("extraido_em", MOMENT), req
 
 
 def ingest_feed(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Append each feed record to its staging table, typed, or to the quarantine."""
-    warehouse.create([*map(staged, FEED_TARGETS), FEED_QUARANTINE])
+    """Append each feed record to its staging table, typed, or to the quarantine, unless a run has staged it.
+
+    The records go to the tables' streamed parts, so the stream and the nightly runs never undo each other.
+    """
+    warehouse.create(FEED_TABLES)
 
     def append(records: DataFrame, number: int) -> list[Version]:
-        return [warehouse.version(added.name).plus(added) for added in write_feed(warehouse, records)]
+        unseen = not_landed(warehouse, records, list(map(warehouse.reopened().version, FEED_TABLES)))
+        return [warehouse.streamed(added.name).plus(added) for added in write_feed(warehouse, unseen)]
 
     return start("feed", inbox.stream(warehouse.spark, FEED), append, warehouse, inbox)
 
 
-def _next_keys(warehouse: Warehouse, table: Table) -> Column:
-    return keys_after(warehouse.version(table).last_key)
+def _upsert(warehouse: Warehouse, table: Table, stored: DataFrame, batch: DataFrame, number: int) -> list[Version]:
+    with cached(upserts(stored, batch, table, number)) as changed:
+        keyed, count = with_new_keys(changed, table, warehouse.version(table).last_key)
+        return [write_changes(warehouse, table, keyed, number, surrogate=table.id)] if count else []
 
 
 def maintain_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -56,10 +63,7 @@ def maintain_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     )
 
     def merge(changed: DataFrame, number: int) -> list[Version]:
-        def change(stored: DataFrame) -> DataFrame:
-            return upsert(stored, changed, table, _next_keys(warehouse, table), number)
-
-        return [warehouse.rewrite_matching(table, changed.select(*table.key), change, surrogate=table.id)]
+        return _upsert(warehouse, table, stored_rows(warehouse, table, changed.select(*table.key)), changed, number)
 
     return start("customers", customers.select(*table.key, "first.*", "newest.*"), merge, warehouse, inbox, "update")
 
@@ -74,14 +78,10 @@ def maintain_moves(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def merge(rentals: DataFrame, number: int) -> list[Version]:
         returned = rentals.where(F.isnotnull("devolucao_real"))
-        judged = facts.as_movements(returned, StoredStar(warehouse.reopened()))
+        judged = facts.as_movements(returned, StoredStar.as_last_loaded(warehouse))
         reports = judged.where(F.isnull(REASON)).selectExpr(*stored_columns(table))
-
-        def change(stored: DataFrame) -> DataFrame:
+        with cached(stored_rows(warehouse, table, returned.select(RENTALS.id))) as stored:
             first = earliest(stored.select(*reports.columns).union(reports), *table.key)
-            return upsert(stored, first, table, _next_keys(warehouse, table), number)
-
-        keys = returned.select(RENTALS.id).toDF(*table.key)
-        return [warehouse.rewrite_matching(table, keys, change, surrogate=table.id)]
+            return _upsert(warehouse, table, stored, first, number)
 
     return start("moves", inbox.stream(warehouse.spark, RENTALS), merge, warehouse, inbox)

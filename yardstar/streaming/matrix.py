@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from yardstar.model.operational import RENTALS
-from yardstar.model.table import ID, INTEGER, MOMENT, TEXT, Table, optional, required
+from yardstar.model.table import ID, MOMENT, TEXT, Table, optional, required
+from yardstar.operators.frames import cached
 from yardstar.operators.versions import VERSION, latest
 from yardstar.plans.context import REASON
 from yardstar.plans.facts import as_movements
@@ -16,9 +17,9 @@ from yardstar.plans.star import StoredStar
 from yardstar.reports.management import with_shares
 from yardstar.sources.warehouse import Version, Warehouse
 from yardstar.streaming.inbox import Inbox, start
+from yardstar.streaming.sink import stored_rows, write_changes
 
-# The cell that each rental's newest row counts towards, with no yards if that row is not a move; the
-# batch that brought the row; and the cell that it was taken out of.
+# The cell that each rental's newest row counts towards, with no yards if that row is not a move.
 CONTRIBUTIONS = Table(
     layer="live",
     name="contribuicoes_matriz",
@@ -29,9 +30,6 @@ CONTRIBUTIONS = Table(
         required("empresa_id", TEXT),
         optional("patio_origem", TEXT),
         optional("patio_destino", TEXT),
-        required("lote", INTEGER),
-        optional("origem_anterior", TEXT),
-        optional("destino_anterior", TEXT),
     ),
 )
 
@@ -59,29 +57,24 @@ def maintain_matrix(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     warehouse.create([CONTRIBUTIONS, LIVE_MATRIX])
 
     def adjust(rentals: DataFrame, number: int) -> list[Version]:
-        moves = as_movements(latest(rentals, RENTALS.id), StoredStar(warehouse.reopened()), probe=rentals)
-        contributions = warehouse.rewrite_matching(
-            CONTRIBUTIONS, rentals.select(RENTALS.id), lambda stored: _superseded(stored, moves, number)
-        )
-        changed = warehouse.scan(contributions).where(F.col("lote") == number)
-        return [contributions, warehouse.write(LIVE_MATRIX, _adjusted(warehouse.read(LIVE_MATRIX), changed))]
+        moves = as_movements(latest(rentals, RENTALS.id), StoredStar.as_last_loaded(warehouse), probe=rentals)
+        with cached(_superseding(stored_rows(warehouse, CONTRIBUTIONS, rentals.select(RENTALS.id)), moves)) as changed:
+            contributions = write_changes(warehouse, CONTRIBUTIONS, changed, number)
+            return [contributions, warehouse.write(LIVE_MATRIX, _adjusted(warehouse.read(LIVE_MATRIX), changed))]
 
     return start("matrix", inbox.stream(warehouse.spark, RENTALS), adjust, warehouse, inbox)
 
 
-def _superseded(stored: DataFrame, moves: DataFrame, number: int) -> DataFrame:
-    """The stored contributions, each replaced if the batch has a newer row of its rental."""
+def _superseding(stored: DataFrame, moves: DataFrame) -> DataFrame:
+    """The contributions of the rows that are newer than the stored ones, each with the `old` one that it replaces."""
     yards = (F.when(F.isnull(REASON), F.col(f"{role}.nome_patio")).alias(role) for role in LIVE_MATRIX.key)
-    new = moves.select(RENTALS.id, *VERSION, *yards, F.lit(number).alias("lote"))
     old = stored.select(RENTALS.id, F.struct("*").alias("old"))
     is_newer = F.isnull("old") | (F.struct(*VERSION) > F.struct(*(f"old.{name}" for name in VERSION)))
-    vacated = F.col("old.patio_origem").alias("origem_anterior"), F.col("old.patio_destino").alias("destino_anterior")
-    chosen = F.when(is_newer, F.struct(*new.columns, *vacated)).otherwise(F.col("old"))
-    return old.join(new, RENTALS.id, "full").select(chosen.alias("row")).select("row.*")
+    return moves.select(RENTALS.id, *VERSION, *yards).join(old, RENTALS.id, "left").where(is_newer)
 
 
 def _adjusted(matrix: DataFrame, changed: DataFrame) -> DataFrame:
-    changes = changed.selectExpr("stack(2, patio_origem, patio_destino, 1L, origem_anterior, destino_anterior, -1L)")
+    changes = changed.selectExpr("stack(2, patio_origem, patio_destino, 1L, old.patio_origem, old.patio_destino, -1L)")
     entries = matrix.select(*LIVE_MATRIX.key, "quantidade_movimentos").union(changes.dropna())
     counts = entries.groupBy(*LIVE_MATRIX.key).agg(F.sum("quantidade_movimentos").alias("quantidade_movimentos"))
     return with_shares(counts.where("quantidade_movimentos > 0"))

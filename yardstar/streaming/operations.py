@@ -16,7 +16,8 @@ from yardstar.model.operational import RENTALS, RESERVATIONS
 from yardstar.model.table import ID, MOMENT, TEXT, Table, optional, required
 from yardstar.operators.versions import VERSION
 from yardstar.sources.warehouse import Version, Warehouse
-from yardstar.streaming.inbox import Inbox, replace_rows, start, without_repeats
+from yardstar.streaming.inbox import Inbox, start, without_repeats
+from yardstar.streaming.sink import write_changes
 
 OPEN_RENTALS = Table(
     layer="live",
@@ -75,7 +76,7 @@ def _maintain(
     warehouse.create([table])
 
     def store(changed: DataFrame, number: int) -> list[Version]:
-        return [replace_rows(warehouse, table, changed, keep)]
+        return [write_changes(warehouse, table, changed, number, keep)]
 
     return start(table.name, updates, store, warehouse, inbox, "update")
 
