@@ -137,15 +137,18 @@ def _fences(sound: DataFrame, rules: QualityRules) -> DataFrame:
         sound.rollup("language", "origin").agg(
             F.grouping_id().alias("rolled_up"), F.count("*").alias("size"), F.concat(*sketches).alias("quartiles")
         )
-    ).withColumn("corpus", F.lit(0))
-
-    blended = groups.where("rolled_up = 3")
+    )
     weight = F.least(F.col("size") / rules.credible_documents, F.lit(1.0))
-    for level, parent in ((1, "corpus"), (0, "language")):
-        wider = Lookup(blended.selectExpr(parent, "quartiles AS wider"), [parent])
-        blended = look_up(groups.where(f"rolled_up = {level}"), wider, spread_by=["origin"]).withColumn(
-            "quartiles", F.zip_with("quartiles", "wider", lambda own, other: other + weight * (own - other))
-        )
+
+    def drawn_towards(wider: Column) -> Column:
+        return F.zip_with("quartiles", wider, lambda own, other: other + weight * (own - other))
+
+    corpus = groups.where("rolled_up = 3").first()
+    languages = groups.where("rolled_up = 1").select(
+        "language", drawn_towards(F.lit(corpus.quartiles if corpus else None).cast("array<double>")).alias("wider")
+    )
+    sources = look_up(groups.where("rolled_up = 0"), Lookup(languages, ["language"]), spread_by=["origin"])
+    blended = sources.withColumn("quartiles", drawn_towards(F.col("wider")))
     limits = (limit for index, signal in enumerate(rules.signals) for limit in _limits(signal, index, rules.fence))
     return blended.select("origin", *limits)
 
