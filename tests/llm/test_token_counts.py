@@ -16,7 +16,8 @@ from yardstar.llm.token_counts import SegmentTree, apply_edits, edit_text, index
 from yardstar.llm.tokenizer import PieceEncoder
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" \n\t\r.,'s!1Σİ東😀́\xa0\x85 \x1c\x00", "  ", "the", " word", "'ll", "<|endoftext|>", " a b c" * 9]
+FRAGMENTS = [*" \n\t\r.,'s!1Σİ東😀́\xa0\x85 \x1c\x00"]
+FRAGMENTS += ["  ", "the", " word", " Été", "ß", "ÿÐ", "'ll", "<|endoftext|>", " a b c" * 9]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=40).map("".join)
 EDITS = "array<struct<start: int, end: int, replacement: string>>"
 

@@ -7,6 +7,7 @@ cut wherever a pre-token is sure to end, and the pieces encoded apart. Most piec
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
@@ -22,10 +23,13 @@ from yardstar.llm.arrays import cut_bytes, flat_bytes
 from yardstar.llm.corpus import ship_code
 
 ID_TYPE = np.dtype("<u4")
-# Each of the cache's two generations holds this many pieces, none of them longer than this many bytes.
-CACHED_PIECES = 250_000
+# A worker remembers this many pieces, none of them longer than this many bytes.
+CACHED_PIECES = 1_000_000
 LONGEST_CACHED = 64
 
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = re.compile(f" [{LATIN_LETTERS}]+")
+
 # A tokenizer is accepted if it gives this text the same ids whole and in pieces.
 PROBE = "It's 12.50, isn't it?\n\nYes:  \"a  b\"\t(c)!!\n Été ΟΔΟΣ   naïve. 東京 x#$%&* \n1 2\n"
 
@@ -58,6 +62,52 @@ class Encoded(NamedTuple):
     id_bounds: np.ndarray
 
 
+class _IdsOfPieces(dict):
+    """The packed ids of each piece, worked out when it is first asked for.
+
+    Most new pieces are a blank and Latin letters. All that normalising and splitting do to those is
+    to respell each character, so they skip both steps and go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._tokenize_word = tokenizer.model.tokenize
+        self._spelling = _plain_spelling(tokenizer)
+
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if self._spelling and PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._tokenize_word(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = array("I", ids).tobytes()
+        if len(self) >= CACHED_PIECES:
+            # Frequent pieces turn up early, so the latest ones are the least likely to be needed again.
+            for _ in range(CACHED_PIECES // 4):
+                self.popitem()
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = packed
+        return packed
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model spells the blank and each letter of a plain word. None if it is not that simple."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None:
+        return None
+    start = "".join(pre_tokens(" a"))
+    spelling = {ord(letter): "".join(pre_tokens(f" a{letter}")).removeprefix(start) for letter in LATIN_LETTERS}
+    spelling[ord(" ")] = start.removesuffix("a")
+    trials = [f" {letter * 2}{LATIN_LETTERS}" for letter in LATIN_LETTERS]
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    is_simple = all(pre_tokens(word) == [word.translate(spelling)] for word in trials)
+    return spelling if is_simple and not any(map(str.isalpha, added)) else None
+
+
 class PieceEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added."""
 
@@ -65,8 +115,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._known = _IdsOfPieces(self.tokenizer)
         special = "".join(f"a {token.content} b" for token in self.tokenizer.get_added_tokens_decoder().values())
         whole = self.tokenizer.encode(PROBE + special, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE + special])).ids.tolist() != whole:
@@ -79,25 +128,10 @@ class PieceEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        ids, id_bounds = flat_bytes(distinct.take(pieces.indices))
+        distinct = list(map(self._known.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)))
+        ids, id_bounds = flat_bytes(pa.array(distinct, pa.binary()).take(pieces.indices))
         return Encoded(data, ids.view(np.uint32), np.searchsorted(cuts, bounds), cuts, id_bounds // ID_TYPE.itemsize)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._recent.get, pieces))
-        stale = [index for index, ids in enumerate(found) if ids is None]
-        for index in stale:
-            found[index] = self._older.pop(pieces[index], None)
-        unseen = [index for index in stale if found[index] is None]
-        encodings = self.tokenizer.encode_batch_fast([pieces[index].decode() for index in unseen], False, False)
-        for index, encoding in zip(unseen, encodings):
-            found[index] = array("I", encoding.ids).tobytes()
-
-        self._recent.update((pieces[index], found[index]) for index in stale if len(pieces[index]) <= LONGEST_CACHED)
-        if len(self._recent) > CACHED_PIECES:
-            self._recent, self._older = {}, self._recent
-        return found
-
 
 class SharedTokenizer:
     """A tokenizer file, read where the application starts and sent once to each executor."""
