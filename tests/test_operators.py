@@ -54,7 +54,7 @@ def test_lookup_spreads_a_hot_key(at_scale, hot_key):
 
 
 def test_salts_go_only_to_hot_keys_and_follow_their_share(at_scale):
-    rows = at_scale.range(300_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END k")
+    rows = at_scale.range(300_000).selectExpr("id", "IF(id % 3 = 0, -1, IF(id % 9 = 1, -2, id)) AS k")
     with session_options(at_scale, {"spark.sql.shuffle.partitions": "250"}):
         unique, skewed = hot_key_salts(rows, [["id"], ["k"]])
     assert unique == {} and sorted(skewed.values()) == pytest.approx([112, 334], abs=2)

@@ -19,10 +19,14 @@ SALTS_PER_PARTITION = 4
 
 
 class Lookup(NamedTuple):
-    """A table with at most one row for each value of the columns `on`."""
+    """A table with at most one row for each value of the columns `on`.
+
+    A `wide` table, such as one of long texts, may be far larger than its files and is never broadcast.
+    """
 
     table: DataFrame
     on: Sequence[str]
+    wide: bool = False
 
 
 def in_role(role: str, table: DataFrame, **on: str) -> Lookup:
@@ -46,13 +50,13 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], probe:
     `probe` is searched for hot keys instead of `rows`: a frame with about the same keys that is cheaper
     to read, such as the extract before its old versions are dropped. It never affects the result.
     """
-    small = [lookup for lookup in lookups if is_small(lookup.table)]
+    small = [lookup for lookup in lookups if not lookup.wide and is_small(lookup.table)]
     large = [lookup for lookup in lookups if lookup not in small]
     salts = hot_key_salts(rows if probe is None else probe, [lookup.on for lookup in large]) if large else []
     for lookup in small:
         rows = rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
     for lookup, hot in zip(large, salts):
-        rows = _salted_join(rows, lookup, hot, spread_by) if hot else rows.join(lookup.table, list(lookup.on), "left")
+        rows = _salted_join(rows, lookup, hot, spread_by)
     return rows
 
 
@@ -78,6 +82,8 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[i
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: Mapping[int, int], spread_by: Sequence[str]) -> DataFrame:
+    if not hot:
+        return rows.join(lookup.table.hint("merge") if lookup.wide else lookup.table, list(lookup.on), "left")
     by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
     salts = F.coalesce(by_hash[F.xxhash64(*lookup.on)], F.lit(1))
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
