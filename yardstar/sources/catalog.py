@@ -39,8 +39,8 @@ def refresh_catalog(warehouse: Warehouse, only: Iterable[Version] | None = None)
 
 
 def _shared_names(warehouse: Warehouse, layers: set[str]) -> dict[str, str]:
-    split = (name.split(".") for name in warehouse.table_names())
-    return {f"{layer}.{name}": f"{_SHARED_SCHEMAS.get(layer, layer)}.{name}" for layer, name in split if layer in layers}
+    shared = (name.split(".") for name in warehouse.table_names() if name.partition(".")[0] in layers)
+    return {f"{layer}.{name}": f"{_SHARED_SCHEMAS.get(layer, layer)}.{name}" for layer, name in shared}
 
 
 def _create_views(warehouse: Warehouse, views: dict[str, str], kind: str) -> None:
