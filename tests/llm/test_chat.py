@@ -59,12 +59,13 @@ def test_the_state_machine_names_the_first_turn_out_of_order(spark):
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     draw = random.Random(0)
-    fragments = ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "<|endoftext|>", "␛", "0", "1", "4", "\n", "assistant"]
+    fragments = ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", "<|endoftext|>", "assistant", *"␛014\n"]
+
+    def made_up(size):
+        return "".join(draw.choices(fragments, k=size))
+
     conversations = {
-        number: [
-            (draw.choice(["assistant", "".join(draw.choices(fragments, k=3))]), "".join(draw.choices(fragments, k=size)))
-            for size in draw.choices(range(8), k=draw.randint(1, 5))
-        ]
+        number: [(draw.choice(["assistant", made_up(3)]), made_up(draw.randrange(8))) for _ in range(1 + number % 5)]
         for number in range(300)
     }
     rows = [(number, turn, *said) for number, talk in conversations.items() for turn, said in enumerate(talk)]

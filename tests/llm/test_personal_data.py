@@ -58,7 +58,8 @@ def labelled_examples(seed: int) -> list[tuple[str, str, bool]]:
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    fragments = [*"  ..--+@()a1é😀\n", "255", "256", "007", "1.2.3.4", "a@b.example", "4111 1111 1111 1111", "+1 555 010 99"]
+    fragments = [*"  ..--+@()a1é😀\n", "255", "256", "007", "1.2.3.4", "a@b.example"]
+    fragments += ["4111 1111 1111 1111", "+1 555 010 99"]
     texts = ["".join(draw.choices(fragments, k=draw.randint(0, 25))) for _ in range(2_000)]
     texts += ["a@b.cd_x@e.fg", "0" * 12, "0" * 20, "9" * 400 + ".1.1.1", "+4111111111119 x"]
     for doc_id, spans in find_personal_data(documents(spark, enumerate(texts))).collect():
@@ -75,7 +76,8 @@ def test_nulls_repeats_and_texts_that_trouble_regular_expressions(spark):
 def test_the_classifier_is_right_on_held_out_texts(spark):
     seen, held_out = labelled_examples(1), labelled_examples(2)
     model = fit_span_model(candidate_spans(documents(spark, enumerate(text for text, _, _ in seen))))
-    found = dict(find_personal_data(documents(spark, enumerate(text for text, _, _ in held_out)), model=model).collect())
+    unseen = documents(spark, enumerate(text for text, _, _ in held_out))
+    found = dict(find_personal_data(unseen, model=model).collect())
     right = [
         (value in [text[span.start : span.end] for span in found[doc_id]]) == personal
         for doc_id, (text, value, personal) in enumerate(held_out)

@@ -20,9 +20,9 @@ def corpus(spark, folder, rows) -> str:
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(n, prose(n, 80), ("en", "de", None)[n % 3], ("src0", "src1", "src3", None)[n % 4]) for n in range(240)]
-    rows += [(1_000, None), (1_001, "too short"), (1_002, prose("junk", 80).replace(" ", "### ")), (None, prose("x", 80))]
+    rows += [(1_000, None), (1_001, "too short"), (1_002, prose("junk", 80).replace(" ", "### "))]
     rows += [rows[0], (2_000, rows[1][1]), (2_001, with_words_replaced(rows[2][1], [40]))]
-    rows += [(3_000, f"{prose('leak', 60)} {ITEM}")]
+    rows += [(3_000, f"{prose('leak', 60)} {ITEM}"), (None, prose("no id", 80))]
     folder = corpus(spark, tmp_path, rows)
 
     docs, kept = read_table(spark, folder, "documents"), {}

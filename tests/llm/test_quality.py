@@ -23,8 +23,9 @@ def table(seed: object) -> str:
 
 
 def test_counts_of_odd_texts_match_sql(spark):
-    texts = [None, "", " \n\t\n \n\t\n", "a", "a b", "a a a", "a a a a", "a b c x a b c", "x\r\nx\r\nx\n\n\nx", "😀\xa0é\vb\f<#>"]
-    texts += [prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}", prose(4, 200_000), "ha " * 50_000]
+    texts = [None, "", " \n\t\n \n\t\n", "a", "a b", "a a a", "a a a a", "a b c x a b c", "x\r\nx\r\nx\n\n\nx"]
+    texts += ["😀\xa0é\vb\f<#>", prose(4, 200_000), "ha " * 50_000]
+    texts += [prose(1, 49), prose(1, 50), f"{prose(2, 25)} {prose(3, 50)} {prose(2, 25)}"]
     docs = documents(spark, enumerate(texts))
     assert_counts_match_sql(docs, judge_quality(docs))
 
@@ -33,7 +34,8 @@ def test_the_sample_matches_sql_and_its_labels(spark, sample):
     docs = read_table(spark, sample, "documents")
     verdicts = judge_quality(docs)
     assert_counts_match_sql(docs, verdicts)
-    judged = tuples(verdicts.where("NOT base_failed").join(read_table(spark, sample, "labels"), "doc_id"), "quality", "kept")
+    labels = read_table(spark, sample, "labels")
+    judged = tuples(verdicts.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
     assert judged.count((1, True)) >= 0.99 * sum(quality for quality, _ in judged)
     assert judged.count((0, False)) > 10 and judged.count((0, True)) == 0
 

@@ -49,7 +49,7 @@ def test_every_block_decodes_on_its_own(symbols, limit, block):
 def test_files_give_back_the_stream_in_id_order(spark, tmp_path):
     file, path = tokenizer_file("word_bpe_49k.json"), str(tmp_path / "tokens")
     rows = [(n * 7919 % 101, prose(n, n)) for n in range(101)]
-    rows += [(-1, None), (2**40, "Ünï <|endoftext|> 東京"), (200, "again"), (200, "again"), (300, prose("long", 350_000))]
+    rows += [(-1, None), (2**40, "Ünï <|endoftext|> 東京"), *[(200, "again")] * 2, (300, prose("long", 350_000))]
     write_token_files(documents(spark, [*rows, (None, "no id")]), path, file, end_id=1, longest_code=12)
 
     tokenizer, stream, expected = Tokenizer.from_file(file), [], []
