@@ -121,13 +121,13 @@ def catalog_command(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def status_command(spark: SparkSession, arguments: Arguments) -> None:
-    """List each table's rows and folders, or the folders that no table uses any more."""
+    """List each table's stored rows and folders, or the folders that no table uses any more."""
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.superseded:
         print(*warehouse.superseded_folders(), sep="\n")
         return
     for name, version in sorted(warehouse.versions.items()):
-        print(name, version.rows, *warehouse.locations(version), sep="\t")
+        print(name, version.rows + sum(version.changes.values()), *warehouse.locations(version), sep="\t")
 
 
 def compact_command(spark: SparkSession, arguments: Arguments) -> None:
