@@ -14,6 +14,7 @@ from yardstar.model.operational import EXTRACTED_TABLES, GROUPS, OPERATIONAL_TAB
 from yardstar.model.table import Table
 from yardstar.operators.versions import latest
 from yardstar.settings import DEFAULTS, Settings
+from yardstar.sources.footers import file_schema
 from yardstar.sources.warehouse import Warehouse
 
 
@@ -34,6 +35,15 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.to(table.schema)
 
 
+def read_declared(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Parquet, made to `conform`. Where the first file's footer is as declared, no job has to infer the schema."""
+    rows = spark.read.schema(table.schema).parquet(path)
+    files = rows._jdf.inputFiles()
+    if len(files) and file_schema(spark, files[0]).toNullable() == table.schema:
+        return rows
+    return conform(spark.read.parquet(path), table)
+
+
 class Extracts:
     """The operational tables of all companies. Each is listed once, so all steps of a job see the same files."""
 
@@ -73,7 +83,7 @@ def extracts_of(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     """
 
     def read(table: Table) -> DataFrame:
-        return conform(spark.read.parquet(extract_path(source, table)), extracted(table))
+        return read_declared(spark, extract_path(source, table), extracted(table))
 
     if isinstance(source, Warehouse):
         return Extracts.in_staging(source).before(settings.extracted_before)
