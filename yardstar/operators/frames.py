@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardstar.session import temporary_folder
+from yardstar.sources.footers import SLOT_BYTES, decoded_bytes
 
 SMALLEST_PARTITION_BYTES = 1 << 20
+MOST_EXPANSION = 8
+# Reading more footers than this, one after the other, takes longer than a job.
+MOST_FOOTERS = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,22 +33,64 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and generated ranges behind `rows`, found without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = {}
-    for index in range(leaves.size()):
-        leaf = leaves.apply(index)
-        sizes[leaf.semanticHash()] = int(str(leaf.stats().sizeInBytes()))
-    return sum(sizes.values())
+    return sum(map(_stored_bytes, _inputs(rows)))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads is within the session's `autoBroadcastJoinThreshold`.
+    """Whether all that `rows` reads is within the session's `autoBroadcastJoinThreshold`, as stored.
 
     That bounds any frame which filters, aggregates or looks up its input. Spark's own estimate is
     of no use for such frames, because it multiplies the sizes of joined tables.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is small, and takes at most `MOST_EXPANSION` times the threshold in memory.
+
+    Compressed bytes alone bound nothing: a kilobyte can hold a million copies of a long text. The
+    footers of a few files usually settle it; otherwise a job measures the rows themselves.
+    """
+    spark, inputs = rows.sparkSession, _inputs(rows)
+    threshold = _broadcast_threshold(spark)
+    if sum(map(_stored_bytes, inputs)) > threshold:
+        return False
+    limit = MOST_EXPANSION * threshold
+    return sum(_memory_bound(spark, leaf) for leaf in inputs) <= limit or _measured_bytes(rows) <= limit
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return list({leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}.values())
+
+
+def _stored_bytes(leaf) -> int:
+    return int(str(leaf.stats().sizeInBytes()))
+
+
+def _memory_bound(spark: SparkSession, leaf) -> float:
+    kind = leaf.nodeName()
+    if kind in ("Range", "LocalRelation", "OneRowRelation"):
+        return _stored_bytes(leaf)
+    if kind != "LogicalRelation" or leaf.relation().toString() != "parquet":
+        return math.inf
+    files = leaf.relation().inputFiles()
+    return _bound_of_files(spark, tuple(files), _stored_bytes(leaf)) if len(files) <= MOST_FOOTERS else math.inf
+
+
+@lru_cache(maxsize=256)
+def _bound_of_files(spark: SparkSession, files: tuple[str, ...], stored_bytes: int) -> float:
+    """`stored_bytes` only tells the cache when a file was replaced under its name."""
+    return sum(decoded_bytes(spark, file) for file in files)
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    printed = F.octet_length(F.struct("*").cast("string")).cast("long")
+    return rows.agg(F.sum(printed + SLOT_BYTES * len(rows.columns))).first()[0] or 0
 
 
 def worthwhile_partitions(rows: DataFrame, most: int) -> int:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.operators.frames import is_small
+from yardstar.operators.frames import can_broadcast, is_small
 from yardstar.session import shuffle_partitions
 
 # Keys with less than one in so many rows are left to adaptive execution's skew handling.
@@ -19,7 +19,7 @@ SALTS_PER_PARTITION = 4
 
 
 class Lookup(NamedTuple):
-    """A table with at most one row for each value of the columns `on`.
+    """A table to search by the columns `on`. A value that it holds several times matches each time.
 
     A `wide` table, such as one of long texts, may be far larger than its files and is never broadcast.
     """
@@ -50,7 +50,7 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], probe:
     `probe` is searched for hot keys instead of `rows`: a frame with about the same keys that is cheaper
     to read, such as the extract before its old versions are dropped. It never affects the result.
     """
-    small = [lookup for lookup in lookups if not lookup.wide and is_small(lookup.table)]
+    small = [lookup for lookup in lookups if not lookup.wide and can_broadcast(lookup.table)]
     large = [lookup for lookup in lookups if lookup not in small]
     salts = hot_key_salts(rows if probe is None else probe, [lookup.on for lookup in large]) if large else []
     for lookup in small:
@@ -83,7 +83,9 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[i
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: Mapping[int, int], spread_by: Sequence[str]) -> DataFrame:
     if not hot:
-        return rows.join(lookup.table.hint("merge") if lookup.wide else lookup.table, list(lookup.on), "left")
+        # Spark goes by the size of the files, and would broadcast a table that is only large once decoded.
+        deceptive = lookup.wide or is_small(lookup.table)
+        return rows.join(lookup.table.hint("merge") if deceptive else lookup.table, list(lookup.on), "left")
     by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
     salts = F.coalesce(by_hash[F.xxhash64(*lookup.on)], F.lit(1))
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))

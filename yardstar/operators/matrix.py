@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.operators.frames import is_small, spill, union_all
+from yardstar.operators.frames import can_broadcast, spill, union_all
 from yardstar.session import shuffle_partitions
 
 # About this many unknowns are eliminated together. Their dense block takes 2 MB in a task.
@@ -26,7 +26,7 @@ def _terms(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product, with an entry wherever a path exists. `right` should be stored, so its size is known."""
-    if is_small(right):
+    if can_broadcast(right):
         # The join multiplies rows, so spread them before it rather than after.
         spark = left.sparkSession
         tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.model.table import Table
-from yardstar.operators.frames import is_small, spill
+from yardstar.operators.frames import can_broadcast, is_small, spill
 from yardstar.sources.changes import BATCH, REMOVED, change_schema, newest_changes
 from yardstar.sources.warehouse import Version, Warehouse
 
@@ -46,7 +46,7 @@ def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFram
     stored, keys = warehouse.read(table), keys.toDF(*table.key)
     if not is_small(stored):
         keys = spill(keys.distinct())
-        keys = F.broadcast(keys) if is_small(keys) else keys
+        keys = F.broadcast(keys) if can_broadcast(keys) else keys
     return stored.join(keys, list(table.key), "left_semi").select(*table.columns)
 
 
