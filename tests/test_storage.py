@@ -1,3 +1,4 @@
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -89,6 +90,22 @@ def test_a_batch_writes_only_its_own_rows(at_scale, root):
     assert before < set(after.inputFiles()) and at_scale.read.parquet(*set(after.inputFiles()) - before).count() == 100
 
 
+def test_a_batch_reads_only_the_range_of_its_keys(at_scale, root, capsys):
+    warehouse = Warehouse(at_scale, root)
+    warehouse.create([NOTES])
+    for batch, step in enumerate((1, 1_000)):
+        rows = at_scale.range(0, 100_000, step).selectExpr("id", f"'in {batch}' AS note")
+        warehouse.publish(sink.write_changes(warehouse, NOTES, rows, batch))
+    keys = at_scale.createDataFrame([(99_000,), (99_500,), (99_500,), (None,)], "id long")
+    found = sink.stored_rows(warehouse, NOTES, keys)
+    found.explain("formatted")
+    scans = re.findall(r"/test/notes/.*\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert len(scans) == 3 and all("GreaterThanOrEqual(id,99000)" in filters for filters in scans)
+    assert tuples(found) == [(99_000, "in 1"), (99_500, "in 0")]
+    assert tuples(sink.stored_rows(warehouse, NOTES, keys.where("id IS NULL"))) == []
+    assert tuples(sink.stored_rows(warehouse, NOTES, keys.where("id < 0"))) == []
+
+
 def test_changes_are_merged_and_folded_without_altering_the_table(spark, root, monkeypatch):
     monkeypatch.setattr(sink, "FEWEST_ROWS_TO_FOLD", 8)
     monkeypatch.setattr(sink, "MOST_CHANGE_FOLDERS", 2)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.model.table import Table
-from yardstar.operators.frames import can_broadcast, is_small, spill
+from yardstar.operators.frames import can_broadcast, is_small, spill_and_measure
 from yardstar.sources.changes import BATCH, REMOVED, change_schema, newest_changes
 from yardstar.sources.warehouse import Version, Warehouse
 
@@ -23,29 +23,40 @@ def write_changes(
     """Append a batch's rows, one for each key. Those that fail the condition `keep` remove their key.
 
     The base is written again only when the changes have outgrown it, so each row pays for its share.
-    In between, the smaller half of the change folders is merged whenever there are too many.
+    In between, the smaller half of the change folders is merged whenever there are too many. Every
+    file is in the order of the key, so that `stored_rows` can skip most of it.
     """
+
+    def write(rows: DataFrame) -> Version:
+        return warehouse.write(table, rows.sortWithinPartitions(*table.key), surrogate)
+
     current = warehouse.version(table)
     if not current.rows and not current.changes:
-        return current.plus(warehouse.write(table, changed.where(keep).select(*table.columns), surrogate))
+        return current.plus(write(changed.where(keep).select(*table.columns)))
 
     entries = changed.selectExpr(*table.columns, f"{batch}L AS {BATCH}", f"({keep}) IS NOT TRUE AS {REMOVED}")
-    current = _with_folder(replace(current, key=list(table.key)), warehouse.write(table, entries, surrogate))
+    current = _with_folder(replace(current, key=list(table.key)), write(entries))
     if sum(current.changes.values()) > max(current.rows, FEWEST_ROWS_TO_FOLD):
-        return replace(warehouse.write(table, warehouse.scan(current)), last_key=current.last_key)
+        return replace(write(warehouse.scan(current)), last_key=current.last_key)
     if len(current.changes) > MOST_CHANGE_FOLDERS:
         smaller = sorted(current.changes, key=current.changes.get)[: 1 + MOST_CHANGE_FOLDERS // 2]
         merged = newest_changes(warehouse.scan_folders(smaller, change_schema(table.schema)), table.key)
         larger = {path: rows for path, rows in current.changes.items() if path not in smaller}
-        return _with_folder(replace(current, changes=larger), warehouse.write(table, merged))
+        return _with_folder(replace(current, changes=larger), write(merged))
     return current
 
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
-    """The table's rows with one of the `keys`. Few keys are broadcast, so that the table is not shuffled."""
+    """The table's rows with one of the `keys`. Few keys are broadcast, so that the table is not shuffled.
+
+    Only the pages between the least and the greatest key are read. Sources number their rows as time
+    goes by, so a batch of recent ones skips the table's history.
+    """
     stored, keys = warehouse.read(table), keys.toDF(*table.key)
     if not is_small(stored):
-        keys = spill(keys.distinct())
+        leading = F.col(table.key[0])
+        keys, (least, greatest) = spill_and_measure(keys.distinct(), F.array(F.min(leading), F.max(leading)))
+        stored = stored.where(leading.between(F.lit(least), F.lit(greatest)))
         keys = F.broadcast(keys) if can_broadcast(keys) else keys
     return stored.join(keys, list(table.key), "left_semi").select(*table.columns)
 
