@@ -1,12 +1,21 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, ids_of_whole_rows, prose, with_words_replaced
 from tests.support import tuples
-from yardstar.llm.decontamination import SpacedSeeds, benchmark_overlaps, contamination_report, drop_contaminated
+from yardstar.llm.decontamination import (
+    SpacedSeeds,
+    benchmark_overlaps,
+    contamination_report,
+    drop_contaminated,
+    verified_hits,
+)
+from yardstar.session import session_options
 
 ITEMS = {length: prose(("item", length), length) for length in (7, 8, 11, 15, 16, 17, 40)}
 SEEDS = SpacedSeeds()
@@ -54,6 +63,16 @@ def test_odd_rows_on_both_sides(spark):
     assert ids_of_whole_rows(drop_contaminated(docs, items)) == [1, 2, 6, 6, 7, 8]
 
 
+def test_a_seed_that_all_documents_hold_is_spread_over_the_tasks(at_scale):
+    chant, seeds = "ha " * 8, SpacedSeeds(masks=("11011",), substitutions=1)
+    docs = documents(at_scale, ((doc_id, chant) for doc_id in range(500)))
+    with session_options(at_scale, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        hits = verified_hits(docs, benchmark(at_scale, [(1, chant)]), seeds)
+        tasks = tuples(hits.select("doc_id", F.spark_partition_id()))
+    assert {doc_id for doc_id, _ in tasks} == set(range(500))
+    assert max(Counter(task for _, task in tasks).values()) < len(tasks) / 5
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert ids_of_whole_rows(drop_contaminated(documents(spark, [(1, ITEMS[40])]), benchmark(spark, []))) == [1]
 

@@ -3,7 +3,8 @@
 A seed hashes the words that a mask selects from a short stretch and ignores the others, so it
 survives substitutions in the gaps. The seeds of the benchmark and of the corpus are joined, each
 with the words around it, and every hit is verified on those words. A Bloom filter of bounded size
-keeps the corpus's other seeds out of the join, so the benchmark itself may be of any size.
+keeps the corpus's other seeds out of the join, so the benchmark itself may be of any size. The seeds
+of a passage that a great many documents quote are salted, so that no task verifies them all.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from yardstar.llm.arrays import GOLDEN_RATIO, PUNCTUATION, cut_lists, hash_words, text_slices
 from yardstar.llm.corpus import identified, materialize, ship_code, texts_of
+from yardstar.operators.frames import can_broadcast
+from yardstar.operators.lookup import Lookup, look_up
 
 # The filter takes the bits of a seed from each of these on as an address. It never exceeds 32 MB.
 FILTER_SHIFTS = (36, 18, 0)
@@ -68,6 +71,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     of the first verified seed among the document's words. Words that a window would need beyond the
     document's ends count as substituted. Repeated rows on either side count once.
     """
+    hits = verified_hits(docs, benchmark, seeds)
+    return hits.groupBy("doc_id", "item_id").agg(F.min("place").alias("first_word"))
+
+
+def verified_hits(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """A row for each shared seed that lies in an overlap: `doc_id`, `item_id` and its `place` in the document."""
     ship_code(docs.sparkSession)
     items = materialize(_seeds_of(texts_of(benchmark.selectExpr("item_id AS doc_id", "text")), seeds, None))
     items = items.where(f"n_words >= {seeds.shortest_item}")
@@ -86,8 +95,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     verified = """exists(
         array(zip_with(context, item_context, (ours, theirs) -> ours = theirs)),
         equal -> exists(starts, start -> size(array_remove(slice(equal, int(start), width), false)) >= needed))"""
-    hits = found.join(wanted, "seed").where(verified)
-    return hits.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.min("place").alias("first_word"))
+    # Hot seeds are counted before a shuffle, which must not scan the corpus a second time.
+    found = found if can_broadcast(wanted) else materialize(found)
+    hits = look_up(found, Lookup(wanted, ["seed"]), spread_by=["id", "place"])
+    return hits.where(f"item_id IS NOT NULL AND {verified}").selectExpr("id AS doc_id", "item_id", "place")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
