@@ -4,12 +4,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose
 from yardstar.llm.corpus import read_table
+from yardstar.llm.packets import pack, unpack
 from yardstar.llm.repeats import remove_repeats
 from yardstar.llm.suffixes import eight_bytes_at, longest_previous_factors, suffix_array
 
@@ -42,6 +44,18 @@ def test_longest_previous_factors_equal_brute_force(text, depth):
     assert longest_previous_factors(order, common).tolist() == [max(lengths, default=0) for lengths in shared]
 
 
+@pytest.mark.parametrize("records, receivers", [(0, 1), (300, 1), (300, 20), (300, 10**9)])
+def test_full_and_nearly_empty_packets_deliver_every_record(records, receivers):
+    draw, layout = np.random.default_rng(0), ("i8", "?", ("u1", 3))
+    addresses, excerpts = draw.integers(receivers, size=records), draw.integers(256, size=(records, 3))
+    fields = (addresses, addresses % 2 == 0, excerpts)
+    packets = pa.concat_tables(pack(sender, addresses, layout, *fields) for sender in (4, 5))
+    expected = [(sender, *record) for sender in (4, 5) for record in zip(*(field.tolist() for field in fields))]
+    assert sorted(zip(*(column.tolist() for column in unpack(packets, layout)))) == sorted(expected)
+    for row, receiver in enumerate(packets["receiver"].to_pylist()):
+        assert set(unpack(packets.slice(row, 1), layout)[1]) == {receiver}
+
+
 @pytest.mark.parametrize("hot_runs", [0, 5, 2_000])
 def test_odd_documents_equal_brute_force_whichever_anchors_are_hot(spark, hot_runs):
     passage, plain = prose("passage", 30), "".join(random.Random(0).choices("abcdefgh", k=300))

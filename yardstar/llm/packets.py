@@ -1,8 +1,14 @@
-"""Many small records in few shuffle rows: one compressed packet for each sender and receiver."""
+"""Many small records in few shuffle rows: one packet for each sender and receiver.
+
+The more receivers there are, the fewer records each gets from a sender, down to one. So only full
+packets are compressed, field by field. The others hold their `plain` records, which costs neither a
+call nor a frame header for each, and keeps the work per record the same at any size of the corpus.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +16,10 @@ import pyarrow.compute as pc
 import zstandard
 from numpy.typing import DTypeLike
 
-from yardstar.llm.arrays import changes, cut_lists, flat_bytes
+from yardstar.llm.arrays import bounds_of, changes, cut_bytes, cut_lists, flat_bytes
 
-PACKETS = "receiver long, sender long, records long, fields array<binary>"
+PACKETS = "receiver long, sender long, records long, fields array<binary>, plain binary"
+FEWEST_TO_COMPRESS = 16
 
 
 def pack(sender: int, receivers: np.ndarray, layout: Sequence[DTypeLike], *fields: np.ndarray) -> pa.Table:
@@ -20,25 +27,40 @@ def pack(sender: int, receivers: np.ndarray, layout: Sequence[DTypeLike], *field
     order = np.argsort(receivers, kind="stable")
     receivers = receivers[order].astype(np.int64)
     starts = np.flatnonzero(changes(receivers))
-    bounds = [*starts.tolist(), len(order)]
-    columns = [field[order].astype(np.dtype(kind).base, copy=False) for field, kind in zip(fields, layout, strict=True)]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    frames = [compress(column[start:stop]) for start, stop in zip(bounds, bounds[1:]) for column in columns]
+    sizes = np.diff(starts, append=len(order))
+    full = sizes >= FEWEST_TO_COMPRESS
+    in_full, in_plain = order[np.repeat(full, sizes)], order[np.repeat(~full, sizes)]
+
+    plain, columns = np.empty(len(in_plain), _record_type(layout)), []
+    for name, field in zip(plain.dtype.names, fields, strict=True):
+        plain[name] = field[in_plain]
+        columns.append(field[in_full].astype(plain.dtype[name].base, copy=False))
+    compress, stretches = zstandard.ZstdCompressor(level=1).compress, pairwise(bounds_of(sizes[full]).tolist())
+    frames = [compress(column[start:stop]) for start, stop in stretches for column in columns]
     return pa.table(
         {
             "receiver": receivers[starts],
             "sender": np.full(len(starts), sender),
-            "records": np.diff(bounds),
-            "fields": cut_lists(pa.array(frames, pa.binary()), len(columns) * np.arange(len(bounds))),
+            "records": sizes,
+            "fields": cut_lists(pa.array(frames, pa.binary()), bounds_of(len(columns) * full)),
+            "plain": cut_bytes(plain.view(np.uint8), bounds_of(plain.itemsize * sizes * ~full)),
         }
     )
 
 
 def unpack(packets: pa.Table, layout: Sequence[DTypeLike]) -> list[np.ndarray]:
     """The sender of every record in the packets, and then its fields."""
-    found = [np.repeat(packets["sender"].to_numpy(), packets["records"].to_numpy())]
-    for index, kind in enumerate(layout):
-        frames, _ = flat_bytes(pc.list_element(packets["fields"].combine_chunks(), index))
+    senders, sizes = packets["sender"].to_numpy(), packets["records"].to_numpy()
+    full = sizes >= FEWEST_TO_COMPRESS
+    compressed = packets["fields"].combine_chunks().filter(full)
+    plain = flat_bytes(packets["plain"].combine_chunks())[0].view(_record_type(layout))
+    found = [np.concatenate([np.repeat(senders, sizes * full), np.repeat(senders, sizes * ~full)])]
+    for index, (name, kind) in enumerate(zip(plain.dtype.names, layout)):
+        frames, _ = flat_bytes(pc.list_element(compressed, index))
         content = zstandard.ZstdDecompressor().stream_reader(frames, read_across_frames=True).readall()
-        found.append(np.frombuffer(content, kind))
+        found.append(np.concatenate([np.frombuffer(content, kind), plain[name]]))
     return found
+
+
+def _record_type(layout: Sequence[DTypeLike]) -> np.dtype:
+    return np.dtype([(f"field_{index}", kind) for index, kind in enumerate(layout)])
