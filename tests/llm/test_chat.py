@@ -86,3 +86,11 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     expected = hashlib.sha256(f"user\na\nuser\na\nuser\nb\n\n\nassistant\n{long}\n".encode()).hexdigest()
     assert (found.n_turns, found.turns_sha256, found.loss_chars, found.valid) == (5, expected, 10**6, False)
     assert conversation_digests(turns(spark, [])).collect() == []
+
+
+def test_a_conversation_of_very_many_turns(spark):
+    said = [f"{'😀é' * (turn % 40)} {turn}" for turn in range(40_000)]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(said)]
+    (found,) = conversation_digests(turns(spark, rows)).collect()
+    assert (found.n_turns, found.complete) == (len(said), True)
+    assert found.loss_sha256 == hashlib.sha256("".join(said[1::2]).encode()).hexdigest()

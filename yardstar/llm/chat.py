@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yardstar.llm.expressions import let, running_sums
 
+PAGE_CHARS = 1024
 # The state that a turn out of order leads to, and that has no way out.
 REJECTED = ""
 ALTERNATING_TURNS = {
@@ -108,9 +109,20 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
 
 
 def text_under_loss(text: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All that the loss mask covers in a formatted text, unescaped and with nothing between."""
-    covered = F.transform(loss_spans, lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-    return template.unescaped(F.array_join(covered, ""))
+    """All that the loss mask covers in a formatted text, unescaped and with nothing between.
+
+    Spark finds a code point by counting from the start of its text. Cutting the text into pages first
+    keeps the cost linear in a conversation of very many turns.
+    """
+
+    def covered(pages: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / PAGE_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return F.substring(around, span["start"] % PAGE_CHARS + 1, span["end"] - span["start"])
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
+    learnt = let(paged, lambda pages: F.transform(loss_spans, lambda span: covered(pages, span)))
+    return template.unescaped(F.array_join(learnt, ""))
 
 
 def _walk(roles: Column, template: ChatTemplate) -> Column:
