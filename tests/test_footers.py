@@ -52,8 +52,9 @@ def test_files_that_are_as_declared_are_opened_without_a_job(spark, tmp_path):
 def test_other_files_are_made_to_conform_or_refused(spark, tmp_path):
     pq.write_table(pa.table({"NOTE": ["a"], "extra": [0], "id": pa.array([1], pa.int32())}), tmp_path / "other")
     pq.write_to_dataset(pa.table({"id": [1], "note": ["a"]}), tmp_path / "split", partition_cols=["id"])
+    pq.write_to_dataset(pa.table({"id": [1], "note": ["a"], "day": [7]}), tmp_path / "daily", partition_cols=["day"])
     pq.write_table(pa.table({"id": [1], "remark": ["a"]}), tmp_path / "renamed")
-    for name in ("other", "split"):
+    for name in ("other", "split", "daily"):
         rows = read_declared(spark, str(tmp_path / name), NOTES)
         assert rows.dtypes == [("id", "bigint"), ("note", "string")] and tuples(rows) == [(1, "a")]
     with pytest.raises(SchemaMismatch, match="note"):

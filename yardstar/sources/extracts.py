@@ -39,7 +39,7 @@ def read_declared(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Parquet, made to `conform`. Where the first file's footer is as declared, no job has to infer the schema."""
     rows = spark.read.schema(table.schema).parquet(path)
     files = rows._jdf.inputFiles()
-    if len(files) and file_schema(spark, files[0]).toNullable() == table.schema:
+    if len(files) and file_schema(spark, files[0]).toNullable() == rows.schema == table.schema:
         return rows
     return conform(spark.read.parquet(path), table)
 
