@@ -106,6 +106,16 @@ def test_a_batch_reads_only_the_range_of_its_keys(at_scale, root, capsys):
     assert tuples(sink.stored_rows(warehouse, NOTES, keys.where("id < 0"))) == []
 
 
+def test_one_old_key_does_not_make_a_batch_read_the_history_since(at_scale, root, capsys):
+    warehouse = Warehouse(at_scale, root)
+    warehouse.save(NUMBERS, at_scale.range(100_000))
+    found = sink.stored_rows(warehouse, NUMBERS, at_scale.createDataFrame([(12,), (99_990,)], "id long"))
+    found.explain("formatted")
+    (filters,) = re.findall(r"/test/numbers/.*\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert "LessThanOrEqual(id,12)" in filters and "GreaterThanOrEqual(id,99990)" in filters
+    assert tuples(found) == [(12,), (99_990,)]
+
+
 def test_changes_are_merged_and_folded_without_altering_the_table(spark, root, monkeypatch):
     monkeypatch.setattr(sink, "FEWEST_ROWS_TO_FOLD", 8)
     monkeypatch.setattr(sink, "MOST_CHANGE_FOLDERS", 2)

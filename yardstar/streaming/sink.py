@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardstar.model.table import Table
@@ -49,18 +51,25 @@ def write_changes(
 def stored_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> DataFrame:
     """The table's rows with one of the `keys`. Few keys are broadcast, so that the table is not shuffled.
 
-    Only the pages between the least and the greatest key are read. Sources number their rows as time
-    goes by, so a batch of recent ones skips the table's history.
+    Only the pages around the keys are read. Sources number their rows as time goes by, so a batch of
+    recent ones skips the table's history, even if it also corrects a few old rows.
     """
     stored, keys = warehouse.read(table), keys.toDF(*table.key)
     if not is_small(stored):
         leading = F.col(table.key[0])
-        keys, (least, greatest) = spill_and_measure(keys.distinct(), F.array(F.min(leading), F.max(leading)))
-        stored = stored.where(leading.between(F.lit(least), F.lit(greatest)))
+        keys, greatest = spill_and_measure(keys.distinct(), F.max(leading))
+        stored = stored.where(_within_ranges_of(keys, leading, greatest))
         keys = F.broadcast(keys) if can_broadcast(keys) else keys
     return stored.join(keys, list(table.key), "left_semi").select(*table.columns)
 
 
+def _within_ranges_of(keys: DataFrame, number: Column, greatest: int | None) -> Column:
+    """A filter that all keys pass: a range for each doubling of the distance from the greatest, so 65 at most."""
+    doublings = F.floor(F.log2(F.lit(greatest).cast("double") - number + 1))
+    ranges = keys.where(number.isNotNull()).groupBy(doublings).agg(F.min(number), F.max(number)).collect()
+    return reduce(or_, (number.between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def _with_folder(version: Version, added: Version) -> Version:
     changes = version.changes | dict.fromkeys(added.paths if added.rows else (), added.rows)
     return replace(version, changes=changes, last_key=max(version.last_key, added.last_key))
