@@ -6,7 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from yardstar.llm.chat import ChatTemplate, format_conversations, parse_turns, text_under_loss
+from tests.support import tuples
+from yardstar.llm.chat import (
+    ChatTemplate,
+    check_turn_order,
+    format_conversations,
+    parse_turns,
+    segment_turns,
+    text_under_loss,
+)
 from yardstar.llm.queries import conversation_digests
 
 # All conversations here are made up for the tests.
@@ -94,3 +102,24 @@ def test_a_conversation_of_very_many_turns(spark):
     (found,) = conversation_digests(turns(spark, rows)).collect()
     assert (found.n_turns, found.complete) == (len(said), True)
     assert found.loss_sha256 == hashlib.sha256("".join(said[1::2]).encode()).hexdigest()
+
+
+def test_blocks_of_a_dominant_conversation_chain_to_the_verdict_of_one_walk(at_scale):
+    draw = random.Random(0)
+    rows = [(0, turn, ("user", "assistant")[turn % 2], "x") for turn in range(1_000)]
+    rows += [(-1, turn, "system" if turn == 703 else role, text) for _, turn, role, text in rows]
+    roles = ["user", "user", "assistant", "assistant", "system", "tool", None]
+    rows += [(draw.randint(1, 200), draw.choice([0, 1, 2, None]), draw.choice(roles), None) for _ in range(500)]
+    frame, verdicts = turns(at_scale, [*rows, (None, 0, "user", "lost")]), ("valid", "first_violation", "complete")
+    found = tuples(check_turn_order(frame, block_turns=7))
+    assert found[:2] == [(-1, False, 703, False), (0, True, None, True)]
+    assert found == tuples(format_conversations(frame), "conv_id", *verdicts)
+    assert check_turn_order(turns(at_scale, [])).collect() == []
+
+
+def test_turns_are_segmented_where_they_lie(spark, capsys):
+    frame = turns(spark, [(1, 1, "assistant", "<|im_end|>"), (1, 0, None, None), (None, 0, "user", "lost")])
+    (whole,), apart = format_conversations(frame).collect(), segment_turns(frame)
+    assert [segment for _, segments in tuples(apart, "turn", "segments") for segment in segments] == whole.segments
+    apart.explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -1,4 +1,8 @@
-"""Conversations as training text: a declarative template, a state machine over roles, and a loss mask."""
+"""Conversations as training text: a declarative template, a state machine over roles, and a loss mask.
+
+`format_conversations` makes one row of each conversation. `segment_turns` and `check_turn_order` give
+the same segments and verdicts without ever gathering one, so a conversation may be of any length.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.llm.expressions import let, running_sums
+from yardstar.llm.expressions import excerpts, let, running_sums
+from yardstar.operators.ordered import along, total_before
 
-PAGE_CHARS = 1024
+BLOCK_TURNS = 100_000
 # The state that a turn out of order leads to, and that has no way out.
 REJECTED = ""
 ALTERNATING_TURNS = {
@@ -80,20 +85,49 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     role or text is empty, and a row without `conv_id` belongs to no conversation. One conversation
     becomes one row, so it must fit in memory as a document must.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    conversations = turns.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(ordered.alias("turns"))
+    ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
+    conversations = _spoken(turns).groupBy("conv_id").agg(ordered.alias("turns"))
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    walked = conversations.withColumns({"walk": _walk(F.col("turns.role"), template), "segments": segments})
-    return walked.select(
+    walk = _walk(F.col("turns.role"), F.lit(template.initial_state), template)
+    return conversations.withColumns({"walk": walk, "segments": segments}).select(
         "conv_id",
         "segments",
         F.array_join("segments.text", "").alias("text"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
-        (F.col("walk.state") != REJECTED).alias("valid"),
-        F.when(F.col("walk.state") == REJECTED, F.col("walk.accepted")).alias("first_violation"),
-        F.col("walk.state").isin(*template.final_states).alias("complete"),
+        *_verdicts(F.col("walk"), template),
+    )
+
+
+def segment_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each turn's `conv_id`, `turn`, `role` and `segments`, as in `format_conversations`. Nothing is shuffled."""
+    segments = _segments(F.struct("role", "text"), template)
+    return _spoken(turns).select("conv_id", "turn", "role", segments.alias("segments"))
+
+
+def check_turn_order(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """Each `conv_id` with `valid`, `first_violation` and `complete`, as in `format_conversations`. No text is read.
+
+    A conversation is cut into blocks of `block_turns`, and each block is walked from every state at
+    once. Only these outcomes are brought together, to be chained from the initial state.
+    """
+    targets = (target for moves in template.transitions.values() for target in moves.values())
+    states = F.lit(sorted({REJECTED, template.initial_state, *targets}))
+
+    def chain(walk: Column, outcomes: Column) -> Column:
+        further = F.element_at(outcomes, F.array_position(states, walk["state"]).cast("int"))
+        return _progress(further["state"], walk["accepted"] + further["accepted"])
+
+    roles = _spoken(turns).drop("text").withColumn("one", F.lit(1))
+    numbered = along(roles, ["conv_id"], ["unnumbered", "turn", "role"], place=total_before("one")).fillna({"place": 0})
+    blocks = numbered.groupBy("conv_id", F.expr(f"place DIV {block_turns} AS block")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "role")))["role"].alias("roles")
     )
+    walked = blocks.withColumn("outcomes", F.transform(states, lambda state: _walk(F.col("roles"), state, template)))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "outcomes")))["outcomes"]
+    walk = F.aggregate(in_order, _progress(F.lit(template.initial_state), F.lit(0)), chain)
+    return walked.groupBy("conv_id").agg(walk.alias("walk")).select("conv_id", *_verdicts(F.col("walk"), template))
 
 
 def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -109,33 +143,38 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
 
 
 def text_under_loss(text: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All that the loss mask covers in a formatted text, unescaped and with nothing between.
+    """All that the loss mask covers in a formatted text, unescaped and with nothing between."""
+    return template.unescaped(F.array_join(excerpts(text, loss_spans), ""))
 
-    Spark finds a code point by counting from the start of its text. Cutting the text into pages first
-    keeps the cost linear in a conversation of very many turns.
-    """
 
-    def covered(pages: Column, span: Column) -> Column:
-        first, last = (F.floor(span[edge] / PAGE_CHARS).cast("int") for edge in ("start", "end"))
-        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
-        return F.substring(around, span["start"] % PAGE_CHARS + 1, span["end"] - span["start"])
+def _spoken(turns: DataFrame) -> DataFrame:
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.where(F.isnotnull("conv_id")).select("conv_id", F.expr("turn IS NULL unnumbered"), "turn", role, text)
+
 
-    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
-    learnt = let(paged, lambda pages: F.transform(loss_spans, lambda span: covered(pages, span)))
-    return template.unescaped(F.array_join(learnt, ""))
+def _progress(state: Column, accepted: Column) -> Column:
+    return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
 
 
-def _walk(roles: Column, template: ChatTemplate) -> Column:
-    """Run the state machine: the `state` it ends in, and the turns it `accepted`."""
+def _walk(roles: Column, start: Column, template: ChatTemplate) -> Column:
+    """Run the state machine from the state `start`: the `state` it ends in, and the turns it `accepted`."""
 
     def step(walk: Column, role: Column) -> Column:
         state = F.lit(REJECTED)
         for source, moves in template.transitions.items():
             for speaker, target in moves.items():
                 state = F.when((walk["state"] == source) & (role == speaker), target).otherwise(state)
-        return F.struct(state.alias("state"), (walk["accepted"] + (state != REJECTED).cast("int")).alias("accepted"))
+        return _progress(state, walk["accepted"] + (state != REJECTED).cast("int"))
+
+    return F.aggregate(roles, _progress(start, F.lit(0)), step)
+
 
-    return F.aggregate(roles, F.struct(F.lit(template.initial_state).alias("state"), F.lit(0).alias("accepted")), step)
+def _verdicts(walk: Column, template: ChatTemplate) -> list[Column]:
+    return [
+        (walk["state"] != REJECTED).alias("valid"),
+        F.when(walk["state"] == REJECTED, walk["accepted"]).alias("first_violation"),
+        walk["state"].isin(*template.final_states).alias("complete"),
+    ]
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PAGE_CHARS = 1024
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it. Spark would repeat it inside a lambda."""
@@ -19,13 +21,34 @@ def doubling_steps(items: Column) -> Column:
     return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with all before it, in n log n steps. The second argument is null if none are left."""
+
+    def take_in_earlier(totals: Column, step: Column) -> Column:
+        return F.transform(totals, lambda total, index: combine(total, F.get(totals, index - step)))
+
+    return let(values, lambda known: F.aggregate(doubling_steps(known), known, take_in_earlier))
+
+
 def running_sums(numbers: Column) -> Column:
-    """The sum of each number and all before it, in n log n steps."""
+    """The sum of each number and all before it."""
+    return running(numbers, lambda total, earlier: total + F.coalesce(earlier, F.lit(0)))
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """The part of the text that each span (start, end) covers, in code points and with the end exclusive.
+
+    Spark finds a code point by counting from the start of its text. Cutting the text into pages first
+    keeps the cost linear when the spans are very many.
+    """
 
-    def add_earlier(sums: Column, step: Column) -> Column:
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - step), F.lit(0)))
+    def covered(pages: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / PAGE_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return F.substring(around, span["start"] % PAGE_CHARS + 1, span["end"] - span["start"])
 
-    return let(numbers, lambda known: F.aggregate(doubling_steps(known), known, add_earlier))
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
+    return let(paged, lambda pages: F.transform(spans, lambda span: covered(pages, span)))
 
 
 def looked_up(key: Column, values: Mapping[str, object], default: object) -> Column:
