@@ -5,8 +5,10 @@ import re
 
 import numpy as np
 
-from tests.llm.support import documents, prose
-from yardstar.llm.personal_data import candidate_spans, find_personal_data, fit_span_model
+from tests.llm.support import documents, ids_of_whole_rows, prose
+from tests.support import tuples
+from yardstar.llm.corpus import materialize
+from yardstar.llm.personal_data import candidate_spans, find_personal_data, fit_span_model, redact_personal_data
 from yardstar.llm.weak_supervision import fit_classifier, fit_label_model
 
 # Every name, address, number and credential here is made up for the tests.
@@ -73,6 +75,24 @@ def test_nulls_repeats_and_texts_that_trouble_regular_expressions(spark):
     assert found == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, 5_000), (7, 0), (8, 1), (8, 1)]
 
 
+def test_redaction_replaces_the_spans_and_nothing_else(spark):
+    cases = [
+        (None, None),
+        ("", ""),
+        ("nothing to hide", "nothing to hide"),
+        ("a@b.example", "[EMAIL]"),
+        ("😀 write to a@b.example or call +1 555 010 9999.", "😀 write to [EMAIL] or call [PHONE]."),
+        ("at root@10.0.0.1.x10.0.0.2.example, then 10.0.0.3", "at [EMAIL], then [IP]"),
+        ("my name is Mary Fobace, truly", "my name is [NAME], truly"),
+        ("é 10.0.0.1\n" * 5_000, "é [IP]\n" * 5_000),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]
+    cleaned = materialize(redact_personal_data(documents(spark, [rows[0], *rows, (None, "a@b.example")])))
+    assert tuples(cleaned, "doc_id", "text") == [(0, None), *enumerate(expected for _, expected in cases)]
+    assert ids_of_whole_rows(cleaned) == [0, *range(len(cases))]
+    assert redact_personal_data(documents(spark, [])).collect() == []
+
+
 def test_the_classifier_is_right_on_held_out_texts(spark):
     seen, held_out = labelled_examples(1), labelled_examples(2)
     model = fit_span_model(candidate_spans(documents(spark, enumerate(text for text, _, _ in seen))))

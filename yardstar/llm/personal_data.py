@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardstar.llm.corpus import materialize, texts_of
-from yardstar.llm.expressions import let, running_sums
+from yardstar.llm.corpus import identified, materialize, texts_of
+from yardstar.llm.expressions import excerpts, let, running, running_sums
 from yardstar.llm.personal_data_kinds import BASE_KINDS, COUNTER_CUES, IMPERSONAL, KINDS, Kind
 from yardstar.llm.weak_supervision import fit_classifier, fit_label_model
 
@@ -72,32 +72,25 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, model: SpanModel
     one is fitted to these documents.
     """
     candidates = materialize(candidate_spans(docs))
-    model = model or fit_span_model(candidates)
+    spans = _accepted(F.col("candidates"), model or fit_span_model(candidates), threshold)
+    return candidates.select("doc_id", spans.alias("spans"))
 
-    def scored(candidate: Column) -> Column:
-        kind = F.lit([kind.name for kind in KINDS])[candidate["kind"]]
-        start, end, base = (candidate[name].alias(name) for name in ("start", "end", "base"))
-        return F.struct(start, end, kind.alias("kind"), base, model.probability(candidate).alias("probability"))
 
-    spans = F.filter(F.transform("candidates", scored), lambda span: span["base"] | (span["probability"] > threshold))
-    return candidates.select("doc_id", spans.alias("spans"))
+def redact_personal_data(docs: DataFrame, threshold: float = 0.5, model: SpanModel | None = None) -> DataFrame:
+    """The documents with all their columns, and a placeholder such as [EMAIL] for each span of `find_personal_data`.
+
+    Spans that overlap share the placeholder of the first. A text without spans, or a null one, is
+    unchanged. The texts are searched a second time where they lie, so none is shuffled.
+    """
+    model, text = model or fit_span_model(materialize(candidate_spans(docs))), F.col("text")
+    spans = _accepted(_candidates(text), model, threshold)
+    cleaned = let(spans, lambda found: F.when(F.size(found) > 0, _redacted(text, found)).otherwise(text))
+    return identified(docs).withColumn("text", cleaned)
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
     """Each document's `candidates`, with the votes and traits as `evidence`. They hold none of the text."""
-
-    def described(kind: Kind, match: Column) -> Column:
-        evidence = [*(vote(kind, match) for vote in LABELERS.values()), *(trait(match) for trait in TRAITS.values())]
-        return F.struct(
-            match["start"].alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind"),
-            match["end"].alias("end"),
-            (kind.check(match["value"]) if kind.base else F.lit(False)).alias("base"),
-            F.array(*evidence).alias("evidence"),
-        )
-
-    candidates = F.sort_array(_each_match(F.col("text"), KINDS, described))
-    return texts_of(docs).select("doc_id", candidates.alias("candidates"))
+    return texts_of(docs).select("doc_id", _candidates(F.col("text")).alias("candidates"))
 
 
 def fit_span_model(candidates: DataFrame, balance: float = 0.35) -> SpanModel:
@@ -124,6 +117,46 @@ def redaction_edits(text: Column) -> Column:
     return F.array_compact(_each_match(text, BASE_KINDS, edit))
 
 
+def _candidates(text: Column) -> Column:
+    def described(kind: Kind, match: Column) -> Column:
+        evidence = [*(vote(kind, match) for vote in LABELERS.values()), *(trait(match) for trait in TRAITS.values())]
+        return F.struct(
+            match["start"].alias("start"),
+            F.lit(KINDS.index(kind)).alias("kind"),
+            match["end"].alias("end"),
+            (kind.check(match["value"]) if kind.base else F.lit(False)).alias("base"),
+            F.array(*evidence).alias("evidence"),
+        )
+
+    return F.sort_array(_each_match(text, KINDS, described))
+
+
+def _accepted(candidates: Column, model: SpanModel, threshold: float) -> Column:
+    def scored(candidate: Column) -> Column:
+        kind = F.lit([kind.name for kind in KINDS])[candidate["kind"]]
+        start, end, base = (candidate[name].alias(name) for name in ("start", "end", "base"))
+        return F.struct(start, end, kind.alias("kind"), base, model.probability(candidate).alias("probability"))
+
+    return F.filter(F.transform(candidates, scored), lambda span: span["base"] | (span["probability"] > threshold))
+
+
+def _redacted(text: Column, spans: Column) -> Column:
+    def rewritten(reached: Column) -> Column:
+        """`reached` says how far the spans before each one extend, and at its end how far all do."""
+
+        def gap(start: Column, next_span: Column) -> Column:
+            end = F.greatest(start, F.coalesce(next_span["start"], F.length(text)))
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        def placeholder(start: Column, next_span: Column) -> Column:
+            return F.when(next_span["start"] >= start, F.concat(F.lit("["), F.upper(next_span["kind"]), F.lit("]")))
+
+        kept, placeholders = excerpts(text, F.zip_with(reached, spans, gap)), F.zip_with(reached, spans, placeholder)
+        return F.array_join(F.zip_with(kept, placeholders, lambda part, mark: F.concat_ws("", part, mark)), "")
+
+    return let(running(F.array_prepend(spans["end"], 0), F.greatest), rewritten)
+
+
 def _each_match(text: Column, kinds: Sequence[Kind], describe: Callable[[Kind, Column], Column]) -> Column:
     """An array of `describe` for all matches of all the kinds."""
 
