@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import io
+import json
+import uuid
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yardstar.session import session_options, temporary_folder
 from yardstar.sources.files import Files
@@ -19,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 ARCHIVE = "yardstar-code.zip"
+RECEIPT = "finished.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,6 +53,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, f"{temporary_folder(rows.sparkSession, 'corpus')}/rows")
 
 
+def written_once(spark: SparkSession, folder: str, source: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that `write` stores at the path it is given. It is not called if `folder` already has them.
+
+    Each attempt gets a new subfolder, and a receipt names the one that finished, so the files of an
+    attempt that broke off are never read. Rows that were made from another `source` are an error.
+    """
+    files = Files(spark, folder)
+    if not files.exists(RECEIPT):
+        attempt = uuid.uuid4().hex
+        schema = write(f"{folder}/{attempt}").schema
+        files.create_text(RECEIPT, json.dumps({"source": source, "path": attempt, "schema": schema.jsonValue()}))
+    receipt = json.loads(files.read_text(RECEIPT))
+    if receipt["source"] != source:
+        raise ValueError(f"{folder} holds results for {receipt['source']}, not for {source}")
+    return spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(f"{folder}/{receipt['path']}")
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make the library importable in Python tasks, whether or not the executors have it installed."""
     context = spark.sparkContext
