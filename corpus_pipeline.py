@@ -12,7 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardstar.llm.corpus import materialize, read_table
+from yardstar.llm.corpus import read_table, write_parquet, written_once
 from yardstar.llm.decontamination import drop_contaminated
 from yardstar.llm.mixing import mix_documents
 from yardstar.llm.near_duplicates import drop_near_duplicates
@@ -44,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, SINGLE_EPOCH_MIXTURE)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into eight shards of equal length."""
-    return write_shards(docs, scratch_output(spark))
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Shuffle the documents into eight shards of equal length, in `output` or else in scratch space."""
+    return write_shards(docs, output or scratch_output(spark))
 
 
 STAGES = [
@@ -58,9 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each reads the Parquet that the one before it wrote.
+
+    With a `workspace`, each stage's result stays in `workspace`/<stage>, the shards included, and a
+    run that was stopped goes on after the last stage that finished. Take a new workspace when the
+    documents have changed. Without one, the results last until the application ends.
+    """
+    root, source = (workspace or scratch_output(spark)).rstrip("/"), sf_dir.rstrip("/")
     docs = read_table(spark, sf_dir, "documents")
-    for index, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if index else docs, sf_dir)
-    return docs
+    *selections, (last_name, last_stage) = STAGES
+    for name, stage in selections:
+        docs = written_once(spark, f"{root}/{name}", source, lambda to: write_parquet(stage(spark, docs, sf_dir), to))
+    return written_once(spark, f"{root}/{last_name}", source, lambda to: last_stage(spark, docs, sf_dir, to))
