@@ -36,6 +36,32 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["sharding"] == kept["mixing"] and docs.select("shard").distinct().count() == 8
 
 
+def test_a_stopped_run_goes_on_after_the_last_stage_that_finished(spark, tmp_path, monkeypatch):
+    folder, calls = corpus(spark, tmp_path, [(n, prose(n, 5)) for n in range(30)]), []
+    workspace, sharding = str(tmp_path / "workspace"), corpus_pipeline.STAGES[-1]
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def stop_while_writing(spark, docs, sf_dir, output):
+        docs.limit(1).write.parquet(output)
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), (sharding[0], stop_while_writing)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, workspace)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), sharding])
+    shards, again = (corpus_pipeline.run(spark, folder, workspace) for _ in range(2))
+    assert calls == ["even"] and ids_of_whole_rows(shards) == list(range(0, 30, 2))
+    assert sorted(again.inputFiles()) == sorted(shards.inputFiles())
+    assert all(workspace in file and "/shard=" in file for file in shards.inputFiles())
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run(spark, corpus(spark, tmp_path / "other", []), workspace)
+
+
 @pytest.mark.parametrize(
     "query",
     [
