@@ -59,6 +59,32 @@ def test_the_tree_stays_right_through_any_series_of_edits(name, edits):
         assert (text, tree.tokens) == (expected, len(whole_ids(expected, name)))
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+@settings(deadline=None, max_examples=100, database=None)
+@given(first=TEXTS, batches=st.lists(st.lists(st.tuples(st.integers(1, 90), st.integers(0, 9), TEXTS), max_size=5)))
+def test_the_tree_stays_right_when_edits_come_together(name, first, batches):
+    text, tree, _ = edit_text("", SegmentTree.over(np.zeros((1, 2))), [(0, 0, first + prose(1, 60))], encoder(name))
+    for batch in batches:
+        edits, expected, done = [], "", 0
+        for gap, length, replacement in batch:
+            if done + gap <= len(text):
+                edits.append((done + gap, done + gap + length, replacement))
+                expected, done = expected + text[done : done + gap] + replacement, done + gap + length
+        expected += text[done:]
+        text, tree, _ = edit_text(text, tree, edits[::-1], encoder(name))
+        assert (text, tree.tokens) == (expected, len(whole_ids(expected, name)))
+
+
+@pytest.mark.parametrize("line", ["10.0.0.1,", "10.0.0.1 came by\n"])
+def test_crowded_edits_encode_no_character_twice(line):
+    counter = encoder(TOKENIZERS[0])
+    text, tree, _ = edit_text("", SegmentTree.over(np.zeros((1, 2))), [(0, 0, line * 500)], counter)
+    edits = [(start, start + 2, "192") for start in range(0, len(text), len(line))]
+    edited, tree, reencoded = edit_text(text, tree, edits, counter)
+    assert edited == text.replace("10", "192") and tree.tokens == len(whole_ids(edited))
+    assert reencoded <= len(edited)
+
+
 def test_edits_encode_only_their_surroundings_and_can_be_chained(spark):
     long, file = prose("long", 100_000), tokenizer_file(TOKENIZERS[0])
     long_edited = f"{long[:5]}{long[6:300_000]} new words {long[300_004:]}"

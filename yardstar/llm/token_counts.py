@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ LEAF_PIECES = 16
 INDEX = "doc_id long, text string, n_tokens long, tree binary"
 EDITED = f"{INDEX}, n_tokens_before long, n_edits long, reencoded_chars long"
 
+Edit = tuple[int, int, str]
+
 
 def index_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each document's `doc_id`, `text`, `n_tokens` and `tree`. Store it, and pass it to `apply_edits`.
@@ -36,8 +39,7 @@ def index_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             encoded = tokenizer.encoder().encode(batch["text"])
-            totals, firsts = _running_totals(encoded), encoded.first_pieces.tolist()
-            trees = [SegmentTree.over(_leaves(totals[first : last + 1])) for first, last in zip(firsts, firsts[1:])]
+            trees = [SegmentTree.over(_leaves(totals)) for totals in _running_totals(encoded)]
             counted = batch.append_column("n_tokens", pa.array([tree.tokens for tree in trees]))
             yield counted.append_column("tree", pa.array([bytes(tree) for tree in trees]))
 
@@ -116,29 +118,72 @@ class SegmentTree:
             nodes[low:high] = nodes[2 * low : 2 * high : 2] + nodes[2 * low + 1 : 2 * high : 2]
 
 
+@dataclass
+class _Region:
+    """The leaves `first` to `last`, which hold the characters from `low` up to `high`, and the edits among them."""
+
+    first: int
+    last: int
+    low: int
+    high: int
+    edits: list[Edit]
+
+
 def edit_text(
-    text: str, tree: SegmentTree, edits: Sequence[tuple[int, int, str]], encoder: PieceEncoder
+    text: str, tree: SegmentTree, edits: Sequence[Edit], encoder: PieceEncoder
 ) -> tuple[str, SegmentTree, int]:
     """The edited text, its tree, and the number of characters that were encoded again.
 
-    A cut between leaves depends on the character on either side of it. So the region of an edit
-    takes in one more character each way, and then both its ends are still cuts in the new text.
+    However many the edits are, the text is copied once and no character is encoded twice.
     """
-    limit, reencoded = len(text), 0
+    edits = _disjoint(edits, len(text))
+    regions, overflowing = _regions(tree, edits), []
+    rewritten = ["".join(_spliced(text, region.edits, region.low, region.high)) for region in regions]
+    for region, totals in zip(regions, _running_totals(encoder.encode(pa.array(rewritten, pa.string())))):
+        slots = region.last - region.first + 1
+        if len(totals) <= 2 * LEAF_PIECES * slots:
+            tree.assign(region.first, _leaves(totals, slots))
+        else:
+            overflowing.append((region.first, region.last + 1, _leaves(totals)))
+    if overflowing:
+        leaves = np.concatenate(_spliced(tree.leaves, overflowing))
+        tree = SegmentTree.over(leaves[leaves[:, 0] > 0])
+    return "".join(_spliced(text, edits)), tree, sum(map(len, rewritten))
+
+
+def _disjoint(edits: Sequence[Edit], length: int) -> list[Edit]:
+    """The edits in the order of the text, each within it and ending where the next starts at the latest."""
+    clipped, limit = [], length
     for start, end, replacement in reversed(sorted(edits, key=lambda edit: edit[:2])):
         start = min(max(start, 0), limit)
-        end, limit = min(max(end, start), limit), start
-        (first, low, _), (last, _, high) = tree.locate(start - 1), tree.locate(end)
-        region = text[low:start] + replacement + text[end:high]
-        text, reencoded = text[:low] + region + text[high:], reencoded + len(region)
+        clipped.append((start, min(max(end, start), limit), replacement))
+        limit = start
+    return clipped[::-1]
 
-        totals, slots = _running_totals(encoder.encode(pa.array([region]))), last - first + 1
-        if len(totals) <= 2 * LEAF_PIECES * slots:
-            tree.assign(first, _leaves(totals, slots))
-        else:
-            leaves = np.concatenate([tree.leaves[:first], _leaves(totals), tree.leaves[last + 1 :]])
-            tree = SegmentTree.over(leaves[leaves[:, 0] > 0])
-    return text, tree, reencoded
+
+def _regions(tree: SegmentTree, edits: Sequence[Edit]) -> list[_Region]:
+    """The stretches of leaves that must be encoded again. Edits that share a leaf share a region.
+
+    A cut between leaves depends on the character on either side of it. So the region of an edit
+    takes in one more character each way, and then both its ends are still cuts in the new text.
+    """
+    regions = []
+    for edit in edits:
+        (first, low, _), (last, _, high) = tree.locate(edit[0] - 1), tree.locate(edit[1])
+        if not regions or first > regions[-1].last:
+            regions.append(_Region(first, last, low, high, []))
+        regions[-1].last, regions[-1].high = last, high
+        regions[-1].edits.append(edit)
+    return regions
+
+
+def _spliced(items: str | np.ndarray, changes: Iterable[tuple], low: int = 0, high: int | None = None) -> list:
+    """The parts that make up `items[low:high]` once the changes (start, end, replacement) are made."""
+    parts = []
+    for start, end, replacement in changes:
+        parts += [items[low:start], replacement]
+        low = end
+    return [*parts, items[low:high]]
 
 
 def _edited_row(row: Mapping, encoder: PieceEncoder) -> dict[str, object]:
@@ -148,11 +193,12 @@ def _edited_row(row: Mapping, encoder: PieceEncoder) -> dict[str, object]:
     return indexed | {"n_tokens_before": row["n_tokens"], "n_edits": len(edits), "reencoded_chars": reencoded}
 
 
-def _running_totals(encoded: Encoded) -> np.ndarray:
-    """The characters and tokens before each piece, and after the last."""
+def _running_totals(encoded: Encoded) -> list[np.ndarray]:
+    """For each text, the characters and tokens before each of its pieces, and after the last."""
     continuations = np.searchsorted(encoded.byte_bounds, np.flatnonzero(encoded.data & 0xC0 == 0x80))
     surplus = np.cumsum(np.bincount(continuations, minlength=len(encoded.byte_bounds)))
-    return np.column_stack([encoded.byte_bounds - surplus, encoded.id_bounds])
+    totals, firsts = np.column_stack([encoded.byte_bounds - surplus, encoded.id_bounds]), encoded.first_pieces.tolist()
+    return [totals[first : last + 1] for first, last in zip(firsts, firsts[1:])]
 
 
 def _leaves(totals: np.ndarray, count: int | None = None) -> np.ndarray:
