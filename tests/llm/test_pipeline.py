@@ -36,6 +36,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["sharding"] == kept["mixing"] and docs.select("shard").distinct().count() == 8
 
 
+def test_deduplication_drops_a_copy_with_every_fifth_word_changed(spark, tmp_path):
+    original = prose("original", 100)
+    rows = [(1, original), (2, with_words_replaced(original, range(2, 100, 5))), (3, prose("another", 100))]
+    assert ids_of_whole_rows(corpus_pipeline.deduplicate(spark, documents(spark, rows), str(tmp_path))) == [1, 3]
+
+
 def test_a_stopped_run_goes_on_after_the_last_stage_that_finished(spark, tmp_path, monkeypatch):
     folder, calls = corpus(spark, tmp_path, [(n, prose(n, 5)) for n in range(30)]), []
     workspace, sharding = str(tmp_path / "workspace"), corpus_pipeline.STAGES[-1]
