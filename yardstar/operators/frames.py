@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardstar.session import temporary_folder
+from yardstar.session import not_configured, session_options, shuffle_partitions, temporary_folder
 from yardstar.sources.footers import SLOT_BYTES, decoded_bytes
 
 SMALLEST_PARTITION_BYTES = 1 << 20
+# Of the input's files. Their rows take some ten times as much in memory.
+FULL_PARTITION_BYTES = 16 << 20
+SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MOST_EXPANSION = 8
 # Reading more footers than this, one after the other, takes longer than a job.
 MOST_FOOTERS = 32
@@ -42,7 +45,12 @@ def is_small(rows: DataFrame) -> bool:
     That bounds any frame which filters, aggregates or looks up its input. Spark's own estimate is
     of no use for such frames, because it multiplies the sizes of joined tables.
     """
-    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` reads so much that sparing them a shuffle is worth some more jobs and tasks."""
+    return input_bytes(rows) > MOST_EXPANSION * broadcast_threshold(rows.sparkSession)
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -52,14 +60,14 @@ def can_broadcast(rows: DataFrame) -> bool:
     footers of a few files usually settle it; otherwise a job measures the rows themselves.
     """
     spark, inputs = rows.sparkSession, _inputs(rows)
-    threshold = _broadcast_threshold(spark)
+    threshold = broadcast_threshold(spark)
     if sum(map(_stored_bytes, inputs)) > threshold:
         return False
     limit = MOST_EXPANSION * threshold
     return sum(_memory_bound(spark, leaf) for leaf in inputs) <= limit or _measured_bytes(rows) <= limit
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -98,6 +106,21 @@ def worthwhile_partitions(rows: DataFrame, most: int) -> int:
     return min(most, 1 + input_bytes(rows) // SMALLEST_PARTITION_BYTES)
 
 
+def fitting_partitions(rows: DataFrame) -> int:
+    """As many partitions for each core as the input fills, up to the session's shuffle partitions."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows.sparkSession), cores * (1 + input_bytes(rows) // (cores * FULL_PARTITION_BYTES)))
+
+
+def fitted_shuffles(spark: SparkSession, inputs: Iterable[DataFrame]) -> AbstractContextManager[None]:
+    """Let shuffles have the partitions that fit the largest input, unless the user chose how many they start with.
+
+    Spark does not merge the small partitions of cached rows, and every pass over them pays for each.
+    """
+    partitions = max(map(fitting_partitions, inputs), default=shuffle_partitions(spark))
+    return session_options(spark, not_configured(spark, {SHUFFLE_WIDTH: str(partitions)}))
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared scratch space and read them back, until the application ends.
 

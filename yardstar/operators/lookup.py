@@ -38,7 +38,13 @@ def in_role(role: str, table: DataFrame, **on: str) -> Lookup:
     return Lookup(table.selectExpr(*keys, f"struct(*) AS {role}"), list(on))
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    *lookups: Lookup,
+    spread_by: Sequence[str],
+    probe: DataFrame | None = None,
+    keys_only: bool = False,
+) -> DataFrame:
     """Add each lookup's columns to `rows`; they are null where nothing matches.
 
     Small tables are broadcast and joined first, so that a filter on them acts before any shuffle.
@@ -49,15 +55,30 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], probe:
 
     `probe` is searched for hot keys instead of `rows`: a frame with about the same keys that is cheaper
     to read, such as the extract before its old versions are dropped. It never affects the result.
+
+    With `keys_only`, just the searching columns visit the large tables, and what they find is joined
+    back on `spread_by`. That must then be unique, and a row in which it is null finds nothing there.
+    Small tables come last. `rows` is read twice, and is not shuffled if it is partitioned by `spread_by`.
     """
     small = [lookup for lookup in lookups if not lookup.wide and can_broadcast(lookup.table)]
     large = [lookup for lookup in lookups if lookup not in small]
     salts = hot_key_salts(rows if probe is None else probe, [lookup.on for lookup in large]) if large else []
-    for lookup in small:
-        rows = rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
-    for lookup, hot in zip(large, salts):
-        rows = _salted_join(rows, lookup, hot, spread_by)
-    return rows
+
+    def with_small(found: DataFrame) -> DataFrame:
+        for lookup in small:
+            found = found.join(F.broadcast(lookup.table), list(lookup.on), "left")
+        return found
+
+    def with_large(found: DataFrame) -> DataFrame:
+        for lookup, hot in zip(large, salts):
+            found = _salted_join(found, lookup, hot, spread_by)
+        return found
+
+    if not (keys_only and large):
+        return with_large(with_small(rows))
+    keys = dict.fromkeys(name for lookup in large for name in lookup.on if name not in spread_by)
+    fetched = with_large(rows.select(*spread_by, *keys)).drop(*keys)
+    return with_small(rows.join(fetched.hint("merge"), list(spread_by), "left"))
 
 
 def hot_key_salts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:

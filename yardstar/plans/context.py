@@ -25,12 +25,16 @@ class Star(Protocol):
 
 
 class Context(NamedTuple):
-    """`rows_are_cached` says that the rows to derive cost less to read again than their whole extract."""
+    """`rows_are_cached` says that the rows to derive cost less to read again than their whole extract.
+
+    `rows_stay_put` adds that they are partitioned by their key, so that lookups should send out only keys.
+    """
 
     extracts: Extracts
     star: Star
     settings: Settings
     rows_are_cached: bool = False
+    rows_stay_put: bool = False
 
     def probe(self, source: Table) -> DataFrame | None:
         """Where a lookup should search for hot keys, if not in the rows themselves."""

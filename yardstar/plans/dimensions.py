@@ -70,7 +70,10 @@ def drivers(rows: DataFrame, context: Context) -> DataFrame:
     responsible = customer_in_role(
         "cliente_responsavel", context.star, cliente_id="cliente_id_oltp", empresa_id="empresa_id"
     )
-    return look_up(rows, responsible, spread_by=DRIVERS.key, probe=context.extracts.all(DRIVERS)).withColumns(
+    resolved = look_up(
+        rows, responsible, spread_by=DRIVERS.key, probe=context.probe(DRIVERS), keys_only=context.rows_stay_put
+    )
+    return resolved.withColumns(
         {
             "motorista_id_oltp": F.col("motorista_id"),
             "nome_completo_motorista": F.col("nome_completo"),

@@ -41,6 +41,7 @@ def rentals(rows: DataFrame, context: Context) -> DataFrame:
         in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
         spread_by=RENTALS.key,
         probe=context.probe(RENTALS),
+        keys_only=context.rows_stay_put,
     )
     dated = _with_days(
         resolved, RENTALS.key, star, tempo_retirada="retirada_real", tempo_devolucao_prevista="devolucao_prevista"
@@ -97,6 +98,7 @@ def reservations(rows: DataFrame, context: Context) -> DataFrame:
         in_role("patio_retirada", star.table(DIM_YARD), patio_retirada_id="patio_id_oltp"),
         spread_by=RESERVATIONS.key,
         probe=context.probe(RESERVATIONS),
+        keys_only=context.rows_stay_put,
     )
     dated = _with_days(
         resolved,
@@ -132,10 +134,11 @@ def movements(rows: DataFrame, context: Context) -> DataFrame:
 
     A move needs no customer or driver, so it can exist for a rental that the rental fact rejects.
     """
-    return as_movements(rows.where(F.isnotnull("devolucao_real")), context.star, context.probe(RENTALS))
+    returned = rows.where(F.isnotnull("devolucao_real"))
+    return as_movements(returned, context.star, context.probe(RENTALS), context.rows_stay_put)
 
 
-def as_movements(rows: DataFrame, star: Star, probe: DataFrame | None = None) -> DataFrame:
+def as_movements(rows: DataFrame, star: Star, probe: DataFrame | None = None, keys_only: bool = False) -> DataFrame:
     """Judge any rental rows as moves. An open rental gets `devolucao_real` as its reason."""
     yards = star.table(DIM_YARD)
     resolved = look_up(
@@ -145,6 +148,7 @@ def as_movements(rows: DataFrame, star: Star, probe: DataFrame | None = None) ->
         in_role("patio_destino", yards, patio_devolucao_id="patio_id_oltp"),
         spread_by=RENTALS.key,
         probe=probe,
+        keys_only=keys_only,
     )
     return _with_days(resolved, RENTALS.key, star, tempo_devolucao="devolucao_real").withColumns(
         {

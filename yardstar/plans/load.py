@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +14,20 @@ from yardstar.functions.time import day_key
 from yardstar.model.operational import extracted
 from yardstar.model.star import DIM_TIME, FACTS, STAR_TABLES
 from yardstar.model.table import TEXT, Table, required
-from yardstar.operators.frames import cached, is_small, with_true_size
+from yardstar.operators.frames import cached, fitted_shuffles, is_large, is_small, with_true_size
+from yardstar.operators.id_sets import id_set, sift, without
 from yardstar.operators.lookup import Lookup, look_up
 from yardstar.operators.merge import as_inserted, overlaid, upserts, with_new_keys
 from yardstar.operators.versions import latest
 from yardstar.plans.context import REASON, Context
 from yardstar.plans.dimensions import calendar
-from yardstar.plans.star import RECIPES, StoredStar, stored_columns
+from yardstar.plans.star import RECIPES, UNUSED_TEXT, StoredStar, cached_current_rows, stored_columns
 from yardstar.quality.audit import audit
 from yardstar.session import concurrently, side_by_side
 from yardstar.settings import Settings
 from yardstar.sources.extracts import Extracts
 from yardstar.sources.warehouse import Version, Warehouse
 
-# Free text that no table of the star takes, and that can be thousands of characters long.
-UNUSED_TEXT = ("protecoes_extras",)
-
 
 def quarantine_of(table: Table) -> Table:
     """Where the source rows that a table's last load rejected are kept, with the reason."""
@@ -77,7 +76,7 @@ class Load:
         while pending:
             ready = [table for table in pending if not any(key.refers_to in pending for key in table.foreign_keys)]
             step = [table for table in ready if table not in FACTS] or ready
-            concurrently(self.warehouse.spark, self._load, step)
+            self._load_together(step)
             pending = [table for table in pending if table not in step]
 
     def has_done(self, step: str) -> bool:
@@ -86,19 +85,36 @@ class Load:
     def complete(self, step: str, *versions: Version) -> None:
         self.warehouse.publish(*versions, notes={f"done {step}": self.number})
 
-    def _load(self, table: Table) -> None:
+    @property
+    def _visible(self) -> Extracts:
+        return self.extracts.before(self.settings.extracted_before)
+
+    def _load_together(self, tables: Sequence[Table]) -> None:
+        spark = self.warehouse.spark
+        sources = [self.extracts.all(RECIPES[table].source) for table in tables if table in RECIPES]
+        searching = [table for table in tables if table.foreign_keys and not self._skips_stored_ids(table)]
+        with fitted_shuffles(spark, sources), cached_current_rows(self._visible, searching) as current:
+            concurrently(spark, partial(self._load, current), tables)
+
+    def _load(self, current: Mapping[Table, DataFrame], table: Table) -> None:
         if table is DIM_TIME:
             self.complete(table.full_name, self._with_missing_days())
             return
+        # The whole rows of a large source are shuffled once, by their key. After that only keys travel.
+        stay_put = is_large(self.extracts.all(RECIPES[table].source))
         with ExitStack() as caches:
-            judged = caches.enter_context(cached(self._judged(table, caches)))
+            judged = caches.enter_context(cached(self._judged(table, current, stay_put, caches)))
             stored, accepted = self.warehouse.version(table), judged.where(F.isnull(REASON))
             if self._appends(table):
                 changed = as_inserted(accepted, table, self.number)
             else:
                 changed = upserts(self.warehouse.scan(stored), accepted, table, self.number)
                 changed = caches.enter_context(cached(changed))
-            keyed, count = with_new_keys(changed, table, stored.last_key)
+            if stay_put and self._appends(table):
+                keys, count = with_new_keys(changed.select(table.id, *table.key), table, stored.last_key)
+                keyed = changed.drop(table.id).join(keys.hint("merge"), list(table.key)).select(*changed.columns)
+            else:
+                keyed, count = with_new_keys(changed, table, stored.last_key)
             versions = side_by_side(
                 self.warehouse.spark,
                 lambda: self._write(table, keyed) if count else stored,
@@ -109,6 +125,9 @@ class Load:
     def _appends(self, table: Table) -> bool:
         return (table in FACTS and not self.merge_facts) or not self.warehouse.version(table).rows
 
+    def _skips_stored_ids(self, table: Table) -> bool:
+        return self._appends(table) and self.warehouse.version(table).rows > 0
+
     def _with_missing_days(self) -> Version:
         days = calendar(self.warehouse.spark, self.settings.first_day, self.settings.last_day)
         missing = days.join(self.warehouse.read(DIM_TIME), "data_completa", "left_anti")
@@ -118,20 +137,32 @@ class Load:
         keyed = as_inserted(missing, DIM_TIME, self.number).withColumn(DIM_TIME.id, day_key(F.col("data_completa")))
         return stored.plus(self._audited(DIM_TIME, self.warehouse.write(DIM_TIME, keyed)))
 
-    def _judged(self, table: Table, caches: ExitStack) -> DataFrame:
+    def _judged(self, table: Table, current: Mapping[Table, DataFrame], stay_put: bool, caches: ExitStack) -> DataFrame:
         """The source rows still to be loaded, reduced to the table's content, the source's key and the reason."""
-        recipe, stored = RECIPES[table], self.warehouse.version(table)
-        extracts = self.extracts.before(self.settings.extracted_before)
+        recipe, extracts = RECIPES[table], self._visible
         context = Context(extracts, StoredStar(self.warehouse, self.settings), self.settings)
-        rows = recipe.current_rows(extracts).drop(*UNUSED_TEXT)
-        if stored.rows and self._appends(table):
-            known = self.warehouse.scan(stored).select(*table.key).toDF(*recipe.key)
-            rows = rows.join(known, list(recipe.key), "left_anti")
+        with_cache = context._replace(rows_are_cached=True, rows_stay_put=stay_put)
+        if self._skips_stored_ids(table):
+            rows = self._unseen_rows(table).drop(*UNUSED_TEXT)
             if not is_small(rows):
-                rows, context = caches.enter_context(cached(rows)), context._replace(rows_are_cached=True)
+                rows, context = caches.enter_context(cached(rows)), with_cache
+        elif recipe.source in current:
+            rows, context = current[recipe.source], with_cache
+        else:
+            rows = recipe.current_rows(extracts).drop(*UNUSED_TEXT)
         derived = recipe.add_optional_roles(recipe.derive(rows, context), context.star)
         return derived.selectExpr(*dict.fromkeys([*stored_columns(table), *recipe.key, REASON]))
 
+    def _unseen_rows(self, table: Table) -> DataFrame:
+        """The current rows of the ids that a fact lacks. Ids are compared first, so stored history is not shuffled."""
+        recipe = RECIPES[table]
+        [key], sent = recipe.key, self._visible.all(recipe.source)
+        known = self.warehouse.scan(self.warehouse.version(table)).select(*table.key).toDF(key)
+        if is_large(sent):
+            unseen = with_true_size(without(id_set(sent, key), id_set(known, key)))
+            sent, known = (sift(rows, key, unseen)[0] for rows in (sent, known))
+        return latest(sent, key).join(known, key, "left_anti")
+
     def _write(self, table: Table, changed: DataFrame) -> Version:
         stored = self.warehouse.version(table)
         if self._appends(table):
@@ -149,6 +180,8 @@ class Load:
         recipe, quarantine = RECIPES[table], quarantine_of(table)
         key = F.struct(*recipe.key).alias("_key")
         reasons = Lookup(with_true_size(judged.where(F.isnotnull(REASON)).select(key, REASON)), ["_key"])
-        sent = self.extracts.before(self.settings.extracted_before).all(recipe.source).select("*", key)
+        rejected_ids = id_set(reasons.table, f"_key.{recipe.source.id}")
+        candidates, _ = sift(self._visible.all(recipe.source), recipe.source.id, rejected_ids)
+        sent = candidates.select("*", key)
         rejected = look_up(sent, reasons, spread_by=quarantine.columns[:-1]).where(F.isnotnull(REASON))
         return self.warehouse.write(quarantine, latest(rejected, *recipe.key).select(*quarantine.columns))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from yardstar.model import operational, star
 from yardstar.model.star import content, role_of
 from yardstar.model.table import Table
+from yardstar.operators.frames import cached, is_large
 from yardstar.operators.lookup import in_role, look_up
 from yardstar.operators.versions import latest
 from yardstar.plans import dimensions, facts
@@ -19,6 +21,9 @@ from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Extracts, Source, extracts_of
 from yardstar.sources.warehouse import Warehouse
 
+# Free text that no table of the star takes, and that can be thousands of characters long.
+UNUSED_TEXT = ("protecoes_extras",)
+
 
 class Recipe(NamedTuple):
     """Where a table of the star comes from.
@@ -49,6 +54,18 @@ RECIPES = {
 }
 
 
+@contextmanager
+def cached_current_rows(extracts: Extracts, tables: Iterable[Table]) -> Iterator[dict[Table, DataFrame]]:
+    """The current rows of the tables' large sources, by source, each chosen once and left partitioned by its key."""
+    recipes = {RECIPES[table].source: RECIPES[table] for table in tables}
+    with ExitStack() as caches:
+        yield {
+            source: caches.enter_context(cached(recipe.current_rows(extracts).drop(*UNUSED_TEXT)))
+            for source, recipe in recipes.items()
+            if is_large(extracts.all(source))
+        }
+
+
 def stored_columns(table: Table) -> list[str]:
     """Expressions that take the table's content from derived rows, each role giving its surrogate key."""
     keys = {key.name: f"{role_of(key)}.{key.refers_to.id} AS {key.name}" for key in table.foreign_keys}
@@ -59,11 +76,13 @@ class StoredStar:
     """The star schema of a warehouse. Roles are found by following the stored surrogate keys.
 
     With `settings`, the calendar holds only their days, however far the stored one was extended.
+    `keys_only` suits a reader of many columns: they are then shuffled just once, by the natural key.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, settings: Settings | None = None, keys_only: bool = False) -> None:
         self._warehouse = warehouse
         self._settings = settings
+        self._keys_only = keys_only
 
     @classmethod
     def as_last_loaded(cls, warehouse: Warehouse) -> StoredStar:
@@ -81,17 +100,25 @@ class StoredStar:
         for role in roles:
             key = keys[role]
             lookups.append(in_role(role, self._warehouse.read(key.refers_to), **{key.name: key.refers_to.id}))
-        return look_up(self._warehouse.read(table), *lookups, spread_by=[table.id])
+        return look_up(self._warehouse.read(table), *lookups, spread_by=table.key, keys_only=self._keys_only)
 
 
 class LiveStar:
     """The rows that a first load would store, without surrogate keys and without storing anything.
 
     The join that resolves a dimension also brings its attributes, so a report needs no second one.
+    `current` holds the current rows of some source tables, as `cached_current_rows` gives them.
     """
 
-    def __init__(self, spark: SparkSession, extracts: Extracts, settings: Settings) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        extracts: Extracts,
+        settings: Settings,
+        current: Mapping[Table, DataFrame] | None = None,
+    ) -> None:
         self._spark = spark
+        self._current = current or {}
         self._context = Context(extracts, self, settings)
         self._derived: dict[Table, DataFrame] = {}
 
@@ -106,6 +133,9 @@ class LiveStar:
         if table is star.DIM_TIME:
             return dimensions.calendar(self._spark, settings.first_day, settings.last_day)
         recipe = RECIPES[table]
+        if recipe.source in self._current:
+            context = self._context._replace(rows_are_cached=True, rows_stay_put=True)
+            return recipe.derive(self._current[recipe.source], context)
         return recipe.derive(recipe.current_rows(extracts), self._context)
 
     def accepted(self, table: Table) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from yardstar.model.star import FACTS
 from yardstar.model.table import Table
-from yardstar.operators.frames import union_all
+from yardstar.operators.frames import fitted_shuffles, union_all
 from yardstar.plans.backfill import backfill, two_loads
 from yardstar.plans.context import Star
 from yardstar.plans.readable import in_source_terms
-from yardstar.plans.star import LiveStar, StoredStar
+from yardstar.plans.star import RECIPES, LiveStar, StoredStar, cached_current_rows
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Source, extracts_of
 from yardstar.sources.warehouse import Warehouse
@@ -29,8 +29,11 @@ def reconcile_facts(spark: SparkSession, source: Source, settings: Settings = DE
     """
     extracts = extracts_of(spark, source, settings)
     warehouse = source if isinstance(source, Warehouse) else backfill(spark, extracts, FACTS, two_loads(settings))[-1]
-    stored, expected = StoredStar(warehouse), LiveStar(spark, extracts, settings)
-    return warehouse.save("quality.reconcile_facts", union_all(_differences(fact, stored, expected) for fact in FACTS))
+    sources = [extracts.all(RECIPES[fact].source) for fact in FACTS]
+    with fitted_shuffles(spark, sources), cached_current_rows(extracts, FACTS) as current:
+        stored, expected = StoredStar(warehouse, keys_only=True), LiveStar(spark, extracts, settings, current)
+        found = union_all(_differences(fact, stored, expected) for fact in FACTS)
+        return warehouse.save("quality.reconcile_facts", found)
 
 
 def _differences(table: Table, stored: Star, expected: Star) -> DataFrame:
