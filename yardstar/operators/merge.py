@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yardstar.model.star import CHANGED_BY, INSERTED_BY, LINEAGE, content
 from yardstar.model.table import Table
+from yardstar.operators.id_sets import id_set, sift
 from yardstar.session import shuffle_partitions
 
 # More buckets than partitions, so that hashing them leaves the partitions evenly filled.
@@ -60,5 +61,7 @@ def upserts(stored: DataFrame, batch: DataFrame, table: Table, load: int) -> Dat
 
 
 def overlaid(stored: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
-    """The stored rows, with `changed` added or put in their place. Nothing is deleted."""
-    return changed.unionByName(stored.join(changed.select(*table.key), list(table.key), "left_anti"))
+    """The stored rows, with `changed` added or put in their place. The others are mostly copied without a shuffle."""
+    candidates, untouched = sift(stored, table.key[0], id_set(changed, table.key[0]))
+    standing = candidates.join(changed.select(*table.key), list(table.key), "left_anti")
+    return changed.unionByName(standing).unionByName(untouched)

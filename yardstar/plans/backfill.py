@@ -17,7 +17,8 @@ from yardstar.functions.time import moment
 from yardstar.model import star
 from yardstar.model.star import CHANGED_BY, INSERTED_BY
 from yardstar.model.table import Table
-from yardstar.operators.frames import union_all
+from yardstar.operators.frames import union_all, with_true_size
+from yardstar.operators.lookup import Lookup, look_up
 from yardstar.plans.load import Load, begin_load, with_dimensions
 from yardstar.plans.readable import readable
 from yardstar.plans.star import RECIPES
@@ -97,13 +98,17 @@ def merge_fact_rental(spark: SparkSession, source: Source, settings: Settings =
     Rows are compared as people read them: a link that moved to another row of the same customer is no change.
     """
     table = star.FACT_RENTAL
-    states = backfill(spark, source, [table], two_loads(settings), audited=False, merge_facts=True)
-    before, after = (readable(warehouse, table) for warehouse in states)
-    compared = after.join(before.select(table.id, F.struct("*").alias("old")), table.id, "left")
+    first, second = backfill(spark, source, [table], two_loads(settings), audited=False, merge_facts=True)
+    before, after = readable(first, table), readable(second, table, *star.LINEAGE)
+    # Only a row that the second load rewrote can read differently.
+    rewritten = F.col(CHANGED_BY) == 2
+    old = before.join(with_true_size(second.read(table).where(rewritten).select(table.id)), table.id, "left_semi")
+    alike = after.where(rewritten).select(*old.columns).intersect(old).selectExpr(table.id, "true AS alike")
+    compared = look_up(after, Lookup(with_true_size(alike), [table.id]), spread_by=[table.id])
     action = first_that_holds(
-        {"inserida": F.isnull("old"), "alterada": F.struct(*after.columns) != F.col("old"), "mantida": F.lit(True)}
+        {"inserida": F.col(INSERTED_BY) == 2, "alterada": rewritten & F.isnull("alike"), "mantida": F.lit(True)}
     )
-    return compared.select(*after.columns, action.alias("acao"))
+    return compared.select(*before.columns, action.alias("acao"))
 
 
 def load_dimensions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
