@@ -121,6 +121,16 @@ def fitted_shuffles(spark: SparkSession, inputs: Iterable[DataFrame]) -> Abstrac
     return session_options(spark, not_configured(spark, {SHUFFLE_WIDTH: str(partitions)}))
 
 
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Let the partitions of shuffles grow in number, not in size, with what `rows` reads.
+
+    Spark merges partitions by their compressed bytes, and bare keys take many times that in a hash table.
+    """
+    partitions = max(shuffle_partitions(rows.sparkSession), input_bytes(rows) // FULL_PARTITION_BYTES)
+    options = {SHUFFLE_WIDTH: str(partitions), "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+    return session_options(rows.sparkSession, options)
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared scratch space and read them back, until the application ends.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yardstar.model.operational import FEED, FEED_TARGETS, extracted
 from yardstar.model.table import Field, Table
-from yardstar.operators.frames import union_all
+from yardstar.operators.frames import small_tasks, union_all
 from yardstar.operators.versions import latest
 from yardstar.sources import feed
 from yardstar.sources.extracts import Extracts, Source, extracts_of
@@ -126,7 +126,8 @@ def check_primary_keys(spark: SparkSession, source: Source, root: str | None = N
             F.sum(F.col("count") - 1).alias("repetidas"),
         )
     )
-    return Warehouse(spark, root).save("quality.primary_keys", per_id.where("empresas > 1 OR repetidas > 0"))
+    with small_tasks(ids):
+        return Warehouse(spark, root).save("quality.primary_keys", per_id.where("empresas > 1 OR repetidas > 0"))
 
 
 def check_unique_keys(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
