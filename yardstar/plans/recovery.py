@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardstar.model.star import FACT_RESERVATION, STAR_TABLES
 from yardstar.model.table import Table
 from yardstar.operators.frames import union_all
+from yardstar.operators.id_sets import id_set
 from yardstar.plans.backfill import two_loads
 from yardstar.plans.run import continue_run, start_run
 from yardstar.settings import DEFAULTS, Settings
@@ -52,10 +53,12 @@ def resume_warehouse_run(spark: SparkSession, source: str, settings: Settings =
 def _compare(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr(*table.key, f"{table.id} AS old_key")
     new = after.selectExpr(*table.key, f"{table.id} AS new_key")
-    return old.join(new, list(table.key), "full").selectExpr(
-        f"'{table.name}' AS tabela",
+    counts = old.join(new, list(table.key), "full").selectExpr(
         "count(old_key) AS linhas_na_parada",
         "count(new_key) AS linhas",
-        "count(DISTINCT new_key) AS chaves",
+        "0L AS chaves",
         "count_if(old_key IS NOT NULL AND NOT old_key <=> new_key) AS chaves_alteradas",
     )
+    distinct = id_set(after, table.id).selectExpr("bigint(bit_count(bits)) AS chaves")
+    totals = (f"sum({name}) AS {name}" for name in counts.columns)
+    return union_all([counts, distinct]).selectExpr(f"'{table.name}' AS tabela", *totals)
