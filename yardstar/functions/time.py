@@ -42,10 +42,11 @@ def duration_days(start: Column | str, end: Column | str) -> Column:
     """Signed days to two places, halves away from zero, as the facts store them.
 
     Every rounding boundary is a whole second (432 s is 0.005 days), so fractions of a second can
-    be dropped first. The division stays in decimals, because doubles misplace exact halves.
+    be dropped first. The division stays in integers, because doubles misplace exact halves.
     """
-    whole_seconds = _elapsed(start, end).cast("long").cast("decimal(12,0)")
-    return (whole_seconds / SECONDS_PER_DAY).cast("decimal(10,2)")
+    whole_seconds, hundredth = _elapsed(start, end).cast("long"), SECONDS_PER_DAY // 100
+    halves, wholes = (F.call_function("div", whole_seconds, F.lit(step)) for step in (hundredth // 2, hundredth))
+    return ((halves - wholes).cast("decimal(10,0)") * F.expr("0.01BD")).cast("decimal(10,2)")
 
 
 def day_of(timestamp: str) -> Column:
