@@ -16,12 +16,12 @@ from yardstar.functions.time import day_of, duration_days, moment
 from yardstar.model.operational import CUSTOMERS, FEED, RENTALS, RESERVATIONS
 from yardstar.model.star import DIM_TIME, DIM_VEHICLE, DIM_YARD
 from yardstar.model.table import Table
-from yardstar.operators.frames import worthwhile_partitions
+from yardstar.operators.frames import fitting_partitions, worthwhile_partitions
 from yardstar.operators.versions import VERSION
 from yardstar.plans.readable import readable
 from yardstar.plans.staging import landed_records
 from yardstar.plans.tables import load_tables
-from yardstar.session import concurrently, shuffle_partitions, temporary_folder
+from yardstar.session import concurrently, temporary_folder
 from yardstar.settings import DEFAULTS, Settings
 from yardstar.sources.extracts import Source, extract_path, extracts_of
 from yardstar.sources.files import Files
@@ -38,8 +38,8 @@ def replay(
     """Feed all rows of `tables` to `job`, and return the warehouse that it filled."""
     extracts, folder = extracts_of(spark, source), temporary_folder(spark, "replay")
     files, root = Files(spark, folder), Warehouse(spark, root).root
-    # Spark does not merge small partitions of state by itself.
-    partitions = max(worthwhile_partitions(extracts.all(table), shuffle_partitions(spark)) for table in tables)
+    # Spark does not merge small partitions of state, and each of its tasks reports metrics for all of them.
+    partitions = max(worthwhile_partitions(rows, fitting_partitions(rows)) for rows in map(extracts.all, tables))
     inbox = Inbox(f"{folder}/inbox", state_partitions=partitions)
 
     def divide(table: Table) -> None:
