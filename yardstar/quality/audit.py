@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yardstar.functions.rules import first_missing
 from yardstar.model.table import DAY, Table
 from yardstar.operators.frames import union_all
+from yardstar.operators.id_sets import REPEATS, id_set, without
 from yardstar.sources.warehouse import Warehouse
 
 
@@ -17,17 +18,25 @@ class IntegrityError(RuntimeError):
     """Rows of the star schema break its rules."""
 
 
-def key_faults(table: Table, rows: DataFrame) -> DataFrame:
-    """Count the rows with a repeated surrogate or natural key, or with a null in a required column."""
+def _keys(table: Table, rows: DataFrame) -> DataFrame:
+    """Two rows for each row: its surrogate key and its natural key, which starts with a number."""
     first, *rest = table.key
     number = f"bigint(unix_date({first}))" if table.schema[first].dataType == DAY else first
     surrogate, natural = ["true", f"bigint({table.id})", *["NULL"] * len(rest)], ["false", number, *rest]
-    keys = rows.selectExpr(f"stack(2, {', '.join(surrogate + natural)})").toDF("is_surrogate", *table.key)
+    return rows.selectExpr(f"stack(2, {', '.join(surrogate + natural)})").toDF("is_surrogate", *table.key)
+
+
+def _incomplete(table: Table, rows: DataFrame) -> DataFrame:
+    # Parquet's null counts let this filter skip every file of a sound table.
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in table.required))
+
+
+def key_faults(table: Table, rows: DataFrame) -> DataFrame:
+    """Count the rows with a repeated surrogate or natural key, or with a null in a required column."""
+    keys = _keys(table, rows)
     which = f"IF(is_surrogate, 'repeated {table.id}', 'repeated {', '.join(table.key)}')"
     repeated = keys.groupBy(*keys.columns).count().where("count > 1").selectExpr(f"{which} AS fault", "count AS linhas")
-    # Parquet's null counts let this filter skip every file of a sound table.
-    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in table.required))
-    missing = incomplete.select(F.concat(F.lit("null "), first_missing(*table.required)), F.lit(1))
+    missing = _incomplete(table, rows).select(F.concat(F.lit("null "), first_missing(*table.required)), F.lit(1))
     return repeated.union(missing).withColumn("tabela", F.lit(table.name))
 
 
@@ -65,7 +74,25 @@ def raise_on(*faults: DataFrame) -> None:
         raise IntegrityError("; ".join(f"{table}: {rows} rows with {fault}" for table, fault, rows in sorted(found)))
 
 
+def may_have_faults(warehouse: Warehouse, table: Table, rows: DataFrame) -> bool:
+    """False only if all keys, required columns and references are sound. Sets of ids show it in few shuffled rows."""
+    first, *rest = table.key
+    signs = [_incomplete(table, rows), id_set(_keys(table, rows), first, "is_surrogate", *rest).where(REPEATS)]
+    if keys := table.foreign_keys:
+        dimensions = list(dict.fromkeys(key.refers_to for key in keys))
+        cells = ", ".join(f"{dimensions.index(key.refers_to)}, bigint({key.name})" for key in keys)
+        used = rows.selectExpr(f"stack({len(keys)}, {cells}) AS (dimension, id)")
+        known = union_all(
+            warehouse.read(dimension).selectExpr(f"{number} AS dimension", f"bigint({dimension.id}) AS id")
+            for number, dimension in enumerate(dimensions)
+        )
+        unambiguous = id_set(known, "id", "dimension").where(f"NOT {REPEATS}")
+        signs.append(without(id_set(used, "id", "dimension"), unambiguous, "dimension"))
+    return union_all(sign.selectExpr("true AS sign") for sign in signs).count() > 0
+
+
 def audit(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Raise `IntegrityError` unless `rows` may be published as rows of `table`."""
-    orphans = [orphan_faults(warehouse, table, rows)] if table.foreign_keys else []
-    raise_on(key_faults(table, rows), *orphans)
+    if may_have_faults(warehouse, table, rows):
+        orphans = [orphan_faults(warehouse, table, rows)] if table.foreign_keys else []
+        raise_on(key_faults(table, rows), *orphans)
