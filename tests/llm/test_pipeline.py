@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +8,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import documents, ids_of_whole_rows, prose, with_words_replaced
 from yardstar.llm import queries
+from yardstar.llm.arrays import hash_words
 from yardstar.llm.corpus import materialize, read_table
+from yardstar.llm.near_duplicates import Matching
 
 ITEM = prose("benchmark item", 30)
 
@@ -42,6 +45,17 @@ def test_deduplication_drops_a_copy_with_every_fifth_word_changed(spark, tmp_pat
     assert ids_of_whole_rows(corpus_pipeline.deduplicate(spark, documents(spark, rows), str(tmp_path))) == [1, 3]
 
 
+def test_deduplication_drops_copies_that_share_no_bucket_with_their_originals(spark, tmp_path):
+    rows = []
+    for seed, length in ((689, 5), (226, 10), (886, 60), (1362, 100)):
+        # The changed words are made up for the test.
+        pair = prose(seed, length), with_words_replaced(prose(seed, length), range(2, length, 5))
+        assert not np.equal(*(Matching().sketch.keys(hash_words(pa.array([text]))[0]) for text in pair)).any()
+        rows += enumerate(pair, length)
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, rows), str(tmp_path))
+    assert ids_of_whole_rows(kept) == [5, 10, 60, 100]
+
+
 def test_a_stopped_run_goes_on_after_the_last_stage_that_finished(spark, tmp_path, monkeypatch):
     folder, calls = corpus(spark, tmp_path, [(n, prose(n, 5)) for n in range(30)]), []
     workspace, sharding = str(tmp_path / "workspace"), corpus_pipeline.STAGES[-1]
